@@ -1,12 +1,12 @@
 """What a mixed feed does to a device table: net effects, roll-backs, and the table's state over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtable.analytics.feed_quality import with_run
 from tagtable.functions.columns import or_zero
 from tagtable.functions.tags import tag_difference
-from tagtable.functions.times import utc_day_number
+from tagtable.functions.times import utc_day
 from tagtable.operators.cooccurrence import tag_holders
 from tagtable.operators.feeds import mutation_log
 from tagtable.operators.history import BEFORE_ALL, gains_and_losses, periods_by_record, periods_by_step
@@ -63,22 +63,21 @@ def tag_membership_history(feed: DataFrame) -> DataFrame:
 
 def daily_audience_size(devices: DataFrame, feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per UTC load day and tag that moved: the devices gained, those lost, and all holders at the day's end."""
-    log = _log_in_run_order(feed, runs, step=utc_day_number("started_at"))
+    log = _log_by_run_start(feed, runs)
     touched = devices.join(log.select("did").distinct(), "did", "left_semi")
     moves = (
         gains_and_losses(periods_by_step(touched, log))
         .where(F.col("step") != BEFORE_ALL)
-        .groupBy("tag", "step")
+        .groupBy("did", "tag", utc_day(F.timestamp_micros("step")).alias("load_day"))
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+        .groupBy("tag", "load_day")
         .agg(F.count_if(F.col("change") > 0).alias("n_gained"), F.count_if(F.col("change") < 0).alias("n_lost"))
     )
     # A tag has one row per day here, however many devices hold it.
-    growth = F.sum(F.col("n_gained") - F.col("n_lost")).over(Window.partitionBy("tag").orderBy("step"))
+    growth = F.sum(F.col("n_gained") - F.col("n_lost")).over(Window.partitionBy("tag").orderBy("load_day"))
     return moves.join(tag_holders(devices), "tag", "left").select(
-        F.date_from_unix_date(F.col("step").cast("int")).alias("load_day"),
-        "tag",
-        "n_gained",
-        "n_lost",
-        (or_zero("n_devices") + growth).alias("n_devices"),
+        "load_day", "tag", "n_gained", "n_lost", (or_zero("n_devices") + growth).alias("n_devices")
     )
 
 
@@ -90,7 +89,7 @@ def lookup_as_of_request(devices: DataFrame, feed: DataFrame, runs: DataFrame, l
     """
     requests = lookups.select("did", F.unix_micros("ts").alias("step"), "request_id").distinct()
     asked_for = devices.join(lookups.select("did").distinct(), "did", "left_semi")
-    log = _log_in_run_order(feed, runs, step=F.unix_micros("started_at"))
+    log = _log_by_run_start(feed, runs)
     creations = asked_for.select("did", F.lit(BEFORE_ALL).alias("step")).union(log.select("did", "step"))
     increments = (
         gains_and_losses(periods_by_step(asked_for, log))
@@ -115,6 +114,6 @@ def _stored_state(devices: DataFrame) -> DataFrame:
     return devices.select("did", F.struct("tag", "os").alias("old"))
 
 
-def _log_in_run_order(feed: DataFrame, runs: DataFrame, step: Column) -> DataFrame:
-    dated = with_run(feed, runs, "started_at").withColumn("step", step.cast("bigint"))
-    return mutation_log(dated, order_by=["started_at", "seq"], keep=["step"])
+def _log_by_run_start(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The mutation log with the start of each record's run, in microseconds, as its ``step``."""
+    return mutation_log(with_run(feed, runs, "started_at").withColumn("step", F.unix_micros("started_at")), keep=["step"])

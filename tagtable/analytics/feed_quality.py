@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtable.functions.columns import is_true, or_zero
 from tagtable.functions.ids import canonical_id, has_id
-from tagtable.functions.tags import explode_with_header, split_tags, to_tag_set
+from tagtable.functions.tags import explode_tags, explode_with_header, split_tags, to_tag_set
 from tagtable.functions.values import exceeds_int32
 from tagtable.operators.feeds import APPEND, REMOVE, UPSERT, flagged_mode, set_operation, tag_assignments
 from tagtable.operators.skew import join_dimension
@@ -69,7 +69,7 @@ def provider_contribution(devices: DataFrame, feed: DataFrame, runs: DataFrame)
     offered = given.select("did", explode_with_header("tag").alias("tag"), "provider")
     stored = devices.join(given.select("did").distinct(), "did", "left_semi")
     pairs = (
-        offered.unionByName(stored.select("did", F.explode("tag").alias("tag")), allowMissingColumns=True)
+        offered.unionByName(stored.select("did", explode_tags()), allowMissingColumns=True)
         .groupBy("did", "tag")
         .agg(F.collect_set("provider").alias("providers"), F.max(F.col("provider").isNull()).alias("is_stored"))
     )

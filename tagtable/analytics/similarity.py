@@ -9,9 +9,9 @@ from tagtable import sizing
 from tagtable.functions.tags import tag_count
 from tagtable.operators.pairs import chunk_members, pairs_between, pairs_within
 from tagtable.operators.skew import join_dimension
-from tagtable.scratch import materialize
+from tagtable.scratch import materialize, materialize_if_large
 
-HASHES_PER_BAND = 6
+MAX_TAGS_PER_SIGNATURE = 5
 
 
 def similar_device_pairs(
@@ -19,15 +19,17 @@ def similar_device_pairs(
 ) -> DataFrame:
     """The pairs ``did_a`` < ``did_b`` whose tag sets have at least this exact ``jaccard``.
 
-    Equal sets are compared once, and never missed. Two different sets are compared only if they share a MinHash band
+    Equal sets are compared once, and never missed. Two different sets are compared only if they share a MinHash signature
     and one of their rarest tags. A pair right at the threshold is missed with probability ``miss_rate``, a more
     similar one less often. No bucket is capped.
     """
-    if not 0 < min_jaccard < 1:
-        raise ValueError("min_jaccard must lie strictly between 0 and 1")
-    eligible = devices.where(tag_count("tag") >= max(min_tags, 1)).select(_set_id("tag").alias("set_id"), "did", "tag")
+    if not 0 < min_jaccard < 1 or min_tags < 1:
+        raise ValueError("min_jaccard must lie strictly between 0 and 1, and min_tags must be positive")
+    eligible = devices.where(tag_count("tag") >= min_tags).select(_set_id("tag").alias("set_id"), "did", "tag")
     sets = materialize(eligible.groupBy("set_id", "tag").agg(F.count("*").alias("n_devices")))
-    alike = materialize(_with_jaccard(_candidates(sets, min_jaccard, miss_rate), sets).where(F.col("jaccard") >= min_jaccard))
+    bucketed = materialize(_signatures(sets, *signature_plan(min_jaccard, min_tags, miss_rate)))
+    candidates = materialize_if_large(_candidates(sets, bucketed, min_jaccard))
+    alike = materialize(_with_jaccard(candidates, sets).where(F.col("jaccard") >= min_jaccard))
 
     paired = alike.select(F.explode(F.array("first", "second")).alias("set_id"))
     paired = paired.union(sets.where(F.col("n_devices") > 1).select("set_id")).distinct()
@@ -37,14 +39,24 @@ def similar_device_pairs(
     return pairs.toDF("did_a", "did_b", "jaccard")
 
 
+def signature_plan(min_jaccard: float, min_tags: int, miss_rate: float) -> tuple[int, int]:
+    """How many signatures a set gets, and of how many tags each.
+
+    A signature is a set's first tags in a random order of all tags. Two sets share it if the first tags of their union
+    are in both, which is least likely for the smallest sets at the lowest similarity.
+    """
+    shared = min_jaccard * min_tags
+    length = max(1, min(MAX_TAGS_PER_SIGNATURE, math.floor(shared) - 2))
+    chance = math.prod((shared - taken) / (min_tags - taken) for taken in range(length))
+    return math.ceil(math.log(miss_rate) / math.log1p(-chance)), length
+
+
 def _set_id(tags: str) -> Column:
     return F.unhex(F.md5(F.to_json(tags)))
 
 
-def _candidates(sets: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+def _candidates(sets: DataFrame, bucketed: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs of set ids. The rare-tag condition loses no pair, and breaks up buckets that common tags have filled."""
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**HASHES_PER_BAND)))
-    bucketed = materialize(_band_buckets(sets, n_bands))
     shared = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
     neighbours = join_dimension(bucketed, shared, ["bucket"], "left_semi")
     buckets_per_set = neighbours.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))
@@ -57,15 +69,11 @@ def _candidates(sets: DataFrame, min_jaccard: float, miss_rate: float) -> DataFr
     return pairs_within(chunk_members(materialize(members))).distinct()
 
 
-def _band_buckets(sets: DataFrame, n_bands: int) -> DataFrame:
-    hashed = sizing.spread(sets.select("set_id", F.transform("tag", lambda tag: F.xxhash64(tag)).alias("hashes")), "set_id")
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-
-    def min_hash(row: int) -> Column:
-        seed = F.col("band") * HASHES_PER_BAND + row
-        return F.array_min(F.transform("hashes", lambda value: F.xxhash64(seed, value)))
-
-    return banded.select("set_id", F.xxhash64(*map(min_hash, range(HASHES_PER_BAND))).alias("bucket"))
+def _signatures(sets: DataFrame, count: int, length: int) -> DataFrame:
+    hashed = sets.select("set_id", F.transform("tag", lambda tag: F.xxhash64(tag)).alias("hashes"))
+    seeded = sizing.spread(hashed, "set_id").withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    shuffled = F.sort_array(F.transform("hashes", lambda value: F.xxhash64("seed", value)))
+    return seeded.select("set_id", F.xxhash64(F.slice(shuffled, 1, length)).alias("bucket"))
 
 
 def _with_rarest_tags(chosen: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:

@@ -36,10 +36,19 @@ def join_tags(tags: ColumnOrName) -> Column:
     return F.array_join(tags, TAG_SEPARATOR)
 
 
+def null_if_empty(tags: Column) -> Column:
+    """The reverse of ``or_empty``."""
+    return F.nullif(tags, F.expr("CAST(array() AS ARRAY<STRING>)"))
+
+
 def to_tag_set(tags: ColumnOrName) -> Column:
     """Turn any list of tags into a tag set."""
-    # Subtracting [null] drops nulls and repeats in one generated-code pass.
-    return _sorted_or_null(F.array_except(tags, F.expr("array(CAST(NULL AS STRING))")))
+    # Subtracting [null] drops nulls and repeats in one pass of generated code.
+    cleaned = F.sort_array(F.array_except(or_empty(tags), _only_null()))
+    if isinstance(tags, str):
+        # The optimizer copies this expression into later null checks. In this form they need no sorting.
+        return F.when(F.array_max(tags).isNotNull(), cleaned)
+    return null_if_empty(cleaned)
 
 
 def tag_union(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -62,13 +71,19 @@ def tag_count(tags: ColumnOrName) -> Column:
     return or_zero(F.array_size(tags))
 
 
+def explode_tags(tags: ColumnOrName = "tag") -> Column:
+    """One row per tag, named ``tag``."""
+    # For a bare column Spark adds an emptiness filter, which would work the whole set out again.
+    return F.explode(or_empty(tags)).alias("tag")
+
+
 def explode_with_header(tags: ColumnOrName) -> Column:
     """One row per tag, after one header row whose tag is null.
 
     The header keeps records without tags, and gives values that belong to the whole record a single row
     to be counted on. The tags themselves must not be null.
     """
-    return F.explode(F.concat(F.expr("array(CAST(NULL AS STRING))"), or_empty(tags)))
+    return F.explode(F.concat(_only_null(), or_empty(tags)))
 
 
 def has_tag(*wanted: str, tags: ColumnOrName = "tag") -> Column:
@@ -81,5 +96,9 @@ def has_tag_prefix(first: str, *others: str, tags: ColumnOrName = "tag") -> Colu
     return is_true(F.exists(tags, lambda tag: reduce(operator.or_, map(tag.startswith, (first, *others)))))
 
 
+def _only_null() -> Column:
+    return F.expr("array(CAST(NULL AS STRING))")
+
+
 def _sorted_or_null(distinct_tags: Column) -> Column:
-    return F.nullif(F.sort_array(distinct_tags), F.expr("CAST(array() AS ARRAY<STRING>)"))
+    return null_if_empty(F.sort_array(distinct_tags))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
-from tagtable.functions.tags import tag_count
+from tagtable.functions.tags import explode_tags, tag_count
 from tagtable.operators.skew import join_dimension
 from tagtable.scratch import materialize
 
@@ -14,7 +14,7 @@ MAX_MASKED_DEVICES = 62
 
 def holdings(devices: DataFrame, *keep: str | Column) -> DataFrame:
     """One row of ``did`` and ``tag`` for every tag of every device."""
-    return devices.select("did", *keep, F.explode("tag").alias("tag"))
+    return devices.select("did", *keep, explode_tags())
 
 
 def tag_holders(devices: DataFrame) -> DataFrame:

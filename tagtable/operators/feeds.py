@@ -1,6 +1,7 @@
 """Load modes, and the validation and normalisation of feed records."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ def mode_from_flags(api_type: str | None, operation: str | None) -> str | None:
 
 def set_operation(name: ColumnOrName) -> Column:
     """The mode that an operation name means, in any case, or null if it is unknown."""
-    lowered = F.lower(name)
-    return F.coalesce(*(F.when(lowered == known, mode) for known, mode in SET_OPERATIONS.items()))
+    modes = F.create_map(*map(F.lit, chain.from_iterable(SET_OPERATIONS.items())))
+    return F.try_element_at(modes, F.lower(name))
 
 
 def flagged_mode(api_type: ColumnOrName, operation: ColumnOrName) -> Column:

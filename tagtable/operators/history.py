@@ -32,7 +32,7 @@ def periods_by_record(log: DataFrame) -> DataFrame:
 def periods_by_step(devices: DataFrame, log: DataFrame) -> DataFrame:
     """Holding periods when a log is applied to stored devices and looked at only after each coarse ``step``.
 
-    A step is an integer that rises with the position, such as a day or a run's start. Changes that are undone
+    A step is an integer such as a run's start; ``position`` orders the records within it. Changes that are undone
     within a step leave no trace. Each step is folded first, so a device has no more rows than there are steps.
     """
     stored = devices.select(

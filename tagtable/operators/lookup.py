@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtable import sizing
 from tagtable.functions.columns import is_true
 from tagtable.functions.ids import is_id_line, lookup_key
-from tagtable.functions.tags import tag_count
+from tagtable.functions.tags import or_empty, tag_count
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.schema import TEXT_SET, UUID, SchemaError, TableSpec
@@ -41,7 +41,7 @@ def filter_by_value(table: DataFrame, spec: TableSpec, name: str, value: object)
 
 def index_entries(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     """One (value, key) row for each non-null value of a column, or for each element of a set column."""
-    value = F.explode(name) if spec.columns[name] == TEXT_SET else F.col(name)
+    value = F.explode(or_empty(name)) if spec.columns[name] == TEXT_SET else F.col(name)
     return table.select(value.alias(name), *spec.key).where(F.col(name).isNotNull())
 
 

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtable.functions.columns import ColumnOrName, is_true
-from tagtable.functions.tags import explode_with_header, no_tags, or_empty, tag_difference, tag_union, to_tag_set
+from tagtable.functions.columns import ColumnOrName, as_column, is_true
+from tagtable.functions.tags import explode_with_header, no_tags, null_if_empty, or_empty, to_tag_set
 from tagtable.operators.feeds import APPEND, OVERWRITE, POSITION, REMOVE, UPSERT, normalize_feed
 from tagtable.operators.rows import latest_per_key
 from tagtable.schema import INSERTED
@@ -39,7 +39,7 @@ def union_tags_per_key(rows: DataFrame, keys: Sequence[str], *others: Column) ->
     once = [F.array(name).alias(name) for name in rows.columns if name not in (*keys, "tag")]
     mentions = rows.select(*keys, F.inline_outer(F.arrays_zip(or_empty("tag").alias("tag"), *once)))
     united = mentions.groupBy(*keys).agg(F.collect_set("tag").alias("tag"), *others)
-    return united.withColumn("tag", to_tag_set("tag"))
+    return united.withColumn("tag", F.when(F.size("tag") > 0, F.sort_array("tag")))
 
 
 def feed_changes(feed: DataFrame, mode: str) -> DataFrame:
@@ -107,7 +107,7 @@ def since_reset(mentions: ColumnOrName, reset_at: Column) -> Column:
 
 def mentioned_tags(mentions: ColumnOrName, held: bool) -> Column:
     """The set of tags whose last mention put them in (``held``) or took them out."""
-    return to_tag_set(F.filter(mentions, lambda mention: mention["held"] == held)["tag"])
+    return null_if_empty(F.sort_array(F.filter(mentions, lambda mention: mention["held"] == held)["tag"]))
 
 
 def net_changes(log: DataFrame, keys: Sequence[str] = ("did",)) -> DataFrame:
@@ -140,19 +140,20 @@ def packed(changes: DataFrame, name: str) -> DataFrame:
 
 
 def tags_after(stored: ColumnOrName, change: Column) -> Column:
-    """The tag set that a packed change leaves."""
-    kept = F.when(~is_true(change["replaces"]), tag_difference(or_empty(stored), change["remove_tags"]))
-    return tag_union(kept, change["add_tags"])
+    """The tag set that a packed change leaves; a null change leaves the stored one."""
+    added, removed = change["add_tags"], change["remove_tags"]
+    kept = F.when(removed.isNull(), as_column(stored)).otherwise(F.array_except(stored, removed))
+    return null_if_empty(
+        F.when(change["replaces"] | F.isnull(stored), added)
+        .when(added.isNull(), kept)
+        .otherwise(F.sort_array(F.array_union(kept, added)))
+    )
 
 
 def apply_tag_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
     """The device rows after net changes. Missing devices are created; further columns keep their values."""
     change = F.col("_change")
-    untouched = change.isNull()
-    updates = {
-        "tag": F.when(untouched, F.col("tag")).otherwise(tags_after("tag", change)),
-        "os": F.when(untouched, F.col("os")).otherwise(change["os"]),
-    }
+    updates = {"tag": tags_after("tag", change), "os": F.when(change.isNull(), F.col("os")).otherwise(change["os"])}
     if INSERTED in devices.columns:
         updates[INSERTED] = is_true(INSERTED) | is_true(change["inserts"])
     return devices.join(packed(changes, "_change"), "did", "full").withColumns(updates).select(devices.columns)

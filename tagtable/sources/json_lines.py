@@ -1,7 +1,7 @@
 """Strict parsing of JSON feed lines.
 
-Spark's JSON reader is forgiving: it ignores text after the object, and reads a number as an id or an array
-as a tag string. Either would store junk, so lines are parsed as variants, which keep each member's type.
+Spark's JSON parser is forgiving: it ignores text after the object, and reads a number as an id or an array as a tag
+string. Either would store junk, so both are ruled out here.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,55 +12,56 @@ from tagtable.functions.ids import has_id
 from tagtable.functions.values import INTEGER_PATTERN, exceeds_int32
 from tagtable.operators.validation import with_reason
 
-# The members of a feed record and their declared types.
-FEED_MEMBERS = {"did": "STRING", "tags": "STRING", "os": "BIGINT"}
+# As a variant, ``os`` keeps its JSON type, which tells 1 from "1" and from 1.0.
+_DECLARED_RECORD = "struct<did: string, tags: string, os: variant>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_BLANK_LINE = r"\A[ \t]*\z"
-_NULL_TYPE = "VOID"
+# How a member that is not a string looks when it is read as one.
+_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)"
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Add ``did``, ``tags``, ``os`` and a reject reason to a frame with a ``line`` column.
 
-    Blank lines are dropped. The reason is the first that applies: ``malformed`` (not exactly one strict JSON
-    object), ``bad_type``, ``no_did`` or ``os_range``. Absent members are null and extra ones are ignored; an
-    object that repeats a member is malformed.
+    Blank lines are dropped. The reason is the first that applies: ``malformed`` (not exactly one strict JSON object),
+    ``bad_type``, ``no_did`` or ``os_range``. Absent members are null, extra ones are ignored, and of a repeated one the
+    last counts.
     """
-    line = F.col("line")
-    # Exploding a single element keeps the optimizer from repeating the parse in every filter and column.
-    parsed = lines.where(~line.rlike(_BLANK_LINE)).withColumn("_record", F.explode(F.array(_record(line))))
-    member = {name: F.col("_record")[name] for name in FEED_MEMBERS}
-    found = {name: F.coalesce(F.schema_of_variant(member[name]), F.lit(_NULL_TYPE)) for name in FEED_MEMBERS}
-    fits = {name: found[name].isin(declared, _NULL_TYPE) for name, declared in FEED_MEMBERS.items()}
-    values = {
-        name: F.when(found[name] == declared, member[name].try_cast(declared))
-        for name, declared in FEED_MEMBERS.items()
-    }
-    # An integer beyond 64 bits is parsed as a decimal or a double; only its text tells it from a fraction.
-    os_is_integer = fits["os"] | (
-        found["os"].rlike("^(DECIMAL|DOUBLE)") & is_true(F.get_json_object(line, "$.os").rlike(INTEGER_PATTERN))
+    line, record, os_type = F.col("line"), F.col("_record"), F.col("_os_type")
+    # The parser stops after the first value, so the line is wrapped in an array that ends with the line's own hash.
+    # The hash comes out as the second element only if nothing else followed the object.
+    end_mark = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"did":"'), end_mark, F.lit('"}]'))
+    parsed = _computed_once(
+        lines.where(F.btrim(line, F.lit(" \t")) != ""),
+        _elements=F.from_json(wrapped, f"array<{_DECLARED_RECORD}>", _STRICT),
+    )
+    first = F.get("_elements", 0)
+    unwrapped = _computed_once(
+        parsed,
+        _record=F.when(F.get("_elements", 1)["did"] == end_mark, first),
+        _os_type=F.coalesce(F.schema_of_variant(first["os"]), F.lit("VOID")),
+        did=first["did"],
+        tags=first["tags"],
+        os=F.to_json(first["os"]).try_cast("bigint"),
     )
+    # An integer beyond 64 bits is parsed as a decimal or a double; only its text tells it from a fraction.
+    is_huge = os_type.rlike("^(DECIMAL|DOUBLE)") & is_true(F.get_json_object(line, "$.os").rlike(INTEGER_PATTERN))
     return with_reason(
-        parsed.withColumns(values),
-        malformed=F.col("_record").isNull(),
-        bad_type=~(fits["did"] & fits["tags"] & os_is_integer),
+        unwrapped,
+        malformed=record.isNull(),
+        bad_type=_is_not_text("did") | _is_not_text("tags") | ~(os_type.isin("BIGINT", "VOID") | is_huge),
         no_did=~has_id("did"),
-        os_range=~fits["os"] | exceeds_int32("os"),
-    ).drop("_record")
+        os_range=is_huge | exceeds_int32("os"),
+    ).drop("_elements", "_record", "_os_type")
 
 
-def _record(line: Column) -> Column:
-    """The feed members as variants, or null unless the line is exactly one JSON object.
-
-    The parser stops after the first value, so the line is wrapped in an array that ends with the line's own
-    hash. The hash comes out as the second element only if nothing else followed the object.
-    """
-    end_mark = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    members = "struct<" + ", ".join(f"{name}: variant" for name in FEED_MEMBERS) + ">"
+def _is_not_text(member: str) -> Column:
+    """Whether a member that was read as a string is something else. Only doubtful lines are parsed again."""
+    as_given = F.from_json("line", f"{member} variant")[member]
+    return F.col(member).rlike(_OTHER_JSON) & (F.schema_of_variant(as_given) != "STRING")
 
-    def unwrap(array: Column) -> Column:
-        is_whole = F.try_variant_get(array, "$[1]", "bigint") == end_mark
-        return F.when(is_whole, F.try_variant_get(array, "$[0]", members))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator, which the optimizer cannot copy into every filter that uses them."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -22,6 +23,8 @@ from tagtable.store.versions import Commit, IndexFiles, RowFiles, Version, Versi
 # Readers fold pending patches into the rows. Once there are this many, the next load rewrites the table.
 MAX_PATCHES = 64
 
+_PATCHES = "patches"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -143,7 +146,7 @@ class KeyedTable:
 
     def stage_patch(self, changes: DataFrame) -> str:
         """Write net tag changes without reading the table or showing them, and return their folder."""
-        folder = _new_folder("patches")
+        folder = f"{_PATCHES}/patch={secrets.randbits(63)}"
         changes.select("did", *CHANGE_FIELDS).sortWithinPartitions("did").write.parquet(self._inside(folder))
         return folder
 
@@ -233,9 +236,10 @@ class KeyedTable:
 
     def _patches(self, folders: Sequence[str]) -> DataFrame:
         """The changes in some patch folders, with the folder's place in the list as ``position``."""
-        changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(*map(self._inside, folders))
-        own_folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-        return changes.withColumn(POSITION, F.find_in_set(own_folder, F.lit(",".join(folders))))
+        reader = self.spark.read.schema(f"{CHANGE_SCHEMA}, patch bigint").option("basePath", self._inside(_PATCHES))
+        in_order = ", ".join(f"{folder.rpartition('=')[2]}L" for folder in folders)
+        changes = reader.parquet(*map(self._inside, folders))
+        return changes.withColumn(POSITION, F.expr(f"array_position(array({in_order}), patch)")).drop("patch")
 
     def _pending_changes(self, version: Version) -> DataFrame:
         changes = self._patches(version.patches)
