@@ -16,8 +16,8 @@ from tagtable.operators.validation import with_reason
 _DECLARED_RECORD = "struct<did: string, tags: string, os: variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# How a member that is not a string looks when it is read as one.
-_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)"
+# How a member that is not a string looks when it is read as one. A number beyond a double comes out as "Infinity".
+_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*|"-?Infinity")\z)'
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:

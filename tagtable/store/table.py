@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtable.functions.tags import to_tag_set
 from tagtable.operators.feeds import POSITION
@@ -53,7 +55,7 @@ class KeyedTable:
         """Create an empty table if it is absent. An existing one must have the same key."""
         table = cls(spark, path)
         if not table._log.has(0):
-            table._no_rows(spec)
+            _check_types(spec)
             table._log.publish(Version(0, spec, Commit("create"), _now()))
         elif table.spec.key != spec.key:
             raise SchemaError(f"the table at {path} has the key {table.spec.key}, not {spec.key}")
@@ -179,7 +181,7 @@ class KeyedTable:
         """Add a column that is null on every row. No data is rewritten."""
         version = self.version()
         spec = version.spec.with_column(name, declared_type)
-        self._no_rows(spec)
+        _check_types(spec)
         return self._publish(version, Commit("add_column", {"column": name}), spec=spec)
 
     def drop_column(self, name: str) -> Version:
@@ -231,7 +233,6 @@ class KeyedTable:
         return _with_all_columns(rows, spec)
 
     def _no_rows(self, spec: TableSpec) -> DataFrame:
-        """An empty frame of the table's shape. Making one also has Spark check the declared types."""
         return _with_all_columns(self.spark.range(0).limit(0).select(), spec)
 
     def _patches(self, folders: Sequence[str]) -> DataFrame:
@@ -283,6 +284,13 @@ class KeyedTable:
         return f"{self.path}/{folder}"
 
 
+def _check_types(spec: TableSpec) -> None:
+    try:
+        StructType.fromDDL(spec.ddl(list(spec.columns)))
+    except ParseException as error:
+        raise SchemaError(f"not every type in {spec.columns} is known") from error
+
+
 def _with_all_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns in order: absent ones are null, and rows without a mark count as inserted."""
     present = set(rows.columns)
