@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
-from tagtable.functions.tags import tag_count
+from tagtable.functions.tags import set_id, tag_count
 from tagtable.operators.pairs import chunk_members, pairs_between, pairs_within
 from tagtable.operators.skew import join_dimension
 from tagtable.scratch import materialize, materialize_if_large
@@ -25,14 +25,15 @@ def similar_device_pairs(
     """
     if not 0 < min_jaccard < 1 or min_tags < 1:
         raise ValueError("min_jaccard must lie strictly between 0 and 1, and min_tags must be positive")
-    eligible = devices.where(tag_count("tag") >= min_tags).select(_set_id("tag").alias("set_id"), "did", "tag")
+    eligible = devices.where(tag_count("tag") >= min_tags).select(set_id("tag").alias("set_id"), "did", "tag")
+    eligible = materialize_if_large(eligible)
     sets = materialize(eligible.groupBy("set_id", "tag").agg(F.count("*").alias("n_devices")))
     bucketed = materialize(_signatures(sets, *signature_plan(min_jaccard, min_tags, miss_rate)))
     candidates = materialize_if_large(_candidates(sets, bucketed, min_jaccard))
     alike = materialize(_with_jaccard(candidates, sets).where(F.col("jaccard") >= min_jaccard))
 
     paired = alike.select(F.explode(F.array("first", "second")).alias("set_id"))
-    paired = paired.union(sets.where(F.col("n_devices") > 1).select("set_id")).distinct()
+    paired = materialize_if_large(paired.union(sets.where(F.col("n_devices") > 1).select("set_id")).distinct())
     owners = join_dimension(eligible.select("set_id", "did"), paired, ["set_id"], "left_semi")
     chunks = chunk_members(owners.toDF("group", "member"))
     pairs = pairs_within(chunks).withColumn("jaccard", F.lit(1.0)).union(pairs_between(chunks, alike))
@@ -51,13 +52,9 @@ def signature_plan(min_jaccard: float, min_tags: int, miss_rate: float) -> tuple
     return math.ceil(math.log(miss_rate) / math.log1p(-chance)), length
 
 
-def _set_id(tags: str) -> Column:
-    return F.unhex(F.md5(F.to_json(tags)))
-
-
 def _candidates(sets: DataFrame, bucketed: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs of set ids. The rare-tag condition loses no pair, and breaks up buckets that common tags have filled."""
-    shared = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize_if_large(bucketed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     neighbours = join_dimension(bucketed, shared, ["bucket"], "left_semi")
     buckets_per_set = neighbours.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))
     members = (
@@ -66,7 +63,7 @@ def _candidates(sets: DataFrame, bucketed: DataFrame, min_jaccard: float) -> Dat
         .withColumn("rare_tag", F.explode("rarest"))
         .select(F.struct("bucket", "rare_tag").alias("group"), F.col("set_id").alias("member"))
     )
-    return pairs_within(chunk_members(materialize(members))).distinct()
+    return pairs_within(chunk_members(materialize(members), min_members=2)).distinct()
 
 
 def _signatures(sets: DataFrame, count: int, length: int) -> DataFrame:
@@ -84,7 +81,7 @@ def _with_rarest_tags(chosen: DataFrame, sets: DataFrame, min_jaccard: float) ->
     frequencies = sets.select(F.explode("tag").alias("tag")).groupBy("tag").agg(F.count("*").alias("frequency"))
     held = chosen.select("set_id", "buckets", F.explode("tag").alias("tag"))
     ranked = (
-        join_dimension(held, frequencies, ["tag"], identity=["set_id"])
+        join_dimension(held, materialize_if_large(frequencies), ["tag"], identity=["set_id"])
         .groupBy("set_id", "buckets")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "tag")))["tag"].alias("by_rarity"))
     )

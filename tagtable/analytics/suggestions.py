@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.analytics.classifiers import Predictions
-from tagtable.functions.columns import is_true
 from tagtable.functions.ids import is_held_out
-from tagtable.functions.tags import explode_with_header, tag_count
-from tagtable.operators.cooccurrence import holdings, tag_holders, tag_pairs
+from tagtable.functions.tags import explode_with_header, set_id, tag_count
+from tagtable.operators.cooccurrence import tag_holders, tag_pairs
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.scratch import materialize, materialize_if_large
@@ -28,9 +28,11 @@ def suggest_tags(devices: DataFrame, prefix: str = "int:", count: int = 5) -> Pr
     Held-out devices with several such tags hide one, ``hidden_tag``, from the model. The quality is the share of
     hidden tags that come back among their device's suggestions.
     """
-    visible = materialize_if_large(_hide_one(devices, prefix))
-    suggestions = _best_candidates(visible, _ranked_rules(visible), count)
-    rows = materialize(visible.select("did", "hidden_tag").join(suggestions, "did"))
+    visible = materialize(_hide_one(devices, prefix).withColumn("set_id", set_id("tag")))
+    distinct_sets = visible.select("set_id", "tag").distinct()
+    best = materialize_if_large(_best_candidates(distinct_sets, _ranked_rules(visible), count))
+    suggested = join_dimension(visible.drop("tag"), best, ["set_id"], identity=["did"])
+    rows = materialize(suggested.select("did", "hidden_tag", "suggested"))
     is_recovered = F.array_contains("suggested", F.col("hidden_tag")).cast("double")
     recovered = rows.agg(F.avg(is_recovered)).collect()[0][0]
     log.info("share of hidden tags recovered: %s", recovered)
@@ -51,36 +53,35 @@ def _hide_one(devices: DataFrame, prefix: str) -> DataFrame:
 def _ranked_rules(visible: DataFrame) -> DataFrame:
     """Rules "holders of ``cue`` also hold ``candidate``", in pages of falling ``confidence``.
 
-    The cue without a tag, which every device has, ranks all tags by popularity, below every learned rule.
+    The cue without a tag, which every device has, ranks all tags by popularity, below every learned rule. Each tag
+    also implies itself, with a certainty that no learned rule reaches.
     """
     both_ways = F.stack(F.lit(2), "tag_a", "n_a", "tag_b", "tag_b", "n_b", "tag_a").alias("tag", "n", "candidate")
     learned = tag_pairs(visible, min_devices=2).select("n_both", both_ways)
     learned = learned.select("tag", "candidate", F.col("n_both") / (F.col("n") + PRIOR_HOLDERS))
     popular = tag_holders(visible).select(F.lit(None), "tag", -1 / F.col("n_devices"))
-    rules = learned.union(popular).toDF("tag", "candidate", "confidence")
+    certain = tag_holders(visible).select("tag", "tag", F.lit(1.0))
+    rules = learned.union(popular).union(certain).toDF("tag", "candidate", "confidence")
     rules = rules.select(F.struct("tag").alias("cue"), "candidate", (-F.col("confidence")).alias("doubt"))
     ranked = OrderedGroups.of_any_size(materialize_if_large(rules), ["cue"], ["doubt", "candidate"]).numbered("rank")
     return materialize(ranked.rows.withColumn("page", F.ceil(F.col("rank") / RULES_PER_PAGE)))
 
 
-def _best_candidates(visible: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """Rank each device's candidates by their most confident rule.
+def _best_candidates(sets: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Rank each set's candidates by their most confident rule. Its own tags come first, and are skipped.
 
-    A device with n tags needs only the first n + count rules of each cue, and that is exact: before any later rule
-    come at least ``count`` better ones whose candidates the device lacks.
+    A set of n tags needs only the first n + count rules of each cue, and that is exact: before any later rule
+    come at least ``count`` better ones whose candidates the set lacks.
     """
+    depth = F.col("n_tags") + count
     cues = (
-        visible.select("did", (F.size("tag") + count).alias("depth"), explode_with_header("tag").alias("tag"))
-        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / RULES_PER_PAGE))))
-        .select("did", "depth", F.struct("tag").alias("cue"), "page")
+        sizing.spread(sets, "set_id")
+        .select("set_id", F.size("tag").alias("n_tags"), explode_with_header("tag").alias("tag"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / RULES_PER_PAGE))))
+        .select("set_id", "n_tags", F.struct("tag").alias("cue"), "page")
     )
-    offers = join_dimension(cues, rules, ["cue", "page"], identity=["did"]).where(F.col("rank") <= F.col("depth"))
-    owned = holdings(visible).select("did", F.col("tag").alias("candidate"), F.lit(True).alias("is_owned"))
-    candidates = (
-        offers.select("did", "candidate", "doubt")
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("did", "candidate")
-        .agg(F.min("doubt").alias("doubt"), F.max("is_owned").alias("is_owned"))
-    )
-    in_order = F.sort_array(F.collect_list(F.when(~is_true("is_owned"), F.struct("doubt", "candidate"))))
-    return candidates.groupBy("did").agg(F.slice(in_order["candidate"], 1, count).alias("suggested"))
+    offers = join_dimension(cues, rules, ["cue", "page"], identity=["set_id"]).where(F.col("rank") <= depth)
+    candidates = offers.groupBy("set_id", "n_tags", "candidate").agg(F.min("doubt").alias("doubt"))
+    in_order = F.sort_array(F.collect_list(F.struct("doubt", "candidate")))["candidate"]
+    best = F.slice(in_order, F.col("n_tags") + 1, count)
+    return candidates.groupBy("set_id", "n_tags").agg(best.alias("suggested")).drop("n_tags")

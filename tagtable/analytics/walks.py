@@ -1,6 +1,6 @@
 """Closeness to a seed audience, as a random walk with restart between devices and their tags."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
@@ -15,28 +15,29 @@ def walk_scores(devices: DataFrame, seeds: DataFrame, steps: int = 10, damping:
 
     The devices whose ``did`` is in ``seeds`` start with equal scores that sum to 1. In each step a device splits its
     score among its tags and a tag splits its total among its holders; ``1 - damping`` of the weight returns to the
-    seeds. The edges stay partitioned by device, and only one number per tag is written from step to step.
+    seeds. The devices are partitioned once, and only one number per tag is written from step to step.
     """
     if steps < 1:
         raise ValueError("a walk needs at least one step")
     marks = seeds.select("did").distinct().withColumn("is_seed", F.lit(True))
     nodes = devices.where(F.col("tag").isNotNull()).join(marks, "did", "left")
-    nodes = nodes.select("did", "tag", is_true("is_seed").alias("is_seed"), F.size("tag").alias("n_tags"))
-    by_device = nodes.repartition(sizing.task_count(nodes), "did").sortWithinPartitions("did")
-    edges = holdings(by_device, "is_seed", "n_tags")
-
-    by_device.persist()
+    nodes = nodes.select("did", "tag", is_true("is_seed").alias("is_seed"))
+    nodes = nodes.repartition(sizing.task_count(nodes), "did").sortWithinPartitions("did").persist()
     try:
-        start = F.col("is_seed").cast("double") / max(by_device.where("is_seed").count(), 1)
-
-        def next_score(received: Column) -> Column:
-            return (damping * received + (1 - damping) * start).alias("score")
-
-        scored = edges.withColumn("score", start)
+        start = F.col("is_seed").cast("double") / max(nodes.where("is_seed").count(), 1)
+        scored = nodes.withColumn("score", start)
         for _ in range(steps):
-            shares = materialize(scored.groupBy("tag").agg(F.avg(F.col("score") / F.col("n_tags")).alias("share")))
-            offered = join_dimension(edges, shares, ["tag"], identity=["did"])
-            scored = offered.select("tag", "n_tags", next_score(F.sum("share").over(Window.partitionBy("did"))))
-        return offered.groupBy("did", "is_seed").agg(next_score(F.sum("share")))
+            # Both sides are already partitioned by device, so this join shuffles nothing.
+            stepped = nodes.join(_received(nodes, scored).hint("merge"), "did")
+            scored = stepped.withColumn("score", damping * F.col("received") + (1 - damping) * start)
+        return materialize(scored.select("did", "is_seed", "score"))
     finally:
-        by_device.unpersist()
+        nodes.unpersist()
+
+
+def _received(nodes: DataFrame, scored: DataFrame) -> DataFrame:
+    """What each device gets from its tags once all devices have split their ``score`` among theirs."""
+    given = holdings(scored.withColumn("part", F.col("score") / F.size("tag")), "part")
+    shares = materialize(given.groupBy("tag").agg(F.avg("part").alias("share")))
+    offered = join_dimension(holdings(nodes), shares, ["tag"], identity=["did"])
+    return offered.groupBy("did").agg(F.sum("share").alias("received"))

@@ -71,6 +71,11 @@ def tag_count(tags: ColumnOrName) -> Column:
     return or_zero(F.array_size(tags))
 
 
+def set_id(tags: ColumnOrName) -> Column:
+    """A 128-bit digest of a tag set, to stand for it as a key."""
+    return F.unhex(F.md5(F.to_json(tags)))
+
+
 def explode_tags(tags: ColumnOrName = "tag") -> Column:
     """One row per tag, named ``tag``."""
     # For a bare column Spark adds an emptiness filter, which would work the whole set out again.

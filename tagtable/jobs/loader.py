@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tagtable.functions.tags import join_tags
 from tagtable.jobs.intake import take_in
+from tagtable.operators.event_time import follows_event_time
 from tagtable.operators.feeds import (
     APPEND,
-    POSITION,
     UPSERT,
     check_feed,
     check_mutations,
@@ -20,10 +20,11 @@ from tagtable.operators.feeds import (
     normalize_feed,
     parse_mode,
 )
-from tagtable.operators.rows import latest_per_key, upsert_rows
-from tagtable.operators.tag_changes import feed_changes, net_changes, with_position
-from tagtable.operators.validation import accepted
+from tagtable.operators.rows import upsert_rows
+from tagtable.operators.tag_changes import feed_changes, last_records, net_changes
+from tagtable.operators.validation import REASON, accepted
 from tagtable.schema import TEXT_SET, SchemaError, TableSpec
+from tagtable.scratch import materialize_if_large
 from tagtable.sources.feeds import PARQUET, read_feed
 from tagtable.store import Commit, KeyedTable
 from tagtable.store.versions import Version
@@ -83,7 +84,7 @@ def load_records(
     started = time.monotonic()
     mode = parse_mode(mode)
     check_target(table.spec, mode)
-    checked = check_feed(feed, mode)
+    checked = validate_feed(feed, mode)
     intake = take_in(table, checked, strict)
     preview = normalize_feed(accepted(checked)).take(PREVIEW_ROWS)
     log.info("the feed has %d records, starting with:\n%s", intake.records, "\n".join(map(str, preview)))
@@ -111,17 +112,29 @@ def check_target(spec: TableSpec, mode: str) -> None:
     """Refuse a table that cannot take a feed in this mode. Only an upsert can store tags as plain text."""
     if list(spec.key) != ["did"] or spec.columns.get("os") != "int":
         raise SchemaError("a feed needs a table that is keyed by did and has an int column os")
+    if follows_event_time(spec):
+        raise SchemaError("an event-time table takes feeds only through start_event_time_tags")
     allowed = (TEXT_SET, "text") if mode == UPSERT else (TEXT_SET,)
     if spec.columns.get("tag") not in allowed:
         raise SchemaError(f"mode {mode} needs a tag column of type {TEXT_SET}, not {spec.columns.get('tag')}")
 
 
+def validate_feed(feed: DataFrame, mode: str) -> DataFrame:
+    """Label the bad records of a feed that is about to be read twice: for its rejects, then for its changes.
+
+    Parsing is most of the work in a JSON load, so a large one is parsed once, keeping only the bad lines' text.
+    """
+    checked = check_feed(feed, mode)
+    if "line" not in checked.columns:
+        return checked
+    return materialize_if_large(checked.withColumn("line", F.when(F.col(REASON).isNotNull(), F.col("line"))))
+
+
 def prepare_load(table: KeyedTable, records: DataFrame, mode: str, as_patch: bool) -> Publish:
     """Do the part of a load that does not depend on the table's rows, and return the step that publishes it."""
     if table.spec.columns["tag"] == TEXT_SET:
         return _prepare_changes(table, feed_changes(records, mode), as_patch)
-    rows = latest_per_key(normalize_feed(with_position(records), POSITION), ["did"], POSITION)
-    as_text = rows.select("did", join_tags("tag").alias("tag"), "os")
+    as_text = last_records(records).withColumnRenamed("tags", "tag")
     return partial(table.merge, as_text, partial(upsert_rows, key=["did"]))
 
 

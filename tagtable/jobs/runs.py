@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.jobs.intake import InvalidInputError, take_in
-from tagtable.jobs.loader import check_target, prepare_load
-from tagtable.operators.feeds import UPSERT, check_feed, mode_from_flags
+from tagtable.jobs.loader import check_target, prepare_load, validate_feed
+from tagtable.operators.feeds import UPSERT, mode_from_flags
 from tagtable.operators.validation import accepted
 from tagtable.sources.feeds import FILE_ORDER, JSON, PARQUET, read_feed
 from tagtable.store import KeyedTable
@@ -55,7 +55,7 @@ def run_loader(
     """
     mode = mode_from_flags(api_type, operation)
     check_target(table.spec, mode or UPSERT)
-    checked = check_feed(read_feed(table.spark, path, feed_format, order_by), mode or UPSERT)
+    checked = validate_feed(read_feed(table.spark, path, feed_format, order_by), mode or UPSERT)
     try:
         intake, status = take_in(table, checked, strict=True), LOADED
     except InvalidInputError as error:

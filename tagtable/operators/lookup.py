@@ -12,6 +12,7 @@ from tagtable.functions.tags import or_empty, tag_count
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.schema import TEXT_SET, UUID, SchemaError, TableSpec
+from tagtable.scratch import materialize_if_large
 
 REPEATS_PER_ROW = 1_000
 
@@ -52,7 +53,7 @@ def lookup_by_value(table: DataFrame, index: DataFrame, values: DataFrame) -> Da
     """
     (name,) = values.columns
     key = [column for column in index.columns if column != name]
-    matches = join_dimension(index, values.dropna().distinct(), [name], "left_semi")
+    matches = join_dimension(index, materialize_if_large(values.dropna().distinct()), [name], "left_semi")
     return table.join(matches.select(*key), key, "left_semi")
 
 
@@ -110,6 +111,6 @@ def unmatched_ids(devices: DataFrame, requests: DataFrame) -> DataFrame:
 
 def without_listed(devices: DataFrame, lines: DataFrame) -> DataFrame:
     """Drop the devices that a list names, in whatever case they are stored."""
-    listed = lines.where(is_id_line("line")).select(F.lower("line").alias("_folded")).distinct()
+    listed = materialize_if_large(lines.where(is_id_line("line")).select(F.lower("line").alias("_folded")).distinct())
     folded = devices.withColumn("_folded", F.lower("did"))
     return join_dimension(folded, listed, ["_folded"], "left_anti", identity=["did"]).select(devices.columns)

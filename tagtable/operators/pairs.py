@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tagtable import sizing
 from tagtable.operators.skew import join_dimension
-from tagtable.scratch import materialize
+from tagtable.scratch import materialize, materialize_if_large
 
 CHUNK_SIZE = 256
 
 
-def chunk_members(members: DataFrame) -> DataFrame:
+def chunk_members(members: DataFrame, min_members: int = 1) -> DataFrame:
     """Deal distinct rows of ``group`` and ``member`` into ``group``, ``chunk``, ``n_chunks`` and ``members``."""
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / CHUNK_SIZE).alias("n_chunks"))
+    counts = members.groupBy("group").count().where(F.col("count") >= min_members)
+    sizes = materialize_if_large(counts.select("group", F.ceil(F.col("count") / CHUNK_SIZE).alias("n_chunks")))
     chunk = F.pmod(F.xxhash64("member"), "n_chunks").alias("chunk")
     dealt = join_dimension(members, sizes, ["group"]).groupBy("group", chunk, "n_chunks")
     return materialize(dealt.agg(F.collect_list("member").alias("members")))

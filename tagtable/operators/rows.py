@@ -13,6 +13,7 @@ from tagtable.operators.binding import key_faults, type_faults
 from tagtable.operators.skew import join_dimension
 from tagtable.operators.validation import with_reason
 from tagtable.schema import INSERTED, TableSpec
+from tagtable.scratch import materialize_if_large
 
 INSERT = "insert"
 DELETE = "delete"
@@ -48,7 +49,8 @@ def upsert_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
 
 def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that match ``keys``, whose columns are the table's key or a leading part of it."""
-    return join_dimension(table, keys.distinct(), keys.columns, "left_anti").select(table.columns)
+    doomed = materialize_if_large(keys.distinct())
+    return join_dimension(table, doomed, keys.columns, "left_anti").select(table.columns)
 
 
 def add_up(stored: Column, new: Column) -> Column:
@@ -97,7 +99,7 @@ def replay_row_writes(table: DataFrame, writes: DataFrame, spec: TableSpec, orde
     if INSERTED in table.columns:
         inserts = inserts.withColumn(INSERTED, F.lit(True))
     rows = latest_per_key(table.unionByName(inserts, allowMissingColumns=True), key, order_by)
-    deletes = (
+    deletes = materialize_if_large(
         writes.where(F.col("kind") == DELETE)
         .groupBy(F.struct(*key).alias("_prefix"))
         .agg(F.max(order_by).alias("_deleted_at"))

@@ -12,6 +12,7 @@ from tagtable.operators.binding import key_faults, type_faults
 from tagtable.operators.skew import join_dimension
 from tagtable.operators.validation import rejected, with_reason
 from tagtable.schema import INSERTED, TableSpec
+from tagtable.scratch import materialize_if_large
 
 INSERT = "insert"
 UPDATE = "update"
@@ -40,7 +41,7 @@ def check_statements(statements: DataFrame, spec: TableSpec) -> DataFrame:
 
 def refuse_faulty_batches(checked: DataFrame, batch: str) -> DataFrame:
     """Extend each rejection to the whole batch; the sound statements in it get the reason ``batch_refused``."""
-    refused = rejected(checked).select(batch).distinct().withColumn("_refused", F.lit(True))
+    refused = materialize_if_large(rejected(checked).select(batch).distinct()).withColumn("_refused", F.lit(True))
     marked = join_dimension(checked, refused, [batch], "left")
     return with_reason(marked, batch_refused=F.col("_refused")).select(checked.columns)
 

@@ -1,6 +1,6 @@
 """Folding feeds into one net change per device, and applying such changes to device rows.
 
-A net change has the columns of ``CHANGE_SCHEMA``. It starts from nothing if ``replaces`` and from the stored
+A net change has the ``CHANGE_COLUMNS``. It starts from nothing if ``replaces`` and from the stored
 set otherwise, takes out ``remove_tags``, puts in ``add_tags`` and sets ``os``. It does not depend on the table,
 so it can be worked out, stored and combined without reading one.
 
@@ -14,15 +14,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.functions.columns import ColumnOrName, as_column, is_true
-from tagtable.functions.tags import explode_with_header, no_tags, null_if_empty, or_empty, to_tag_set
+from tagtable.functions.ids import canonical_id
+from tagtable.functions.tags import (
+    explode_with_header,
+    no_tags,
+    null_if_empty,
+    or_empty,
+    split_tags,
+    tag_union,
+    to_tag_set,
+)
+from tagtable.functions.values import narrow_os
 from tagtable.operators.feeds import APPEND, OVERWRITE, POSITION, REMOVE, UPSERT, normalize_feed
 from tagtable.operators.rows import latest_per_key
 from tagtable.schema import INSERTED
 
-CHANGE_SCHEMA = (
-    "did string, replaces boolean, add_tags array<string>, remove_tags array<string>, os int, inserts boolean"
-)
-CHANGE_FIELDS = ("replaces", "add_tags", "remove_tags", "os", "inserts")
+CHANGE_COLUMNS = {
+    "did": "string",
+    "replaces": "boolean",
+    "add_tags": "array<string>",
+    "remove_tags": "array<string>",
+    "os": "int",
+    "inserts": "boolean",
+}
+
+_CHANGE_FIELDS = [name for name in CHANGE_COLUMNS if name != "did"]
 
 
 def with_position(feed: DataFrame) -> DataFrame:
@@ -42,15 +58,20 @@ def union_tags_per_key(rows: DataFrame, keys: Sequence[str], *others: Column) ->
     return united.withColumn("tag", F.when(F.size("tag") > 0, F.sort_array("tag")))
 
 
+def last_records(feed: DataFrame) -> DataFrame:
+    """Each key's last record, as ``did``, ``tags`` and ``os``. The tags stay text, so only winners need splitting."""
+    keyed = with_position(feed).select(canonical_id("did").alias("did"), POSITION, "tags", narrow_os("os").alias("os"))
+    return latest_per_key(keyed, ["did"], POSITION).drop(POSITION)
+
+
 def feed_changes(feed: DataFrame, mode: str) -> DataFrame:
     """The net changes of valid feed records that are all loaded in one mode."""
-    records = normalize_feed(with_position(feed), POSITION)
     replaces = mode in (UPSERT, OVERWRITE)
     if replaces:
-        per_device = latest_per_key(records, ["did"], POSITION).withColumn("tag", to_tag_set("tag"))
+        per_device = last_records(feed).withColumn("tag", to_tag_set(split_tags("tags")))
     else:
-        latest = F.max(F.struct(POSITION, "os"))
-        per_device = union_tags_per_key(records, ["did"], latest["os"].alias("os"))
+        last_os = F.max(F.struct(POSITION, "os"))["os"]
+        per_device = union_tags_per_key(normalize_feed(with_position(feed), POSITION), ["did"], last_os.alias("os"))
     return per_device.select(
         "did",
         F.lit(replaces).alias("replaces"),
@@ -70,33 +91,38 @@ def last_mentions(log: DataFrame, keys: Sequence[str] = ("did",)) -> DataFrame:
     """
     op, at = F.col("op"), F.col(POSITION)
     is_header = F.col("tag").isNull()
+    records = log.select(
+        *keys,
+        POSITION,
+        "os",
+        "tag",
+        (op != REMOVE).alias("gives"),
+        op.isin(OVERWRITE, UPSERT).alias("resets"),
+        (op == UPSERT).alias("inserts"),
+    )
     per_tag = (
-        log.select(
-            *keys,
-            POSITION,
-            "os",
-            (op != REMOVE).alias("held"),
-            op.isin(OVERWRITE, UPSERT).alias("resets"),
-            (op == UPSERT).alias("inserts"),
-            "tag",
-        )
-        .withColumn("tag", explode_with_header("tag"))
+        records.withColumn("tag", explode_with_header("tag"))
         .groupBy(*keys, "tag")
         .agg(
             F.max(at).alias("at"),
-            F.max(F.when(F.col("held"), at)).alias("held_at"),
+            F.max(F.when(F.col("gives"), at)).alias("given_at"),
             F.max(F.when(is_header & F.col("resets"), at)).alias("reset_at"),
             F.max_by("os", F.when(is_header, at)).alias("os"),
             F.max("inserts").alias("inserts"),
         )
     )
-    mention = F.struct("tag", "at", F.col("at").eqNullSafe(F.col("held_at")).alias("held"))
-    return per_tag.groupBy(*keys).agg(
-        F.collect_list(F.when(~is_header, mention)).alias("mentions"),
-        F.max("reset_at").alias("reset_at"),
-        F.max("at").alias("last_at"),
-        F.max("os").alias("os"),
-        F.max("inserts").alias("inserts"),
+    mention = F.struct("tag", "at", F.col("at").eqNullSafe(F.col("given_at")).alias("held"))
+    # Nothing is left to combine, and plain rows cross a shuffle faster than partial lists.
+    return (
+        per_tag.repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(~is_header, mention)).alias("mentions"),
+            F.max("reset_at").alias("reset_at"),
+            F.max("at").alias("last_at"),
+            F.max("os").alias("os"),
+            F.max("inserts").alias("inserts"),
+        )
     )
 
 
@@ -125,18 +151,17 @@ def net_changes(log: DataFrame, keys: Sequence[str] = ("did",)) -> DataFrame:
 
 
 def squash_changes(changes: DataFrame) -> DataFrame:
-    """Combine successive net changes, ordered by ``position``, into one per device."""
-    adding = F.when(F.col("inserts"), UPSERT).when(F.col("replaces"), OVERWRITE).otherwise(APPEND)
-    halves = F.array(
-        F.struct(adding.alias("op"), F.col("add_tags").alias("tag")),
-        F.struct(F.lit(REMOVE).alias("op"), F.col("remove_tags").alias("tag")),
-    )
-    return net_changes(changes.select("did", "os", POSITION, F.inline(halves))).drop("last_at")
+    """Combine a bounded number of successive net changes, ordered by ``position``, into one per device."""
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, F.struct(*_CHANGE_FIELDS).alias("change"))))["change"]
+    steps = F.col("steps")
+    squashed = F.reduce(F.slice(steps, 2, F.size(steps)), steps[0], _followed_by)
+    per_device = changes.repartition("did").groupBy("did").agg(in_order.alias("steps"))
+    return per_device.select("did", F.inline(F.array(squashed)))
 
 
 def packed(changes: DataFrame, name: str) -> DataFrame:
     """Net changes as ``did`` and one struct, which is null after an outer join where a device has none."""
-    return changes.select("did", F.struct(*CHANGE_FIELDS).alias(name))
+    return changes.select("did", F.struct(*_CHANGE_FIELDS).alias(name))
 
 
 def tags_after(stored: ColumnOrName, change: Column) -> Column:
@@ -157,3 +182,16 @@ def apply_tag_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
     if INSERTED in devices.columns:
         updates[INSERTED] = is_true(INSERTED) | is_true(change["inserts"])
     return devices.join(packed(changes, "_change"), "did", "full").withColumns(updates).select(devices.columns)
+
+
+def _followed_by(earlier: Column, later: Column) -> Column:
+    """The one packed change that has the effect of two."""
+    replaces = earlier["replaces"] | later["replaces"]
+    still_removed = F.array_except(earlier["remove_tags"], or_empty(later["add_tags"]))
+    return F.struct(
+        replaces.alias("replaces"),
+        tags_after(earlier["add_tags"], later).alias("add_tags"),
+        F.when(~replaces, tag_union(still_removed, later["remove_tags"])).alias("remove_tags"),
+        later["os"].alias("os"),
+        (earlier["inserts"] | later["inserts"]).alias("inserts"),
+    )

@@ -43,5 +43,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
-    """Write a frame that is about to be read several times, unless computing it again costs next to nothing."""
+    """Write a frame that is about to be read twice or to have its size checked, unless its input is small anyway."""
     return frame if sizing.is_small(frame) else materialize(frame)

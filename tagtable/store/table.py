@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -16,19 +15,15 @@ from pyspark.sql.types import StructType
 from tagtable.functions.tags import to_tag_set
 from tagtable.operators.feeds import POSITION
 from tagtable.operators.lookup import index_entries, key_condition, stored_literal
-from tagtable.operators.tag_changes import CHANGE_FIELDS, CHANGE_SCHEMA, apply_tag_changes, squash_changes
 from tagtable.schema import INSERTED, TEXT_SET, SchemaError, TableSpec
 from tagtable.sources import files
-from tagtable.store import layout
+from tagtable.store import layout, patches
+from tagtable.store.patches import Combine
 from tagtable.store.versions import Commit, IndexFiles, RowFiles, Version, VersionLog
 
 # Readers fold pending patches into the rows. Once there are this many, the next load rewrites the table.
 MAX_PATCHES = 64
 
-_PATCHES = "patches"
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class KeyedTable:
     """A handle on a table's folder. Reads are lazy and stay on the version they were made from.
@@ -83,6 +78,16 @@ class KeyedTable:
         """One row per version: when it was published, by which action, and what the job recorded."""
         return self._log.history()
 
+    def obsolete_folders(self, keep_from: int | None = None) -> DataFrame:
+        """The ``path`` of each data folder that only versions before ``keep_from`` use; by default before the latest.
+
+        Deleting these frees their space, and completes an erasure. That is left to the owner of the storage, who knows
+        when the last reader is done. Adopted files are not the table's own and are never listed.
+        """
+        last_use = self._log.folders().groupBy("folder").agg(F.max("version").alias("version"))
+        unused = last_use.where(F.col("version") < self.version(keep_from).number)
+        return unused.select(F.concat_ws("/", F.lit(self.path), "folder").alias("path"))
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version; by default the latest one."""
         version = self.version(number)
@@ -134,38 +139,44 @@ class KeyedTable:
         """Publish ``transform(rows)``, which may change keys but must leave them unique."""
         version = self.version()
         rows = transform(self._state(version))
-        buckets = layout.bucket_count(version.rows and version.rows.buckets, rows)
+        buckets = layout.bucket_count(version.buckets, rows)
         return self._publish_rows(version, rows.repartition(buckets, *version.spec.key), buckets, commit)
 
     def merge_tag_changes(self, changes: DataFrame, commit: Commit) -> Version:
-        """Rewrite a device table with net tag changes applied, along with any pending patches."""
+        """Rewrite a device table with changes applied that have the form of its patches, after any pending ones."""
         version = self.version()
-        changes = changes.select("did", *CHANGE_FIELDS)
+        kind = patches.kind_of(version.spec)
+        changes = changes.select(*kind.columns)
         if version.patches:
             newest = changes.withColumn(POSITION, F.lit(len(version.patches) + 1))
-            changes = squash_changes(self._patches(version.patches).unionByName(newest))
-        return self._merge(version, self._stored_rows(version), changes, apply_tag_changes, commit)
+            changes = kind.squash(patches.read(self.spark, self.path, version.patches, kind).unionByName(newest))
+        return self._merge(version, self._stored_rows(version), changes, kind.apply, commit)
 
     def stage_patch(self, changes: DataFrame) -> str:
-        """Write net tag changes without reading the table or showing them, and return their folder."""
-        folder = f"{_PATCHES}/patch={secrets.randbits(63)}"
-        changes.select("did", *CHANGE_FIELDS).sortWithinPartitions("did").write.parquet(self._inside(folder))
-        return folder
+        """Write changes to a device table without reading its rows or showing them, and return their folder."""
+        return patches.write(changes, self.path, patches.kind_of(self.spec))
 
     def publish_patch(self, folder: str, commit: Commit) -> Version:
         """Show a staged patch. The rows are rewritten only if patches have piled up or an index must follow."""
         version = self.version()
-        if version.indexes or len(version.patches) >= MAX_PATCHES:
-            return self.merge_tag_changes(self._patches([folder]), commit)
-        return self._publish(version, commit, patches=[*version.patches, folder])
+        pending = [*version.patches, folder]
+        if version.indexes or len(pending) > MAX_PATCHES:
+            return self._fold_in_patches(replace(version, patches=pending), commit)
+        return self._publish(version, commit, patches=pending)
 
     def compact(self) -> Version:
         """Rewrite the rows as readers see them: with patches folded in, and without dropped columns."""
         version, commit = self.version(), Commit("compact")
-        if not version.patches:
-            return self.rewrite(lambda rows: rows, commit)
-        pending = self._pending_changes(version)
-        return self._merge(version, self._stored_rows(version), pending, apply_tag_changes, commit)
+        return self._fold_in_patches(version, commit) if version.patches else self.rewrite(lambda rows: rows, commit)
+
+    def restore(self, number: int) -> Version:
+        """Undo later writes by publishing an earlier version's columns, rows and indexes again. No data is copied.
+
+        Streams and recorded runs keep their positions, so what was undone is not loaded a second time.
+        """
+        earlier = self.version(number)
+        content = {name: getattr(earlier, name) for name in ("spec", "rows", "patches", "indexes")}
+        return self._publish(self.version(), Commit("restore", {"version": number}), **content)
 
     def record(self, commit: Commit) -> Version:
         """Publish a version with unchanged rows, to put an outcome such as a failed run in the history."""
@@ -218,7 +229,13 @@ class KeyedTable:
             return frame if key_filter is None else frame.where(key_filter)
 
         rows = narrowed(self._stored_rows(version))
-        return apply_tag_changes(rows, narrowed(self._pending_changes(version))) if version.patches else rows
+        if not version.patches:
+            return rows
+        changes = narrowed(self._pending_changes(version))
+        if version.buckets and key_filter is None:
+            # Left to itself, Spark may shuffle the table to match the patches rather than the other way round.
+            changes = changes.repartition(version.buckets, *version.spec.key)
+        return patches.kind_of(version.spec).apply(rows, changes)
 
     def _stored_rows(self, version: Version) -> DataFrame:
         spec, stored = version.spec, version.rows
@@ -235,22 +252,20 @@ class KeyedTable:
     def _no_rows(self, spec: TableSpec) -> DataFrame:
         return _with_all_columns(self.spark.range(0).limit(0).select(), spec)
 
-    def _patches(self, folders: Sequence[str]) -> DataFrame:
-        """The changes in some patch folders, with the folder's place in the list as ``position``."""
-        reader = self.spark.read.schema(f"{CHANGE_SCHEMA}, patch bigint").option("basePath", self._inside(_PATCHES))
-        in_order = ", ".join(f"{folder.rpartition('=')[2]}L" for folder in folders)
-        changes = reader.parquet(*map(self._inside, folders))
-        return changes.withColumn(POSITION, F.expr(f"array_position(array({in_order}), patch)")).drop("patch")
-
     def _pending_changes(self, version: Version) -> DataFrame:
-        changes = self._patches(version.patches)
-        return squash_changes(changes) if len(version.patches) > 1 else changes.drop(POSITION)
+        kind = patches.kind_of(version.spec)
+        changes = patches.read(self.spark, self.path, version.patches, kind)
+        return kind.squash(changes) if len(version.patches) > 1 else changes.drop(POSITION)
+
+    def _fold_in_patches(self, version: Version, commit: Commit) -> Version:
+        apply = patches.kind_of(version.spec).apply
+        return self._merge(version, self._stored_rows(version), self._pending_changes(version), apply, commit)
 
     def _merge(
         self, version: Version, rows: DataFrame, changes: DataFrame, combine: Combine, commit: Commit
     ) -> Version:
         key = version.spec.key
-        buckets = layout.bucket_count(version.rows and version.rows.buckets, rows, changes)
+        buckets = layout.bucket_count(version.buckets, rows, changes)
         # Spark leaves out the first repartition when the rows are already stored in these buckets.
         merged = combine(rows.repartition(buckets, *key), changes.repartition(buckets, *key))
         return self._publish_rows(version, merged, buckets, commit)
@@ -262,7 +277,8 @@ class KeyedTable:
         layout.write_buckets(rows, self._inside(written.folder), spec.key, buckets)
         indexes = {}
         if version.indexes:
-            indexes = self._build_indexes(self._stored_rows(replace(version, rows=written)), spec, list(version.indexes))
+            stored = self._stored_rows(replace(version, rows=written))
+            indexes = self._build_indexes(stored, spec, list(version.indexes))
         return self._publish(version, commit, rows=written, patches=[], indexes=indexes)
 
     def _build_indexes(self, rows: DataFrame, spec: TableSpec, names: Sequence[str]) -> dict[str, IndexFiles]:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tagtable.schema import TableSpec
 from tagtable.sources import files
 
-_HISTORY_SCHEMA = (
+_MANIFEST_SCHEMA = (
     "number bigint, published_at timestamp, "
-    "commit struct<action: string, details: map<string, string>, rejected: string>"
+    "commit struct<action: string, details: map<string, string>, rejected: string>, "
+    "rows struct<folder: string, buckets: int>, patches array<string>, indexes map<string, struct<folder: string>>"
 )
 
 
@@ -63,7 +64,7 @@ class IndexFiles:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``patches`` are folders of net tag changes, oldest first."""
+    """One published state of a table. ``patches`` are the folders of pending changes, oldest first."""
 
     number: int
     spec: TableSpec
@@ -74,6 +75,11 @@ class Version:
     indexes: Mapping[str, IndexFiles] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets that the rows are stored in, if any."""
+        return self.rows.buckets if self.rows else None
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -125,8 +131,17 @@ class VersionLog:
         return version
 
     def history(self) -> DataFrame:
-        manifests = self._spark.read.schema(_HISTORY_SCHEMA).json(self._folder, mode="FAILFAST")
-        return manifests.select(F.col("number").alias("version"), "published_at", "commit.*")
+        return self._manifests().select("version", "published_at", "commit.*")
+
+    def folders(self) -> DataFrame:
+        """Each ``version`` with every ``folder`` inside the table that it uses."""
+        own_rows = F.when(F.col("rows.buckets").isNotNull(), F.col("rows.folder"))
+        used = F.concat(F.array(own_rows, "commit.rejected"), "patches", F.map_values("indexes")["folder"])
+        return self._manifests().select("version", F.explode(F.array_compact(used)).alias("folder"))
+
+    def _manifests(self) -> DataFrame:
+        manifests = self._spark.read.schema(_MANIFEST_SCHEMA).json(self._folder, mode="FAILFAST")
+        return manifests.withColumnRenamed("number", "version")
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

@@ -1,29 +1,21 @@
-"""Keeping device tables current as feed files arrive."""
+"""Keeping device tables current as feed files arrive.
+
+Each micro-batch is published as a patch, so it costs in proportion to its records, not to the table.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtable.functions.tags import or_empty
 from tagtable.jobs.loader import check_target, replay_mutations
-from tagtable.operators.feeds import APPEND, mutation_log
-from tagtable.operators.tag_changes import last_mentions, mentioned_tags, since_reset
-from tagtable.schema import DEVICE_TAGS, SchemaError
+from tagtable.operators.event_time import follows_event_time, sightings
+from tagtable.operators.feeds import APPEND
+from tagtable.schema import SchemaError
 from tagtable.store import Commit, KeyedTable
 from tagtable.streaming.runner import Progress, start_publishing
 
-_EVENT = "struct<seen_at: timestamp, seq: bigint>"
-
-# A device table that also remembers, out of its readers' sight, when each of its parts was last decided.
-EVENT_TIME_TAGS = (
-    DEVICE_TAGS.with_column("_mentions", f"array<struct<tag: string, at: {_EVENT}, held: boolean>>")
-    .with_column("_reset_at", _EVENT)
-    .with_column("_last_at", _EVENT)
-)
-
 
 def start_tag_maintenance(
     feed: DataFrame,
@@ -32,10 +24,7 @@ def start_tag_maintenance(
     order_by: Sequence[str] = ("run_id", "seq"),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Apply a stream of mixed feed records in arrival order, and by ``order_by`` within a micro-batch.
-
-    Each batch is published as a patch, so it costs in proportion to its records, not to the table.
-    """
+    """Apply a stream of mixed feed records in arrival order, and by ``order_by`` within a micro-batch."""
     check_target(table.spec, APPEND)
 
     def publish(batch: DataFrame, progress: Progress) -> None:
@@ -49,37 +38,12 @@ def start_event_time_tags(
 ) -> StreamingQuery:
     """Apply a stream of mixed feed records by ``seen_at``, then ``seq``, however late or often they arrive.
 
-    The table, made from ``EVENT_TIME_TAGS``, is the state. It keeps each tag's last mention, removals included, so a
-    late append cannot revive a tag. Records without ``seen_at`` have no place in the order and are skipped.
+    The table, made from ``operators.event_time.EVENT_TIME_TAGS``, is the state, so no watermark is needed.
     """
-    if not EVENT_TIME_TAGS.columns.items() <= table.spec.columns.items():
+    if not follows_event_time(table.spec):
         raise SchemaError("event-time maintenance needs a table that was created from EVENT_TIME_TAGS")
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        log = mutation_log(batch.where(F.col("seen_at").isNotNull()), order_by=["seen_at", "seq"])
-        table.merge(last_mentions(log), merge_mentions, Commit("event_time_tags", progress=progress))
+        table.publish_patch(table.stage_patch(sightings(batch)), Commit("event_time_tags", progress=progress))
 
     return start_publishing(feed, table, publish, checkpoint, every)
-
-
-def merge_mentions(devices: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge ``last_mentions`` into event-time rows. Every part takes the later side, so order and repeats do not matter."""
-    is_newer = F.col("_last_at").isNull() | (F.col("last_at") > F.col("_last_at"))
-    joined = devices.join(arrived.withColumnRenamed("os", "new_os"), "did", "full")
-    merged = joined.withColumns(
-        {
-            "os": F.when(is_newer & F.col("last_at").isNotNull(), F.col("new_os")).otherwise(F.col("os")),
-            "_last_at": F.greatest("_last_at", "last_at"),
-            "_reset_at": F.greatest("_reset_at", "reset_at"),
-            "_sorted": F.sort_array(F.concat(or_empty("_mentions"), or_empty("mentions"))),
-        }
-    )
-
-    def is_last_of_its_tag(mention: Column, place: Column) -> Column:
-        return ~F.get("_sorted", place + 1)["tag"].eqNullSafe(mention["tag"])
-
-    return (
-        merged.withColumn("_mentions", since_reset(F.filter("_sorted", is_last_of_its_tag), F.col("_reset_at")))
-        .withColumn("tag", mentioned_tags("_mentions", held=True))
-        .select(devices.columns)
-    )

@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagtable.operators.event_time import EVENT_TIME_TAGS
 from tagtable.operators.validation import REASON
 from tagtable.schema import SchemaError
 from tagtable.sources import files
@@ -78,7 +79,7 @@ def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat(device_table, tm
 
 
 def test_a_late_append_does_not_revive_a_tag(spark, tmp_path):
-    table = KeyedTable.create(spark, str(tmp_path / "table"), tags.EVENT_TIME_TAGS)
+    table = KeyedTable.create(spark, str(tmp_path / "table"), EVENT_TIME_TAGS)
     feed = Deliveries(tmp_path, "tag_feed", tags.start_event_time_tags, table)
     feed.deliver((1, 1, "overwrite", "d", "kept", 1, at(20)), (2, 1, "remove", "d", "removed", 2, at(40)))
     feed.deliver((3, 1, "append", "d", "removed,late", 0, at(30)), (4, 1, "append", "d", "overwritten", 0, at(10)))
