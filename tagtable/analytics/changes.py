@@ -8,9 +8,10 @@ from tagtable.functions.columns import or_zero
 from tagtable.functions.tags import tag_difference
 from tagtable.functions.times import utc_day
 from tagtable.operators.cooccurrence import tag_holders
-from tagtable.operators.feeds import mutation_log
+from tagtable.operators.feeds import POSITION, mutation_log
 from tagtable.operators.history import BEFORE_ALL, gains_and_losses, periods_by_record, periods_by_step
 from tagtable.operators.ordering import OrderedGroups
+from tagtable.operators.skew import join_dimension
 from tagtable.operators.tag_changes import net_changes, packed, tags_after
 from tagtable.scratch import materialize_if_large
 
@@ -40,7 +41,8 @@ def roll_back_provider(devices: DataFrame, feed: DataFrame, runs: DataFrame, pro
     ``devices`` is the table before the feed. A device that only this provider created is to be deleted; any other
     that differs is to be overwritten with the given ``tag`` and ``os``.
     """
-    log = mutation_log(with_run(feed, runs, "provider", how="left"), keep=["provider"])
+    whole_log = mutation_log(with_run(feed, runs, "provider", how="left"), keep=["provider"])
+    log = _log_of(whole_log, _distinct_ids(whole_log.where(F.col("provider") == provider)))
     from_others = log.where(~F.col("provider").eqNullSafe(provider))
     old, actual, wanted = F.col("old"), F.col("actual"), F.col("wanted")
     outcomes = (
@@ -88,8 +90,9 @@ def lookup_as_of_request(devices: DataFrame, feed: DataFrame, runs: DataFrame, l
     running sum passes over increments and requests together.
     """
     requests = lookups.select("did", F.unix_micros("ts").alias("step"), "request_id").distinct()
-    asked_for = devices.join(lookups.select("did").distinct(), "did", "left_semi")
-    log = _log_by_run_start(feed, runs)
+    ids = _distinct_ids(lookups)
+    asked_for = devices.join(ids, "did", "left_semi")
+    log = _log_of(_log_by_run_start(feed, runs), ids)
     creations = asked_for.select("did", F.lit(BEFORE_ALL).alias("step")).union(log.select("did", "step"))
     increments = (
         gains_and_losses(periods_by_step(asked_for, log))
@@ -114,6 +117,16 @@ def _stored_state(devices: DataFrame) -> DataFrame:
     return devices.select("did", F.struct("tag", "os").alias("old"))
 
 
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return materialize_if_large(rows.select("did").distinct())
+
+
+def _log_of(log: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records of some devices. Leaving the others out first is far cheaper than folding them."""
+    return join_dimension(log, ids, ["did"], "left_semi", identity=[POSITION])
+
+
 def _log_by_run_start(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """The mutation log with the start of each record's run, in microseconds, as its ``step``."""
-    return mutation_log(with_run(feed, runs, "started_at").withColumn("step", F.unix_micros("started_at")), keep=["step"])
+    dated = with_run(feed, runs, "started_at").withColumn("step", F.unix_micros("started_at"))
+    return mutation_log(dated, keep=["step"])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtable.functions.columns import or_zero
+from tagtable.functions.columns import is_true, or_zero
 from tagtable.functions.ids import is_held_out
 from tagtable.functions.tags import explode_with_header, has_tag
 from tagtable.operators.ordering import OrderedGroups
@@ -37,14 +37,18 @@ class Predictions:
     quality: float | None
 
 
-def class_evidence(examples: DataFrame, n_classes: int) -> DataFrame:
+def class_evidence(examples: DataFrame, n_classes: int, is_ignored: Column | None = None) -> DataFrame:
     """Replace ``tag`` and ``target`` by ``evidence``, an array of log-probabilities up to a constant.
 
     Examples are unique on ``did``. ``target`` numbers the classes from 0, and is null where nothing may be learned.
+    A ``tag`` for which ``is_ignored`` holds gets no weight, and has no effect on the weights of the others.
     """
     classes = range(n_classes)
     taught = examples.where(F.col("target").isNotNull()).select("target", explode_with_header("tag").alias("tag"))
-    counts = materialize(taught.groupBy("tag").agg(*(F.count_if(F.col("target") == k).alias(f"n_{k}") for k in classes)))
+    if is_ignored is not None:
+        taught = taught.where(~is_true(is_ignored))
+    per_class = (F.count_if(F.col("target") == k).alias(f"n_{k}") for k in classes)
+    counts = materialize(taught.groupBy("tag").agg(*per_class))
     is_header = F.col("tag").isNull()
 
     def smoothed_totals(condition: Column) -> Column:
@@ -99,15 +103,13 @@ def lookalike_audience(
     """
     label = F.when(has_tag(*wanted), True).when(has_tag(*unwanted), False)
     fold = _fold(label.isNotNull())
+    target = F.when(fold == "train", label.cast("int"))
     examples = devices.where(F.col("tag").isNotNull()).select(
-        "did",
-        label.alias("label"),
-        fold.alias("fold"),
-        F.filter("tag", lambda tag: ~F.lower(tag).contains(giveaway.lower())).alias("tag"),
-        F.when(fold == "train", label.cast("int")).alias("target"),
+        "did", label.alias("label"), fold.alias("fold"), "tag", target.alias("target")
     )
+    weighed = class_evidence(examples, 2, is_ignored=F.lower("tag").contains(giveaway.lower()))
     score = 1 / (1 + F.exp(F.col("evidence")[0] - F.col("evidence")[1]))
-    rows = materialize(class_evidence(examples, 2).select("did", "label", "fold", score.alias("score")))
+    rows = materialize(weighed.select("did", "label", "fold", score.alias("score")))
     area = area_under_roc(rows.where(F.col("fold") == "test"))
     log.info("area under the ROC curve of look-alike scores on test devices: %s", area)
     return Predictions(rows, area)

@@ -1,14 +1,19 @@
 """What feeds hold and what loading them would do, before anything is written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.functions.columns import is_true, or_zero
 from tagtable.functions.ids import canonical_id, has_id
-from tagtable.functions.tags import explode_tags, explode_with_header, split_tags, to_tag_set
+from tagtable.functions.tags import or_empty, split_tags, to_tag_set
 from tagtable.functions.values import exceeds_int32
 from tagtable.operators.feeds import APPEND, REMOVE, UPSERT, flagged_mode, set_operation, tag_assignments
 from tagtable.operators.skew import join_dimension
+from tagtable.operators.tag_changes import union_tags_per_key
+from tagtable.operators.validation import REASON
+from tagtable.sources.json_lines import parse_feed_lines
+
+INVALID_MODE = "invalid"
 
 
 def with_run(feed: DataFrame, runs: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
@@ -37,7 +42,7 @@ def load_run_report(runs: DataFrame, feed: DataFrame) -> DataFrame:
         .join(counts, "run_id", "left")
         .select(
             "run_id",
-            F.coalesce(mode, F.lit("invalid")).alias("load_mode"),
+            F.coalesce(mode, F.lit(INVALID_MODE)).alias("load_mode"),
             (upserts & is_true(set_operation("operation").isin(APPEND, REMOVE))).alias("operation_ignored"),
             or_zero("n_records").alias("n_records"),
             or_zero("n_bad_did").alias("n_bad_did"),
@@ -48,6 +53,39 @@ def load_run_report(runs: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def json_run_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """A dry run of every JSON load: its mode, its non-blank lines, the bad ones, and whether it would load."""
+    is_sound = F.col(REASON).isNull()
+    counts = parse_feed_lines(lines.select("run_id", "line")).groupBy("run_id").agg(
+        F.count("*").alias("n_records"),
+        F.count(REASON).alias("n_unsound"),
+        F.count_if(is_sound & F.col("os").isNull()).alias("n_null_os"),
+    )
+    mode = flagged_mode("api_type", "operation")
+    n_bad = or_zero(F.col("n_unsound") + F.when(mode == UPSERT, 0).otherwise(F.col("n_null_os")))
+    return (
+        runs.where("is_json")
+        .join(counts, "run_id", "left")
+        .select(
+            "run_id",
+            F.coalesce(mode, F.lit(INVALID_MODE)).alias("load_mode"),
+            or_zero("n_records").alias("n_records"),
+            n_bad.alias("n_bad_records"),
+            (mode.isNotNull() & (n_bad == 0)).alias("loadable"),
+        )
+    )
+
+
+def rejects_by_provider(rejects: DataFrame, runs: DataFrame) -> DataFrame:
+    """Set-aside feed records per provider and reason, with their number of runs and the first one as an example."""
+    per_run = rejects.groupBy("run_id", REASON).agg(F.count("*").alias("n_records"), F.min("seq").alias("seq"))
+    return (
+        per_run.join(runs.select("run_id", "provider"), "run_id", "left")
+        .groupBy("provider", F.col(REASON).alias("reason"))
+        .agg(F.sum("n_records").alias("n_records"), F.count("*").alias("n_runs"), F.min("seq").alias("first_seq"))
+    )
+
+
 def feed_key_conflicts(feed: DataFrame) -> DataFrame:
     """The devices that one run gives several tag sets or OS codes, so that only record order picks a winner."""
     per_device = (
@@ -64,23 +102,27 @@ def feed_key_conflicts(feed: DataFrame) -> DataFrame:
 
 
 def provider_contribution(devices: DataFrame, feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per provider: its devices, its (device, tag) pairs, and how many pairs are unstored or come from it alone."""
-    given = tag_assignments(with_run(feed, runs, "provider"), "provider")
-    offered = given.select("did", explode_with_header("tag").alias("tag"), "provider")
-    stored = devices.join(given.select("did").distinct(), "did", "left_semi")
-    pairs = (
-        offered.unionByName(stored.select("did", explode_tags()), allowMissingColumns=True)
-        .groupBy("did", "tag")
-        .agg(F.collect_set("provider").alias("providers"), F.max(F.col("provider").isNull()).alias("is_stored"))
-    )
-    is_pair = F.col("tag").isNotNull()
+    """Per provider: its devices, its (device, tag) pairs, and how many pairs are unstored or come from it alone.
+
+    Each device is reduced to one tag set per provider, so the stored sets are compared whole and never taken apart.
+    """
+    given = tag_assignments(with_run(feed, runs, "provider"), "provider").drop("os")
+    offers = F.collect_list(F.struct("provider", or_empty("tag").alias("tag"))).alias("offers")
+    per_device = union_tags_per_key(given, ["did", "provider"]).groupBy("did").agg(offers)
+
+    def counted(offer: Column) -> Column:
+        from_others = F.flatten(F.filter("offers", lambda other: other["provider"] != offer["provider"])["tag"])
+        return F.struct(
+            offer["provider"].alias("provider"),
+            F.size(offer["tag"]).alias("n_pairs"),
+            F.size(F.array_except(offer["tag"], or_empty("tag"))).alias("n_new"),
+            F.size(F.array_except(offer["tag"], from_others)).alias("n_exclusive"),
+        )
+
+    totals = (F.sum(name).alias(name) for name in ("n_pairs", "n_new", "n_exclusive"))
     return (
-        pairs.withColumn("provider", F.explode("providers"))
+        per_device.join(devices.select("did", "tag"), "did", "left")
+        .select(F.inline(F.transform("offers", counted)))
         .groupBy("provider")
-        .agg(
-            F.count_if(~is_pair).alias("n_devices"),
-            F.count_if(is_pair).alias("n_pairs"),
-            F.count_if(is_pair & ~F.col("is_stored")).alias("n_new"),
-            F.count_if(is_pair & (F.size("providers") == 1)).alias("n_exclusive"),
-        )
+        .agg(F.count("*").alias("n_devices"), *totals)
     )

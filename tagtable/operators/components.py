@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.operators.skew import join_dimension
-from tagtable.scratch import materialize
+from tagtable.scratch import materialize, materialize_if_large
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where(first != second).select(F.greatest(first, second), F.least(first, second))
     edges = materialize(edges.toDF("node", "lower").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(materialize_if_large(_large_star(edges))))
     return edges.withColumnRenamed("lower", "root")
 
 

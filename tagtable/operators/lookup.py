@@ -91,14 +91,23 @@ def match_devices(devices: DataFrame, wanted: DataFrame, *columns: str) -> DataF
 def bulk_lookup(devices: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every request, repeats included, with ``found``, ``tag`` and ``n_tags``.
 
-    A stored device without tags is found. Equal requests are answered once; the answer is then repeated in
-    bounded portions that are spread over the cluster.
+    A stored device without tags is found. Equal requests are answered once, and the answer is then repeated.
     """
-    answers = match_devices(devices, count_requests(requests), "tag")
-    portions = answers.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("n_lines") - 1, F.lit(REPEATS_PER_ROW))))
+    return repeat_answers(distinct_answers(devices, requests), sizing.task_count(requests))
+
+
+def distinct_answers(devices: DataFrame, requests: DataFrame) -> DataFrame:
+    """One answer per list and id: ``n_lines``, the number of requests for it, ``found`` and ``tag``."""
+    return match_devices(devices, count_requests(requests), "tag")
+
+
+def repeat_answers(answers: DataFrame, tasks: int) -> DataFrame:
+    """Turn distinct answers into one row per request, in bounded portions that are spread over the tasks."""
+    portion_start = F.explode(F.sequence(F.lit(0), F.col("n_lines") - 1, F.lit(REPEATS_PER_ROW)))
     repeats = F.least(F.col("n_lines") - F.col("_done"), F.lit(REPEATS_PER_ROW)).cast("int")
     return (
-        portions.repartition(sizing.task_count(requests), "list_name", "did", "_done")
+        answers.withColumn("_done", portion_start)
+        .repartition(tasks, "list_name", "did", "_done")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), repeats)))
         .select("list_name", "did", "found", "tag", tag_count("tag").alias("n_tags"))
     )

@@ -1,4 +1,4 @@
-"""Whole-row writes on any keyed table: upserts, deletes by key or key prefix, and running totals."""
+"""Whole rows of any keyed table: upserts, deletes by key or key prefix, running totals, and differences."""
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtable.functions.columns import is_true, or_zero
 from tagtable.operators.binding import key_faults, type_faults
 from tagtable.operators.skew import join_dimension
-from tagtable.operators.validation import with_reason
+from tagtable.operators.validation import first_label, with_reason
 from tagtable.schema import INSERTED, TableSpec
 from tagtable.scratch import materialize_if_large
 
@@ -53,6 +53,24 @@ def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     return join_dimension(table, doomed, keys.columns, "left_anti").select(table.columns)
 
 
+def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two states of a table, with ``change_kind`` and the ``changed_columns``.
+
+    An absent row, or a column that one state lacks, counts as null cells.
+    """
+    cells = [name for name in dict.fromkeys(after.columns + before.columns) if name not in key]
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        values = (F.col(name) if name in rows.columns else F.lit(None).alias(name) for name in cells)
+        return rows.select(*key, F.struct(*values).alias(side))
+
+    old, new = F.col("_old"), F.col("_new")
+    changed = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in cells)))
+    kind = first_label(insert=old.isNull(), delete=new.isNull(), update=F.size(changed) > 0)
+    compared = packed(before, "_old").join(packed(after, "_new"), list(key), "full")
+    return compared.where(kind.isNotNull()).select(*key, kind.alias("change_kind"), changed.alias("changed_columns"))
+
+
 def add_up(stored: Column, new: Column) -> Column:
     """A combiner for ``accumulate``; ``greatest`` and ``least`` are others."""
     return or_zero(stored) + or_zero(new)

@@ -54,7 +54,8 @@ def feed_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_os_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each OS code in the feed, its number of records, and what it narrows to if it fits in 32 bits."""
-    codes = Dataset(spark, data_dir)["tag_feed"].groupBy(F.col("os").alias("raw_os")).agg(F.count("*").alias("n_records"))
+    feed = Dataset(spark, data_dir)["tag_feed"]
+    codes = feed.groupBy(F.col("os").alias("raw_os")).agg(F.count("*").alias("n_records"))
     return codes.withColumns({"os": narrow_os("raw_os"), "overflows": exceeds_int32("raw_os")})
 
 
@@ -86,6 +87,12 @@ def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.load_run_report(data["load_runs"], data["tag_feed"])
 
 
+def json_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of each JSON load."""
+    data = Dataset(spark, data_dir)
+    return feed_quality.json_run_report(data["load_runs"], data["feed_lines"])
+
+
 def quarantine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON feed lines that cannot be loaded to a quarantine folder, each with its reason."""
     return quarantine_lines(Dataset(spark, data_dir)["feed_lines"], work_folder(spark, "quarantine"))

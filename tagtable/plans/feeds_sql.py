@@ -30,13 +30,15 @@ WITH {REQUESTS}
 SELECT 'tag_feed' AS source, count(*) AS n_records FROM tag_feed UNION ALL SELECT 'id_lines', count(*) FROM requests
 """
 
-LOAD_RUN_REPORT = f"""
-WITH runs AS (
-    SELECT run_id, lower(operation) AS asked, CASE
+_RUNS = """runs AS (
+    SELECT run_id, is_json, lower(operation) AS asked, CASE
         WHEN lower(coalesce(api_type, 'dataframe')) = 'dataframe' THEN 'upsert'
         WHEN asked IN ('append', 'add') THEN 'append'
         WHEN asked IN ('remove', 'overwrite') THEN asked ELSE 'invalid' END AS load_mode
-    FROM load_runs WHERE NOT is_json),
+    FROM load_runs)"""
+
+LOAD_RUN_REPORT = f"""
+WITH {_RUNS},
 counted AS (
     SELECT run_id, load_mode,
            load_mode = 'upsert' AND coalesce(asked IN ('append', 'add', 'remove'), false) AS operation_ignored,
@@ -44,11 +46,21 @@ counted AS (
            count(seq) FILTER (coalesce(did, '') = '') AS n_bad_did,
            count(seq) FILTER (NOT coalesce({OS_FITS}, load_mode = 'upsert')) AS n_bad_os,
            count(DISTINCT nullif({feed_key("did")}, '')) AS n_keys
-    FROM runs LEFT JOIN tag_feed USING (run_id) GROUP BY ALL)
+    FROM runs LEFT JOIN tag_feed USING (run_id) WHERE NOT is_json GROUP BY ALL)
 SELECT *, load_mode <> 'invalid' AND n_bad_did + n_bad_os = 0 AS loadable FROM counted
 """
 
-QUARANTINE_JSON_LINES = f"WITH {PARSED_LINES} SELECT seq, run_id, line, reason FROM parsed_lines WHERE reason IS NOT NULL"
+JSON_RUN_REPORT = f"""
+WITH {_RUNS}, {PARSED_LINES}
+SELECT run_id, load_mode, count(seq) AS n_records,
+       count(seq) FILTER (reason IS NOT NULL OR (os IS NULL AND load_mode <> 'upsert')) AS n_bad_records,
+       load_mode <> 'invalid' AND n_bad_records = 0 AS loadable
+FROM runs LEFT JOIN parsed_lines USING (run_id) WHERE is_json GROUP BY run_id, load_mode
+"""
+
+QUARANTINE_JSON_LINES = f"""
+WITH {PARSED_LINES} SELECT seq, run_id, line, reason FROM parsed_lines WHERE reason IS NOT NULL
+"""
 
 FEED_KEY_CONFLICTS = f"""
 WITH {RECORDS}

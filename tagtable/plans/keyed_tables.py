@@ -8,6 +8,7 @@ from tagtable.jobs import writes
 from tagtable.jobs.lookups import find_by_value
 from tagtable.operators import lookup
 from tagtable.operators.binding import check_rows, conform_types, key_faults
+from tagtable.operators.rows import diff_rows
 from tagtable.operators.statements import DELETE_CELLS, DELETE_ROW, INSERT, UPDATE, check_statements
 from tagtable.operators.validation import accepted, with_reason
 from tagtable.plans.common import empty_table, playlist_entries, playlist_inserts, stored_table
@@ -95,6 +96,15 @@ def replay_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def diff_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all batches, then compare the two stored versions: which rows came, went or changed, and in what."""
+    data = Dataset(spark, data_dir)
+    table = stored_table(data, "students")
+    before = table.read()
+    writes.run_batches(table, data["student_changes"], "batch_id")
+    return diff_rows(before, table.read(), STUDENTS.key)
+
+
 def apply_as_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all valid statements as a single batch, in which deletes beat writes and the greatest value wins."""
     data = Dataset(spark, data_dir)

@@ -38,6 +38,17 @@ REPLAY_STUDENT_BATCHES = _students_after(
     f"batch_id NOT IN (SELECT batch_id FROM student_changes WHERE NOT ({_IS_VALID}))", "batch_id"
 )
 
+_DIFFERING = ", ".join(f"CASE WHEN s.{cell} IS DISTINCT FROM t.{cell} THEN '{cell}' END" for cell in _CELLS)
+
+DIFF_TABLE_VERSIONS = f"""
+SELECT student_id,
+       CASE WHEN s.student_id IS NULL THEN 'insert' WHEN t.student_id IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
+       list_filter([{_DIFFERING}], lambda name: name IS NOT NULL) AS changed_columns
+FROM students s FULL JOIN ({REPLAY_STUDENT_BATCHES}) t USING (student_id)
+WHERE change_kind <> 'update' OR len(changed_columns) > 0
+"""
+
 DELETE_ROWS = "FROM students ANTI JOIN (FROM student_changes WHERE kind = 'delete_row') USING (student_id)"
 
 COPY_STUDENTS = "FROM students"

@@ -1,10 +1,12 @@
 """Loading feeds into the device table."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtable.analytics.feed_quality import rejects_by_provider
 from tagtable.analytics.table_quality import table_totals
 from tagtable.jobs.loader import load_feed, load_records, replay_mutations
 from tagtable.jobs.runs import run_pending
@@ -16,6 +18,7 @@ from tagtable.scratch import work_folder
 from tagtable.sources import archive
 from tagtable.sources.dataset import Dataset
 from tagtable.sources.feeds import JSON
+from tagtable.store import KeyedTable
 
 
 def load_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,14 @@ def replay_tag_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def rejected_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the mixed feed, then tell each provider how many of its records were set aside, and why."""
+    data = Dataset(spark, data_dir)
+    table = stored_table(data)
+    replay_mutations(table, data["tag_feed"], as_patch=True)
+    return rejects_by_provider(table.read_rejected(), data["load_runs"])
+
+
 def truncate_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full refresh, reported as the table's totals before it, after emptying, and after the load."""
     data = Dataset(spark, data_dir)
@@ -95,8 +106,21 @@ def truncate_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         "truncated": table.truncate().number,
         "reloaded": load_feed(table, data.path("tag_feed"), order_by="seq").version,
     }
-    totals = (table_totals(table.read(number)).select(F.lit(stage).alias("stage"), "*") for stage, number in stages.items())
-    return reduce(DataFrame.union, totals)
+    return _totals_by_stage(table, stages)
+
+
+def restore_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a load in the wrong mode and append the feed instead, reported as the table's totals at each stage."""
+    data = Dataset(spark, data_dir)
+    table, feed = stored_table(data), data.path("tag_feed")
+    before = table.version().number
+    stages = {
+        "before": before,
+        "upserted": load_feed(table, feed, order_by="seq").version,
+        "restored": table.restore(before).number,
+        "appended": load_feed(table, feed, mode=APPEND, order_by="seq").version,
+    }
+    return _totals_by_stage(table, stages)
 
 
 def requested_appends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +147,10 @@ def _load_parquet(data: Dataset, mode: str, target: str = "device_tags") -> Data
 def _after_requests_for(data: Dataset, mode: str) -> DataFrame:
     feed = data["tag_feed"].where(set_operation("op") == mode).withColumnRenamed("seq", POSITION)
     return apply_tag_changes(data.devices(), feed_changes(accepted(check_feed(feed, mode)), mode))
+
+
+def _totals_by_stage(table: KeyedTable, versions: Mapping[str, int]) -> DataFrame:
+    def totals(stage: str) -> DataFrame:
+        return table_totals(table.read(versions[stage])).select(F.lit(stage).alias("stage"), "*")
+
+    return reduce(DataFrame.union, map(totals, versions))

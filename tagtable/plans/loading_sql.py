@@ -49,7 +49,8 @@ RUN_LOADER_HISTORY = f"""
 WITH {STORED}, {PARSED_LINES},
 runs AS (
     SELECT run_id, started_at, is_json, lower(coalesce(api_type, 'dataframe')) = 'dataframe' AS upserts,
-           CASE WHEN upserts THEN 'overwrite' WHEN lower(operation) = 'add' THEN 'append' ELSE lower(operation) END AS op
+           CASE WHEN upserts THEN 'overwrite' WHEN lower(operation) = 'add' THEN 'append'
+                ELSE lower(operation) END AS op
     FROM load_runs),
 delivered AS (
     SELECT run_id, true AS is_json, seq, did, tags, os, reason IS NOT NULL AS is_bad FROM parsed_lines
@@ -72,3 +73,22 @@ SELECT 'before' AS stage, {_TOTALS} FROM stored
 UNION ALL SELECT 'truncated', 0, 0, 0
 UNION ALL SELECT 'reloaded', {_TOTALS} FROM {replayed(NOTHING, _UPSERTS)}
 """
+
+RESTORE_TABLE_VERSION = f"""
+WITH {STORED}, {MUTATIONS}
+SELECT unnest(['before', 'restored']) AS stage, {_TOTALS} FROM stored
+UNION ALL SELECT 'upserted', {_TOTALS} FROM {replayed("stored", _UPSERTS)}
+UNION ALL SELECT 'appended', {_TOTALS} FROM {replayed("stored", _feed_as("append"))}
+"""
+
+REJECTED_RECORD_REPORT = f"""
+WITH judged AS (
+    SELECT run_id, seq, CASE
+        WHEN coalesce(did, '') = '' THEN 'no_did'
+        WHEN os IS NULL THEN 'no_os'
+        WHEN NOT {OS_FITS} THEN 'os_range'
+        WHEN coalesce(lower(op), '') NOT IN ('append', 'add', 'remove', 'overwrite') THEN 'unknown_op' END AS reason
+    FROM tag_feed)
+SELECT provider, reason, count(*) AS n_records, count(DISTINCT run_id) AS n_runs, min(seq) AS first_seq
+FROM judged LEFT JOIN load_runs USING (run_id) WHERE reason IS NOT NULL GROUP BY ALL
+"""

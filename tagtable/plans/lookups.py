@@ -6,7 +6,7 @@ from tagtable.analytics import lists
 from tagtable.functions.ids import is_id_line, lookup_key
 from tagtable.functions.tags import tag_count
 from tagtable.jobs.loader import load_feed
-from tagtable.jobs.lookups import get_device, look_up_lists
+from tagtable.jobs.lookups import find_holders, get_device, look_up_lists
 from tagtable.operators import lookup
 from tagtable.operators.feeds import APPEND
 from tagtable.plans.common import empty_table, stored_table
@@ -64,6 +64,13 @@ def build_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_index("tag")
 
 
+def lookup_by_tag(spark: SparkSession, data_dir: str, tag: str = "spend:high") -> DataFrame:
+    """Index the table by tag, and fetch one tag's holders from the part of the index that has them."""
+    table = stored_table(Dataset(spark, data_dir))
+    table.create_index("tag")
+    return find_holders(table, tag)
+
+
 def scan_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the lookup job reads from the lists' text files."""
     return read_id_lists(spark, _list_files(Dataset(spark, data_dir)))

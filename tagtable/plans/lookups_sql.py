@@ -30,6 +30,8 @@ TAG_COUNTS = f"WITH {STORED} SELECT did, coalesce(len(tag), 0)::INT AS n_tags FR
 
 BUILD_TAG_INDEX = f"WITH {HOLDINGS} SELECT tag, did FROM holdings"
 
+LOOKUP_BY_TAG = "SELECT did FROM device_tags WHERE list_contains(tag, 'spend:high')"
+
 SCAN_ID_LISTS = "SELECT list_name, line FROM id_lines"
 
 COUNTED_LINES = f"{SCAN_ID_LISTS} WHERE length(line) > 3"
