@@ -21,13 +21,9 @@ def tag_reach_by_os(devices: DataFrame) -> DataFrame:
     reach = holdings(coded, "system").groupBy("tag", "system").agg(F.count("*").alias("n_devices"))
     per_tag = reach.groupBy("tag").agg(F.sum("n_devices").alias("tag_devices"))
     per_system = coded.groupBy("system").agg(F.count("*").alias("system_devices"))
-    return (
-        reach.join(per_tag, "tag")
-        .join(per_system, "system")
-        .select(
-            "tag", "system.os", "n_devices", "tag_devices", (F.col("n_devices") / F.col("system_devices")).alias("os_share")
-        )
-    )
+    os_share = (F.col("n_devices") / F.col("system_devices")).alias("os_share")
+    totalled = reach.join(per_tag, "tag").join(per_system, "system")
+    return totalled.select("tag", "system.os", "n_devices", "tag_devices", os_share)
 
 
 def tag_pair_overlap(devices: DataFrame, min_devices: int = 5) -> DataFrame:

@@ -19,9 +19,9 @@ def similar_device_pairs(
 ) -> DataFrame:
     """The pairs ``did_a`` < ``did_b`` whose tag sets have at least this exact ``jaccard``.
 
-    Equal sets are compared once, and never missed. Two different sets are compared only if they share a MinHash signature
-    and one of their rarest tags. A pair right at the threshold is missed with probability ``miss_rate``, a more
-    similar one less often. No bucket is capped.
+    Equal sets are compared once, and never missed. Two different sets are compared only if they share a MinHash
+    signature and one of their rarest tags. A pair right at the threshold is missed with probability ``miss_rate``, a
+    more similar one less often. No bucket is capped.
     """
     if not 0 < min_jaccard < 1 or min_tags < 1:
         raise ValueError("min_jaccard must lie strictly between 0 and 1, and min_tags must be positive")

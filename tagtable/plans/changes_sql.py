@@ -58,7 +58,8 @@ stored_then AS (FROM moments JOIN stored USING (did)),
 log_until AS (FROM moments JOIN dated USING (did) WHERE run_day < midnight),
 states AS {replayed("stored_then", "log_until", by="midnight,")},
 compared AS (
-    SELECT run_day, {set_minus("closing.tag", "opening.tag")} AS gained, {set_minus("opening.tag", "closing.tag")} AS lost
+    SELECT run_day, {set_minus("closing.tag", "opening.tag")} AS gained,
+           {set_minus("opening.tag", "closing.tag")} AS lost
     FROM (SELECT DISTINCT did, run_day FROM dated) touched
     JOIN states closing ON closing.did = touched.did AND closing.midnight = run_day + 1
     LEFT JOIN states opening ON opening.did = touched.did AND opening.midnight = run_day),

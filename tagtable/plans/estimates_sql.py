@@ -10,7 +10,8 @@ FROM (SELECT did, unnest(tag) AS tag FROM records WHERE op IN ('append', 'overwr
 
 EXACT_ROLLING_DEVICES = f"""
 WITH {RECORDS},
-seen AS (SELECT DISTINCT did, make_timestamp(epoch_us(seen_at))::DATE AS seen_day FROM records WHERE seen_at IS NOT NULL)
+seen AS (
+    SELECT DISTINCT did, make_timestamp(epoch_us(seen_at))::DATE AS seen_day FROM records WHERE seen_at IS NOT NULL)
 SELECT seen_day, count(*) AS approx_day,
        (SELECT count(DISTINCT did) FROM seen WHERE today.seen_day - seen_day BETWEEN 0 AND 6) AS approx_week
 FROM seen today GROUP BY seen_day
@@ -25,7 +26,9 @@ FROM lists a JOIN lists b ON a.list_name < b.list_name
 
 EXACT_KEY_RECORDS = f"SELECT {feed_key('did')} AS key, count(*) AS n_records FROM tag_feed WHERE did <> '' GROUP BY key"
 
-EXACT_KEY_PRESENCE = f"WITH {REQUESTS} SELECT DISTINCT did, did IN (SELECT did FROM device_tags) AS stored FROM requests"
+EXACT_KEY_PRESENCE = f"""
+WITH {REQUESTS} SELECT DISTINCT did, did IN (SELECT did FROM device_tags) AS stored FROM requests
+"""
 
 SORTED_LATENCIES = f"""
 WITH {LOOKUPS}

@@ -77,7 +77,8 @@ LOOKUP_BY_VALUE = "FROM students SEMI JOIN student_changes USING (student_name)"
 _CHECKED_SONGS = f"""checked AS (
     SELECT *, {is_uuid("id")} AS id_fits, regexp_full_match(blob_hex, '0x([0-9a-fA-F]{{2}})*') AS blob_fits,
            CASE WHEN id IS NULL THEN 'no_id' WHEN NOT id_fits THEN 'bad_id'
-                WHEN list_count(tags) < len(tags) THEN 'bad_tags' WHEN NOT blob_fits THEN 'bad_data' END AS reject_reason
+                WHEN list_count(tags) < len(tags) THEN 'bad_tags'
+                WHEN NOT blob_fits THEN 'bad_data' END AS reject_reason
     FROM song_inserts)"""
 
 TYPED_SONGS = f"""

@@ -4,7 +4,8 @@ from tagtable.plans.common_sql import MUTATIONS, NOTHING, OS_FITS, PARSED_LINES,
 
 
 def _feed_as(op: str, condition: str = OS_FITS) -> str:
-    return f"(SELECT did, row_number() OVER (ORDER BY seq) AS pos, '{op}' AS op, tag, os FROM records WHERE {condition})"
+    return f"""(
+        SELECT did, row_number() OVER (ORDER BY seq) AS pos, '{op}' AS op, tag, os FROM records WHERE {condition})"""
 
 
 def _lines_as(op: str, condition: str) -> str:

@@ -27,7 +27,8 @@ _LEGACY = f"legacy AS (SELECT did, {feed_key('did')} AS key, string_split(tag, '
 MIGRATE_LEGACY_TAGS = f"""
 WITH {_LEGACY}
 SELECT did, {as_set("flatten(list(tag))")} AS tag, coalesce(max(os) FILTER (is_stored), max(os)) AS os
-FROM (SELECT did, tag, os, true AS is_stored FROM device_tags UNION ALL SELECT key, tag, os, false FROM legacy WHERE key <> '')
+FROM (SELECT did, tag, os, true AS is_stored FROM device_tags
+      UNION ALL SELECT key, tag, os, false FROM legacy WHERE key <> '')
 GROUP BY did
 """
 
@@ -51,7 +52,8 @@ FROM keyed WHERE length(did) <= 3 OR did <> lookup_key
 
 TAG_SET_SIZE_PROFILE = f"""
 WITH {STORED},
-sized AS (SELECT did, coalesce(len(tag), 0) AS n, list_sum(list_transform(tag, lambda t: strlen(t))) AS bytes FROM stored)
+sized AS (
+    SELECT did, coalesce(len(tag), 0) AS n, list_sum(list_transform(tag, lambda t: strlen(t))) AS bytes FROM stored)
 SELECT (CASE WHEN n = 0 THEN 0 ELSE 2 ** floor(log2(n)) END)::INT AS size_floor, count(*) AS n_devices,
        sum(n)::BIGINT AS n_tags, coalesce(sum(bytes), 0)::BIGINT AS tag_bytes, max(n)::INT AS max_tags,
        first(did ORDER BY n DESC, did) AS largest_did

@@ -12,7 +12,8 @@ FROM {replayed("stored", "by_run")}
 
 STREAM_EVENT_TIME_TAGS = f"""
 WITH {MUTATIONS},
-by_time AS (SELECT * REPLACE (row_number() OVER (ORDER BY seen_at, seq) AS pos) FROM mutations WHERE seen_at IS NOT NULL)
+by_time AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY seen_at, seq) AS pos) FROM mutations WHERE seen_at IS NOT NULL)
 FROM {replayed(NOTHING, "by_time")}
 """
 

@@ -38,7 +38,9 @@ HOST_SATURATION_EPISODES = f"""
 WITH {_SAMPLES},
 judged AS (SELECT *, max_load > 0 AND 5::HUGEINT * in_flight >= 4::HUGEINT * max_load AS is_full FROM samples),
 linked AS (
-    SELECT *, coalesce(lag(is_full) OVER pool AND epoch_us(ts) - epoch_us(lag(ts) OVER pool) <= 10000000, false) AS follows
+    SELECT *,
+           coalesce(lag(is_full) OVER pool
+                    AND epoch_us(ts) - epoch_us(lag(ts) OVER pool) <= 10000000, false) AS follows
     FROM judged WINDOW pool AS (PARTITION BY session_id, host ORDER BY ts, sample_id)),
 numbered AS (
     SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY session_id, host ORDER BY ts, sample_id) AS episode

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over folders in which files arrive.
 
 Each ``start_*`` function returns the running query. By default it takes what has arrived and stops, which suits a
-scheduler; pass ``every`` to keep it running. Started again with the same checkpoint, it neither loses nor repeats input.
+scheduler; pass ``every`` to keep it running. Started again with the same checkpoint, it neither loses nor repeats
+input.
 """

@@ -92,7 +92,8 @@ def start_feed_volume(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep a ``FEED_VOLUME`` table: each provider's distinct, late and id-less records per hour of ``seen_at``."""
-    records = feed.where(F.col("seen_at").isNotNull()).select("seq", "run_id", "seen_at", has_id("did").alias("has_did"))
+    dated = feed.where(F.col("seen_at").isNotNull())
+    records = dated.select("seq", "run_id", "seen_at", has_id("did").alias("has_did"))
 
     def totals(batch: DataFrame) -> DataFrame:
         return _per_window(
@@ -120,7 +121,8 @@ def start_latency_totals(
     requests = first_arrivals(request_outcomes(log, host_name(), "ts"), "ts", max_lateness)
 
     def totals(batch: DataFrame) -> DataFrame:
-        return _per_window(batch, ["host"], F.window("ts", interval_text(width), interval_text(slide)), *latency_totals())
+        sliding = F.window("ts", interval_text(width), interval_text(slide))
+        return _per_window(batch, ["host"], sliding, *latency_totals())
 
     return _start_totals(requests, totals, {"max_ms": F.greatest}, table, checkpoint, every)
 
@@ -164,7 +166,10 @@ def failure_bursts(slots: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "first_at", "n_failed", "last_at", F.lit(0).cast("bigint")).alias("ts", "n_failed")
     points = slots.select("host", "session_id", ends)
     bursts = OrderedGroups.of_any_size(points, ["host"], ["ts", "session_id", "n_failed"]).streaks(
-        "started_at", label=F.col("ts"), remember=["ts"], continues=lambda before: is_within(before["ts"], "ts", BURST_GAP)
+        "started_at",
+        label=F.col("ts"),
+        remember=["ts"],
+        continues=lambda before: is_within(before["ts"], "ts", BURST_GAP),
     )
     return bursts.rows.groupBy("host", "started_at").agg(
         F.max("ts").alias("ended_at"),

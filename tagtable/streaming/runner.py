@@ -39,9 +39,9 @@ def arriving_text(spark: SparkSession, inbox: str) -> DataFrame:
 def first_arrivals(records: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     """Pass each distinct record on once, in the micro-batch in which it first arrives.
 
-    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a record that is repeated very often
-    does not overload one task. A record is new if all its sightings are in a single batch. With ``max_lateness``, older
-    records are forgotten and later ones dropped; without it none is, and the state keeps growing.
+    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a record that is repeated very
+    often does not overload one task. A record is new if all its sightings are in a single batch. With ``max_lateness``,
+    older records are forgotten and later ones dropped; without it none is, and the state keeps growing.
     """
     sighted = with_lateness(records, time, max_lateness).withColumn("_batch_time", F.current_timestamp())
     seen = sighted.groupBy(records.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))

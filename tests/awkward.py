@@ -3,6 +3,7 @@
 All content, the corrupted lines included, is made up for the tests.
 """
 
+import itertools
 import json
 import random
 from datetime import UTC, datetime, timedelta
@@ -87,11 +88,12 @@ def _devices(dice):
 
 
 def _feeds(dice):
-    flags = [(None, "remove"), ("RDD", "Add"), ("rdd", "remove"), ("other", "overwrite"), ("rdd", None), ("DataFrame", "x")]
-    runs = [
-        (run_id, START + timedelta(hours=dice.pick(0, 0, 1, 7, 30, 31)), f"provider_{dice.choice('abc')}", "-", is_json, *flag)
-        for run_id, (is_json, flag) in enumerate([(is_json, flag) for is_json in (False, True, False) for flag in flags])
-    ]
+    api_types = [None, "RDD", "rdd", "other", "rdd", "DataFrame"]
+    flags = zip(api_types, ["remove", "Add", "remove", "overwrite", None, "x"], strict=True)
+    runs = []
+    for run_id, (is_json, flag) in enumerate(itertools.product((False, True, False), flags)):
+        started_at = START + timedelta(hours=dice.pick(0, 0, 1, 7, 30, 31))
+        runs.append((run_id, started_at, f"provider_{dice.choice('abc')}", "-", is_json, *flag))
 
     def values(run_id):
         """Most runs are clean, because one bad record fails a run."""
@@ -175,12 +177,12 @@ def _music(dice):
         given = dice.pick(0, 1, 1, 2, 2, 2, 3, 3, 3)
         return seq, "delete", playlist, *text()[:given], *[None] * (3 - given), dice.pick(None, "junk")
 
-    songs = [
-        (seq, uuid(dice.choice(UUIDS[:9])), *text(), dice.mostly(dice.choices(TAGS, k=3), None, [], ["a", None], rate=0.3))
-        + (dice.pick(None, None, "0x", "0xAbCd", "0xabc", "0X00", "0x0\n"),)
-        for seq in range(60)
-    ]
+    def song(seq):
+        row = seq, uuid(dice.choice(UUIDS[:9])), *text()
+        tags = dice.mostly(dice.choices(TAGS, k=3), None, [], ["a", None], rate=0.3)
+        return *row, tags, dice.pick(None, None, "0x", "0xAbCd", "0xabc", "0X00", "0x0\n")
+
     return {
-        "song_inserts": dice.with_copies(songs),
+        "song_inserts": dice.with_copies([song(seq) for seq in range(60)]),
         "playlist_writes": dice.with_copies([write(seq) for seq in range(400)]),
     }

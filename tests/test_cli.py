@@ -1,18 +1,26 @@
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from tagtable.cli import main
-from tests.helpers import FEED, MIXED_FEED, write_rows, write_text
+from tagtable.sources.dataset import SCHEMAS
+from tests.compare import rows_of
+from tests.helpers import DEVICES, FEED, MIXED_FEED, write_rows, write_text
 
 
-def test_a_table_is_kept_from_the_command_line(spark, tmp_path, capsys):
-    table = str(tmp_path / "table")
+@pytest.fixture
+def command(spark, tmp_path, capsys):
+    """Run a command on one table, check its exit status and return what it printed."""
 
-    def command(name, *arguments, status=0):
-        assert main([name, table, *arguments], spark) == status
+    def run(name, *arguments, status=0):
+        assert main([name, str(tmp_path / "table"), *map(str, arguments)], spark) == status
         return capsys.readouterr().out
 
+    return run
+
+
+def test_a_table_is_kept_from_the_command_line(command, tmp_path):
     feed = write_rows(tmp_path / "feed.parquet", FEED, [(1, "aa-01", "b,a", 1), (2, "gone", "x", 1), (3, None, "x", 1)])
     command("load", feed, status=1)
     command("create")
@@ -31,6 +39,34 @@ def test_a_table_is_kept_from_the_command_line(spark, tmp_path, capsys):
     assert actions == ["create", "load", "run", "replay", "purge", "compact"]
 
 
+def test_housekeeping_can_be_inspected_and_undone(spark, command, tmp_path):
+    stored = [("Ab01", ["old"], 1), ("ab01", ["kept"], None)]
+    command("create", "--source", write_rows(tmp_path / "stored.parquet", DEVICES, stored))
+    assert json.loads(command("merge-case")) == {"n_before": 2, "n_after": 1}
+    command("migrate", write_rows(tmp_path / "legacy.parquet", SCHEMAS["legacy_tags"], [("cd02", "kept,old", 0)]))
+
+    record = (1, 1, "append", "ab01", "kept", 1, datetime(2024, 3, 10, tzinfo=UTC))
+    feed = write_rows(tmp_path / "inbox" / "1.parquet", SCHEMAS["tag_feed"], [record])
+    assert json.loads(command("expire", feed, "2024-03-10")) == {"n_devices": 2, "n_expired": 3}
+    command("holders", "kept", tmp_path / "holders", status=1)
+    command("index")
+    assert "listed 1 " in command("holders", "kept", tmp_path / "holders")
+
+    assert command("truncate") == "version 5\n"
+    command("follow", tmp_path / "inbox", tmp_path / "checkpoint")
+    command("diff", tmp_path / "diff", "--since", 4)
+    assert rows_of(spark.read.parquet(str(tmp_path / "diff"))) == [("cd02", "delete", ["os"])]
+    command("restore", 0)
+    assert json.loads(command("get", "Ab01"))["tag"] == ["old"]
+    assert command("obsolete") and not command("obsolete", "--keep-from", 0)
+
+
+def test_a_ready_made_query_is_run_by_name(spark, small_dir, tmp_path):
+    assert main(["query", "record_count", small_dir, str(tmp_path / "out")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert main(["query", "record_count", small_dir, str(tmp_path / "out")], spark) == 1
+
+
 def test_an_unknown_mode_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         main(["load", "table", "feed", "--mode", "merge"])

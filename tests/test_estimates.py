@@ -51,15 +51,18 @@ def test_daily_summaries_are_bounded_and_can_be_added_to(spark, tmp_path):
 
 def test_large_list_overlap_is_close(spark):
     def listed(name, first, last):
-        return spark.range(first, last).select(F.lit(name).alias("list_name"), F.format_string("id%06d", "id").alias("line"))
+        line = F.format_string("id%06d", "id").alias("line")
+        return spark.range(first, last).select(F.lit(name).alias("list_name"), line)
 
-    ((_, _, union, shared),) = rows_of(sketches.approx_list_overlap(listed("a", 0, 90_000).union(listed("b", 60_000, 150_000))))
+    lines = listed("a", 0, 90_000).union(listed("b", 60_000, 150_000))
+    ((_, _, union, shared),) = rows_of(sketches.approx_list_overlap(lines))
     assert abs(union - 150_000) < 0.05 * 150_000 and abs(shared - 30_000) < 0.03 * 150_000
 
 
 def test_hot_keys_stand_out_from_more_keys_than_are_tracked(spark):
     place = F.col("id") % 1000
-    did = F.when(place < 330, "a-hot").when(place < 335, "edge").when(place < 338, "warm").otherwise(F.col("id").cast("string"))
+    frequent = F.when(place < 330, "a-hot").when(place < 335, "edge").when(place < 338, "warm")
+    did = frequent.otherwise(F.col("id").cast("string"))
     found = dict(rows_of(sketches.approx_hot_keys(feed_of(spark.range(0, 400_000, 1, 4), did))))
     assert found == pytest.approx({"A-HOT": 132_000, "edge": 2_000}, abs=400)
 

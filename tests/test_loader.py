@@ -1,3 +1,4 @@
+import itertools
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -48,8 +49,9 @@ def test_each_mode_gives_its_table_and_loading_again_changes_nothing(device_tabl
 
 
 def test_bad_records_are_set_aside_and_hide_no_earlier_one(device_table, tmp_path):
-    records = [(1, "dd04", "new", 1), (2, "dd04", "x", None), (3, "dd04", "x", 2**32 + 1), (4, "", "x", 1), (5, None, "", 1)]
-    report = load_feed(device_table, write_rows(tmp_path / "f.parquet", FEED, records), mode="overwrite", order_by="seq")
+    bad = [(2, "dd04", "x", None), (3, "dd04", "x", 2**32 + 1), (4, "", "x", 1), (5, None, "", 1)]
+    feed = write_rows(tmp_path / "feed.parquet", FEED, [(1, "dd04", "new", 1), *bad])
+    report = load_feed(device_table, feed, mode="overwrite", order_by="seq")
     assert rows_of(device_table.read_key("dd04")) == [("dd04", ["new"], 1)]
     reasons = [(2, "no_os"), (3, "os_range"), (4, "no_did"), (5, "no_did")]
     assert rows_of(device_table.read_rejected().select("position", REASON)) == reasons
@@ -73,8 +75,8 @@ def test_mode_and_target_are_refused_before_the_feed_is_opened(spark, device_tab
 
 
 def test_a_patch_costs_in_proportion_to_the_feed(spark, tmp_path):
-    stored = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("did"), F.array(F.lit("a")).alias("tag"))
-    stored.withColumn("os", F.lit(1)).write.parquet(str(tmp_path / "stored"))
+    stored = spark.range(50_000).selectExpr("md5(string(id)) AS did", "array('a') AS tag", "1 AS os")
+    stored.write.parquet(str(tmp_path / "stored"))
     table = KeyedTable.adopt(spark, str(tmp_path / "table"), DEVICE_TAGS, str(tmp_path / "stored"))
     load_feed(table, write_rows(tmp_path / "feed.parquet", FEED, RECORDS), mode="append", as_patch=True)
     assert table.read().count() == 50_005
@@ -99,7 +101,7 @@ def test_a_compacted_feed_has_the_effect_of_its_log(spark, device_table, tmp_pat
 
 
 def test_flags_mean_the_same_to_the_loader_and_to_the_report(spark):
-    flags = [(api, op) for api in (None, "DataFrame", "RDD", "") for op in (None, "ADD", "remove", "overwrite", "upsert")]
+    flags = list(itertools.product((None, "DataFrame", "RDD", ""), (None, "ADD", "remove", "overwrite", "upsert")))
     reported = frame(spark, "api string, op string", flags).select(flagged_mode("api", "op")).collect()
     assert [row[0] for row in reported] == [mode_from_flags(*pair) for pair in flags]
 
@@ -117,7 +119,12 @@ def test_recorded_runs_go_on_with_the_first_unfinished_one(spark, device_table,
     good = write_rows(tmp_path / "good.parquet", FEED, [(1, "dd04", "p,q", 1)])
     partly_bad = write_rows(tmp_path / "bad.parquet", FEED, [(1, "dd04", "never", 1), (2, "dd04", "x", None)])
     late = str(tmp_path / "late.json")
-    schedule = [run(9, 1, good, "add"), run(2, 2, partly_bad, "add"), run(3, 2, late, "remove"), run(4, 3, good, "merge")]
+    schedule = [
+        run(9, 1, good, "add"),
+        run(2, 2, partly_bad, "add"),
+        run(3, 2, late, "remove"),
+        run(4, 3, good, "merge"),
+    ]
     runs = frame(spark, RUNS, schedule)
 
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

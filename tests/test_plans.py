@@ -1,11 +1,11 @@
 """Every query that has an exact result is compared with its SQL statement."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-import tagtable.plans
+from tagtable.plans.catalog import ready_made_queries
 from tests.compare import assert_matches_sql, connect
 from tests.helpers import physical_plan
 
@@ -13,12 +13,11 @@ from tests.helpers import physical_plan
 def stated_queries() -> dict:
     """Each query and its SQL: the constant of the same name, in capitals, in the module beside it."""
     found = {}
-    modules = {module.name for module in pkgutil.iter_modules(tagtable.plans.__path__)} - {"common"}
-    for name in sorted(module for module in modules if f"{module}_sql" in modules):
-        queries, statements = (importlib.import_module(f"tagtable.plans.{name}{suffix}") for suffix in ("", "_sql"))
-        for query_name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, query_name.upper()):
-                found[query_name] = (query, getattr(statements, query_name.upper()))
+    for name, query in ready_made_queries().items():
+        beside = f"{query.__module__}_sql"
+        statements = vars(importlib.import_module(beside)) if importlib.util.find_spec(beside) else {}
+        if name.upper() in statements:
+            found[name] = (query, statements[name.upper()])
     return found
 
 

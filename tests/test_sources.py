@@ -71,7 +71,8 @@ def test_json_lines_keep_their_order_across_files_and_blocks(spark, tmp_path):
 
 
 def test_a_parquet_feed_takes_any_integer_os_and_reads_no_other_column(spark, tmp_path):
-    path = write_rows(tmp_path / "f.parquet", "extra string, os smallint, tags string, did string", [("x", 1, "a", "d")])
+    schema = "extra string, os smallint, tags string, did string"
+    path = write_rows(tmp_path / "f.parquet", schema, [("x", 1, "a", "d")])
     feed = read_feed(spark, path)
     assert rows_of(feed) == [("d", "a", 1)]
     assert "extra" not in physical_plan(feed)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tagtable.jobs.loader import load_records
 from tagtable.jobs.writes import insert_rows
-from tagtable.operators.rows import upsert_rows
+from tagtable.operators.rows import diff_rows, upsert_rows
 from tagtable.schema import DEVICE_TAGS, PLAYLISTS, SchemaError, TableSpec
 from tagtable.store import Commit, ConcurrentWriteError, KeyedTable, layout
 from tagtable.store import table as table_module
@@ -27,7 +27,8 @@ def bucketed_table(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("columns", "key"), [({"a": "int"}, []), ({"a": "int"}, ["b"]), ({"a": "int"}, ["a", "a"]), ({"A b": "int"}, ["A b"])]
+    ("columns", "key"),
+    [({"a": "int"}, []), ({"a": "int"}, ["b"]), ({"a": "int"}, ["a", "a"]), ({"A b": "int"}, ["A b"])],
 )
 def test_an_unsound_definition_is_refused(columns, key):
     with pytest.raises(SchemaError):
@@ -114,6 +115,39 @@ def test_patches_are_folded_in_once_they_pile_up(device_table, monkeypatch):
     assert rows_of(device_table.read_key("dd04")) == [("dd04", ["k", "x", "y", "z"], 2)]
 
 
+def test_a_restore_brings_back_columns_rows_and_patches(device_table):
+    append(device_table, "dd04", "wanted", as_patch=True)
+    wanted = device_table.read()
+    append(device_table, "new1", "mistake")
+    device_table.drop_column("os")
+    changed = rows_of(diff_rows(wanted, device_table.read(), ["did"]))
+    assert changed[-2:] == [("dd04", "update", ["os"]), ("new1", "insert", ["tag"])]
+    assert device_table.restore(1).number == 4
+    assert rows_of(device_table.read()) == rows_of(wanted)
+
+
+def test_only_folders_that_no_kept_version_uses_are_obsolete(device_table):
+    append(device_table, "dd04", "x", as_patch=True)
+    patched, compacted, indexed = device_table.version(), device_table.compact(), device_table.create_index("tag")
+    device_table.restore(compacted.number)
+
+    def obsolete(keep_from=None):
+        paths = device_table.obsolete_folders(keep_from).collect()
+        return {row.path.removeprefix(f"{device_table.path}/") for row in paths}
+
+    assert obsolete(patched.number) == set()
+    assert obsolete(compacted.number) == {*patched.patches, patched.commit.rejected}
+    assert obsolete() == {*patched.patches, patched.commit.rejected, indexed.indexes["tag"].folder}
+
+
+def test_reading_through_patches_does_not_shuffle_the_table(bucketed_table):
+    for tag in "xy":
+        append(bucketed_table, "d1", tag, as_patch=True)
+    plan = physical_plan(bucketed_table.read())
+    assert "Bucketed: true" in plan and "Exchange" not in plan[: plan.index("Bucketed: true")]
+    assert rows_of(bucketed_table.read_key("d1")) == [("d1", ["all", "t1", "x", "y"], 2)]
+
+
 def test_an_index_matches_every_version(device_table):
     device_table.create_index("tag")
     append(device_table, "new1", "b", as_patch=True)

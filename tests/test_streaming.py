@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagtable.jobs.loader import load_feed
 from tagtable.operators.event_time import EVENT_TIME_TAGS
 from tagtable.operators.validation import REASON
 from tagtable.schema import SchemaError
@@ -84,6 +85,13 @@ def test_a_late_append_does_not_revive_a_tag(spark, tmp_path):
     feed.deliver((1, 1, "overwrite", "d", "kept", 1, at(20)), (2, 1, "remove", "d", "removed", 2, at(40)))
     feed.deliver((3, 1, "append", "d", "removed,late", 0, at(30)), (4, 1, "append", "d", "overwritten", 0, at(10)))
     assert rows_of(table.read()) == [("d", ["kept", "late"], 2)]
+    assert len(table.version().patches) == 2
+
+    table.compact()
+    feed.deliver((5, 1, "append", "d", "removed,later", 0, at(35)), (6, 1, "remove", "d", "kept", 0, at(5)))
+    assert rows_of(table.read()) == [("d", ["kept", "late", "later"], 2)]
+    with pytest.raises(SchemaError, match="event-time"):
+        load_feed(table, str(tmp_path / "inbox"))
 
 
 def test_event_time_maintenance_refuses_a_plain_table(device_table, tmp_path):

@@ -14,7 +14,8 @@ LOG = "position bigint, did string, op string, tag array<string>, os int"
 ids = st.sampled_from("pqrstuvw")
 tags = st.sampled_from(["", " a", "a", "b", "é"])
 tables = st.dictionaries(ids, st.tuples(st.frozensets(tags), st.none() | st.integers(0, 2)))
-records = st.tuples(ids, st.sampled_from(["append", "remove", "overwrite"]), st.none() | st.lists(tags), st.integers(0, 2))
+operations = st.sampled_from(["append", "remove", "overwrite"])
+records = st.tuples(ids, operations, st.none() | st.lists(tags), st.integers(0, 2))
 logs = st.lists(records, min_size=30, max_size=60)
 
 few_large_examples = settings(

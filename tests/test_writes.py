@@ -26,7 +26,12 @@ def people(spark, tmp_path):
 @pytest.fixture
 def playlists(spark, tmp_path):
     table = KeyedTable.create(spark, str(tmp_path / "playlists"), PLAYLISTS)
-    entries = [(LIST_A, "t1", "x", "p"), (LIST_A, "t1", "y", "p"), (LIST_A.upper(), "t2", "", ""), (LIST_B, "t1", "x", "p")]
+    entries = [
+        (LIST_A, "t1", "x", "p"),
+        (LIST_A, "t1", "y", "p"),
+        (LIST_A.upper(), "t2", "", ""),
+        (LIST_B, "t1", "x", "p"),
+    ]
     writes.insert_rows(table, frame(spark, "id string, title string, album string, artist string", entries))
     return table
 
