@@ -250,7 +250,9 @@ class KeyedTable:
         return _with_all_columns(rows, spec)
 
     def _no_rows(self, spec: TableSpec) -> DataFrame:
-        return _with_all_columns(self.spark.range(0).limit(0).select(), spec)
+        # Keys that are constant nulls would be folded into a join's condition, turning it into a nested loop.
+        nulls = ", ".join(f"CAST(NULL AS {spec.stored_type(name)})" for name in spec.key)
+        return _with_all_columns(self.spark.sql(f"VALUES ({nulls})").toDF(*spec.key).where(F.lit(False)), spec)
 
     def _pending_changes(self, version: Version) -> DataFrame:
         kind = patches.kind_of(version.spec)
