@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.functions.columns import is_true, or_zero
 from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.tags import or_empty, split_tags, to_tag_set
@@ -108,7 +109,7 @@ def provider_contribution(devices: DataFrame, feed: DataFrame, runs: DataFrame)
     """
     given = tag_assignments(with_run(feed, runs, "provider"), "provider").drop("os")
     offers = F.collect_list(F.struct("provider", or_empty("tag").alias("tag"))).alias("offers")
-    per_device = union_tags_per_key(given, ["did", "provider"]).groupBy("did").agg(offers)
+    per_device = union_tags_per_key(sizing.use_all_cores(given, "did"), ["did", "provider"]).groupBy("did").agg(offers)
 
     def counted(offer: Column) -> Column:
         from_others = F.flatten(F.filter("offers", lambda other: other["provider"] != offer["provider"])["tag"])

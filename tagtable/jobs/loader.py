@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -87,25 +87,20 @@ def load_records(
     checked = validate_feed(feed, mode)
     intake = take_in(table, checked, strict)
     preview = normalize_feed(accepted(checked)).take(PREVIEW_ROWS)
-    log.info("the feed has %d records, starting with:\n%s", intake.records, "\n".join(map(str, preview)))
+    log.info("the feed has %d records, among them:\n%s", intake.records, "\n".join(map(str, preview)))
     publish = prepare_load(table, accepted(checked), mode, as_patch)
     version = publish(intake.commit("load", mode=mode))
     return LoadReport(mode, intake.records, intake.rejected, version.number, time.monotonic() - started, preview)
 
 
 def replay_mutations(
-    table: KeyedTable,
-    feed: DataFrame,
-    order_by: Sequence[str] = ("seq",),
-    *,
-    as_patch: bool = False,
-    progress: Mapping[str, int] | None = None,
+    table: KeyedTable, feed: DataFrame, order_by: Sequence[str] = ("seq",), *, as_patch: bool = False
 ) -> Version:
     """Apply a feed whose records each name their operation in ``op``, in order, as one new version."""
     check_target(table.spec, APPEND)
-    commit = take_in(table, check_mutations(feed)).commit("replay")
+    intake = take_in(table, check_mutations(feed))
     publish = _prepare_changes(table, net_changes(mutation_log(feed, order_by)), as_patch)
-    return publish(replace(commit, progress=progress or {}))
+    return publish(intake.commit("replay"))
 
 
 def check_target(spec: TableSpec, mode: str) -> None:

@@ -4,8 +4,8 @@ A net change has the ``CHANGE_COLUMNS``. It starts from nothing if ``replaces``
 set otherwise, takes out ``remove_tags``, puts in ``add_tags`` and sets ``os``. It does not depend on the table,
 so it can be worked out, stored and combined without reading one.
 
-Every fold is an aggregation that is combined before its shuffle. However many records a device has, a task
-receives no more than that device's distinct tags.
+A large feed is combined before it is shuffled by device. However many records a device has, no task passes on more
+than that device's distinct tags.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.functions.columns import ColumnOrName, as_column, is_true
 from tagtable.functions.ids import canonical_id
 from tagtable.functions.tags import (
@@ -70,8 +71,8 @@ def feed_changes(feed: DataFrame, mode: str) -> DataFrame:
     if replaces:
         per_device = last_records(feed).withColumn("tag", to_tag_set(split_tags("tags")))
     else:
-        last_os = F.max(F.struct(POSITION, "os"))["os"]
-        per_device = union_tags_per_key(normalize_feed(with_position(feed), POSITION), ["did"], last_os.alias("os"))
+        records = sizing.use_all_cores(normalize_feed(with_position(feed), POSITION), "did")
+        per_device = union_tags_per_key(records, ["did"], F.max(F.struct(POSITION, "os"))["os"].alias("os"))
     return per_device.select(
         "did",
         F.lit(replaces).alias("replaces"),
@@ -91,7 +92,7 @@ def last_mentions(log: DataFrame, keys: Sequence[str] = ("did",)) -> DataFrame:
     """
     op, at = F.col("op"), F.col(POSITION)
     is_header = F.col("tag").isNull()
-    records = log.select(
+    records = sizing.use_all_cores(log, *keys).select(
         *keys,
         POSITION,
         "os",

@@ -7,6 +7,7 @@ string. Either would store junk, so both are ruled out here.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.functions.columns import is_true
 from tagtable.functions.ids import has_id
 from tagtable.functions.values import INTEGER_PATTERN, exceeds_int32
@@ -33,7 +34,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     end_mark = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(',{"did":"'), end_mark, F.lit('"}]'))
     parsed = _computed_once(
-        lines.where(F.btrim(line, F.lit(" \t")) != ""),
+        sizing.use_all_cores(lines).where(F.btrim(line, F.lit(" \t")) != ""),
         _elements=F.from_json(wrapped, f"array<{_DECLARED_RECORD}>", _STRICT),
     )
     first = F.get("_elements", 0)

@@ -98,7 +98,8 @@ class KeyedTable:
         version = self.version()
         rows = self._state(version, key_condition(version.spec, values)).select(version.spec.visible)
         # Spark narrows a scan to the key's bucket only below an operator that makes use of the bucketing.
-        return rows.dropDuplicates(version.spec.key) if len(values) == len(version.spec.key) else rows
+        in_one_bucket = version.buckets and len(values) == len(version.spec.key)
+        return rows.dropDuplicates(version.spec.key) if in_one_bucket else rows
 
     def read_index(self, name: str, value: object = None, number: int | None = None) -> DataFrame:
         """The (value, key) entries of a column's index, all of them or those of one value."""

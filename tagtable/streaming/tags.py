@@ -3,32 +3,44 @@
 Each micro-batch is published as a patch, so it costs in proportion to its records, not to the table.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtable.jobs.loader import check_target, replay_mutations
+from tagtable.jobs.intake import take_in
+from tagtable.jobs.loader import check_target
 from tagtable.operators.event_time import follows_event_time, sightings
-from tagtable.operators.feeds import APPEND
+from tagtable.operators.feeds import APPEND, check_mutations, mutation_log
+from tagtable.operators.history import BEFORE_ALL
+from tagtable.operators.tag_changes import net_changes
+from tagtable.operators.validation import with_reason
 from tagtable.schema import SchemaError
 from tagtable.store import Commit, KeyedTable
 from tagtable.streaming.runner import Progress, start_publishing
 
+_NEWEST_RUN = "newest_run"
+
 
 def start_tag_maintenance(
-    feed: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    order_by: Sequence[str] = ("run_id", "seq"),
-    every: timedelta | None = None,
+    feed: DataFrame, table: KeyedTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Apply a stream of mixed feed records in arrival order, and by ``order_by`` within a micro-batch."""
+    """Apply a stream of mixed feed records by ``run_id``, then ``seq``. Runs must arrive in ascending order.
+
+    A run that is delivered again after a newer one would undo that one's changes, so its records are set aside as
+    ``stale_run``. Delivering the newest run again changes nothing.
+    """
     check_target(table.spec, APPEND)
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        replay_mutations(table, batch, order_by, as_patch=True, progress=progress)
+        applied = F.lit(table.version().progress.get(_NEWEST_RUN, BEFORE_ALL))
+        checked = with_reason(check_mutations(batch), stale_run=F.col("run_id") < applied)
+        newest = Observation()
+        intake = take_in(table, checked.observe(newest, F.greatest(F.max("run_id"), applied).alias(_NEWEST_RUN)))
+        patch = table.stage_patch(net_changes(mutation_log(checked, ["run_id", "seq"])))
+        table.publish_patch(patch, replace(intake.commit("replay"), progress={**progress, **newest.get}))
 
     return start_publishing(feed, table, publish, checkpoint, every)
 

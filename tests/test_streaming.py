@@ -72,6 +72,15 @@ def test_each_delivery_is_published_whole_with_its_rejects(device_table, tmp_pat
     assert device_table.version().number == 2
 
 
+def test_runs_that_are_delivered_again_change_nothing(device_table, tmp_path):
+    feed = Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table)
+    first, second = (1, 1, "overwrite", "dd04", "x,y", 0, None), (2, 2, "remove", "dd04", "x", 1, None)
+    for delivery in ([first, second], [second], [first]):
+        feed.deliver(*delivery)
+        assert rows_of(device_table.read_key("dd04")) == [("dd04", ["y"], 1)]
+    assert rows_of(device_table.read_rejected().select(REASON)) == [("stale_run",)]
+
+
 def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat(device_table, tmp_path):
     for name in ("first", "second"):
         feed = Deliveries(tmp_path / name, "tag_feed", tags.start_tag_maintenance, device_table)
