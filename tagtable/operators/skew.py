@@ -32,8 +32,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) -> HotGroups | None:
     """Sample about one row per block and report the groups that span several blocks, or None.
 
-    The sample only guides how rows are shared out between tasks; no result depends on it. When it would
-    outgrow its bound it gets thinner, which makes the blocks longer.
+    ``place`` tells the rows of a group apart. The sample only guides how rows are shared out between tasks; no result
+    depends on it. When it would outgrow its bound it gets thinner, which makes the blocks longer.
     """
     if sizing.is_small(rows):
         return None
@@ -41,7 +41,6 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) -> HotG
     sample = (
         rows.select(F.struct(*keys).alias(GROUP), place.alias("place"))
         .where(draw < 1 / sizing.setting(rows.sparkSession, sizing.ROWS_PER_BLOCK))
-        .distinct()
         .orderBy(draw)
         .limit(MAX_LANDMARKS)
     )
@@ -61,14 +60,14 @@ def join_dimension(
     """Join rows whose keys may be hot to a frame with one row per key (inner, left, left_semi or left_anti).
 
     A dimension whose files are small is broadcast, so it must not be larger than the files it is made from.
-    Otherwise each hot key's facts are salted by their ``identity`` columns (by default all of them), and only
-    the hot keys' dimension rows are repeated for every salt. Exact copies share a salt: count them first.
+    Otherwise each hot key's facts are salted, and only the hot keys' dimension rows are repeated for every salt.
+    The salt comes from the ``identity`` columns (by default all of them) and from the row's input partition, which
+    parts exact copies too and is the same when a lost task is run again.
     """
     keys = list(keys)
     if sizing.is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    row_hash = F.xxhash64(*(identity or facts.columns))
-    hot = find_hot_groups(facts, keys, row_hash)
+    hot = find_hot_groups(facts, keys, F.monotonically_increasing_id())
     if hot is None:
         return facts.join(dimension, keys, how)
 
@@ -79,6 +78,6 @@ def join_dimension(
         counted = side.withColumn(GROUP, F.struct(*keys)).join(salt_counts, GROUP, "left")
         return counted.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(facts, F.pmod(row_hash, salts))
+    left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *(identity or facts.columns)), salts))
     right = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

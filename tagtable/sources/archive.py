@@ -32,9 +32,12 @@ def write_id_lists(lines: DataFrame, folder: str, *partition_by: str) -> None:
 
 
 def restore_runs(runs: DataFrame, records: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Write each run's Parquet records or JSON lines, in ``seq`` order, and return the runs with their new paths."""
+    """Write each run's Parquet records or JSON lines, and return the runs with their new paths.
+
+    Parquet records keep their ``seq``. Lines cannot, so they are written in its order.
+    """
     spark = runs.sparkSession
-    write_records(_in_delivery_order(records), f"{folder}/parquet", "run_id")
+    write_records(records, f"{folder}/parquet", "run_id")
     write_lines(_in_delivery_order(lines), f"{folder}/json", "run_id")
     kind = F.when(F.col("is_json"), "json").otherwise("parquet")
     restored = runs.withColumn("feed_path", F.format_string("%s/%s/run_id=%d", F.lit(folder), kind, "run_id"))

@@ -50,6 +50,13 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed, at_scale):
         assert largest_share(numbered.where(F.col("n") > 0)) < 0.2
 
 
+def test_exact_copies_are_spread_over_tasks_too(spark, at_scale):
+    copies = spark.range(600, numPartitions=60).select(F.concat(F.lit("hot"), F.col("id") * 0).alias("key"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = skew.join_dimension(copies, frame(spark, "key string, label int", [("hot0", 1)]), ["key"])
+        assert joined.count() == 600 and largest_share(joined) < 0.3
+
+
 def test_only_a_dimension_with_small_files_is_broadcast(spark, skewed):
     dimension = scratch.materialize(spark.range(1000).select(F.col("id").cast("string").alias("key")))
     for limit, expected in ((sizing.input_bytes(dimension), True), (sizing.input_bytes(dimension) - 1, False)):
