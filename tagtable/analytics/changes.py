@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtable.analytics.feed_quality import with_run
 from tagtable.functions.columns import or_zero
 from tagtable.functions.tags import tag_difference
 from tagtable.functions.times import utc_day
 from tagtable.operators.cooccurrence import tag_holders
-from tagtable.operators.feeds import POSITION, mutation_log
-from tagtable.operators.history import BEFORE_ALL, gains_and_losses, periods_by_record, periods_by_step
+from tagtable.operators.feeds import BEFORE_ALL, POSITION, mutation_log, with_run
+from tagtable.operators.history import gains_and_losses, periods_by_record, periods_by_step
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.operators.tag_changes import net_changes, packed, tags_after

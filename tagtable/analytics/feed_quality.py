@@ -8,8 +8,7 @@ from tagtable.functions.columns import is_true, or_zero
 from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.tags import or_empty, split_tags, to_tag_set
 from tagtable.functions.values import exceeds_int32
-from tagtable.operators.feeds import APPEND, REMOVE, UPSERT, flagged_mode, set_operation, tag_assignments
-from tagtable.operators.skew import join_dimension
+from tagtable.operators.feeds import APPEND, REMOVE, UPSERT, flagged_mode, set_operation, tag_assignments, with_run
 from tagtable.operators.tag_changes import union_tags_per_key
 from tagtable.operators.validation import REASON
 from tagtable.sources.json_lines import parse_feed_lines
@@ -17,11 +16,6 @@ from tagtable.sources.json_lines import parse_feed_lines
 INVALID_MODE = "invalid"
 
 
-def with_run(feed: DataFrame, runs: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Add columns of each record's run. One run may hold a large share of a feed."""
-    return join_dimension(feed, runs.select("run_id", *columns), ["run_id"], how, identity=["seq"])
-
-
 def load_run_report(runs: DataFrame, feed: DataFrame) -> DataFrame:
     """A dry run of every Parquet load: the mode that takes effect, its record counts, and whether it would load.
 

@@ -77,10 +77,12 @@ def _best_candidates(sets: DataFrame, rules: DataFrame, count: int) -> DataFrame
     cues = (
         sizing.spread(sets, "set_id")
         .select("set_id", F.size("tag").alias("n_tags"), explode_with_header("tag").alias("tag"))
-        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / RULES_PER_PAGE))))
-        .select("set_id", "n_tags", F.struct("tag").alias("cue"), "page")
+        .select("set_id", "n_tags", F.struct("tag").alias("cue"))
     )
-    offers = join_dimension(cues, rules, ["cue", "page"], identity=["set_id"]).where(F.col("rank") <= depth)
+    page_counts = materialize_if_large(rules.groupBy("cue").agg(F.max("page").alias("n_pages")))
+    page = F.explode(F.sequence(F.lit(1), F.least(F.ceil(depth / RULES_PER_PAGE), "n_pages")))
+    pages = join_dimension(cues, page_counts, ["cue"], identity=["set_id"]).withColumn("page", page)
+    offers = join_dimension(pages, rules, ["cue", "page"], identity=["set_id"]).where(F.col("rank") <= depth)
     candidates = offers.groupBy("set_id", "n_tags", "candidate").agg(F.min("doubt").alias("doubt"))
     in_order = F.sort_array(F.collect_list(F.struct("doubt", "candidate")))["candidate"]
     best = F.slice(in_order, F.col("n_tags") + 1, count)

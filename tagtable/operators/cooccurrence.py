@@ -77,7 +77,8 @@ def _count_pairs(sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     return (
-        tiles.withColumn("code_a", F.explode("row_codes"))
+        sizing.spread(tiles)
+        .withColumn("code_a", F.explode("row_codes"))
         .withColumn("code_b", F.explode("column_codes"))
         .where(F.col("code_a") < F.col("code_b"))
         .groupBy("code_a", "code_b")

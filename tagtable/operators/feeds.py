@@ -10,6 +10,7 @@ from tagtable.functions.columns import ColumnOrName, as_column
 from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.tags import split_tags
 from tagtable.functions.values import exceeds_int32, narrow_os
+from tagtable.operators.skew import join_dimension
 from tagtable.operators.validation import accepted, with_reason
 
 UPSERT = "upsert"
@@ -27,6 +28,9 @@ WHOLE_ROW_API = "dataframe"
 # Orders the records of one device; the greatest is the latest. Any orderable type, structs included.
 POSITION = "position"
 
+# The least integer position, which stands for the state before any record.
+BEFORE_ALL = -(2**63)
+
 
 def parse_mode(name: str) -> str:
     """The mode that a name means, in any case."""
@@ -84,3 +88,8 @@ def mutation_log(feed: DataFrame, order_by: Sequence[str] = ("seq",), keep: Sequ
 def tag_assignments(feed: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The normalised records of a mixed feed that give a device tags, whatever their OS code."""
     return normalize_feed(feed.where(has_id("did") & set_operation("op").isin(APPEND, OVERWRITE)), *keep)
+
+
+def with_run(feed: DataFrame, runs: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Add columns of each record's run. One run may hold a large share of a feed."""
+    return join_dimension(feed, runs.select("run_id", *columns), ["run_id"], how, identity=["seq"])

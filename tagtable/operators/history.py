@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.functions.tags import no_tags, or_empty, tag_count, to_tag_set
-from tagtable.operators.feeds import OVERWRITE, POSITION, REMOVE
+from tagtable.operators.feeds import BEFORE_ALL, OVERWRITE, POSITION, REMOVE
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.tag_changes import net_changes
 
-# The step at which a stored table's tags count as gained.
-BEFORE_ALL = -(2**63)
-
 Grouping = Callable[[DataFrame, Sequence[str], Sequence[str]], OrderedGroups]
 
 

@@ -1,7 +1,6 @@
 """The effects of the mixed feed: compacted, compared, undone and followed over time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtable.analytics import changes
 from tagtable.jobs.exports import compact_feed
@@ -46,10 +45,9 @@ def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed into an indexed table, and return the index published with it, marking the new entries."""
+    """Patch an indexed table with the feed, and return the index that is amended with it, marking the new entries."""
     data = Dataset(spark, data_dir)
     table = stored_table(data)
     table.create_index("tag")
-    before = table.read_index("tag").withColumn("is_new", F.lit(False))
-    replay_mutations(table, data["tag_feed"])
-    return table.read_index("tag").join(before, ["tag", "did"], "left").fillna({"is_new": True})
+    replay_mutations(table, data["tag_feed"], as_patch=True)
+    return table.read_index("tag", mark_new=True)

@@ -1,4 +1,4 @@
-"""How rows and indexes are laid out in Parquet.
+"""How rows are laid out in Parquet.
 
 Rows are bucketed and sorted by their whole key. The key is unique, so buckets are even however large one
 partition grows, and a merge or a bulk lookup shuffles only the incoming side, never the table.
@@ -8,18 +8,19 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtable import sizing
 
-SLOT = "_slot"
-MAX_INDEX_SLOTS = 1024
-
 # A table keeps its bucket count until its size asks for this many times more or fewer.
 REBUCKET_FACTOR = 4
 
 
+def new_folder(kind: str) -> str:
+    """A folder name inside a table that no other write uses."""
+    return f"{kind}/{uuid.uuid4().hex}"
+
+
 def bucket_count(current: int | None, *inputs: DataFrame) -> int:
     """The buckets for a table made from these inputs. Changing the count costs one shuffle of the table."""
     wanted = sizing.task_count(*inputs)
@@ -45,24 +46,6 @@ def read_buckets(spark: SparkSession, folder: str, schema: str, key: Sequence[st
         return spark.table(name)
 
 
-def slot_of(value: Column, slots: int) -> Column:
-    """The index subfolder that holds a value."""
-    return F.pmod(F.hash(value), F.lit(slots))
-
-
-def write_index(entries: DataFrame, folder: str) -> int:
-    """Write (value, key) rows so that one value is read from one subfolder, and return the number of these.
-
-    Tasks take ranges of (subfolder, value, key), so a value that most rows share is still split evenly.
-    """
-    tasks = sizing.task_count(entries)
-    slots = min(tasks, MAX_INDEX_SLOTS)
-    order = [SLOT, *entries.columns]
-    slotted = entries.withColumn(SLOT, slot_of(F.col(entries.columns[0]), slots))
-    slotted.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(SLOT).parquet(folder)
-    return slots
-
-
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """A passing name for an external table, since Spark takes bucketing only from its catalog.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -14,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from tagtable.functions.tags import to_tag_set
 from tagtable.operators.feeds import POSITION
-from tagtable.operators.lookup import index_entries, key_condition, stored_literal
+from tagtable.operators.lookup import key_condition
 from tagtable.schema import INSERTED, TEXT_SET, SchemaError, TableSpec
 from tagtable.sources import files
 from tagtable.store import layout, patches
+from tagtable.store.indexes import IS_NEW, PREVIOUS, ColumnIndex
 from tagtable.store.patches import Combine
 from tagtable.store.versions import Commit, IndexFiles, RowFiles, Version, VersionLog
 
@@ -101,19 +101,18 @@ class KeyedTable:
         in_one_bucket = version.buckets and len(values) == len(version.spec.key)
         return rows.dropDuplicates(version.spec.key) if in_one_bucket else rows
 
-    def read_index(self, name: str, value: object = None, number: int | None = None) -> DataFrame:
-        """The (value, key) entries of a column's index, all of them or those of one value."""
+    def read_index(
+        self, name: str, value: object = None, number: int | None = None, *, mark_new: bool = False
+    ) -> DataFrame:
+        """The (value, key) entries of a column's index, all of them or those of one value.
+
+        ``mark_new`` adds ``is_new``: whether an entry has come with a patch since the index was last built.
+        """
         version = self.version(number)
         if name not in version.indexes:
             raise SchemaError(f"column {name!r} has no index")
-        index, spec = version.indexes[name], version.spec
-        schema = f"`{name}` {spec.value_type(name)}, {spec.ddl(spec.key)}, {layout.SLOT} int"
-        entries = self.spark.read.schema(schema).parquet(self._inside(index.folder))
-        if value is not None:
-            wanted = stored_literal(spec, name, value)
-            in_slot = F.col(layout.SLOT) == layout.slot_of(wanted, index.slots)
-            entries = entries.where(in_slot & (F.col(name) == wanted))
-        return entries.select(name, *spec.key)
+        entries = self._index(version, name).read(version.indexes[name], value)
+        return entries.withColumnRenamed(IS_NEW, "is_new") if mark_new else entries.drop(IS_NEW)
 
     def read_rejected(self, number: int | None = None) -> DataFrame:
         """The rows that the job behind a version set aside, with their reasons."""
@@ -124,7 +123,7 @@ class KeyedTable:
 
     def set_aside(self, rejected: DataFrame) -> str:
         """Write rejected rows next to the table, and return the folder to name in the ``Commit``."""
-        folder = _new_folder("rejected")
+        folder = layout.new_folder("rejected")
         rejected.write.parquet(self._inside(folder))
         return folder
 
@@ -158,12 +157,12 @@ class KeyedTable:
         return patches.write(changes, self.path, patches.kind_of(self.spec))
 
     def publish_patch(self, folder: str, commit: Commit) -> Version:
-        """Show a staged patch. The rows are rewritten only if patches have piled up or an index must follow."""
+        """Show a staged patch, together with its effect on any index. Rows are rewritten only once patches pile up."""
         version = self.version()
         pending = [*version.patches, folder]
-        if version.indexes or len(pending) > MAX_PATCHES:
+        if len(pending) > MAX_PATCHES:
             return self._fold_in_patches(replace(version, patches=pending), commit)
-        return self._publish(version, commit, patches=pending)
+        return self._publish(version, commit, patches=pending, indexes=self._amend_indexes(version, folder))
 
     def compact(self) -> Version:
         """Rewrite the rows as readers see them: with patches folded in, and without dropped columns."""
@@ -186,7 +185,7 @@ class KeyedTable:
     def truncate(self) -> Version:
         """Empty the table, keeping its schema, key and indexes."""
         version = self.version()
-        indexes = self._build_indexes(self._no_rows(version.spec), version.spec, list(version.indexes))
+        indexes = self._build_indexes(replace(version, rows=None))
         return self._publish(version, Commit("truncate"), rows=None, patches=[], indexes=indexes)
 
     def add_column(self, name: str, declared_type: str) -> Version:
@@ -213,7 +212,7 @@ class KeyedTable:
             raise SchemaError(f"only {version.spec.cells} can be indexed, not {name!r}")
         if name in version.indexes:
             return version
-        indexes = {**version.indexes, **self._build_indexes(self._state(version), version.spec, [name])}
+        indexes = {**version.indexes, name: self._index(version, name).build(self._state(version))}
         return self._publish(version, Commit("create_index", {"column": name}), indexes=indexes)
 
     def drop_index(self, name: str) -> Version:
@@ -232,10 +231,8 @@ class KeyedTable:
         rows = narrowed(self._stored_rows(version))
         if not version.patches:
             return rows
-        changes = narrowed(self._pending_changes(version))
-        if version.buckets and key_filter is None:
-            # Left to itself, Spark may shuffle the table to match the patches rather than the other way round.
-            changes = changes.repartition(version.buckets, *version.spec.key)
+        changes = self._pending_changes(version)
+        changes = _in_buckets(changes, version) if key_filter is None else narrowed(changes)
         return patches.kind_of(version.spec).apply(rows, changes)
 
     def _stored_rows(self, version: Version) -> DataFrame:
@@ -276,21 +273,24 @@ class KeyedTable:
     def _publish_rows(self, version: Version, rows: DataFrame, buckets: int, commit: Commit) -> Version:
         spec = version.spec
         rows = _with_all_columns(rows, spec)
-        written = RowFiles(_new_folder("rows"), rows.columns, buckets)
+        written = RowFiles(layout.new_folder("rows"), rows.columns, buckets)
         layout.write_buckets(rows, self._inside(written.folder), spec.key, buckets)
-        indexes = {}
-        if version.indexes:
-            stored = self._stored_rows(replace(version, rows=written))
-            indexes = self._build_indexes(stored, spec, list(version.indexes))
+        indexes = self._build_indexes(replace(version, rows=written))
         return self._publish(version, commit, rows=written, patches=[], indexes=indexes)
 
-    def _build_indexes(self, rows: DataFrame, spec: TableSpec, names: Sequence[str]) -> dict[str, IndexFiles]:
-        indexes = {}
-        for name in names:
-            folder = _new_folder("indexes")
-            slots = layout.write_index(index_entries(rows, spec, name), self._inside(folder))
-            indexes[name] = IndexFiles(folder, slots)
-        return indexes
+    def _index(self, version: Version, name: str) -> ColumnIndex:
+        return ColumnIndex(self.spark, self.path, version.spec, name)
+
+    def _build_indexes(self, version: Version) -> dict[str, IndexFiles]:
+        return {name: self._index(version, name).build(self._stored_rows(version)) for name in version.indexes}
+
+    def _amend_indexes(self, version: Version, patch: str) -> dict[str, IndexFiles]:
+        if not version.indexes:
+            return {}
+        changes = _in_buckets(self._pending_changes(replace(version, patches=[patch])), version)
+        touched = self._state(version).join(changes, version.spec.key, "left_semi")
+        changed = patches.kind_of(version.spec).apply(touched.withColumn(PREVIOUS, F.struct(*version.indexes)), changes)
+        return {name: self._index(version, name).amend(stored, changed) for name, stored in version.indexes.items()}
 
     def _publish(self, previous: Version, commit: Commit, **changed: object) -> Version:
         progress = {**previous.progress, **commit.progress}
@@ -321,8 +321,9 @@ def _with_all_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*columns, f"{mark} AS {INSERTED}")
 
 
-def _new_folder(kind: str) -> str:
-    return f"{kind}/{uuid.uuid4().hex}"
+def _in_buckets(changes: DataFrame, version: Version) -> DataFrame:
+    """Partition changes like the stored rows. Left to itself, Spark may shuffle the rows to match the changes."""
+    return changes.repartition(version.buckets, *version.spec.key) if version.buckets else changes
 
 
 def _now() -> str:

@@ -19,7 +19,8 @@ from tagtable.sources import files
 _MANIFEST_SCHEMA = (
     "number bigint, published_at timestamp, "
     "commit struct<action: string, details: map<string, string>, rejected: string>, "
-    "rows struct<folder: string, buckets: int>, patches array<string>, indexes map<string, struct<folder: string>>"
+    "rows struct<folder: string, buckets: int>, patches array<string>, "
+    "indexes map<string, struct<folder: string, amendments: array<string>>>"
 )
 
 
@@ -56,10 +57,11 @@ class RowFiles:
 
 @dataclass(frozen=True)
 class IndexFiles:
-    """The Parquet folder of an index, and the number of subfolders that its values are hashed into."""
+    """The Parquet folder of an index, the number of subfolders that its values hash into, and later changes."""
 
     folder: str
     slots: int
+    amendments: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,9 @@ class VersionLog:
     def folders(self) -> DataFrame:
         """Each ``version`` with every ``folder`` inside the table that it uses."""
         own_rows = F.when(F.col("rows.buckets").isNotNull(), F.col("rows.folder"))
-        used = F.concat(F.array(own_rows, "commit.rejected"), "patches", F.map_values("indexes")["folder"])
+        indexes = F.map_values("indexes")
+        of_indexes = F.concat(indexes["folder"], F.flatten(indexes["amendments"]))
+        used = F.concat(F.array(own_rows, "commit.rejected"), "patches", of_indexes)
         return self._manifests().select("version", F.explode(F.array_compact(used)).alias("folder"))
 
     def _manifests(self) -> DataFrame:

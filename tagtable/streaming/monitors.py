@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtable.analytics.feed_quality import with_run
 from tagtable.analytics.telemetry import SAMPLE_PERIOD, host_load_windows, host_name, latency_totals, request_outcomes
 from tagtable.functions.ids import has_id
 from tagtable.functions.times import interval_text, is_within
+from tagtable.operators.feeds import with_run
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.rows import accumulate, add_up, upsert_rows
 from tagtable.schema import TableSpec

@@ -1,8 +1,7 @@
 """File sources, exactly-once publishing and de-duplication, shared by the streaming jobs."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtable.functions.times import interval_text
+from tagtable.session import session_settings
 from tagtable.sources import files
 from tagtable.store import KeyedTable
 
@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream keeps the value that this has at its first start; adaptive execution cannot change it later.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Progress = Mapping[str, int]
 
 
@@ -67,7 +70,8 @@ def start_batches(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _state_defaults(spark):
+    # A query takes its own copy of the session's settings when it starts.
+    with session_settings(spark, _unset_state_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -90,15 +94,6 @@ def start_publishing(
     return start_batches(stream, publish_once, checkpoint, every)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a query starts, which is when it takes its copy of the session's."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _unset_state_settings(spark: SparkSession) -> dict[str, object]:
+    defaults = {**STATE_SETTINGS, STATE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtable.jobs.intake import take_in
 from tagtable.jobs.loader import check_target
 from tagtable.operators.event_time import follows_event_time, sightings
-from tagtable.operators.feeds import APPEND, check_mutations, mutation_log
-from tagtable.operators.history import BEFORE_ALL
+from tagtable.operators.feeds import APPEND, BEFORE_ALL, check_mutations, mutation_log
 from tagtable.operators.tag_changes import net_changes
 from tagtable.operators.validation import with_reason
 from tagtable.schema import SchemaError

@@ -6,10 +6,10 @@ import pytest
 
 from tagtable import sizing
 from tagtable.schema import DEVICE_TAGS
-from tagtable.session import build_session
+from tagtable.session import build_session, session_settings
 from tagtable.store import KeyedTable
 from tests.awkward import write_awkward_dataset
-from tests.helpers import DEVICES, session_settings, write_rows
+from tests.helpers import DEVICES, write_rows
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Building small inputs and looking at plans."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,18 +49,3 @@ def folder_bytes(folder: Path) -> int:
 
 def physical_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

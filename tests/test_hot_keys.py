@@ -13,8 +13,9 @@ from tagtable import scratch, sizing
 from tagtable.operators import pairs, skew
 from tagtable.operators.components import component_roots
 from tagtable.operators.ordering import OrderedGroups
+from tagtable.session import session_settings
 from tests.compare import in_order, rows_of
-from tests.helpers import frame, physical_plan, session_settings
+from tests.helpers import frame, physical_plan
 
 
 @pytest.fixture

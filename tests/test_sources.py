@@ -3,12 +3,13 @@ from pyspark.errors import AnalysisException
 
 from tagtable.operators.validation import REASON
 from tagtable.schema import SchemaError
+from tagtable.session import session_settings
 from tagtable.sources import files
 from tagtable.sources.feeds import FILE_ORDER, read_feed
 from tagtable.sources.id_lists import read_id_lists, write_id_list
 from tagtable.sources.json_lines import parse_feed_lines
 from tests.compare import rows_of
-from tests.helpers import frame, physical_plan, session_settings, write_rows, write_text
+from tests.helpers import frame, physical_plan, write_rows, write_text
 
 # Made up for the test, and most of them corrupted on purpose.
 LINE_REASONS = {

@@ -158,6 +158,24 @@ def test_an_index_matches_every_version(device_table):
     assert not device_table.drop_index("tag").indexes
 
 
+def test_patches_amend_indexes_without_rewriting_them(device_table):
+    for name in ("tag", "os"):
+        built = device_table.create_index(name)
+    feeds = [("remove", "bb02", "b,c"), ("append", "bb02", "b,z"), ("append", "new1", "y,z"), ("remove", "new1", "y")]
+    for mode, did, tags in feeds:
+        load_records(device_table, frame(device_table.spark, FEED, [(1, did, tags, 2)]), mode, as_patch=True)
+
+    patched = device_table.version()
+    assert (patched.rows, patched.indexes["tag"].folder) == (built.rows, built.indexes["tag"].folder)
+    holdings = rows_of(device_table.read().select(F.explode("tag"), "did"))
+    assert rows_of(device_table.read_index("tag", mark_new=True)) == [(*entry, entry[0] == "z") for entry in holdings]
+    assert rows_of(device_table.read_index("os")) == rows_of(device_table.read().select("os", "did"))
+    assert not device_table.compact().indexes["tag"].amendments
+    assert rows_of(device_table.read_index("tag")) == holdings
+    obsolete = {row.path for row in device_table.obsolete_folders().collect()}
+    assert {f"{device_table.path}/{folder}" for folder in patched.indexes["tag"].amendments} < obsolete
+
+
 def test_one_index_value_is_read_from_one_subfolder(bucketed_table, monkeypatch):
     monkeypatch.setattr(layout.sizing, "task_count", lambda *_: 4)
     bucketed_table.create_index("tag")
