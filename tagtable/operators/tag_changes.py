@@ -26,7 +26,7 @@ from tagtable.functions.tags import (
     to_tag_set,
 )
 from tagtable.functions.values import narrow_os
-from tagtable.operators.feeds import APPEND, OVERWRITE, POSITION, REMOVE, UPSERT, normalize_feed
+from tagtable.operators.feeds import OVERWRITE, POSITION, REMOVE, UPSERT, normalize_feed
 from tagtable.operators.rows import latest_per_key
 from tagtable.schema import INSERTED
 

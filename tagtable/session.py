@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each bucket is one file in key order, so a merge need not sort the table again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Loads and micro-batches repeat the same few hundred pieces of generated code; the default cache keeps 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression costs more than planning a small load.

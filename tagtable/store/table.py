@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtable import sizing
 from tagtable.functions.tags import to_tag_set
 from tagtable.operators.feeds import POSITION
 from tagtable.operators.lookup import key_condition
@@ -24,6 +25,9 @@ from tagtable.store.versions import Commit, IndexFiles, RowFiles, Version, Versi
 # Readers fold pending patches into the rows. Once there are this many, the next load rewrites the table.
 MAX_PATCHES = 64
 
+# A lookup of up to this many keys names them in the scan's filter.
+MAX_FILTER_KEYS = 2_000
+
 
 class KeyedTable:
     """A handle on a table's folder. Reads are lazy and stay on the version they were made from.
@@ -96,10 +100,22 @@ class KeyedTable:
     def read_key(self, *values: object) -> DataFrame:
         """The row with this key, or the rows that start with this partition key and clustering prefix."""
         version = self.version()
-        rows = self._state(version, key_condition(version.spec, values)).select(version.spec.visible)
-        # Spark narrows a scan to the key's bucket only below an operator that makes use of the bucketing.
-        in_one_bucket = version.buckets and len(values) == len(version.spec.key)
-        return rows.dropDuplicates(version.spec.key) if in_one_bucket else rows
+        return self._read_where(version, key_condition(version.spec, values))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in a frame, for joining the two without a shuffle of the table.
+
+        A handful of keys become a filter, so that the other buckets are not read at all.
+        """
+        version = self.version()
+        spec, rows = version.spec, self._stored_rows(version)
+        if version.buckets and sizing.is_small(wanted) and not sizing.is_small(rows):
+            keys = [row[0] for row in wanted.select(spec.partition_key).distinct().take(MAX_FILTER_KEYS + 1)]
+            if len(keys) <= MAX_FILTER_KEYS:
+                return self._read_where(version, F.col(spec.partition_key).isin(keys))
+        if version.patches:
+            rows = self._state_of_keys(version, wanted.select(spec.key).distinct())
+        return rows.select(spec.visible)
 
     def read_index(
         self, name: str, value: object = None, number: int | None = None, *, mark_new: bool = False
@@ -221,19 +237,38 @@ class KeyedTable:
         indexes = {column: index for column, index in version.indexes.items() if column != name}
         return self._publish(version, Commit("drop_index", {"column": name}), indexes=indexes)
 
-    def _state(self, version: Version, key_filter: Column | None = None) -> DataFrame:
+    def _state(self, version: Version) -> DataFrame:
         """The rows with patches applied and with bookkeeping columns."""
-
-        def narrowed(frame: DataFrame) -> DataFrame:
-            # Spark does not push a filter through the full join below, so each side gets it first.
-            return frame if key_filter is None else frame.where(key_filter)
-
-        rows = narrowed(self._stored_rows(version))
+        rows, key = self._stored_rows(version), version.spec.key
         if not version.patches:
             return rows
-        changes = self._pending_changes(version)
-        changes = _in_buckets(changes, version) if key_filter is None else narrowed(changes)
-        return patches.kind_of(version.spec).apply(rows, changes)
+        apply, changes = patches.kind_of(version.spec).apply, self._pending_changes(version)
+        if version.buckets or sizing.is_small(rows) or not sizing.is_small(changes):
+            return apply(rows, _in_buckets(changes, version))
+        # Adopted files have no buckets, so only the few rows that the patches touch are sent through the join.
+        touched = F.broadcast(changes.select(key))
+        return rows.join(touched, key, "left_anti").unionByName(apply(rows.join(touched, key, "left_semi"), changes))
+
+    def _narrowed_state(self, version: Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Part of the state. Spark pushes nothing through the full join with patches, so each side is cut first."""
+        rows = narrow(self._stored_rows(version))
+        if not version.patches:
+            return rows
+        return patches.kind_of(version.spec).apply(rows, narrow(self._pending_changes(version)))
+
+    def _state_of_keys(self, version: Version, keys: DataFrame) -> DataFrame:
+        aligned = _in_buckets(keys, version)
+        return self._narrowed_state(version, lambda side: side.join(aligned, version.spec.key, "left_semi"))
+
+    def _read_where(self, version: Version, key_filter: Column) -> DataFrame:
+        spec = version.spec
+
+        def narrow(side: DataFrame) -> DataFrame:
+            # Spark narrows a scan to the keys' buckets only below an operator that makes use of the bucketing.
+            matching = side.where(key_filter)
+            return matching.dropDuplicates(spec.key) if version.buckets and not spec.clustering else matching
+
+        return self._narrowed_state(version, narrow).select(spec.visible)
 
     def _stored_rows(self, version: Version) -> DataFrame:
         spec, stored = version.spec, version.rows
@@ -288,7 +323,7 @@ class KeyedTable:
         if not version.indexes:
             return {}
         changes = _in_buckets(self._pending_changes(replace(version, patches=[patch])), version)
-        touched = self._state(version).join(changes, version.spec.key, "left_semi")
+        touched = self._state_of_keys(version, changes.select(version.spec.key))
         changed = patches.kind_of(version.spec).apply(touched.withColumn(PREVIOUS, F.struct(*version.indexes)), changes)
         return {name: self._index(version, name).amend(stored, changed) for name, stored in version.indexes.items()}
 

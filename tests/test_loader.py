@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tagtable.jobs.exports import compact_feed, export_as_feed
 from tagtable.jobs.intake import InvalidInputError

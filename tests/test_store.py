@@ -4,10 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.jobs.loader import load_records
 from tagtable.jobs.writes import insert_rows
 from tagtable.operators.rows import diff_rows, upsert_rows
 from tagtable.schema import DEVICE_TAGS, PLAYLISTS, SchemaError, TableSpec
+from tagtable.session import session_settings
 from tagtable.store import Commit, ConcurrentWriteError, KeyedTable, layout
 from tagtable.store import table as table_module
 from tests.compare import rows_of
@@ -140,12 +142,15 @@ def test_only_folders_that_no_kept_version_uses_are_obsolete(device_table):
     assert obsolete() == {*patched.patches, patched.commit.rejected, indexed.indexes["tag"].folder}
 
 
-def test_reading_through_patches_does_not_shuffle_the_table(bucketed_table):
+def test_reading_through_patches_does_not_shuffle_the_table(spark, bucketed_table, at_scale):
     for tag in "xy":
         append(bucketed_table, "d1", tag, as_patch=True)
     plan = physical_plan(bucketed_table.read())
     assert "Bucketed: true" in plan and "Exchange" not in plan[: plan.index("Bucketed: true")]
     assert rows_of(bucketed_table.read_key("d1")) == [("d1", ["all", "t1", "x", "y"], 2)]
+    assert "SelectedBucketsCount: 1 out of 5" in physical_plan(bucketed_table.read_key("d1"))
+    wanted = frame(spark, "did string", [("d1",), ("d2",), ("d2",), ("absent",)])
+    assert rows_of(bucketed_table.read_for(wanted)) == [("d1", ["all", "t1", "x", "y"], 2), ("d2", ["all", "t2"], 0)]
 
 
 def test_an_index_matches_every_version(device_table):
@@ -191,6 +196,15 @@ def test_a_key_is_read_from_one_bucket(bucketed_table):
     assert rows_of(row) == [("d8", ["all", "t1"], 0)]
 
 
+def test_a_short_list_skips_buckets_and_a_longer_one_reads_all(spark, bucketed_table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FILTER_KEYS", 1)
+    with session_settings(spark, {sizing.SMALL_INPUT_BYTES: 500}):
+        narrowed = bucketed_table.read_for(frame(spark, "did string", [("d8",), ("d8",)]))
+        assert "SelectedBucketsCount: 1 out of 5" in physical_plan(narrowed)
+        assert rows_of(narrowed) == [("d8", ["all", "t1"], 0)]
+        assert bucketed_table.read_for(frame(spark, "did string", [("d8",), ("d9",)])).count() == 100
+
+
 def test_a_merge_shuffles_only_the_changes_and_writes_one_file_per_bucket(spark, bucketed_table):
     plans = []
 
@@ -201,7 +215,7 @@ def test_a_merge_shuffles_only_the_changes_and_writes_one_file_per_bucket(spark,
 
     changes = frame(spark, DEVICES, [(f"d{number}", None, 1) for number in range(90, 130)])
     version = bucketed_table.merge(changes, combine, Commit("test"))
-    assert plans[0].count("Exchange") == 1
+    assert plans[0].count("Exchange") == plans[0].count("Sort [") == 1
     assert len(list(Path(bucketed_table.path.removeprefix("file:"), version.rows.folder).glob("*.parquet"))) == 5
     assert bucketed_table.read().count() == 130
     assert spark.catalog.listTables() == []
