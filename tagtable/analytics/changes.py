@@ -8,7 +8,7 @@ from tagtable.functions.tags import tag_difference
 from tagtable.functions.times import utc_day
 from tagtable.operators.cooccurrence import tag_holders
 from tagtable.operators.feeds import BEFORE_ALL, POSITION, mutation_log, with_run
-from tagtable.operators.history import gains_and_losses, periods_by_record, periods_by_step
+from tagtable.operators.history import gains_and_losses, holding_periods
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.operators.tag_changes import net_changes, packed, tags_after
@@ -58,7 +58,7 @@ def roll_back_provider(devices: DataFrame, feed: DataFrame, runs: DataFrame, pro
 
 def tag_membership_history(feed: DataFrame) -> DataFrame:
     """Each unbroken period in which a device held a tag, from ``from_seq`` to ``to_seq`` (null if it still does)."""
-    periods = periods_by_record(mutation_log(feed))
+    periods = holding_periods(mutation_log(feed))
     return periods.withColumnsRenamed({"gained_at": "from_seq", "lost_at": "to_seq"})
 
 
@@ -67,7 +67,7 @@ def daily_audience_size(devices: DataFrame, feed: DataFrame, runs: DataFrame) ->
     log = _log_by_run_start(feed, runs)
     touched = devices.join(log.select("did").distinct(), "did", "left_semi")
     moves = (
-        gains_and_losses(periods_by_step(touched, log))
+        gains_and_losses(touched, log)
         .where(F.col("step") != BEFORE_ALL)
         .groupBy("did", "tag", utc_day(F.timestamp_micros("step")).alias("load_day"))
         .agg(F.sum("change").alias("change"))
@@ -94,7 +94,7 @@ def lookup_as_of_request(devices: DataFrame, feed: DataFrame, runs: DataFrame, l
     log = _log_of(_log_by_run_start(feed, runs), ids)
     creations = asked_for.select("did", F.lit(BEFORE_ALL).alias("step")).union(log.select("did", "step"))
     increments = (
-        gains_and_losses(periods_by_step(asked_for, log))
+        gains_and_losses(asked_for, log)
         .drop("tag")
         .unionByName(creations.withColumn("change", F.lit(0)))
         .groupBy("did", "step")

@@ -103,7 +103,8 @@ def provider_contribution(devices: DataFrame, feed: DataFrame, runs: DataFrame)
     """
     given = tag_assignments(with_run(feed, runs, "provider"), "provider").drop("os")
     offers = F.collect_list(F.struct("provider", or_empty("tag").alias("tag"))).alias("offers")
-    per_device = union_tags_per_key(sizing.use_all_cores(given, "did"), ["did", "provider"]).groupBy("did").agg(offers)
+    per_provider = union_tags_per_key(sizing.spread_if_small(given, "did"), ["did", "provider"])
+    per_device = per_provider.groupBy("did").agg(offers)
 
     def counted(offer: Column) -> Column:
         from_others = F.flatten(F.filter("offers", lambda other: other["provider"] != offer["provider"])["tag"])

@@ -1,8 +1,8 @@
-"""Turning successive changes of tag sets into the periods in which each device held each tag."""
+"""Turning successive changes of tag sets into the moments at which each device gained and lost each tag."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtable.functions.tags import no_tags, or_empty, tag_count, to_tag_set
@@ -13,9 +13,12 @@ from tagtable.operators.tag_changes import net_changes
 Grouping = Callable[[DataFrame, Sequence[str], Sequence[str]], OrderedGroups]
 
 
-def periods_by_record(log: DataFrame) -> DataFrame:
-    """Holding periods when a mutation log is applied to an empty table. Each integer position is one step."""
-    is_removal = F.col("op") == REMOVE
+def holding_periods(log: DataFrame) -> DataFrame:
+    """Each unbroken period in which a ``did`` held a ``tag`` when a mutation log is applied to an empty table.
+
+    ``gained_at`` and ``lost_at`` (null if still held) are integer positions of the log.
+    """
+    is_removal, step = F.col("op") == REMOVE, F.col("step")
     steps = log.select(
         "did",
         F.col(POSITION).alias("step"),
@@ -23,14 +26,28 @@ def periods_by_record(log: DataFrame) -> DataFrame:
         F.when(~is_removal, to_tag_set("tag")).alias("add_tags"),
         F.when(is_removal, to_tag_set("tag")).alias("remove_tags"),
     )
-    return _periods(steps.distinct(), OrderedGroups.of_any_size)
+    mentions = _mentions(steps.distinct(), OrderedGroups.of_any_size)
+    # A streak is one period's confirmations, followed by the removal that ends it if there is one.
+    streaks = OrderedGroups.of_any_size(mentions, ["did", "tag"], ["step"]).streaks(
+        "gained_at",
+        label=step,
+        remember=["held", "next_reset"],
+        continues=lambda before: before["held"] & (F.coalesce(before["next_reset"], step) >= step),
+    )
+    ends_at = F.when(F.col("held"), F.col("next_reset")).otherwise(step)
+    return (
+        streaks.rows.where(F.col("held") | (step != F.col("gained_at")))
+        .groupBy("did", "tag", "gained_at")
+        .agg(F.max_by(ends_at, step).alias("lost_at"))
+    )
 
 
-def periods_by_step(devices: DataFrame, log: DataFrame) -> DataFrame:
-    """Holding periods when a log is applied to stored devices and looked at only after each coarse ``step``.
+def gains_and_losses(devices: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows of ``did``, ``tag``, ``step`` and ``change`` (+1 or -1) when a log is applied to stored devices.
 
-    A step is an integer such as a run's start; ``position`` orders the records within it. Changes that are undone
-    within a step leave no trace. Each step is folded first, so a device has no more rows than there are steps.
+    A step is a coarse integer such as a run's start; ``position`` orders the records within it. Stored tags are gained
+    at ``BEFORE_ALL``. A tag that is only confirmed is lost and gained in one step, so add the changes up. Each step is
+    folded first, which leaves a device no more rows than there are steps.
     """
     stored = devices.select(
         "did",
@@ -39,43 +56,26 @@ def periods_by_step(devices: DataFrame, log: DataFrame) -> DataFrame:
         F.col("tag").alias("add_tags"),
         no_tags().alias("remove_tags"),
     )
-    steps = net_changes(log, ["did", "step"]).select(stored.columns)
-    return _periods(stored.unionByName(steps), OrderedGroups.of_bounded_size)
+    steps = stored.unionByName(net_changes(log, ["did", "step"]).select(stored.columns))
+    next_mention = F.lead("step").over(Window.partitionBy("did", "tag").orderBy("step"))
+    spans = _mentions(steps, OrderedGroups.of_bounded_size).withColumn("until", F.least(next_mention, "next_reset"))
+    ends = F.stack(F.lit(2), "step", F.lit(1), "until", F.lit(-1)).alias("step", "change")
+    return spans.where("held").select("did", "tag", ends).where(F.col("step").isNotNull())
 
 
-def _periods(steps: DataFrame, grouped: Grouping) -> DataFrame:
-    """One row of ``did``, ``tag``, ``gained_at`` and ``lost_at`` (null if still held) per unbroken period.
+def _mentions(steps: DataFrame, grouped: Grouping) -> DataFrame:
+    """One row for each tag that a step puts in (``held``) or takes out.
 
-    An overwrite ends the periods of tags that it does not mention. Rather than pairing every overwrite with
-    every tag, each mention learns when its device is next overwritten.
+    An overwrite also ends tags that it does not mention. Rather than pairing every overwrite with every tag, each
+    mention learns ``next_reset``, the step at which its device is next overwritten.
     """
     step = F.col("step")
     backwards = grouped(steps.withColumn("_reversed", F.bitwise_not(step)), ["did"], ["_reversed"])
     with_resets = backwards.latest("next_reset", F.when(F.col("replaces"), step), inclusive=False).rows
-    mentions = with_resets.select(
+    return with_resets.select(
         "did",
         "step",
         "next_reset",
         tag_count("add_tags").alias("n_added"),
         F.posexplode(F.concat(or_empty("add_tags"), or_empty("remove_tags"))).alias("place", "tag"),
     ).select("did", "tag", "step", "next_reset", (F.col("place") < F.col("n_added")).alias("held"))
-
-    # A streak is one period's confirmations, followed by the removal that ends it if there is one.
-    streaks = grouped(mentions, ["did", "tag"], ["step"]).streaks(
-        "gained_at",
-        label=step,
-        remember=["held", "next_reset"],
-        continues=lambda before: before["held"] & (F.coalesce(before["next_reset"], step) >= step),
-    )
-    ends_at = F.when(F.col("held"), F.col("next_reset")).otherwise(step)
-    return (
-        streaks.rows.where(F.col("held") | (step != F.col("gained_at")))
-        .groupBy("did", "tag", "gained_at")
-        .agg(F.max_by(ends_at, step).alias("lost_at"))
-    )
-
-
-def gains_and_losses(periods: DataFrame) -> DataFrame:
-    """Each period's ends as rows of ``did``, ``tag``, ``step`` and ``change`` (+1 or -1)."""
-    ends = F.stack(F.lit(2), "gained_at", F.lit(1), "lost_at", F.lit(-1)).alias("step", "change")
-    return periods.select("did", "tag", ends).where(F.col("step").isNotNull())

@@ -1,6 +1,6 @@
-"""Finding hot keys, and joining on them without sending a whole key to one task."""
+"""Finding hot keys, and folding and joining them without sending a whole key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) -> HotG
     return HotGroups(table, most) if most else None
 
 
+def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``fold``, which multiplies rows and then aggregates them in steps down to one row per key.
+
+    Ordinary keys cross a single shuffle as whole rows, after which ``fold`` needs none. Hot keys go in where they lie,
+    so that every input task reduces them first.
+    """
+    tasks, hot = sizing.task_count(rows), find_hot_groups(rows, keys, F.monotonically_increasing_id())
+    if hot is None:
+        return fold(rows.repartition(tasks, *keys))
+    grouped, hot_keys = rows.withColumn(GROUP, F.struct(*keys)), F.broadcast(hot.table.select(GROUP))
+    ordinary, crowded = (grouped.join(hot_keys, GROUP, how).drop(GROUP) for how in ("left_anti", "left_semi"))
+    return fold(ordinary.repartition(tasks, *keys)).union(fold(crowded))
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,

@@ -4,11 +4,12 @@ A net change has the ``CHANGE_COLUMNS``. It starts from nothing if ``replaces``
 set otherwise, takes out ``remove_tags``, puts in ``add_tags`` and sets ``os``. It does not depend on the table,
 so it can be worked out, stored and combined without reading one.
 
-A large feed is combined before it is shuffled by device. However many records a device has, no task passes on more
-than that device's distinct tags.
+A hot device's records are combined before they are shuffled. However many there are, no task passes on more than the
+device's distinct tags.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tagtable.functions.tags import (
 from tagtable.functions.values import narrow_os
 from tagtable.operators.feeds import OVERWRITE, POSITION, REMOVE, UPSERT, normalize_feed
 from tagtable.operators.rows import latest_per_key
+from tagtable.operators.skew import fold_by_key
 from tagtable.schema import INSERTED
 
 CHANGE_COLUMNS = {
@@ -71,7 +73,7 @@ def feed_changes(feed: DataFrame, mode: str) -> DataFrame:
     if replaces:
         per_device = last_records(feed).withColumn("tag", to_tag_set(split_tags("tags")))
     else:
-        records = sizing.use_all_cores(normalize_feed(with_position(feed), POSITION), "did")
+        records = sizing.spread_if_small(normalize_feed(with_position(feed), POSITION), "did")
         per_device = union_tags_per_key(records, ["did"], F.max(F.struct(POSITION, "os"))["os"].alias("os"))
     return per_device.select(
         "did",
@@ -90,41 +92,7 @@ def last_mentions(log: DataFrame, keys: Sequence[str] = ("did",)) -> DataFrame:
     overwrite. The result has ``mentions`` (``tag``, ``at``, ``held``), ``reset_at`` (the last overwrite),
     ``last_at`` and ``os`` (the last record), and ``inserts``.
     """
-    op, at = F.col("op"), F.col(POSITION)
-    is_header = F.col("tag").isNull()
-    records = sizing.use_all_cores(log, *keys).select(
-        *keys,
-        POSITION,
-        "os",
-        "tag",
-        (op != REMOVE).alias("gives"),
-        op.isin(OVERWRITE, UPSERT).alias("resets"),
-        (op == UPSERT).alias("inserts"),
-    )
-    per_tag = (
-        records.withColumn("tag", explode_with_header("tag"))
-        .groupBy(*keys, "tag")
-        .agg(
-            F.max(at).alias("at"),
-            F.max(F.when(F.col("gives"), at)).alias("given_at"),
-            F.max(F.when(is_header & F.col("resets"), at)).alias("reset_at"),
-            F.max_by("os", F.when(is_header, at)).alias("os"),
-            F.max("inserts").alias("inserts"),
-        )
-    )
-    mention = F.struct("tag", "at", F.col("at").eqNullSafe(F.col("given_at")).alias("held"))
-    # Nothing is left to combine, and plain rows cross a shuffle faster than partial lists.
-    return (
-        per_tag.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(~is_header, mention)).alias("mentions"),
-            F.max("reset_at").alias("reset_at"),
-            F.max("at").alias("last_at"),
-            F.max("os").alias("os"),
-            F.max("inserts").alias("inserts"),
-        )
-    )
+    return fold_by_key(log, keys, partial(_fold_mentions, keys=keys))
 
 
 def since_reset(mentions: ColumnOrName, reset_at: Column) -> Column:
@@ -185,6 +153,39 @@ def apply_tag_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
     return devices.join(packed(changes, "_change"), "did", "full").withColumns(updates).select(devices.columns)
 
 
+def _fold_mentions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    op, at = F.col("op"), F.col(POSITION)
+    is_header = F.col("tag").isNull()
+    records = log.select(
+        *keys,
+        POSITION,
+        "os",
+        "tag",
+        (op != REMOVE).alias("gives"),
+        op.isin(OVERWRITE, UPSERT).alias("resets"),
+        (op == UPSERT).alias("inserts"),
+    )
+    per_tag = (
+        records.withColumn("tag", explode_with_header("tag"))
+        .groupBy(*keys, "tag")
+        .agg(
+            F.max(at).alias("at"),
+            F.max(F.when(F.col("gives"), at)).alias("given_at"),
+            F.max(F.when(is_header & F.col("resets"), at)).alias("reset_at"),
+            F.max_by("os", F.when(is_header, at)).alias("os"),
+            F.max("inserts").alias("inserts"),
+        )
+    )
+    mention = F.struct("tag", "at", F.col("at").eqNullSafe(F.col("given_at")).alias("held"))
+    return per_tag.groupBy(*keys).agg(
+        F.collect_list(F.when(~is_header, mention)).alias("mentions"),
+        F.max("reset_at").alias("reset_at"),
+        F.max("at").alias("last_at"),
+        F.max("os").alias("os"),
+        F.max("inserts").alias("inserts"),
+    )
+
+
 def _followed_by(earlier: Column, later: Column) -> Column:
     """The one packed change that has the effect of two."""
     replaces = earlier["replaces"] | later["replaces"]

@@ -64,13 +64,10 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(max(cores, task_count(frame)), *columns)
 
 
-def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share out an input with too few row groups to keep the cluster busy, ahead of costly work on every row.
+def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share out a small input, which Spark reads in a single task, ahead of costly work on every row.
 
-    A large input is left alone. A small one, in which no key can be too hot, is dealt out by ``keys``, which spares
-    the shuffle of a later grouping on them.
+    None of its keys can be too hot, so dealing it out by ``keys`` is safe and spares a later grouping its shuffle.
     """
-    size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
-    if size is None or not MIN_BYTES_PER_TASK < size < cores * BYTES_PER_TASK:
-        return frame
-    return frame.repartition(task_count(frame), *(keys if is_small(frame) else ()))
+    tasks = task_count(frame)
+    return frame.repartition(tasks, *keys) if tasks > 1 and is_small(frame) else frame

@@ -34,7 +34,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     end_mark = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(',{"did":"'), end_mark, F.lit('"}]'))
     parsed = _computed_once(
-        sizing.use_all_cores(lines).where(F.btrim(line, F.lit(" \t")) != ""),
+        sizing.spread_if_small(lines).where(F.btrim(line, F.lit(" \t")) != ""),
         _elements=F.from_json(wrapped, f"array<{_DECLARED_RECORD}>", _STRICT),
     )
     first = F.get("_elements", 0)

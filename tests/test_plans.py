@@ -23,20 +23,24 @@ def stated_queries() -> dict:
 
 STATED = stated_queries()
 
-# The queries that salt joins or cut groups into blocks once their input is large.
+# The queries that set hot keys apart, salt them or cut them into blocks once their input is large.
 SPLITTING = [
     "audience_walk_scores",
     "audit_playlist_copies",
     "clustering_order",
+    "daily_audience_size",
     "delete_playlist_ranges",
     "host_saturation_episodes",
     "latency_under_load",
     "lookup_as_of_request",
     "lookup_by_value",
     "lookup_miss_reasons",
+    "maintain_tag_index",
     "playlist_tag_sets",
     "replay_student_batches",
+    "replay_tag_mutations",
     "roll_back_provider",
+    "stream_event_time_tags",
     "stream_failure_bursts",
     "tag_membership_history",
     "tag_pair_overlap",

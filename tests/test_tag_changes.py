@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tagtable.operators.history import periods_by_record
+from tagtable.operators.history import holding_periods
 from tagtable.operators.tag_changes import apply_tag_changes, net_changes, squash_changes
 from tests.compare import in_order, rows_of
 from tests.helpers import DEVICES, frame
@@ -66,4 +66,4 @@ def test_periods_begin_and_end_where_the_sets_change(spark, log):
         expected += [(did, lost, open_periods.pop(lost), position) for lost in set(open_periods) - held]
         open_periods.update(dict.fromkeys(held - set(open_periods), position))
     expected += [(did, tag, start, None) for did, periods in since.items() for tag, start in periods.items()]
-    assert rows_of(periods_by_record(log_frame(spark, log))) == in_order(expected)
+    assert rows_of(holding_periods(log_frame(spark, log))) == in_order(expected)
