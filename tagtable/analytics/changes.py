@@ -122,7 +122,7 @@ def _distinct_ids(rows: DataFrame) -> DataFrame:
 
 def _log_of(log: DataFrame, ids: DataFrame) -> DataFrame:
     """The records of some devices. Leaving the others out first is far cheaper than folding them."""
-    return join_dimension(log, ids, ["did"], "left_semi", identity=[POSITION])
+    return materialize_if_large(join_dimension(log, ids, ["did"], "left_semi", identity=[POSITION]))
 
 
 def _log_by_run_start(feed: DataFrame, runs: DataFrame) -> DataFrame:

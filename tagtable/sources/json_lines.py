@@ -1,21 +1,21 @@
 """Strict parsing of JSON feed lines.
 
-Spark's JSON parser is forgiving: it ignores text after the object, and reads a number as an id or an array as a tag
-string. Either would store junk, so both are ruled out here.
+Spark's JSON parser is forgiving: it ignores text after the object, goes on after a broken member, and reads a number as
+an id or an array as a tag string. Each would store junk, so all are ruled out here.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
-from tagtable.functions.columns import is_true
 from tagtable.functions.ids import has_id
-from tagtable.functions.values import INTEGER_PATTERN, exceeds_int32
+from tagtable.functions.values import INTEGER_PATTERN, narrow_os
 from tagtable.operators.validation import with_reason
 
-# As a variant, ``os`` keeps its JSON type, which tells 1 from "1" and from 1.0.
-_DECLARED_RECORD = "struct<did: string, tags: string, os: variant>"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Read as text, ``os`` keeps the form that it was given in, which tells 1 from 1.0 and does not overflow.
+_DECLARED_RECORD = "struct<did: string, tags: string, os: string>"
+_ENVELOPE = f"values array<{_DECLARED_RECORD}>, error string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # How a member that is not a string looks when it is read as one. A number beyond a double comes out as "Infinity".
 _OTHER_JSON = r'\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*|"-?Infinity")\z)'
@@ -28,41 +28,45 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     ``bad_type``, ``no_did`` or ``os_range``. Absent members are null, extra ones are ignored, and of a repeated one the
     last counts.
     """
-    line, record, os_type = F.col("line"), F.col("_record"), F.col("_os_type")
-    # The parser stops after the first value, so the line is wrapped in an array that ends with the line's own hash.
-    # The hash comes out as the second element only if nothing else followed the object.
-    end_mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"did":"'), end_mark, F.lit('"}]'))
-    parsed = _computed_once(
-        sizing.spread_if_small(lines).where(F.btrim(line, F.lit(" \t")) != ""),
-        _elements=F.from_json(wrapped, f"array<{_DECLARED_RECORD}>", _STRICT),
-    )
-    first = F.get("_elements", 0)
-    unwrapped = _computed_once(
-        parsed,
-        _record=F.when(F.get("_elements", 1)["did"] == end_mark, first),
-        _os_type=F.coalesce(F.schema_of_variant(first["os"]), F.lit("VOID")),
-        did=first["did"],
-        tags=first["tags"],
-        os=F.to_json(first["os"]).try_cast("bigint"),
-    )
-    # An integer beyond 64 bits is parsed as a decimal or a double; only its text tells it from a fraction.
-    is_huge = os_type.rlike("^(DECIMAL|DOUBLE)") & is_true(F.get_json_object(line, "$.os").rlike(INTEGER_PATTERN))
+    line, record = F.col("line"), F.col("_record")
+    os_text = record["os"]
+    parsed = _with_record(sizing.spread_if_small(lines).where(F.btrim(line, F.lit(" \t")) != ""))
+    may_be_quoted = line.contains(F.concat(F.lit('"'), os_text, F.lit('"'))) | line.contains("\\u00")
+    is_not_integer = ~os_text.rlike(INTEGER_PATTERN) | (may_be_quoted & _is_string("os"))
     return with_reason(
-        unwrapped,
+        parsed.withColumns({"did": record["did"], "tags": record["tags"], "os": os_text.try_cast("bigint")}),
         malformed=record.isNull(),
-        bad_type=_is_not_text("did") | _is_not_text("tags") | ~(os_type.isin("BIGINT", "VOID") | is_huge),
+        bad_type=_is_not_text("did") | _is_not_text("tags") | is_not_integer,
         no_did=~has_id("did"),
-        os_range=is_huge | exceeds_int32("os"),
-    ).drop("_elements", "_record", "_os_type")
+        os_range=os_text.isNotNull() & narrow_os("os").isNull(),
+    ).drop("_record")
+
+
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add ``_record``, which is null unless the line is exactly one well-formed object.
+
+    The parser stops after the first value, so the line is parsed between two marks that carry its own hash. These come
+    out as the first and the third value only if the line is one value and nothing else.
+    """
+    digest = F.xxhash64("line").cast("string")
+    enveloped = F.concat(
+        F.lit('{"values":[{"did":"'), digest, F.lit('"},'), "line", F.lit(',{"did":"'), digest, F.lit('"}]}')
+    )
+    first, record, third = (F.get("_envelope.values", place) for place in range(3))
+    is_whole = F.col("_envelope.error").isNull() & (first["did"] == digest) & (third["did"] == digest)
+    parsed = _computed_once(lines, "_envelope", F.from_json(enveloped, _ENVELOPE, _STRICT))
+    return _computed_once(parsed, "_record", F.when(is_whole, record)).drop("_envelope")
 
 
 def _is_not_text(member: str) -> Column:
-    """Whether a member that was read as a string is something else. Only doubtful lines are parsed again."""
-    as_given = F.from_json("line", f"{member} variant")[member]
-    return F.col(member).rlike(_OTHER_JSON) & (F.schema_of_variant(as_given) != "STRING")
+    return F.col(member).rlike(_OTHER_JSON) & ~_is_string(member)
+
+
+def _is_string(member: str) -> Column:
+    """Whether a member is a JSON string. This parses the line again, so only doubtful lines are asked."""
+    return F.schema_of_variant(F.from_json("line", f"{member} variant")[member]) == "STRING"
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator, which the optimizer cannot copy into every filter that uses them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator, which the optimizer cannot copy into every filter that uses it."""
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
