@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtable.functions.columns import is_true, or_zero
 from tagtable.operators.binding import key_faults, type_faults
+from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.operators.validation import first_label, with_reason
 from tagtable.schema import INSERTED, TableSpec
@@ -109,26 +110,21 @@ def check_row_writes(writes: DataFrame, spec: TableSpec) -> DataFrame:
 def replay_row_writes(table: DataFrame, writes: DataFrame, spec: TableSpec, order_by: str) -> DataFrame:
     """The table after a valid, ordered log of whole-row inserts and deletes of key prefixes.
 
-    A row survives if its last insert is later than every delete that covers it. Stored rows count as
-    inserted before the log began.
+    A row survives if its last insert is later than every delete that covers it; stored rows count as inserted before
+    the log began. A delete is a key padded with nulls. It therefore sorts just ahead of the rows that it covers, and
+    one scan in key order carries it to them.
     """
-    key = spec.key
-    inserts = writes.where(F.col("kind") == INSERT).select(*spec.visible, order_by)
-    if INSERTED in table.columns:
-        inserts = inserts.withColumn(INSERTED, F.lit(True))
-    rows = latest_per_key(table.unionByName(inserts, allowMissingColumns=True), key, order_by)
-    deletes = materialize_if_large(
-        writes.where(F.col("kind") == DELETE)
-        .groupBy(F.struct(*key).alias("_prefix"))
-        .agg(F.max(order_by).alias("_deleted_at"))
-    )
-    # A delete is a key padded with nulls, so each row looks for its own padded prefixes.
-    prefixes = [
-        F.struct(*(F.when(F.lit(place < length), F.col(name)).alias(name) for place, name in enumerate(key)))
-        for length in range(1, len(key) + 1)
-    ]
-    probes = rows.withColumn("_prefix", F.explode(F.array(*prefixes)))
-    covered = join_dimension(probes, deletes, ["_prefix"], "left", identity=key)
-    judged = covered.groupBy(rows.columns).agg(F.max("_deleted_at").alias("_deleted_at"))
-    survives = F.col("_deleted_at").isNull() | (F.col(order_by) > F.col("_deleted_at"))
-    return judged.where(survives).select(table.columns)
+    key, at = spec.key, F.col(order_by)
+    logged = writes.select((F.col("kind") == DELETE).alias("_deletes"), *spec.visible, order_by)
+    logged = logged.withColumn(INSERTED, F.lit(True))
+    rows = latest_per_key(logged.unionByName(table, allowMissingColumns=True), key, order_by)
+    is_gone = is_true("_deletes")
+    if spec.clustering:
+        partitions = OrderedGroups.of_any_size(rows, [spec.partition_key], spec.clustering)
+        for length in range(1, len(key)):
+            prefix, name = F.struct(*key[:length]), f"_delete_{length}"
+            ends_here = F.col(key[length - 1]).isNotNull() & F.col(key[length]).isNull()
+            partitions = partitions.latest(name, F.when(ends_here, F.struct(prefix.alias("prefix"), at.alias("at"))))
+            is_gone |= is_true(F.col(name)["prefix"] == prefix) & ~is_true(at > F.col(name)["at"])
+        rows = partitions.rows
+    return rows.where(~is_gone).select(table.columns)
