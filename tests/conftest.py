@@ -16,8 +16,6 @@ from tests.helpers import DEVICES, write_rows
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and not a whole hour, so that any dependence on the session's time zone shows.
