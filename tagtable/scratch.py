@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtable-"))
     return context.getCheckpointDir()

@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder that Spark's readers do not skip; none if the folder is absent."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, location = locate(spark, path)
