@@ -1,20 +1,57 @@
-"""Segments of devices with similar tags."""
+"""Segments of devices with similar tags, by k-means with one dimension for every tag.
+
+The centres are a table with a row per tag, so the vocabulary has no limit and only their lengths reach the submitting
+machine. A set becomes a unit vector, so that a large one does not dominate.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tags are hashed into this many dimensions, which bounds the centres that are broadcast in each iteration.
-DIMENSIONS = 2**14
+from tagtable import sizing
+from tagtable.functions.tags import explode_with_header
+from tagtable.operators.cooccurrence import holdings
+from tagtable.operators.skew import join_dimension
+from tagtable.scratch import materialize
+
+# Weights are whole multiples of this unit's inverse, so their sums do not depend on the order of the rows.
+_UNIT = 2**16
 
 
-def device_segments(devices: DataFrame, n_segments: int = 16, iterations: int = 10, seed: int = 0) -> DataFrame:
-    """Give every tagged device a ``segment`` by k-means. Sets become unit vectors, so a large one does not dominate."""
+def device_segments(devices: DataFrame, n_segments: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
+    """Give every tagged device a ``segment``. Sets start in a segment by their hash, so equal ones stay together."""
+    if iterations < 1:
+        raise ValueError("k-means needs at least one iteration")
     tagged = devices.where(F.col("tag").isNotNull()).select("did", F.size("tag").alias("n_tags"), "tag")
-    if tagged.isEmpty():
-        return tagged.select("did", "n_tags", F.lit(0).alias("segment"))
-    hashed = HashingTF(inputCol="tag", outputCol="hashed", numFeatures=DIMENSIONS, binary=True).transform(tagged)
-    vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    model = KMeans(k=n_segments, maxIter=iterations, seed=seed, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("did", "n_tags", "segment")
+    tagged = tagged.repartition(sizing.task_count(tagged), "did").sortWithinPartitions("did").persist()
+    try:
+        assigned = tagged.withColumn("segment", F.pmod(F.xxhash64(F.lit(seed), "tag"), F.lit(n_segments)))
+        for _ in range(iterations):
+            # Both sides are already partitioned by device, so this join shuffles nothing.
+            assigned = tagged.join(_nearest(tagged, _totals(assigned, n_segments), n_segments).hint("merge"), "did")
+        return materialize(assigned.select("did", "n_tags", "segment"))
+    finally:
+        tagged.unpersist()
+
+
+def _totals(assigned: DataFrame, n_segments: int) -> DataFrame:
+    """Each tag's summed weight in every segment. The row of the null tag holds the segments' sizes."""
+    weight = F.when(F.col("tag").isNull(), _UNIT).otherwise(F.ceil(_UNIT / F.sqrt("n_tags")))
+    totals = (F.sum(F.when(F.col("segment") == segment, weight).otherwise(0)) for segment in range(n_segments))
+    per_tag = assigned.withColumn("tag", explode_with_header("tag")).groupBy("tag")
+    return materialize(per_tag.agg(F.array(*totals).alias("totals")))
+
+
+def _nearest(tagged: DataFrame, totals: DataFrame, n_segments: int) -> DataFrame:
+    """The ``segment`` whose mean is closest to each device."""
+    per_segment = totals.select("tag", F.posexplode("totals").alias("segment", "total")).groupBy("segment")
+    is_size, total = F.col("tag").isNull(), F.col("total").cast("double")
+    centres = per_segment.agg(F.sum(F.when(is_size, total)), F.sum(F.when(~is_size, total * total))).collect()
+    # The squared distance, less the device's own squared length, which is always 1.
+    distances = [
+        F.struct(squares / size**2 - 2 / size * F.sum(F.col("totals")[segment]) / F.sqrt(F.count("*")), F.lit(segment))
+        for segment, size, squares in sorted(centres)
+        if size
+    ]
+    nearest = F.array_min(F.array(*distances))["col2"] if distances else F.lit(0)
+    weighted = join_dimension(holdings(tagged), totals, ["tag"], identity=["did"])
+    return weighted.groupBy("did").agg(nearest.alias("segment"))

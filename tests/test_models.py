@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagtable.analytics.classifiers import lookalike_audience, predict_os
+from tagtable.analytics.segments import device_segments
 from tagtable.analytics.suggestions import suggest_tags
 from tagtable.plans import models
 from tagtable.sources.dataset import Dataset
@@ -88,6 +89,14 @@ def test_segments_are_tighter_than_the_whole(spark, request, dataset):
     assert sum(map(scatter, segments.values())) < 0.94 * scatter(sets.values())
 
 
+def test_segments_tell_any_number_of_tags_apart(spark):
+    """Two families share no tag, but each set has so many that hashing them into a fixed space would fill it."""
+    family = "transform(sequence(1, 60000), n -> concat(id % 2, ':', n))"
+    devices = spark.range(8).selectExpr("string(id) AS did", f"array_append({family}, string(id)) AS tag")
+    segments = [row.segment for row in sorted(device_segments(devices, n_segments=2, iterations=2).collect())]
+    assert segments in ([0, 1] * 4, [1, 0] * 4)
+
+
 def check_suggestions(rows, sets):
     interests = {did: {tag for tag in tags if tag.startswith("int:")} for did, tags in sets.items()}
     hidden = {
