@@ -11,7 +11,7 @@ from tagtable import sizing
 from tagtable.operators.components import component_roots
 from tagtable.operators.cooccurrence import holdings, tag_pairs
 from tagtable.operators.skew import join_dimension
-from tagtable.scratch import materialize
+from tagtable.scratch import materialize, materialize_if_large
 
 
 def tag_reach_by_os(devices: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def tag_reach_by_os(devices: DataFrame) -> DataFrame:
     coded = devices.withColumn("system", F.struct("os"))
     reach = holdings(coded, "system").groupBy("tag", "system").agg(F.count("*").alias("n_devices"))
     per_tag = reach.groupBy("tag").agg(F.sum("n_devices").alias("tag_devices"))
-    per_system = coded.groupBy("system").agg(F.count("*").alias("system_devices"))
+    per_system = materialize_if_large(coded.groupBy("system").agg(F.count("*").alias("system_devices")))
     os_share = (F.col("n_devices") / F.col("system_devices")).alias("os_share")
-    totalled = reach.join(per_tag, "tag").join(per_system, "system")
+    totalled = join_dimension(reach.join(per_tag, "tag"), per_system, ["system"], identity=["tag"])
     return totalled.select("tag", "system.os", "n_devices", "tag_devices", os_share)
 
 

@@ -20,8 +20,8 @@ def similar_device_pairs(
     """The pairs ``did_a`` < ``did_b`` whose tag sets have at least this exact ``jaccard``.
 
     Equal sets are compared once, and never missed. Two different sets are compared only if they share a MinHash
-    signature and one of their rarest tags. A pair right at the threshold is missed with probability ``miss_rate``, a
-    more similar one less often. No bucket is capped.
+    signature, and then once. A pair right at the threshold is missed with probability ``miss_rate``, a more similar one
+    less often. No bucket is capped.
     """
     if not 0 < min_jaccard < 1 or min_tags < 1:
         raise ValueError("min_jaccard must lie strictly between 0 and 1, and min_tags must be positive")
@@ -53,17 +53,35 @@ def signature_plan(min_jaccard: float, min_tags: int, miss_rate: float) -> tuple
 
 
 def _candidates(sets: DataFrame, bucketed: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of set ids. The rare-tag condition loses no pair, and breaks up buckets that common tags have filled."""
-    shared = materialize_if_large(bucketed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    neighbours = join_dimension(bucketed, shared, ["bucket"], "left_semi")
+    """Pairs of set ids. Each member knows its earlier groups, so a pair comes only from the first that both are in."""
+    per_set = _groups(sets, bucketed, min_jaccard).groupBy("set_id").agg(F.collect_set("group").alias("groups"))
+    placed = per_set.withColumn("groups", F.sort_array("groups")).select("*", F.posexplode("groups"))
+    member = F.struct("set_id", F.slice("groups", 1, F.col("pos")).alias("earlier"))
+    chunks = chunk_members(materialize(placed.select("col", member).toDF("group", "member")), min_members=2)
+    pairs = pairs_within(chunks, lambda own, other: ~F.arrays_overlap(own["earlier"], other["earlier"]))
+    return pairs.select("first.set_id", "second.set_id").toDF("first", "second")
+
+
+def _groups(sets: DataFrame, bucketed: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each ``set_id`` with the groups in which it is compared.
+
+    A group is a bucket, or its sets with one rare tag. That split loses no pair, and is made where it leaves fewer
+    pairs to look at, which is in the buckets that common tags have filled.
+    """
+    sizes = materialize_if_large(bucketed.groupBy("bucket").count().where(F.col("count") > 1))
+    neighbours = join_dimension(bucketed, sizes.select("bucket"), ["bucket"], "left_semi")
     buckets_per_set = neighbours.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))
-    members = (
-        _with_rarest_tags(sets.join(buckets_per_set, "set_id"), sets, min_jaccard)
-        .withColumn("bucket", F.explode("buckets"))
-        .withColumn("rare_tag", F.explode("rarest"))
-        .select(F.struct("bucket", "rare_tag").alias("group"), F.col("set_id").alias("member"))
-    )
-    return pairs_within(chunk_members(materialize(members), min_members=2)).distinct()
+    rare = materialize(_with_rarest_tags(sets.join(buckets_per_set, "set_id"), sets, min_jaccard))
+    members = rare.select("set_id", "rarest", F.explode("buckets").alias("bucket"))
+
+    count = F.col("count").cast("double")
+    parts = members.select("bucket", F.explode("rarest").alias("tag")).groupBy("bucket", "tag").count()
+    if_split = parts.groupBy("bucket").agg(F.sum(count * (count - 1)).alias("if_split"))
+    split = sizes.join(if_split, "bucket").where(F.col("if_split") < count * (count - 1))
+    marked = join_dimension(members, materialize(split.select("bucket", "if_split")), ["bucket"], "left", ["set_id"])
+    by_tag = F.transform("rarest", lambda tag: F.xxhash64("bucket", tag))
+    groups = F.when(F.col("if_split").isNull(), F.array("bucket")).when(F.col("if_split") > 0, by_tag)
+    return marked.select("set_id", F.explode(groups).alias("group"))
 
 
 def _signatures(sets: DataFrame, count: int, length: int) -> DataFrame:

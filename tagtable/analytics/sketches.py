@@ -7,13 +7,13 @@ small sets, and neither repeats nor the order of the rows change it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtable import sizing
 from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.times import utc_day
 from tagtable.operators.cooccurrence import holdings
 from tagtable.operators.feeds import tag_assignments
 from tagtable.operators.lookup import listed_ids
 from tagtable.operators.pairs import chunk_members, pairs_within
+from tagtable.operators.skew import join_dimension
 from tagtable.scratch import materialize
 
 # Sketch sizes as powers of two. The relative error is about 1 / sqrt(size): 1.6% and 0.8%.
@@ -60,7 +60,8 @@ def approx_list_overlap(lines: DataFrame) -> DataFrame:
     names = sketches.select(F.lit(0).alias("group"), F.col("list_name").alias("member"))
     pairs = pairs_within(chunk_members(names)).toDF("list_a", "list_b")
     for side in "ab":
-        pairs = pairs.join(sizing.broadcast_if_small(sketches.toDF(f"list_{side}", side)), f"list_{side}")
+        named = sketches.toDF(f"list_{side}", side)
+        pairs = join_dimension(pairs, named, [f"list_{side}"], identity=["list_a", "list_b"])
     return pairs.select(
         "list_a",
         "list_b",

@@ -42,7 +42,7 @@ def tag_pairs(devices: DataFrame, min_devices: int) -> DataFrame:
     pairs = _count_pairs(sets.where(F.size("codes") > 1))
     for side in "ab":
         named = tags.toDF(*(f"{name}_{side}" for name in tags.columns))
-        pairs = pairs.join(sizing.broadcast_if_small(named), f"code_{side}")
+        pairs = join_dimension(pairs if sizing.is_small(tags) else materialize(pairs), named, [f"code_{side}"])
 
     first, second = (F.struct(F.col(f"tag_{side}").alias("tag"), F.col(f"n_{side}").alias("n")) for side in "ab")
     lesser, greater = F.least(first, second), F.greatest(first, second)

@@ -4,6 +4,8 @@ A group is dealt into chunks of about ``CHUNK_SIZE`` members, and a tile is two
 cluster, so no task holds a large group or produces all of its pairs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tagtable.scratch import materialize, materialize_if_large
 
 CHUNK_SIZE = 256
 
+PairTest = Callable[[Column, Column], Column]
+
 
 def chunk_members(members: DataFrame, min_members: int = 1) -> DataFrame:
     """Deal distinct rows of ``group`` and ``member`` into ``group``, ``chunk``, ``n_chunks`` and ``members``."""
@@ -23,17 +27,20 @@ def chunk_members(members: DataFrame, min_members: int = 1) -> DataFrame:
     return materialize(dealt.agg(F.collect_list("member").alias("members")))
 
 
-def pairs_within(chunks: DataFrame) -> DataFrame:
-    """Every two members of one group, once, as ``first`` < ``second``."""
+def pairs_within(chunks: DataFrame, is_wanted: PairTest | None = None) -> DataFrame:
+    """Every two members of one group, once, as ``first`` < ``second``. An unwanted pair never becomes a row."""
+
+    def is_due(own: Column, other: Column) -> Column:
+        once = (F.col("own_chunk") != F.col("chunk")) | (own < other)
+        return once & is_wanted(own, other) if is_wanted else once
+
     tiles = chunks.select(
         "group",
         F.col("chunk").alias("own_chunk"),
         F.col("members").alias("own_members"),
         F.explode(F.sequence("chunk", F.col("n_chunks") - 1)).alias("chunk"),
     )
-    pairs = _pairs_of_tiles(tiles, chunks)
-    once = pairs.where((F.col("own_chunk") != F.col("chunk")) | (F.col("own") < F.col("other")))
-    return once.select(*_in_order())
+    return _pairs_of_tiles(tiles, chunks, is_due).select(*_in_order())
 
 
 def pairs_between(chunks: DataFrame, links: DataFrame) -> DataFrame:
@@ -52,11 +59,17 @@ def pairs_between(chunks: DataFrame, links: DataFrame) -> DataFrame:
     return _pairs_of_tiles(with_chunks_of(own, "second"), chunks).select(*_in_order(), *passed_on)
 
 
-def _pairs_of_tiles(tiles: DataFrame, chunks: DataFrame) -> DataFrame:
+def _pairs_of_tiles(tiles: DataFrame, chunks: DataFrame, is_due: PairTest | None = None) -> DataFrame:
     tile = [name for name in tiles.columns if name != "own_members"]
     filled = join_dimension(tiles, chunks.drop("n_chunks"), ["group", "chunk"], identity=tile)
     shared_out = sizing.spread(filled, *tile)
-    return shared_out.withColumn("own", F.explode("own_members")).withColumn("other", F.explode("members"))
+
+    def pairs_of(own: Column) -> Column:
+        partners = F.filter("members", lambda other: is_due(own, other)) if is_due else F.col("members")
+        return F.struct(own.alias("own"), partners.alias("partners"))
+
+    per_member = shared_out.select(*tile, F.inline(F.transform("own_members", pairs_of)))
+    return per_member.withColumn("other", F.explode("partners"))
 
 
 def _in_order() -> list[Column]:

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from tagtable.analytics import similarity
 from tagtable.analytics.audiences import frequent_tag_sets
 from tagtable.analytics.sampling import sample_reachable_devices
 from tagtable.analytics.similarity import similar_device_pairs
@@ -86,6 +87,18 @@ def test_similar_devices_among_copies_near_misses_and_a_shared_core(spark, at_sc
     assert_nearly_all_pairs(rows_of(similar_device_pairs(devices_with(spark, sets))), all_similar_pairs(sets))
 
 
+def test_each_candidate_pair_of_near_equal_devices_is_built_once(spark, monkeypatch):
+    built, pairs_within = [], similarity.pairs_within
+
+    def counting(*args):
+        built.append(pairs_within(*args).count())
+        return pairs_within(*args)
+
+    monkeypatch.setattr(similarity, "pairs_within", counting)
+    sets = {f"d{number}": {f"own{number}", *(f"t{place}" for place in range(30))} for number in range(400)}
+    assert similar_device_pairs(devices_with(spark, sets)).count() == sum(built) == math.comb(400, 2)
+
+
 def test_a_sample_has_exact_strata_is_even_and_follows_its_seed(spark, tmp_path):
     sizes = {0: 8001, 1: 20, None: 41, 99: 1}
     rows = [(f"d{place:05d}.{os}".lower(), None, os) for os, size in sizes.items() for place in range(size)]
