@@ -56,12 +56,14 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame]
     Ordinary keys cross a single shuffle as whole rows, after which ``fold`` needs none. Hot keys go in where they lie,
     so that every input task reduces them first.
     """
-    tasks, hot = sizing.task_count(rows), find_hot_groups(rows, keys, F.monotonically_increasing_id())
+    if sizing.is_small(rows):
+        return fold(rows.repartition(sizing.task_count(rows), *keys))
+    hot = find_hot_groups(rows, keys, F.monotonically_increasing_id())
     if hot is None:
-        return fold(rows.repartition(tasks, *keys))
+        return fold(rows.repartition(*keys))
     grouped, hot_keys = rows.withColumn(GROUP, F.struct(*keys)), F.broadcast(hot.table.select(GROUP))
     ordinary, crowded = (grouped.join(hot_keys, GROUP, how).drop(GROUP) for how in ("left_anti", "left_semi"))
-    return fold(ordinary.repartition(tasks, *keys)).union(fold(crowded))
+    return fold(ordinary.repartition(*keys)).union(fold(crowded))
 
 
 def join_dimension(

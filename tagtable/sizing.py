@@ -1,15 +1,16 @@
 """Size checks that decide what may be broadcast and how many tasks a step gets."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.tagtable.smallInputBytes"
 ROWS_PER_BLOCK = "spark.tagtable.rowsPerBlock"
+BYTES_PER_TASK = "spark.tagtable.bytesPerTask"
 
-DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, ROWS_PER_BLOCK: 20_000}
+DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, ROWS_PER_BLOCK: 20_000, BYTES_PER_TASK: 64 * 2**20}
 
-BYTES_PER_TASK = 64 * 2**20
 MIN_BYTES_PER_TASK = 256 * 2**10
 MAX_TASKS = 2**16
 
@@ -26,11 +27,8 @@ def input_bytes(*frames: DataFrame) -> int | None:
 
     These are the file sizes that Spark has already listed, not an estimate of the result, and no job runs.
     """
-    total = 0
-    for frame in frames:
-        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-        total += sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return total if total < _UNKNOWN_SIZE else None
+    sizes = _source_sizes(frames)
+    return None if None in sizes else sum(sizes)
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -44,14 +42,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return frame.hint("broadcast") if is_small(frame) else frame
 
 
-def task_count(*frames: DataFrame) -> int:
-    """A number of partitions that uses the cluster's cores and keeps each partition's share bounded."""
-    cores = frames[0].sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(*frames)
-    if size is None:
-        return cores
-    worth_using = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
-    return min(MAX_TASKS, max(1, worth_using, math.ceil(size / BYTES_PER_TASK)))
+def task_count(*frames: DataFrame, at_least_if_unknown: int | None = None) -> int:
+    """A number of partitions that uses the cluster's cores and keeps each partition's share bounded.
+
+    A source of unknown size can only raise the count that the others need: by default to the number of cores.
+    """
+    spark, sizes = frames[0].sparkSession, _source_sizes(frames)
+    cores, known = spark.sparkContext.defaultParallelism, sum(filter(None, sizes))
+    least = (at_least_if_unknown or cores) if None in sizes else 1
+    worth_using = min(cores, math.ceil(known / MIN_BYTES_PER_TASK))
+    return min(MAX_TASKS, max(least, worth_using, math.ceil(known / setting(spark, BYTES_PER_TASK))))
 
 
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
@@ -71,3 +71,11 @@ def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
     """
     tasks = task_count(frame)
     return frame.repartition(tasks, *keys) if tasks > 1 and is_small(frame) else frame
+
+
+def _source_sizes(frames: Sequence[DataFrame]) -> list[int | None]:
+    sizes = []
+    for frame in frames:
+        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+        sizes += [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
+    return [size if size < _UNKNOWN_SIZE else None for size in sizes]

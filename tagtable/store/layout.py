@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtable import sizing
+from tagtable.session import session_settings
 
 # A table keeps its bucket count until its size asks for this many times more or fewer.
 REBUCKET_FACTOR = 4
@@ -22,15 +23,23 @@ def new_folder(kind: str) -> str:
 
 
 def bucket_count(current: int | None, *inputs: DataFrame) -> int:
-    """The buckets for a table made from these inputs. Changing the count costs one shuffle of the table."""
-    wanted = sizing.task_count(*inputs)
+    """The buckets for a table made from these inputs. Changing the count costs one shuffle of the table.
+
+    An input of unknown size never changes the count. If it was large, the next write sees that in the table's files.
+    """
+    wanted = sizing.task_count(*inputs, at_least_if_unknown=current)
     still_fits = current is not None and wanted / REBUCKET_FACTOR < current < wanted * REBUCKET_FACTOR
     return current if still_fits else wanted
 
 
 def write_buckets(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
-    """Write a new folder. Rows that are already partitioned by bucket give one file per bucket."""
-    with _catalog_name(rows.sparkSession) as name:
+    """Write a new folder. Rows that are already partitioned by bucket give one file per bucket.
+
+    Meanwhile Spark shuffles into as many partitions as there are buckets. An aggregation by key then keeps its map-side
+    combine and already leaves its rows in their buckets, so Spark drops the repartition that follows it.
+    """
+    settings = {} if sizing.input_bytes(rows) is None else {"spark.sql.shuffle.partitions": buckets}
+    with _catalog_name(rows.sparkSession) as name, session_settings(rows.sparkSession, settings):
         rows.write.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, format="parquet", path=folder)
 
 
