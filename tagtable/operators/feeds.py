@@ -72,7 +72,10 @@ def check_mutations(feed: DataFrame) -> DataFrame:
 
 
 def normalize_feed(feed: DataFrame, *keep: ColumnOrName) -> DataFrame:
-    """Map feed records to ``did`` (the key), ``tag`` (a list) and ``os`` (32 bits), plus the columns to keep."""
+    """Map feed records to ``did`` (the key), ``tag`` (a list) and ``os`` (32 bits), plus the columns to keep.
+
+    Pass the records through ``check_feed`` first, which labels those whose code does not fit.
+    """
     return feed.select(
         canonical_id("did").alias("did"), split_tags("tags").alias("tag"), narrow_os("os").alias("os"), *keep
     )

@@ -8,11 +8,11 @@ from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.tags import split_tags, to_tag_set
 from tagtable.functions.values import exceeds_int32, narrow_os
 from tagtable.jobs.exports import quarantine_lines
-from tagtable.operators.feeds import normalize_feed
+from tagtable.operators.feeds import UPSERT, check_feed, normalize_feed
 from tagtable.operators.lookup import listed_ids
 from tagtable.operators.rows import latest_per_key
 from tagtable.operators.tag_changes import union_tags_per_key
-from tagtable.operators.validation import accepted
+from tagtable.operators.validation import REASON, accepted
 from tagtable.scratch import work_folder
 from tagtable.sources import archive
 from tagtable.sources.dataset import Dataset
@@ -32,8 +32,10 @@ def scan_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed record with its key, its tag list and its 32-bit OS code."""
-    return normalize_feed(Dataset(spark, data_dir)["tag_feed"], "seq")
+    """Every feed record with its key, its tag list, its OS code as given, and the reason if no load would take it."""
+    checked = check_feed(Dataset(spark, data_dir)["tag_feed"], UPSERT)
+    records = normalize_feed(checked, F.col("os").alias("given_os"), "seq", REASON)
+    return records.withColumn("os", F.col("given_os")).drop("given_os")
 
 
 def feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

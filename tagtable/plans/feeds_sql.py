@@ -7,7 +7,9 @@ SCAN_PARQUET_FEED = "SELECT did, tags, os FROM tag_feed"
 SCAN_JSON_FEED = f"WITH {PARSED_LINES} SELECT did, tags, os::BIGINT AS os FROM parsed_lines WHERE reason IS NULL"
 
 NORMALIZED_RECORDS = f"""
-SELECT {feed_key("did")} AS did, string_split(tags, ',') AS tag, TRY_CAST(os AS INT) AS os, seq FROM tag_feed
+SELECT {feed_key("did")} AS did, string_split(tags, ',') AS tag, os, seq,
+       CASE WHEN coalesce(did, '') = '' THEN 'no_did' WHEN NOT {OS_FITS} THEN 'os_range' END AS reject_reason
+FROM tag_feed
 """
 
 FEED_KEYS = f"SELECT DISTINCT did AS raw_did, {feed_key('did')} AS did FROM tag_feed"
