@@ -67,7 +67,7 @@ def daily_audience_size(devices: DataFrame, feed: DataFrame, runs: DataFrame) ->
     log = _log_by_run_start(feed, runs)
     touched = devices.join(log.select("did").distinct(), "did", "left_semi")
     moves = (
-        gains_and_losses(touched, log)
+        gains_and_losses(touched, net_changes(log, ["did", "step"]))
         .where(F.col("step") != BEFORE_ALL)
         .groupBy("did", "tag", utc_day(F.timestamp_micros("step")).alias("load_day"))
         .agg(F.sum("change").alias("change"))
@@ -94,7 +94,7 @@ def lookup_as_of_request(devices: DataFrame, feed: DataFrame, runs: DataFrame, l
     log = _log_of(_log_by_run_start(feed, runs), ids)
     creations = asked_for.select("did", F.lit(BEFORE_ALL).alias("step")).union(log.select("did", "step"))
     increments = (
-        gains_and_losses(asked_for, log)
+        gains_and_losses(asked_for, net_changes(log, ["did", "step"]))
         .drop("tag")
         .unionByName(creations.withColumn("change", F.lit(0)))
         .groupBy("did", "step")
@@ -112,6 +112,21 @@ def lookup_as_of_request(devices: DataFrame, feed: DataFrame, runs: DataFrame, l
     )
 
 
+def step_effects(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each ``step`` of successive net changes that has an effect: the devices created, and tags gained and lost."""
+    first_steps = changes.groupBy("did").agg(F.min("step").alias("step"))
+    created = first_steps.join(devices, "did", "left_anti").select("step", F.lit(0).alias("change"))
+    moves = (
+        gains_and_losses(devices.join(first_steps, "did", "left_semi"), changes)
+        .groupBy("did", "tag", "step")
+        .agg(F.sum("change").alias("change"))
+        .where((F.col("step") != BEFORE_ALL) & (F.col("change") != 0))
+    )
+    signs = {"n_created": 0, "n_gained": 1, "n_lost": -1}
+    counts = (F.count_if(F.col("change") == sign).alias(name) for name, sign in signs.items())
+    return moves.select("step", "change").union(created).groupBy("step").agg(*counts)
+
+
 def _stored_state(devices: DataFrame) -> DataFrame:
     return devices.select("did", F.struct("tag", "os").alias("old"))
 

@@ -154,10 +154,14 @@ def host_saturation_episodes(
     )
 
 
+def latest_sample() -> Column:
+    """The aggregate that picks a group's last pool sample; of simultaneous ones, that with the greatest id."""
+    return F.max(F.struct("ts", "sample_id", "connections", "in_flight", max_load().alias("max_load")))
+
+
 def host_load_windows(samples: DataFrame, width: timedelta = SAMPLE_PERIOD) -> DataFrame:
     """Each host's latest connections, requests in flight and capacity per window. Takes a table or a stream."""
-    latest = F.max(F.struct("ts", "sample_id", "connections", "in_flight", max_load().alias("max_load")))
-    windows = samples.groupBy("host", F.window("ts", interval_text(width))).agg(latest.alias("latest"))
+    windows = samples.groupBy("host", F.window("ts", interval_text(width))).agg(latest_sample().alias("latest"))
     return windows.select(
         "host", F.col("window.start").alias("window_start"), "latest.connections", "latest.in_flight", "latest.max_load"
     )

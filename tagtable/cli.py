@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtable.jobs.exports import export_as_feed
 from tagtable.jobs.loader import load_feed, replay_mutations
 from tagtable.jobs.lookups import find_holders, get_device, look_up_lists
-from tagtable.jobs.maintenance import expire_stale_tags, merge_case_variants, migrate_legacy_tags, purge_listed_devices
-from tagtable.jobs.runs import LOADED, run_loader, run_outcomes, run_pending
+from tagtable.jobs.maintenance import (
+    expire_stale_tags,
+    merge_case_variants,
+    merge_tag_spellings,
+    migrate_legacy_tags,
+    purge_listed_devices,
+    replace_audiences,
+)
+from tagtable.jobs.runs import LOADED, run_effects, run_loader, run_outcomes, run_pending
 from tagtable.operators.feeds import MODES, UPSERT
 from tagtable.operators.rows import diff_rows
 from tagtable.plans.catalog import ready_made_queries
@@ -65,7 +72,8 @@ def run(spark: SparkSession, args: Arguments) -> int:
     """load a feed by its run flags, all or nothing"""
     table = KeyedTable.open(spark, args.table)
     outcome = run_loader(table, args.feed, args.format, args.api_type, args.operation, run_id=args.run_id)
-    print(f"version {outcome.version}: {outcome.status}, {outcome.records} records, {outcome.rejected} rejected")
+    counts = f"{outcome.records} records, {outcome.rejected} rejected"
+    print(f"version {outcome.version}: {outcome.status}, {counts}, {outcome.seconds:.1f} s")
     return 0 if outcome.status == LOADED else 1
 
 
@@ -76,6 +84,11 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
     _print_rows(run_outcomes(table).orderBy("version"))
 
 
+def audit(spark: SparkSession, args: Arguments) -> None:
+    """print the devices that each run created and the tags that it gave and took"""
+    _print_rows(run_effects(KeyedTable.open(spark, args.table), args.since).orderBy("version"))
+
+
 def replay(spark: SparkSession, args: Arguments) -> None:
     """apply a Parquet feed whose records name their own operation"""
     version = replay_mutations(KeyedTable.open(spark, args.table), spark.read.parquet(args.feed), args.order_by)
@@ -134,6 +147,19 @@ def merge_case(spark: SparkSession, args: Arguments) -> None:
     _print_rows(rows.selectExpr("sum(n_merged) AS n_before", "count(*) AS n_after"))
 
 
+def merge_spellings(spark: SparkSession, args: Arguments) -> None:
+    """merge the tags that differ only in case or surrounding blanks"""
+    rows = merge_tag_spellings(KeyedTable.open(spark, args.table))
+    _print_rows(rows.selectExpr("count_if(n_changed > 0) AS n_devices", "sum(n_changed) AS n_changed"))
+
+
+def set_audiences(spark: SparkSession, args: Arguments) -> None:
+    """make id lists the whole audiences of their tags"""
+    report = replace_audiences(KeyedTable.open(spark, args.table), args.lists, dict(args.audience))
+    _print_rows(report.lines_per_list.orderBy("list_name"))
+    _print_rows(report.rows.selectExpr("sum(n_gained) AS n_gained", "sum(n_lost) AS n_lost"))
+
+
 def migrate(spark: SparkSession, args: Arguments) -> None:
     """merge in an older table whose tags are one text value"""
     print(f"version {migrate_legacy_tags(KeyedTable.open(spark, args.table), spark.read.parquet(args.legacy)).number}")
@@ -202,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add(catch_up, "table", "runs")
     sub.add_argument("--order-by", default=FILE_ORDER, help="the column that orders Parquet records")
+    add(audit, "table").add_argument("--since", type=int, default=0, help="the version before the first run")
     sub = add(replay, "table", "feed")
     sub.add_argument("--order-by", nargs="+", default=["seq"], help="the columns that order the log")
     sub = add(follow, "table", "inbox", "checkpoint")
@@ -215,7 +242,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(purge, "table", "lists")
     add(expire, "table", "feed").add_argument("cutoff", type=_instant, help="an ISO date or time; UTC without a zone")
+    sub = add(set_audiences, "table", "lists")
+    sub.add_argument("--audience", nargs=2, metavar=("LIST", "TAG"), action="append", required=True, help="repeatable")
     add(merge_case, "table")
+    add(merge_spellings, "table")
     add(migrate, "table", "legacy")
     add(compact, "table")
     add(truncate, "table")

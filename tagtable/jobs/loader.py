@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagtable.jobs.intake import take_in
-from tagtable.operators.event_time import follows_event_time
+from tagtable.operators.event_time import EVENT_TIME
 from tagtable.operators.feeds import (
     APPEND,
     UPSERT,
@@ -86,8 +86,7 @@ def load_records(
     check_target(table.spec, mode)
     checked = validate_feed(feed, mode)
     intake = take_in(table, checked, strict)
-    preview = normalize_feed(accepted(checked)).take(PREVIEW_ROWS)
-    log.info("the feed has %d records, among them:\n%s", intake.records, "\n".join(map(str, preview)))
+    preview = show_preview(checked, intake.records)
     publish = prepare_load(table, accepted(checked), mode, as_patch)
     version = publish(intake.commit("load", mode=mode))
     return LoadReport(mode, intake.records, intake.rejected, version.number, time.monotonic() - started, preview)
@@ -107,7 +106,7 @@ def check_target(spec: TableSpec, mode: str) -> None:
     """Refuse a table that cannot take a feed in this mode. Only an upsert can store tags as plain text."""
     if list(spec.key) != ["did"] or spec.columns.get("os") != "int":
         raise SchemaError("a feed needs a table that is keyed by did and has an int column os")
-    if follows_event_time(spec):
+    if EVENT_TIME.is_followed_by(spec):
         raise SchemaError("an event-time table takes feeds only through start_event_time_tags")
     allowed = (TEXT_SET, "text") if mode == UPSERT else (TEXT_SET,)
     if spec.columns.get("tag") not in allowed:
@@ -125,6 +124,13 @@ def validate_feed(feed: DataFrame, mode: str) -> DataFrame:
     return materialize_if_large(checked.withColumn("line", F.when(F.col(REASON).isNotNull(), F.col("line"))))
 
 
+def show_preview(checked: DataFrame, n_records: int) -> list[Row]:
+    """Log a feed's record count and its first sound records, normalised, and return those."""
+    preview = normalize_feed(accepted(checked)).take(PREVIEW_ROWS)
+    log.info("the feed has %d records, among them:\n%s", n_records, "\n".join(map(str, preview)))
+    return preview
+
+
 def prepare_load(table: KeyedTable, records: DataFrame, mode: str, as_patch: bool) -> Publish:
     """Do the part of a load that does not depend on the table's rows, and return the step that publishes it."""
     if table.spec.columns["tag"] == TEXT_SET:

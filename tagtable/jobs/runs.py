@@ -1,18 +1,21 @@
 """Recorded loader runs: each one all or nothing, with its outcome kept in the table's history."""
 
 import logging
+import time
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tagtable.analytics.changes import step_effects
+from tagtable.functions.columns import or_zero
 from tagtable.jobs.intake import InvalidInputError, take_in
-from tagtable.jobs.loader import check_target, prepare_load, validate_feed
-from tagtable.operators.feeds import UPSERT, mode_from_flags
+from tagtable.jobs.loader import check_target, prepare_load, show_preview, validate_feed
+from tagtable.operators.feeds import APPEND, POSITION, UPSERT, mode_from_flags
 from tagtable.operators.validation import accepted
 from tagtable.sources.feeds import FILE_ORDER, JSON, PARQUET, read_feed
 from tagtable.store import KeyedTable
@@ -28,12 +31,14 @@ _ACTION = "run"
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """How a run ended, and the version that records it."""
+    """How a run ended, the version that records it, its working time, and its first normalised records."""
 
     status: str
     records: int
     rejected: int
     version: int
+    seconds: float
+    preview: Sequence[Row]
 
 
 def run_loader(
@@ -53,6 +58,7 @@ def run_loader(
     ``operation`` must be append, add, remove or overwrite. Unusable flags or a single bad record fail the run,
     which changes no row. ``wait_for_turn`` is called once the run is ready, before any of it shows.
     """
+    started = time.monotonic()
     mode = mode_from_flags(api_type, operation)
     check_target(table.spec, mode or UPSERT)
     checked = validate_feed(read_feed(table.spark, path, feed_format, order_by), mode or UPSERT)
@@ -62,16 +68,24 @@ def run_loader(
         intake, status = error.intake, INVALID_RECORDS
     if mode is None:
         status = INVALID_FLAGS
+    preview = show_preview(checked, intake.records)
     publish = prepare_load(table, accepted(checked), mode, as_patch=True) if status == LOADED else table.record
+    preparing = time.monotonic() - started
     if wait_for_turn:
         wait_for_turn()
-    version = publish(intake.commit(_ACTION, run_id=run_id, path=path, mode=mode, status=status))
-    log.info("run %s of %s: %s, %d records", run_id, path, status, intake.records)
-    return RunOutcome(status, intake.records, intake.rejected, version.number)
+    resumed = time.monotonic()
+    details = {"run_id": run_id, "path": path, "mode": mode, "status": status, "seconds": int(preparing)}
+    version = publish(intake.commit(_ACTION, **details))
+    seconds = preparing + time.monotonic() - resumed
+    log.info("run %s of %s: %s, %d records in %d s", run_id, path, status, intake.records, seconds)
+    return RunOutcome(status, intake.records, intake.rejected, version.number, seconds, preview)
 
 
 def run_outcomes(table: KeyedTable) -> DataFrame:
-    """One row per finished run: ``run_id``, ``status``, ``load_mode``, ``n_records``, ``n_rejected``, ``version``."""
+    """One row per finished run: ``run_id``, ``status``, ``load_mode``, ``n_records``, ``n_rejected``, ``version``.
+
+    ``seconds`` are the whole seconds that the run worked before it was published.
+    """
 
     def detail(name: str) -> Column:
         return F.try_element_at("details", F.lit(name))
@@ -85,11 +99,32 @@ def run_outcomes(table: KeyedTable) -> DataFrame:
             detail("mode").alias("load_mode"),
             detail("records").cast("bigint").alias("n_records"),
             detail("rejected").cast("bigint").alias("n_rejected"),
+            detail("seconds").cast("bigint").alias("seconds"),
             "version",
         )
     )
 
 
+def run_effects(table: KeyedTable, since: int = 0) -> DataFrame:
+    """The outcomes of the runs after a version, with the devices each created and the tags it gave and took.
+
+    Only the runs' patches and that one version are read, so no other kind of write may have come after it.
+    """
+    commits = {number: table.version(number).commit for number in range(since + 1, table.version().number + 1)}
+    if others := [number for number, commit in commits.items() if commit.action not in (_ACTION, "compact")]:
+        raise ValueError(f"version {others[-1]} was not made by a run; account for the runs since that one")
+    check_target(table.spec, APPEND)
+    outcomes, counts = run_outcomes(table).where(F.col("version") > since), ("n_created", "n_gained", "n_lost")
+    patches = {number: commit.patch for number, commit in commits.items() if commit.patch}
+    if not patches:
+        return outcomes.withColumns({name: F.lit(0).cast("bigint") for name in counts})
+    changes = table.read_patches(list(patches.values()))
+    version = F.element_at(F.lit(list(patches)), F.col(POSITION).cast("int")).cast("bigint")
+    effects = step_effects(table.read(since), changes.withColumn("step", version)).withColumnRenamed("step", "version")
+    audited = outcomes.join(effects, "version", "left")
+    return audited.select(*outcomes.columns, *(or_zero(name).alias(name) for name in counts))
+
+
 def run_pending(
     table: KeyedTable, runs: DataFrame, *, parquet_order: str = FILE_ORDER, runs_at_once: int = 8
 ) -> int:

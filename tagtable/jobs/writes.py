@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from tagtable.jobs.intake import take_in
 from tagtable.operators.binding import bind_by_position, check_rows, conform_types, key_faults
-from tagtable.operators.rows import check_row_writes, delete_rows, latest_per_key, replay_row_writes, upsert_rows
+from tagtable.operators.rows import (
+    check_row_writes,
+    delete_rows,
+    keys_under,
+    latest_per_key,
+    replay_row_writes,
+    upsert_rows,
+)
 from tagtable.operators.statements import (
     apply_cell_writes,
     check_statements,
@@ -32,9 +39,12 @@ def insert_rows(table: KeyedTable, rows: DataFrame, order_by: str | None = None,
     return table.merge(latest, partial(upsert_rows, key=spec.key), intake.commit("insert"))
 
 
-def save_by_position(table: KeyedTable, tuples: DataFrame) -> Version:
-    """Upsert unnamed tuples by column position. A wrong width, or any value that does not fit, fails the save."""
-    return insert_rows(table, bind_by_position(tuples, table.spec), strict=True)
+def save_by_position(table: KeyedTable, tuples: DataFrame, *, strict: bool = True) -> Version:
+    """Upsert unnamed tuples by column position. A wrong width fails the save.
+
+    So does a tuple without a key or with a value that does not fit; without ``strict`` it is set aside instead.
+    """
+    return insert_rows(table, bind_by_position(tuples, table.spec), strict=strict)
 
 
 def delete_by_key(table: KeyedTable, keys: DataFrame) -> Version:
@@ -45,8 +55,9 @@ def delete_by_key(table: KeyedTable, keys: DataFrame) -> Version:
         raise SchemaError(f"a delete needs a leading part of the key {spec.key}, not {prefix}")
     checked = with_reason(keys, **key_faults(keys, spec, prefix))
     intake = take_in(table, checked)
-    doomed = conform_types(accepted(checked).select(prefix), spec)
-    return table.rewrite(partial(delete_rows, keys=doomed), intake.commit("delete"))
+    given = conform_types(accepted(checked).select(prefix), spec)
+    doomed = given.distinct() if prefix == spec.key else keys_under(table.read().select(spec.key), given)
+    return table.merge(doomed, delete_rows, intake.commit("delete"))
 
 
 def replay_writes(table: KeyedTable, writes: DataFrame, order_by: str) -> Version:
@@ -68,9 +79,12 @@ def run_batches(table: KeyedTable, statements: DataFrame, batch: str) -> Version
     return _apply_statements(table, refuse_faulty_batches(check_statements(statements, table.spec), batch), batch)
 
 
-def run_batch(table: KeyedTable, statements: DataFrame) -> Version:
-    """Apply all statements as one atomic batch, or raise ``InvalidInputError`` and apply none."""
-    return _apply_statements(table, check_statements(statements, table.spec), None, strict=True)
+def run_batch(table: KeyedTable, statements: DataFrame, *, strict: bool = True) -> Version:
+    """Apply all statements as one atomic batch, or raise ``InvalidInputError`` and apply none.
+
+    Without ``strict``, bad statements are set aside with a reason and the others form the batch.
+    """
+    return _apply_statements(table, check_statements(statements, table.spec), None, strict)
 
 
 def _apply_statements(table: KeyedTable, checked: DataFrame, order_by: str | None, strict: bool = False) -> Version:

@@ -1,37 +1,54 @@
-"""Tag sets that follow the time at which devices were seen, however late or often the records arrive.
+"""Tag sets that follow an order of the records, however late or often these arrive.
 
-Each row keeps the last mention of every tag, removals included, so a late append cannot revive a tag. Combining two
-such states takes the later side of every part, which makes the order of arrival and repeats irrelevant.
+Each row keeps, out of its readers' sight, the last mention of every tag, removals included. A record changes only the
+parts of a row that nothing at or after its position has decided. So a late append cannot revive a tag, and a repeated
+record changes nothing, even after other jobs have written to the row.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtable.functions.tags import or_empty
+from tagtable.functions.columns import is_true
+from tagtable.functions.tags import or_empty, tag_difference, tag_union
 from tagtable.operators.feeds import mutation_log
 from tagtable.operators.tag_changes import last_mentions, mentioned_tags, since_reset
 from tagtable.schema import DEVICE_TAGS, TableSpec
 
-_EVENT = "struct<seen_at: timestamp, seq: bigint>"
-_MENTIONS = f"array<struct<tag: string, at: {_EVENT}, held: boolean>>"
 
-SIGHTING_COLUMNS = {"did": "string", "mentions": _MENTIONS, "reset_at": _EVENT, "last_at": _EVENT, "os": "int"}
+@dataclass(frozen=True)
+class RecordOrder:
+    """The feed columns, with their types, that say which of two records is the later one."""
+
+    columns: Mapping[str, str]
+
+    @property
+    def bookkeeping(self) -> dict[str, str]:
+        """The hidden columns of a device table that follows this order."""
+        position = f"struct<{', '.join(f'{name}: {kind}' for name, kind in self.columns.items())}>"
+        mentions = f"array<struct<tag: string, at: {position}, held: boolean>>"
+        return {"_mentions": mentions, "_reset_at": position, "_last_at": position}
+
+    def is_followed_by(self, spec: TableSpec) -> bool:
+        return self.bookkeeping.items() <= spec.columns.items()
+
 
-# A device table that also remembers, out of its readers' sight, when each of its parts was last decided.
-EVENT_TIME_TAGS = TableSpec(
-    {**DEVICE_TAGS.columns, "_mentions": _MENTIONS, "_reset_at": _EVENT, "_last_at": _EVENT}, key=DEVICE_TAGS.key
-)
+EVENT_TIME = RecordOrder({"seen_at": "timestamp", "seq": "bigint"})
+RUN_ORDER = RecordOrder({"run_id": "bigint", "seq": "bigint"})
 
+EVENT_TIME_TAGS = TableSpec({**DEVICE_TAGS.columns, **EVENT_TIME.bookkeeping}, key=DEVICE_TAGS.key)
 
-def follows_event_time(spec: TableSpec) -> bool:
-    """Whether a table was created from ``EVENT_TIME_TAGS``."""
-    return EVENT_TIME_TAGS.columns.items() <= spec.columns.items()
 
+def sighting_columns(spec: TableSpec) -> dict[str, str]:
+    """The columns of the sightings that a table takes."""
+    return {"did": "string", **{name[1:]: spec.columns[name] for name in RUN_ORDER.bookkeeping}, "os": "int"}
 
-def sightings(feed: DataFrame) -> DataFrame:
-    """One row of ``SIGHTING_COLUMNS`` per device of a mixed feed. Records without ``seen_at`` are skipped."""
-    log = mutation_log(feed.where(F.col("seen_at").isNotNull()), order_by=["seen_at", "seq"])
-    return last_mentions(log).select(*SIGHTING_COLUMNS)
+
+def sightings(feed: DataFrame, order: RecordOrder) -> DataFrame:
+    """One row per device of a mixed feed: the ``last_mentions`` of its valid records."""
+    return last_mentions(mutation_log(feed, order_by=list(order.columns))).drop("inserts")
 
 
 def pool_sightings(deliveries: DataFrame) -> DataFrame:
@@ -45,22 +62,35 @@ def pool_sightings(deliveries: DataFrame) -> DataFrame:
 
 
 def apply_sightings(devices: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The rows of an ``EVENT_TIME_TAGS`` table after one row of sightings per device."""
-    last_at = F.greatest("_last_at", "last_at")
-    merged = devices.join(arrived.withColumnRenamed("os", "new_os"), "did", "full").withColumns(
-        {
-            "os": F.when(last_at == F.col("last_at"), F.col("new_os")).otherwise(F.col("os")),
-            "_last_at": last_at,
-            "_reset_at": F.greatest("_reset_at", "reset_at"),
-            "_sorted": F.sort_array(F.concat(or_empty("_mentions"), or_empty("mentions"))),
-        }
-    )
+    """The rows of a table with bookkeeping columns after one row of sightings per device."""
+
+    def advances(name: str) -> Column:
+        return F.col(name).isNotNull() & ~is_true(F.col(name) <= F.col(f"_{name}"))
+
+    def marked(name: str, is_known: bool) -> Column:
+        known = F.lit(is_known).alias("is_known")
+        return F.transform(or_empty(name), lambda one: F.struct(*_fields(one, "tag", "at"), known, *_fields(one, "held")))
 
     def is_last_of_its_tag(mention: Column, place: Column) -> Column:
         return ~F.get("_sorted", place + 1)["tag"].eqNullSafe(mention["tag"])
 
-    return (
-        merged.withColumn("_mentions", since_reset(F.filter("_sorted", is_last_of_its_tag), F.col("_reset_at")))
-        .withColumn("tag", mentioned_tags("_mentions", held=True))
-        .select(devices.columns)
+    # A mention that is already known sorts after its own repeat, and so hides it.
+    merged = (
+        devices.join(arrived.withColumnRenamed("os", "new_os"), "did", "full")
+        .withColumn("_sorted", F.sort_array(F.concat(marked("_mentions", True), marked("mentions", False))))
+        .withColumn("_last", since_reset(F.filter("_sorted", is_last_of_its_tag), F.greatest("_reset_at", "reset_at")))
+        .withColumn("_news", F.filter("_last", lambda mention: advances("reset_at") | ~mention["is_known"]))
     )
+    kept = F.when(~advances("reset_at"), tag_difference("tag", mentioned_tags("_news", held=False)))
+    updates = {
+        "tag": tag_union(kept, mentioned_tags("_news", held=True)),
+        "os": F.when(advances("last_at"), F.col("new_os")).otherwise(F.col("os")),
+        "_mentions": F.transform("_last", lambda mention: mention.dropFields("is_known")),
+        "_reset_at": F.greatest("_reset_at", "reset_at"),
+        "_last_at": F.greatest("_last_at", "last_at"),
+    }
+    return merged.withColumns(updates).select(devices.columns)
+
+
+def _fields(struct: Column, *names: str) -> list[Column]:
+    return [struct[name].alias(name) for name in names]

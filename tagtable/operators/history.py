@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tagtable.functions.tags import no_tags, or_empty, tag_count, to_tag_set
 from tagtable.operators.feeds import BEFORE_ALL, OVERWRITE, POSITION, REMOVE
 from tagtable.operators.ordering import OrderedGroups
-from tagtable.operators.tag_changes import net_changes
 
 Grouping = Callable[[DataFrame, Sequence[str], Sequence[str]], OrderedGroups]
 
@@ -42,12 +41,11 @@ def holding_periods(log: DataFrame) -> DataFrame:
     )
 
 
-def gains_and_losses(devices: DataFrame, log: DataFrame) -> DataFrame:
-    """Rows of ``did``, ``tag``, ``step`` and ``change`` (+1 or -1) when a log is applied to stored devices.
+def gains_and_losses(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of ``did``, ``tag``, ``step`` and ``change`` (+1 or -1) when net changes are applied to stored devices.
 
-    A step is a coarse integer such as a run's start; ``position`` orders the records within it. Stored tags are gained
-    at ``BEFORE_ALL``. A tag that is only confirmed is lost and gained in one step, so add the changes up. Each step is
-    folded first, which leaves a device no more rows than there are steps.
+    A step is a coarse integer such as a run's start, and a device has at most one net change in each. Stored tags are
+    gained at ``BEFORE_ALL``. A tag that is only confirmed is lost and gained in one step, so add the changes up.
     """
     stored = devices.select(
         "did",
@@ -56,9 +54,11 @@ def gains_and_losses(devices: DataFrame, log: DataFrame) -> DataFrame:
         F.col("tag").alias("add_tags"),
         no_tags().alias("remove_tags"),
     )
-    steps = stored.unionByName(net_changes(log, ["did", "step"]).select(stored.columns))
+    steps = stored.unionByName(changes.select(stored.columns))
+    # Spark would keep the partitioning by device, and sort all of a hot device's steps and tags in one task.
+    mentions = _mentions(steps, OrderedGroups.of_bounded_size).repartition("did", "tag")
     next_mention = F.lead("step").over(Window.partitionBy("did", "tag").orderBy("step"))
-    spans = _mentions(steps, OrderedGroups.of_bounded_size).withColumn("until", F.least(next_mention, "next_reset"))
+    spans = mentions.withColumn("until", F.least(next_mention, "next_reset"))
     ends = F.stack(F.lit(2), "step", F.lit(1), "until", F.lit(-1)).alias("step", "change")
     return spans.where("held").select("did", "tag", ends).where(F.col("step").isNotNull())
 

@@ -1,6 +1,9 @@
-"""Reading keyed tables: by one key, by a key prefix, by value, and by whole lists of ids."""
+"""Reading keyed tables: by one key, by a key prefix or range, by value, and by whole lists of ids."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +15,63 @@ from tagtable.functions.tags import tag_count
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
 from tagtable.schema import TEXT_SET, UUID, SchemaError, TableSpec
-from tagtable.scratch import materialize_if_large
+from tagtable.scratch import materialize, materialize_if_large
 
+# An id that a list asks for more often than this is answered in portions, by many tasks.
 REPEATS_PER_ROW = 1_000
 
 
+@dataclass(frozen=True)
+class Bound:
+    """One end of a range: values for one or more consecutive clustering columns, compared from the first on."""
+
+    values: Sequence[object]
+    inclusive: bool = True
+
+
+@dataclass(frozen=True)
+class KeyRange:
+    """The rows of one ``partition``, or of all, whose clustering values start with ``prefix`` and go on in a range."""
+
+    partition: object = None
+    prefix: Sequence[object] = ()
+    lower: Bound | None = None
+    upper: Bound | None = None
+
+    def condition(self, spec: TableSpec, any_case: bool = False) -> Column:
+        """A filter of plain comparisons, which reaches the Parquet scan.
+
+        With ``any_case`` it suits raw writes: it passes every spelling of a matching uuid, and may pass other rows too.
+        """
+        bounds = {operator.gt: self.lower, operator.lt: self.upper}
+        free = spec.clustering[len(self.prefix) :]
+        bounds_fit = all(0 < len(bound.values) <= len(free) for bound in bounds.values() if bound)
+        if len(self.prefix) > len(spec.clustering) or not bounds_fit:
+            raise SchemaError(f"the prefix and the bounds do not fit the clustering columns {spec.clustering}")
+        fixed = dict(zip(spec.clustering, self.prefix, strict=False))
+        if self.partition is not None:
+            fixed[spec.partition_key] = self.partition
+        raw_uuids = {name for name in spec.key if any_case and spec.columns[name] == UUID}
+
+        def equals(name: str) -> Column:
+            value = stored_literal(spec, name, fixed[name])
+            return F.col(name).between(F.upper(value), value) if name in raw_uuids else F.col(name) == value
+
+        in_range = [
+            _is_beyond(spec, free, bound, beyond)
+            for beyond, bound in bounds.items()
+            if bound and raw_uuids.isdisjoint(free[: len(bound.values)])
+        ]
+        return reduce(operator.and_, [*map(equals, fixed), *in_range], F.lit(True))
+
+
+def read_ranges(table: DataFrame, spec: TableSpec, reads: Mapping[str, KeyRange]) -> DataFrame:
+    """Answer several reads in one scan. A row comes once for each read that it matches, with that ``read_name``."""
+    conditions = {name: wanted.condition(spec) for name, wanted in reads.items()}
+    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    return table.where(reduce(operator.or_, conditions.values())).select(F.explode(names).alias("read_name"), "*")
+
+
 def key_condition(spec: TableSpec, values: Sequence[object]) -> Column:
     """Match the partition key and, as far as values are given, the clustering columns."""
     if not 1 <= len(values) <= len(spec.key):
@@ -87,7 +142,13 @@ def bulk_lookup(devices: DataFrame, requests: DataFrame) -> DataFrame:
 
     A stored device without tags is found. Equal requests are answered once, and the answer is then repeated.
     """
-    return repeat_answers(distinct_answers(devices, requests), sizing.task_count(requests))
+    if sizing.is_small(requests):
+        return _one_row_per_request(_in_portions(distinct_answers(devices, requests)))
+    counted = materialize(count_requests(requests))
+    answers, hot = match_devices(devices, counted.where(~_is_hot()), "tag"), materialize(counted.where(_is_hot()))
+    if not hot.isEmpty():
+        answers = answers.union(_spread(match_devices(devices, hot, "tag"), sizing.task_count(requests)))
+    return _one_row_per_request(answers)
 
 
 def distinct_answers(devices: DataFrame, requests: DataFrame) -> DataFrame:
@@ -96,15 +157,8 @@ def distinct_answers(devices: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def repeat_answers(answers: DataFrame, tasks: int) -> DataFrame:
-    """Turn distinct answers into one row per request, in bounded portions that are spread over the tasks."""
-    portion_start = F.explode(F.sequence(F.lit(0), F.col("n_lines") - 1, F.lit(REPEATS_PER_ROW)))
-    repeats = F.least(F.col("n_lines") - F.col("_done"), F.lit(REPEATS_PER_ROW)).cast("int")
-    return (
-        answers.withColumn("_done", portion_start)
-        .repartition(tasks, "list_name", "did", "_done")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), repeats)))
-        .select("list_name", "did", "found", "tag", tag_count("tag").alias("n_tags"))
-    )
+    """Turn stored distinct answers into one row per request. Only those of hot ids are shuffled, over the tasks."""
+    return _one_row_per_request(answers.where(~_is_hot()).union(_spread(answers.where(_is_hot()), tasks)))
 
 
 def unmatched_ids(devices: DataFrame, requests: DataFrame) -> DataFrame:
@@ -114,6 +168,42 @@ def unmatched_ids(devices: DataFrame, requests: DataFrame) -> DataFrame:
 
 def without_listed(devices: DataFrame, lines: DataFrame) -> DataFrame:
     """Drop the devices that a list names, in whatever case they are stored."""
+    return _join_ignoring_case(devices, lines, "left_anti")
+
+
+def listed_keys(devices: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``did`` of each device that a list names, in whatever case it is stored. No other column is read."""
+    return _join_ignoring_case(devices.select("did"), lines, "left_semi")
+
+
+def _join_ignoring_case(devices: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     listed = materialize_if_large(lines.where(is_id_line("line")).select(F.lower("line").alias("_folded")).distinct())
     folded = devices.withColumn("_folded", F.lower("did"))
-    return join_dimension(folded, listed, ["_folded"], "left_anti", identity=["did"]).select(devices.columns)
+    return join_dimension(folded, listed, ["_folded"], how, identity=["did"]).select(devices.columns)
+
+
+def _is_beyond(spec: TableSpec, names: Sequence[str], bound: Bound, beyond: Callable[..., Column]) -> Column:
+    condition = F.lit(bound.inclusive)
+    for name, value in reversed(list(zip(names, bound.values, strict=False))):
+        literal = stored_literal(spec, name, value)
+        condition = beyond(F.col(name), literal) | ((F.col(name) == literal) & condition)
+    return condition
+
+
+def _is_hot() -> Column:
+    return F.col("n_lines") > REPEATS_PER_ROW
+
+
+def _in_portions(answers: DataFrame) -> DataFrame:
+    done = F.explode(F.sequence(F.lit(0), F.col("n_lines") - 1, F.lit(REPEATS_PER_ROW)))
+    portion = F.least(F.col("n_lines") - F.col("_done"), F.lit(REPEATS_PER_ROW))
+    return answers.withColumn("_done", done).withColumn("n_lines", portion)
+
+
+def _spread(answers: DataFrame, tasks: int) -> DataFrame:
+    return _in_portions(answers).repartition(tasks, "list_name", "did", "_done").drop("_done")
+
+
+def _one_row_per_request(portions: DataFrame) -> DataFrame:
+    copies = portions.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("n_lines").cast("int"))))
+    return copies.select("list_name", "did", "found", "tag", tag_count("tag").alias("n_tags"))

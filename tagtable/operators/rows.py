@@ -1,14 +1,14 @@
-"""Whole rows of any keyed table: upserts, deletes by key or key prefix, running totals, and differences."""
+"""Whole rows of any keyed table: upserts, deletes by key or key prefix, and differences."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtable.functions.columns import is_true, or_zero
+from tagtable.functions.columns import is_true
 from tagtable.operators.binding import key_faults, type_faults
 from tagtable.operators.ordering import OrderedGroups
 from tagtable.operators.skew import join_dimension
@@ -48,10 +48,14 @@ def upsert_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
     return table.join(incoming, list(key), "full").withColumns(updates).select(table.columns)
 
 
+def keys_under(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The keys that start with any row of ``prefixes``, whose columns are a leading part of the key."""
+    return join_dimension(keys, materialize_if_large(prefixes.distinct()), prefixes.columns, "left_semi")
+
+
 def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match ``keys``, whose columns are the table's key or a leading part of it."""
-    doomed = materialize_if_large(keys.distinct())
-    return join_dimension(table, doomed, keys.columns, "left_anti").select(table.columns)
+    """Drop the rows whose whole key is in ``keys``."""
+    return table.join(keys, keys.columns, "left_anti").select(table.columns)
 
 
 def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,23 +76,6 @@ def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFr
     return compared.where(kind.isNotNull()).select(*key, kind.alias("change_kind"), changed.alias("changed_columns"))
 
 
-def add_up(stored: Column, new: Column) -> Column:
-    """A combiner for ``accumulate``; ``greatest`` and ``least`` are others."""
-    return or_zero(stored) + or_zero(new)
-
-
-def accumulate(
-    table: DataFrame,
-    totals: DataFrame,
-    key: Sequence[str],
-    combiners: Mapping[str, Callable[[Column, Column], Column]],
-) -> DataFrame:
-    """Merge one row of partial totals per key into a table of totals, combining each column as given."""
-    incoming = totals.select(*key, F.struct(*combiners).alias("_new"))
-    updates = {name: combine(F.col(name), F.col("_new")[name]) for name, combine in combiners.items()}
-    return table.join(incoming, list(key), "full").withColumns(updates).select(table.columns)
-
-
 def check_row_writes(writes: DataFrame, spec: TableSpec) -> DataFrame:
     """Label the bad rows of a log whose ``kind`` is insert or delete.
 

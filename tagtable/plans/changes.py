@@ -48,6 +48,6 @@ def maintain_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch an indexed table with the feed, and return the index that is amended with it, marking the new entries."""
     data = Dataset(spark, data_dir)
     table = stored_table(data)
-    table.create_index("tag")
+    indexed = table.create_index("tag")
     replay_mutations(table, data["tag_feed"], as_patch=True)
-    return table.read_index("tag", mark_new=True)
+    return table.read_index("tag", new_since=indexed.number)

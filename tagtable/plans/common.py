@@ -1,6 +1,6 @@
 """The working tables that the queries start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtable.operators.binding import check_rows, conform_types
@@ -30,7 +30,8 @@ def playlist_inserts(data: Dataset) -> DataFrame:
     return data["playlist_writes"].where(F.col("kind") == INSERT)
 
 
-def playlist_entries(data: Dataset) -> DataFrame:
-    """The playlist table that the valid inserts give, without storing it."""
-    valid = conform_types(accepted(check_rows(playlist_inserts(data), PLAYLISTS)), PLAYLISTS)
+def playlist_entries(data: Dataset, key_filter: Column | None = None) -> DataFrame:
+    """The playlist table that the valid inserts give, without storing it. The filter applies to their raw keys."""
+    inserts = playlist_inserts(data) if key_filter is None else playlist_inserts(data).where(key_filter)
+    valid = conform_types(accepted(check_rows(inserts, PLAYLISTS)), PLAYLISTS)
     return latest_per_key(valid.select(*PLAYLISTS.visible, "seq"), PLAYLISTS.key, "seq").drop("seq")

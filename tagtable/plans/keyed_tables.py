@@ -1,5 +1,9 @@
 """Writing, altering and reading general keyed tables: students, songs and playlists."""
 
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +11,25 @@ from tagtable.analytics import playlists
 from tagtable.jobs import writes
 from tagtable.jobs.lookups import find_by_value
 from tagtable.operators import lookup
-from tagtable.operators.binding import check_rows, conform_types, key_faults
+from tagtable.operators.binding import check_rows, conform_types
+from tagtable.operators.lookup import Bound, KeyRange
 from tagtable.operators.rows import diff_rows
-from tagtable.operators.statements import DELETE_CELLS, DELETE_ROW, INSERT, UPDATE, check_statements
-from tagtable.operators.validation import accepted, with_reason
+from tagtable.operators.statements import DELETE_CELLS, DELETE_ROW, INSERT, UPDATE
 from tagtable.plans.common import empty_table, playlist_entries, playlist_inserts, stored_table
 from tagtable.schema import LEGACY_TAGS, PLAYLISTS, SONGS, STUDENTS
 from tagtable.sources.dataset import Dataset
 
 EMAIL = "student_email"
 
+PLAYLIST = "00000000-0000-4000-8000-000000000001"
+
+RANGE_READS = {
+    "titles": KeyRange(lower=Bound(["Fen"]), upper=Bound(["Interlude"])),
+    "before": KeyRange(PLAYLIST, upper=Bound(["Interlude"], inclusive=False)),
+    "albums": KeyRange(PLAYLIST, ["Interlude"], lower=Bound(["C"]), upper=Bound(["W"], inclusive=False)),
+    "after": KeyRange(PLAYLIST, lower=Bound(["Interlude", "M"], inclusive=False)),
+}
+
 
 def copy_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a bucketed table from its declared schema, write the students into it, and read it back."""
@@ -26,10 +39,9 @@ def copy_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_legacy_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the older table's rows that have a key into a new table, binding values by position."""
-    legacy = Dataset(spark, data_dir)["legacy_tags"]
+    """Save the older table's rows into a new table, binding values by position. Keyless rows are set aside."""
     table = empty_table(spark, "legacy_tags", LEGACY_TAGS)
-    writes.save_by_position(table, accepted(with_reason(legacy, **key_faults(legacy, LEGACY_TAGS))))
+    writes.save_by_position(table, Dataset(spark, data_dir)["legacy_tags"], strict=False)
     return table.read()
 
 
@@ -106,10 +118,10 @@ def diff_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_as_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all valid statements as a single batch, in which deletes beat writes and the greatest value wins."""
+    """Set bad statements aside and apply the rest as one batch, where deletes beat writes and greater values win."""
     data = Dataset(spark, data_dir)
     table = stored_table(data, "students")
-    writes.run_batch(table, accepted(check_statements(data["student_changes"], STUDENTS)))
+    writes.run_batch(table, data["student_changes"], strict=False)
     return table.read()
 
 
@@ -168,18 +180,16 @@ def lookup_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_slice(
-    spark: SparkSession,
-    data_dir: str,
-    playlist: str = "00000000-0000-4000-8000-000000000001",
-    prefix: tuple[str, ...] = ("Interlude",),
+    spark: SparkSession, data_dir: str, playlist: str = PLAYLIST, prefix: tuple[str, ...] = ("Interlude",)
 ) -> DataFrame:
     """One playlist read twice: whole, and narrowed by leading values of title, album and artist."""
-    entries = playlist_entries(Dataset(spark, data_dir))
+    return clustering_range_read(spark, data_dir, {"partition": KeyRange(playlist), "prefix": KeyRange(playlist, prefix)})
 
-    def read(name: str, *values: str) -> DataFrame:
-        return entries.where(lookup.key_condition(PLAYLISTS, values)).select(F.lit(name).alias("read_name"), "*")
 
-    return read("partition", playlist).union(read("prefix", playlist, *prefix))
+def clustering_range_read(spark: SparkSession, data_dir: str, reads: Mapping[str, KeyRange] = RANGE_READS) -> DataFrame:
+    """Several reads of playlist entries by ranges of title, album and artist, answered in one filtered scan."""
+    may_match = reduce(operator.or_, (wanted.condition(PLAYLISTS, any_case=True) for wanted in reads.values()))
+    return lookup.read_ranges(playlist_entries(Dataset(spark, data_dir), may_match), PLAYLISTS, reads)
 
 
 def clustering_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ WITH {ENTRIES}, playlist AS (FROM entries WHERE id = '00000000-0000-4000-8000-00
 SELECT 'partition' AS read_name, * FROM playlist UNION ALL SELECT 'prefix', * FROM playlist WHERE title = 'Interlude'
 """
 
+CLUSTERING_RANGE_READ = f"""
+WITH {ENTRIES}, playlist AS (FROM entries WHERE id = '00000000-0000-4000-8000-000000000001')
+SELECT 'titles' AS read_name, * FROM entries WHERE title BETWEEN 'Fen' AND 'Interlude'
+UNION ALL SELECT 'before', * FROM playlist WHERE title < 'Interlude'
+UNION ALL SELECT 'albums', * FROM playlist WHERE title = 'Interlude' AND album >= 'C' AND album < 'W'
+UNION ALL SELECT 'after', * FROM playlist WHERE [title, album] > ['Interlude', 'M']
+"""
+
 CLUSTERING_ORDER = f"""
 WITH {ENTRIES}
 SELECT *, (row_number() OVER (PARTITION BY id ORDER BY title, album, artist))::INT AS entry_no FROM entries

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtable.analytics.feed_quality import rejects_by_provider
 from tagtable.analytics.table_quality import table_totals
 from tagtable.jobs.loader import load_feed, load_records, replay_mutations
-from tagtable.jobs.runs import run_pending
+from tagtable.jobs.runs import LOADED, run_effects, run_pending
 from tagtable.operators.feeds import APPEND, OVERWRITE, POSITION, REMOVE, UPSERT, check_feed, set_operation
 from tagtable.operators.tag_changes import apply_tag_changes, feed_changes
 from tagtable.operators.validation import accepted
@@ -73,14 +73,18 @@ def load_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_loader_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader once per recorded run, on that run's files and with its flags. Failed runs change nothing."""
-    data = Dataset(spark, data_dir)
-    runs = archive.restore_runs(data["load_runs"], data["tag_feed"], data["feed_lines"], work_folder(spark, "feeds"))
-    table = stored_table(data)
-    run_pending(table, runs, parquet_order="seq")
+    table = _after_recorded_runs(Dataset(spark, data_dir))
     table.compact()
     return table.read()
 
 
+def audit_load_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loader once per recorded run, and count the devices that each created and the tags it gave and took."""
+    effects = run_effects(_after_recorded_runs(Dataset(spark, data_dir)))
+    loaded = (F.col("status") == LOADED).alias("loaded")
+    return effects.select("run_id", loaded, "n_records", "n_created", "n_gained", "n_lost")
+
+
 def replay_tag_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each record's own operation, in delivery order."""
     data = Dataset(spark, data_dir)
@@ -144,6 +148,13 @@ def _load_parquet(data: Dataset, mode: str, target: str = "device_tags") -> Data
     return table.read()
 
 
+def _after_recorded_runs(data: Dataset) -> KeyedTable:
+    table, folder = stored_table(data), work_folder(data.spark, "feeds")
+    runs = archive.restore_runs(data["load_runs"], data["tag_feed"], data["feed_lines"], folder)
+    run_pending(table, runs, parquet_order="seq")
+    return table
+
+
 def _after_requests_for(data: Dataset, mode: str) -> DataFrame:
     feed = data["tag_feed"].where(set_operation("op") == mode).withColumnRenamed("seq", POSITION)
     return apply_tag_changes(data.devices(), feed_changes(accepted(check_feed(feed, mode)), mode))

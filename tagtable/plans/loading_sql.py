@@ -1,6 +1,6 @@
 """The results of the loading queries, in SQL."""
 
-from tagtable.plans.common_sql import MUTATIONS, NOTHING, OS_FITS, PARSED_LINES, STORED, feed_key, replayed
+from tagtable.plans.common_sql import MUTATIONS, NOTHING, OS_FITS, PARSED_LINES, STORED, feed_key, replayed, set_minus
 
 
 def _feed_as(op: str, condition: str = OS_FITS) -> str:
@@ -46,10 +46,10 @@ winners AS (
 FROM winners UNION ALL SELECT did, tag, os FROM legacy_tags ANTI JOIN winners USING (did)
 """
 
-RUN_LOADER_HISTORY = f"""
-WITH {STORED}, {PARSED_LINES},
+_RECORDED_RUNS = f"""{STORED}, {PARSED_LINES},
 runs AS (
-    SELECT run_id, started_at, is_json, lower(coalesce(api_type, 'dataframe')) = 'dataframe' AS upserts,
+    SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS turn, is_json,
+           lower(coalesce(api_type, 'dataframe')) = 'dataframe' AS upserts,
            CASE WHEN upserts THEN 'overwrite' WHEN lower(operation) = 'add' THEN 'append'
                 ELSE lower(operation) END AS op
     FROM load_runs),
@@ -58,12 +58,33 @@ delivered AS (
     UNION ALL
     SELECT run_id, false, seq, did, tags, os, coalesce(did, '') = '' OR NOT coalesce({OS_FITS}, true) FROM tag_feed),
 log AS (
-    SELECT {feed_key("did")} AS did, row_number() OVER (ORDER BY started_at, run_id, seq) AS pos, op,
+    SELECT {feed_key("did")} AS did, row_number() OVER (ORDER BY turn, seq) AS pos, turn, op,
            string_split(tags, ',') AS tag, os
     FROM delivered JOIN runs USING (run_id, is_json)
     WHERE op IN ('append', 'remove', 'overwrite')
-    QUALIFY NOT bool_or(is_bad OR (os IS NULL AND NOT upserts)) OVER (PARTITION BY run_id))
-FROM {replayed("stored", "log")}
+    QUALIFY NOT bool_or(is_bad OR (os IS NULL AND NOT upserts)) OVER (PARTITION BY run_id))"""
+
+RUN_LOADER_HISTORY = f"WITH {_RECORDED_RUNS} FROM {replayed('stored', 'log')}"
+
+# Replays the log up to just before and just after each run, for the devices that the run names.
+AUDIT_LOAD_EFFECTS = f"""
+WITH {_RECORDED_RUNS},
+moments AS (SELECT DISTINCT did, turn AS audited, unnest([0, 1]) AS done FROM log),
+first_rows AS (FROM moments JOIN stored USING (did)),
+log_so_far AS (FROM moments JOIN log USING (did) WHERE turn < audited + done),
+states AS (FROM {replayed("first_rows", "log_so_far", "audited, done,")}),
+effects AS (
+    SELECT audited AS turn, count(*) FILTER (before.did IS NULL) AS n_created,
+           sum(len({set_minus("after.tag", "before.tag")})) AS n_gained,
+           sum(len({set_minus("before.tag", "after.tag")})) AS n_lost
+    FROM (FROM states WHERE done = 1) after LEFT JOIN (FROM states WHERE done = 0) before USING (audited, did)
+    GROUP BY audited),
+counted AS (SELECT run_id, is_json, count(*) AS n FROM delivered GROUP BY ALL)
+SELECT run_id,
+       n_created IS NOT NULL OR (n IS NULL AND coalesce(op IN ('append', 'remove', 'overwrite'), false)) AS loaded,
+       coalesce(n, 0) AS n_records, coalesce(n_created, 0) AS n_created, coalesce(n_gained, 0)::BIGINT AS n_gained,
+       coalesce(n_lost, 0)::BIGINT AS n_lost
+FROM runs LEFT JOIN counted USING (run_id, is_json) LEFT JOIN effects USING (turn)
 """
 
 _TOTALS = "count(*) AS n_rows, coalesce(sum(len(tag)), 0)::BIGINT AS n_tags, count(*) - count(os) AS n_without_os"

@@ -1,6 +1,6 @@
 """The results of the housekeeping queries, in SQL."""
 
-from tagtable.plans.common_sql import RECORDS, STORED, as_set, feed_key, line_key, set_minus
+from tagtable.plans.common_sql import HOLDINGS, RECORDS, REQUESTS, STORED, as_set, feed_key, line_key, set_minus
 
 EXPIRE_STALE_TAGS = f"""
 WITH {STORED}, {RECORDS},
@@ -16,6 +16,32 @@ WITH {STORED}
 FROM stored WHERE lower(did) NOT IN (SELECT lower(line) FROM id_lines WHERE list_name = 'optout' AND length(line) > 3)
 """
 
+REPLACE_TAG_AUDIENCES = f"""
+WITH {STORED}, {HOLDINGS}, {REQUESTS},
+defined AS (
+    SELECT DISTINCT list_name, 'cmp:00' || list_name[6:] AS tag FROM id_lines
+    WHERE regexp_full_match(list_name, 'list_[0-9][0-9]')),
+assigned AS (
+    SELECT did, {as_set("list(tag)")} AS new_tags
+    FROM (SELECT did, tag FROM holdings ANTI JOIN defined USING (tag)
+          UNION SELECT did, tag FROM requests JOIN defined USING (list_name))
+    GROUP BY did)
+SELECT did, new_tags AS tag, os, coalesce(len({set_minus("new_tags", "stored.tag")}), 0)::INT AS n_gained,
+       coalesce(len({set_minus("stored.tag", "new_tags")}), 0)::INT AS n_lost
+FROM stored LEFT JOIN assigned USING (did)
+"""
+
+MERGE_TAG_SPELLINGS = f"""
+WITH {HOLDINGS},
+spelled AS (SELECT did, tag AS old_tag, trim(tag, ' ' || chr(9)) AS spelling FROM holdings),
+standards AS (
+    SELECT spelling, first(spelling) OVER (
+        PARTITION BY lower(spelling) ORDER BY count(DISTINCT did) DESC, spelling DESC) AS new_tag
+    FROM spelled WHERE spelling <> '' GROUP BY spelling)
+SELECT did, {as_set("list(new_tag)")} AS tag, os, (count(*) FILTER (old_tag IS DISTINCT FROM new_tag))::INT AS n_changed
+FROM device_tags LEFT JOIN spelled USING (did) LEFT JOIN standards USING (spelling) GROUP BY did, os
+"""
+
 MERGE_CASE_VARIANTS = f"""
 SELECT new_key AS did, {as_set("flatten(list(tag))")} AS tag,
        coalesce(max(os) FILTER (old_key = new_key), max(os)) AS os, count(*)::INT AS n_merged

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from tagtable.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -32,16 +37,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, write it to the shared folder and continue from the files.
 
     This cuts the lineage in a way that survives lost executors, pins generated ids, and gives later joins a
-    measured size. The folder is made here, and removed when the application ends.
+    measured size. The folder is made here, and removed at the end of ``passing_steps`` or of the application.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "step")
     written = files.write_parquet(frame, folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
+    _passing_folders.get([]).append(folder)
     return written
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """Write a frame that is about to be read twice or to have its size checked, unless its input is small anyway."""
     return frame if sizing.is_small(frame) else materialize(frame)
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes inside this block when it ends. No frame may outlive the block."""
+    folders: list[str] = []
+    token = _passing_folders.set(folders)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        for file_system, location in (files.locate(spark, folder) for folder in folders):
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)

@@ -66,9 +66,11 @@ def redeliver(rows: DataFrame, count: int, inbox: str, write: Writer, delivery:
 
 
 def in_ranges(rows: DataFrame, name: str, count: int) -> Column:
-    """Give each delivery the next range of a numeric column, with about equal numbers of rows."""
+    """Give each delivery the next range of a numeric column. Rows on a border are dealt to either side in turn."""
     bounds = rows.approxQuantile(name, [part / count for part in range(1, count)], 0.01)
-    return sum(((F.col(name) > bound).cast("int") for bound in bounds), F.lit(0))
+    is_held_back = F.monotonically_increasing_id() % 2 == 1
+    is_beyond = ((F.col(name) > bound) | ((F.col(name) == bound) & is_held_back) for bound in bounds)
+    return sum((flag.cast("int") for flag in is_beyond), F.lit(0))
 
 
 def _in_delivery_order(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder that Spark's readers do not skip; none if the folder is absent."""
     file_system, location = locate(spark, folder)
@@ -68,13 +74,14 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def publish_parquet_once(frame: DataFrame, path: str) -> None:
-    """Create a Parquet folder that readers see whole or not at all, unless an earlier attempt already did."""
-    spark = frame.sparkSession
-    if not exists(spark, path):
-        draft = _draft_beside(path)
-        frame.write.parquet(draft)
-        move_into_place(spark, draft, path)
+def publish_parquet_once(frame: DataFrame, path: str) -> bool:
+    """Create a Parquet folder that readers see whole or not at all. Returns false if an earlier attempt already did."""
+    spark, draft = frame.sparkSession, _draft_beside(path)
+    if exists(spark, path):
+        return False
+    frame.write.parquet(draft)
+    move_into_place(spark, draft, path)
+    return True
 
 
 def _draft_beside(path: str) -> str:

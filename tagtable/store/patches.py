@@ -1,6 +1,6 @@
 """Patches: changes to a device table that are stored beside its rows and applied when it is read.
 
-Writing one costs in proportion to the feed, not to the table.
+Writing one costs in proportion to the feed, not to the table. The pending patches of a table are all of one kind.
 """
 
 import secrets
@@ -10,46 +10,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtable.operators.event_time import SIGHTING_COLUMNS, apply_sightings, follows_event_time, pool_sightings
+from tagtable.operators.event_time import apply_sightings, pool_sightings, sighting_columns
 from tagtable.operators.feeds import POSITION
 from tagtable.operators.tag_changes import CHANGE_COLUMNS, apply_tag_changes, squash_changes
 from tagtable.schema import TableSpec
 
-FOLDER = "patches"
-
 # Takes a table's rows and one row of changes per key, and returns the new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class PatchKind:
-    """The columns of a patch, how several ordered patches become one, and how that one is applied to rows."""
+    """Where patches lie, their columns, how several ordered ones become one, and how that is applied to rows."""
 
-    columns: Mapping[str, str]
+    folder: str
+    columns: Callable[[TableSpec], Mapping[str, str]]
     squash: Callable[[DataFrame], DataFrame]
     apply: Combine
 
 
-NET_CHANGES = PatchKind(CHANGE_COLUMNS, squash_changes, apply_tag_changes)
-SIGHTINGS = PatchKind(SIGHTING_COLUMNS, pool_sightings, apply_sightings)
+NET_CHANGES = PatchKind("patches", lambda spec: CHANGE_COLUMNS, squash_changes, apply_tag_changes)
+SIGHTINGS = PatchKind("sightings", sighting_columns, pool_sightings, apply_sightings)
 
 
-def kind_of(spec: TableSpec) -> PatchKind:
-    """The kind of patch that a device table takes."""
-    return SIGHTINGS if follows_event_time(spec) else NET_CHANGES
+def kind_of(folders: Sequence[str]) -> PatchKind:
+    """The kind of the patches in these folders."""
+    return SIGHTINGS if folders and folders[0].startswith(SIGHTINGS.folder) else NET_CHANGES
 
 
-def write(changes: DataFrame, table_path: str, kind: PatchKind) -> str:
+def write(changes: DataFrame, table_path: str, spec: TableSpec, kind: PatchKind) -> str:
     """Write one patch, and return its folder relative to the table."""
-    folder = f"{FOLDER}/patch={secrets.randbits(63)}"
-    changes.select(*kind.columns).sortWithinPartitions("did").write.parquet(f"{table_path}/{folder}")
+    folder = f"{kind.folder}/patch={secrets.randbits(63)}"
+    changes.select(*kind.columns(spec)).sortWithinPartitions("did").write.parquet(f"{table_path}/{folder}")
     return folder
 
 
-def read(spark: SparkSession, table_path: str, folders: Sequence[str], kind: PatchKind) -> DataFrame:
+def read(spark: SparkSession, table_path: str, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
     """The rows of some patches in a single scan, with their folder's place in the list, from 1, as ``position``."""
-    schema = ", ".join(f"{name} {stored}" for name, stored in {**kind.columns, "patch": "bigint"}.items())
-    reader = spark.read.schema(schema).option("basePath", f"{table_path}/{FOLDER}")
+    kind = kind_of(folders)
+    schema = ", ".join(f"{name} {stored}" for name, stored in {**kind.columns(spec), "patch": "bigint"}.items())
+    reader = spark.read.schema(schema).option("basePath", f"{table_path}/{kind.folder}")
     changes = reader.parquet(*(f"{table_path}/{folder}" for folder in folders))
     in_order = ", ".join(f"{folder.rpartition('=')[2]}L" for folder in folders)
     return changes.withColumn(POSITION, F.expr(f"array_position(array({in_order}), patch)")).drop("patch")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtable import sizing
+from tagtable.functions.columns import is_true
 from tagtable.functions.tags import to_tag_set
 from tagtable.operators.feeds import POSITION
-from tagtable.operators.lookup import key_condition
+from tagtable.operators.lookup import KeyRange, key_condition
 from tagtable.schema import INSERTED, TEXT_SET, SchemaError, TableSpec
 from tagtable.sources import files
 from tagtable.store import layout, patches
 from tagtable.store.indexes import IS_NEW, PREVIOUS, ColumnIndex
-from tagtable.store.patches import Combine
+from tagtable.store.patches import NET_CHANGES, Combine, PatchKind
 from tagtable.store.versions import Commit, IndexFiles, RowFiles, Version, VersionLog
 
-# Readers fold pending patches into the rows. Once there are this many, the next load rewrites the table.
+# Readers fold pending patches into the rows. A load rewrites the table once there are more than this many, or once
+# they are more than one task's work and larger than this share of the stored rows.
 MAX_PATCHES = 64
+MAX_PATCH_SHARE = 0.5
 
 # A lookup of up to this many keys names them in the scan's filter.
 MAX_FILTER_KEYS = 2_000
@@ -117,18 +120,33 @@ class KeyedTable:
             rows = self._state_of_keys(version, wanted.select(spec.key).distinct())
         return rows.select(spec.visible)
 
+    def read_range(self, wanted: KeyRange) -> DataFrame:
+        """The rows in a range of clustering values, within one partition or across all."""
+        version = self.version()
+        return self._read_where(version, wanted.condition(version.spec))
+
     def read_index(
-        self, name: str, value: object = None, number: int | None = None, *, mark_new: bool = False
+        self, name: str, value: object = None, number: int | None = None, *, new_since: int | None = None
     ) -> DataFrame:
         """The (value, key) entries of a column's index, all of them or those of one value.
 
-        ``mark_new`` adds ``is_new``: whether an entry has come with a patch since the index was last built.
+        ``new_since`` adds ``is_new``: whether the index of that earlier version lacks the entry.
         """
         version = self.version(number)
         if name not in version.indexes:
             raise SchemaError(f"column {name!r} has no index")
         entries = self._index(version, name).read(version.indexes[name], value)
-        return entries.withColumnRenamed(IS_NEW, "is_new") if mark_new else entries.drop(IS_NEW)
+        if new_since is None:
+            return entries.drop(IS_NEW)
+        if self.version(new_since).indexes.get(name) == replace(version.indexes[name], amendments=[]):
+            return entries.withColumnRenamed(IS_NEW, "is_new")
+        earlier = self.read_index(name, value, new_since)
+        compared = entries.join(earlier.withColumn("_is_old", F.lit(True)), earlier.columns, "left")
+        return compared.select(*earlier.columns, (~is_true("_is_old")).alias("is_new"))
+
+    def read_patches(self, folders: Sequence[str]) -> DataFrame:
+        """The changes in some patches of one kind, with each one's place in the list, from 1, as ``position``."""
+        return patches.read(self.spark, self.path, self.spec, folders)
 
     def read_rejected(self, number: int | None = None) -> DataFrame:
         """The rows that the job behind a version set aside, with their reasons."""
@@ -159,26 +177,33 @@ class KeyedTable:
         return self._publish_rows(version, rows.repartition(buckets, *version.spec.key), buckets, commit)
 
     def merge_tag_changes(self, changes: DataFrame, commit: Commit) -> Version:
-        """Rewrite a device table with changes applied that have the form of its patches, after any pending ones."""
+        """Rewrite a device table with net changes applied, after any pending patches."""
         version = self.version()
-        kind = patches.kind_of(version.spec)
-        changes = changes.select(*kind.columns)
-        if version.patches:
-            newest = changes.withColumn(POSITION, F.lit(len(version.patches) + 1))
-            changes = kind.squash(patches.read(self.spark, self.path, version.patches, kind).unionByName(newest))
-        return self._merge(version, self._stored_rows(version), changes, kind.apply, commit)
-
-    def stage_patch(self, changes: DataFrame) -> str:
+        changes = changes.select(*NET_CHANGES.columns(version.spec))
+        if not version.patches or patches.kind_of(version.patches) != NET_CHANGES:
+            return self._merge(version, self._state(version), changes, NET_CHANGES.apply, commit)
+        newest = changes.withColumn(POSITION, F.lit(len(version.patches) + 1))
+        changes = NET_CHANGES.squash(self.read_patches(version.patches).unionByName(newest))
+        return self._merge(version, self._stored_rows(version), changes, NET_CHANGES.apply, commit)
+
+    def stage_patch(self, changes: DataFrame, kind: PatchKind = NET_CHANGES) -> str:
         """Write changes to a device table without reading its rows or showing them, and return their folder."""
-        return patches.write(changes, self.path, patches.kind_of(self.spec))
+        return patches.write(changes, self.path, self.spec, kind)
 
     def publish_patch(self, folder: str, commit: Commit) -> Version:
-        """Show a staged patch, together with its effect on any index. Rows are rewritten only once patches pile up."""
-        version = self.version()
+        """Show a staged patch, together with its effect on any index.
+
+        Rows are rewritten only once patches pile up, or if those pending are of another kind.
+        """
+        version, commit = self.version(), replace(commit, patch=folder)
+        if version.patches and patches.kind_of(version.patches) != patches.kind_of([folder]):
+            version = self.compact()
         pending = [*version.patches, folder]
-        if len(pending) > MAX_PATCHES:
+        size = version.patch_bytes + files.stored_bytes(self.spark, self._inside(folder))
+        if len(pending) > MAX_PATCHES or self._outweighs_rows(version, size):
             return self._fold_in_patches(replace(version, patches=pending), commit)
-        return self._publish(version, commit, patches=pending, indexes=self._amend_indexes(version, folder))
+        indexes = self._amend_indexes(version, folder)
+        return self._publish(version, commit, patches=pending, patch_bytes=size, indexes=indexes)
 
     def compact(self) -> Version:
         """Rewrite the rows as readers see them: with patches folded in, and without dropped columns."""
@@ -191,7 +216,7 @@ class KeyedTable:
         Streams and recorded runs keep their positions, so what was undone is not loaded a second time.
         """
         earlier = self.version(number)
-        content = {name: getattr(earlier, name) for name in ("spec", "rows", "patches", "indexes")}
+        content = {name: getattr(earlier, name) for name in ("spec", "rows", "patches", "patch_bytes", "indexes")}
         return self._publish(self.version(), Commit("restore", {"version": number}), **content)
 
     def record(self, commit: Commit) -> Version:
@@ -202,14 +227,20 @@ class KeyedTable:
         """Empty the table, keeping its schema, key and indexes."""
         version = self.version()
         indexes = self._build_indexes(replace(version, rows=None))
-        return self._publish(version, Commit("truncate"), rows=None, patches=[], indexes=indexes)
+        return self._publish(version, Commit("truncate"), rows=None, patches=[], patch_bytes=0, indexes=indexes)
 
     def add_column(self, name: str, declared_type: str) -> Version:
         """Add a column that is null on every row. No data is rewritten."""
+        return self.add_columns({name: declared_type})
+
+    def add_columns(self, declared_types: Mapping[str, str]) -> Version:
+        """Add several such columns in one version."""
         version = self.version()
-        spec = version.spec.with_column(name, declared_type)
+        spec = version.spec
+        for name, declared_type in declared_types.items():
+            spec = spec.with_column(name, declared_type)
         _check_types(spec)
-        return self._publish(version, Commit("add_column", {"column": name}), spec=spec)
+        return self._publish(version, Commit("add_column", {"column": ", ".join(declared_types)}), spec=spec)
 
     def drop_column(self, name: str) -> Version:
         """Drop a non-key column and its index. Its values are never read again; ``compact`` leaves them out."""
@@ -242,7 +273,7 @@ class KeyedTable:
         rows, key = self._stored_rows(version), version.spec.key
         if not version.patches:
             return rows
-        apply, changes = patches.kind_of(version.spec).apply, self._pending_changes(version)
+        apply, changes = patches.kind_of(version.patches).apply, self._pending_changes(version)
         if version.buckets or sizing.is_small(rows) or not sizing.is_small(changes):
             return apply(rows, _in_buckets(changes, version))
         # Adopted files have no buckets, so only the few rows that the patches touch are sent through the join.
@@ -254,7 +285,7 @@ class KeyedTable:
         rows = narrow(self._stored_rows(version))
         if not version.patches:
             return rows
-        return patches.kind_of(version.spec).apply(rows, narrow(self._pending_changes(version)))
+        return patches.kind_of(version.patches).apply(rows, narrow(self._pending_changes(version)))
 
     def _state_of_keys(self, version: Version, keys: DataFrame) -> DataFrame:
         aligned = _in_buckets(keys, version)
@@ -288,12 +319,17 @@ class KeyedTable:
         return _with_all_columns(self.spark.sql(f"VALUES ({nulls})").toDF(*spec.key).where(F.lit(False)), spec)
 
     def _pending_changes(self, version: Version) -> DataFrame:
-        kind = patches.kind_of(version.spec)
-        changes = patches.read(self.spark, self.path, version.patches, kind)
+        kind = patches.kind_of(version.patches)
+        changes = patches.read(self.spark, self.path, version.spec, version.patches)
         return kind.squash(changes) if len(version.patches) > 1 else changes.drop(POSITION)
 
+    def _outweighs_rows(self, version: Version, patch_bytes: int) -> bool:
+        if patch_bytes <= sizing.setting(self.spark, sizing.BYTES_PER_TASK):
+            return False
+        return patch_bytes > MAX_PATCH_SHARE * (sizing.input_bytes(self._stored_rows(version)) or 0)
+
     def _fold_in_patches(self, version: Version, commit: Commit) -> Version:
-        apply = patches.kind_of(version.spec).apply
+        apply = patches.kind_of(version.patches).apply
         return self._merge(version, self._stored_rows(version), self._pending_changes(version), apply, commit)
 
     def _merge(
@@ -311,7 +347,7 @@ class KeyedTable:
         written = RowFiles(layout.new_folder("rows"), rows.columns, buckets)
         layout.write_buckets(rows, self._inside(written.folder), spec.key, buckets)
         indexes = self._build_indexes(replace(version, rows=written))
-        return self._publish(version, commit, rows=written, patches=[], indexes=indexes)
+        return self._publish(version, commit, rows=written, patches=[], patch_bytes=0, indexes=indexes)
 
     def _index(self, version: Version, name: str) -> ColumnIndex:
         return ColumnIndex(self.spark, self.path, version.spec, name)
@@ -324,7 +360,7 @@ class KeyedTable:
             return {}
         changes = _in_buckets(self._pending_changes(replace(version, patches=[patch])), version)
         touched = self._state_of_keys(version, changes.select(version.spec.key))
-        changed = patches.kind_of(version.spec).apply(touched.withColumn(PREVIOUS, F.struct(*version.indexes)), changes)
+        changed = patches.kind_of([patch]).apply(touched.withColumn(PREVIOUS, F.struct(*version.indexes)), changes)
         return {name: self._index(version, name).amend(stored, changed) for name, stored in version.indexes.items()}
 
     def _publish(self, previous: Version, commit: Commit, **changed: object) -> Version:

@@ -18,7 +18,7 @@ from tagtable.sources import files
 
 _MANIFEST_SCHEMA = (
     "number bigint, published_at timestamp, "
-    "commit struct<action: string, details: map<string, string>, rejected: string>, "
+    "commit struct<action: string, details: map<string, string>, rejected: string, patch: string>, "
     "rows struct<folder: string, buckets: int>, patches array<string>, "
     "indexes map<string, struct<folder: string, amendments: array<string>>>"
 )
@@ -32,14 +32,15 @@ class ConcurrentWriteError(RuntimeError):
 class Commit:
     """What a job records with the version that it publishes.
 
-    ``rejected`` is the folder of the rows it set aside. ``progress`` holds stream positions, which later
-    versions inherit, so that a position and the data it stands for become visible together.
+    ``rejected`` is the folder of the rows it set aside, and ``patch`` that of the changes it staged. ``progress`` holds
+    stream positions, which later versions inherit, so that a position and its data become visible together.
     """
 
     action: str
     details: Mapping[str, object] = field(default_factory=dict)
     rejected: str | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
+    patch: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ class Version:
     patches: Sequence[str] = ()
     indexes: Mapping[str, IndexFiles] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    patch_bytes: int = 0
 
     @property
     def buckets(self) -> int | None:
@@ -140,7 +142,7 @@ class VersionLog:
         own_rows = F.when(F.col("rows.buckets").isNotNull(), F.col("rows.folder"))
         indexes = F.map_values("indexes")
         of_indexes = F.concat(indexes["folder"], F.flatten(indexes["amendments"]))
-        used = F.concat(F.array(own_rows, "commit.rejected"), "patches", of_indexes)
+        used = F.concat(F.array(own_rows, "commit.rejected", "commit.patch"), "patches", of_indexes)
         return self._manifests().select("version", F.explode(F.array_compact(used)).alias("folder"))
 
     def _manifests(self) -> DataFrame:

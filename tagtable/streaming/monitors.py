@@ -1,97 +1,69 @@
-"""Windowed monitors of feeds, lookups and connection pools, each kept in a keyed table.
+"""Windowed monitors of feeds, lookups and connection pools.
 
-Without ``max_lateness`` no row is ever too late: an old window is simply corrected.
+Each micro-batch appends its own partial totals to an output folder, once, and readers combine them. So a batch costs
+in proportion to its records, however long the history is, and a late row simply adds to an old window. A reader's
+filter on a window's keys reaches the Parquet scan.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtable.analytics.telemetry import SAMPLE_PERIOD, host_load_windows, host_name, latency_totals, request_outcomes
+from tagtable.analytics.telemetry import SAMPLE_PERIOD, host_name, latency_totals, latest_sample, request_outcomes
 from tagtable.functions.ids import has_id
 from tagtable.functions.times import interval_text, is_within
 from tagtable.operators.feeds import with_run
 from tagtable.operators.ordering import OrderedGroups
-from tagtable.operators.rows import accumulate, add_up, upsert_rows
-from tagtable.schema import TableSpec
-from tagtable.store import Commit, KeyedTable
-from tagtable.streaming.runner import Progress, first_arrivals, start_publishing, with_lateness
-
-HOST_LOAD = TableSpec(
-    {"host": "text", "window_start": "timestamp", "connections": "int", "in_flight": "int", "max_load": "bigint"},
-    key=["host", "window_start"],
-)
+from tagtable.scratch import materialize_if_large
+from tagtable.streaming.runner import append_once, first_arrivals, read_appended, start_batches
 
-FEED_VOLUME = TableSpec(
-    {
-        "provider": "text",
-        "window_start": "timestamp",
-        "n_records": "bigint",
-        "n_late": "bigint",
-        "n_without_did": "bigint",
-    },
-    key=["provider", "window_start"],
-)
+LATE_RECORD_AGE = timedelta(hours=24)
+BURST_GAP = timedelta(seconds=10)
 
-LATENCY_TOTALS = TableSpec(
-    {
-        "host": "text",
-        "window_start": "timestamp",
-        "n_requests": "bigint",
-        "n_failed": "bigint",
-        "n_timed": "bigint",
-        "total_ms": "double",
-        "max_ms": "bigint",
-    },
-    key=["host", "window_start"],
+_HOST_LOAD = (
+    "host string, window_start timestamp, "
+    "latest struct<ts: timestamp, sample_id: bigint, connections: int, in_flight: int, max_load: bigint>"
 )
-
-FAILURE_SLOTS = TableSpec(
-    {
-        "host": "text",
-        "session_id": "bigint",
-        "window_start": "timestamp",
-        "first_at": "timestamp",
-        "last_at": "timestamp",
-        "n_failed": "bigint",
-    },
-    key=["host", "session_id", "window_start"],
+_FEED_VOLUME = "provider string, window_start timestamp, n_records bigint, n_late bigint, n_without_did bigint"
+_LATENCY_TOTALS = (
+    "host string, window_start timestamp, "
+    "n_requests bigint, n_failed bigint, n_timed bigint, total_ms double, max_ms bigint"
+)
+_FAILURE_SLOTS = (
+    "host string, session_id bigint, window_start timestamp, first_at timestamp, last_at timestamp, n_failed bigint"
 )
-
-LATE_RECORD_AGE = timedelta(hours=24)
-BURST_GAP = timedelta(seconds=10)
 
 
 def start_host_load(
-    samples: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    width: timedelta = SAMPLE_PERIOD,
-    max_lateness: timedelta | None = None,
-    every: timedelta | None = None,
+    samples: DataFrame, output: str, checkpoint: str, width: timedelta = SAMPLE_PERIOD, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep a ``HOST_LOAD`` table: each host's latest pool sample in every window."""
+    """Record each host's latest pool sample per window. Repeats cannot change a maximum, so this needs no state."""
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return _per_window(batch, ["host"], F.window("ts", interval_text(width)), latest_sample().alias("latest"))
 
-    def publish(changed_windows: DataFrame, progress: Progress) -> None:
-        table.merge(changed_windows, partial(upsert_rows, key=HOST_LOAD.key), Commit("monitor", progress=progress))
+    return _start_totals(samples, totals, output, checkpoint, every)
 
-    windows = host_load_windows(with_lateness(samples, "ts", max_lateness), width)
-    return start_publishing(windows, table, publish, checkpoint, every)
+
+def host_load(spark: SparkSession, output: str) -> DataFrame:
+    """Each host's latest connections, requests in flight and capacity per window."""
+    windows = read_appended(spark, output, _HOST_LOAD).groupBy("host", "window_start")
+    latest = windows.agg(F.max("latest").alias("latest"))
+    return latest.select("host", "window_start", "latest.connections", "latest.in_flight", "latest.max_load")
 
 
 def start_feed_volume(
     feed: DataFrame,
     runs: DataFrame,
-    table: KeyedTable,
+    output: str,
     checkpoint: str,
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep a ``FEED_VOLUME`` table: each provider's distinct, late and id-less records per hour of ``seen_at``."""
+    """Count each provider's records per hour of ``seen_at``. Read the result with ``feed_volume``."""
     dated = feed.where(F.col("seen_at").isNotNull())
     records = dated.select("seq", "run_id", "seen_at", has_id("did").alias("has_did"))
 
@@ -105,42 +77,49 @@ def start_feed_volume(
             F.count_if(~F.col("has_did")).alias("n_without_did"),
         )
 
-    return _start_totals(first_arrivals(records, "seen_at", max_lateness), totals, {}, table, checkpoint, every)
+    return _start_totals(first_arrivals(records, "seq", "seen_at", max_lateness), totals, output, checkpoint, every)
+
+
+def feed_volume(spark: SparkSession, output: str) -> DataFrame:
+    """Each provider's distinct, late and id-less records per hour."""
+    windows = read_appended(spark, output, _FEED_VOLUME).groupBy("provider", "window_start")
+    return windows.agg(*_sums("n_records", "n_late", "n_without_did"))
 
 
 def start_latency_totals(
     log: DataFrame,
-    table: KeyedTable,
+    output: str,
     checkpoint: str,
     width: timedelta = timedelta(seconds=60),
     slide: timedelta = timedelta(seconds=20),
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep a ``LATENCY_TOTALS`` table over sliding windows per host. Read it with ``latency_windows``."""
-    requests = first_arrivals(request_outcomes(log, host_name(), "ts"), "ts", max_lateness)
+    """Total each host's requests over sliding windows. Read the result with ``latency_windows``."""
+    requests = first_arrivals(request_outcomes(log, host_name(), "ts"), "request_id", "ts", max_lateness)
 
     def totals(batch: DataFrame) -> DataFrame:
         sliding = F.window("ts", interval_text(width), interval_text(slide))
         return _per_window(batch, ["host"], sliding, *latency_totals())
 
-    return _start_totals(requests, totals, {"max_ms": F.greatest}, table, checkpoint, every)
+    return _start_totals(requests, totals, output, checkpoint, every)
 
 
-def latency_windows(totals: DataFrame) -> DataFrame:
+def latency_windows(spark: SparkSession, output: str) -> DataFrame:
     """Requests, failures, and mean and maximum latency per host and window."""
-    mean_ms = F.try_divide("total_ms", "n_timed").alias("mean_ms")
-    return totals.select("host", "window_start", "n_requests", "n_failed", mean_ms, "max_ms")
+    windows = read_appended(spark, output, _LATENCY_TOTALS).groupBy("host", "window_start")
+    mean_ms = F.try_divide(F.sum("total_ms"), F.sum("n_timed")).alias("mean_ms")
+    return windows.agg(*_sums("n_requests", "n_failed"), mean_ms, F.max("max_ms").alias("max_ms"))
 
 
 def start_failure_slots(
     log: DataFrame,
-    table: KeyedTable,
+    output: str,
     checkpoint: str,
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep a ``FAILURE_SLOTS`` table of failed lookups. Read it with ``failure_bursts``.
+    """Count failed lookups in short slots of time. Read the result with ``failure_bursts``.
 
     A slot is no longer than the gap that ends a burst, so its failures all belong to one burst whatever comes later.
     Spark's session windows would instead put all failures of a host in one task, and need a watermark.
@@ -157,14 +136,15 @@ def start_failure_slots(
             F.count("*").alias("n_failed"),
         )
 
-    combiners = {"first_at": F.least, "last_at": F.greatest}
-    return _start_totals(first_arrivals(failures, "ts", max_lateness), totals, combiners, table, checkpoint, every)
+    return _start_totals(first_arrivals(failures, "request_id", "ts", max_lateness), totals, output, checkpoint, every)
 
 
-def failure_bursts(slots: DataFrame) -> DataFrame:
+def failure_bursts(spark: SparkSession, output: str) -> DataFrame:
     """Join failure slots into bursts per host: stretches in which no two failures are more than ``BURST_GAP`` apart."""
+    parts = read_appended(spark, output, _FAILURE_SLOTS).groupBy("host", "session_id", "window_start")
+    slots = parts.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *_sums("n_failed"))
     ends = F.stack(F.lit(2), "first_at", "n_failed", "last_at", F.lit(0).cast("bigint")).alias("ts", "n_failed")
-    points = slots.select("host", "session_id", ends)
+    points = materialize_if_large(slots.select("host", "session_id", ends))
     bursts = OrderedGroups.of_any_size(points, ["host"], ["ts", "session_id", "n_failed"]).streaks(
         "started_at",
         label=F.col("ts"),
@@ -172,9 +152,7 @@ def failure_bursts(slots: DataFrame) -> DataFrame:
         continues=lambda before: is_within(before["ts"], "ts", BURST_GAP),
     )
     return bursts.rows.groupBy("host", "started_at").agg(
-        F.max("ts").alias("ended_at"),
-        F.sum("n_failed").alias("n_failed"),
-        F.count_distinct("session_id").alias("n_sessions"),
+        F.max("ts").alias("ended_at"), *_sums("n_failed"), F.count_distinct("session_id").alias("n_sessions")
     )
 
 
@@ -183,19 +161,14 @@ def _per_window(rows: DataFrame, keys: list[str], window: Column, *aggregates: C
     return totals.withColumn("window_start", F.col("window.start")).drop("window")
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _start_totals(
-    records: DataFrame,
-    totals: Callable[[DataFrame], DataFrame],
-    combiners: Mapping[str, Callable[[Column, Column], Column]],
-    table: KeyedTable,
-    checkpoint: str,
-    every: timedelta | None,
+    records: DataFrame, totals: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
-    """Merge each micro-batch's totals into the table. Columns without a combiner of their own are added up."""
-    spec = table.spec
-    combine = partial(accumulate, key=spec.key, combiners={name: combiners.get(name, add_up) for name in spec.cells})
-
-    def publish(batch: DataFrame, progress: Progress) -> None:
-        table.merge(totals(batch), combine, Commit("monitor", progress=progress))
+    def append(batch: DataFrame, stream_id: str, batch_id: int) -> None:
+        append_once(totals(batch), output, stream_id, batch_id)
 
-    return start_publishing(records, table, publish, checkpoint, every)
+    return start_batches(records, append, checkpoint, every)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtable.functions.times import interval_text
+from tagtable.scratch import passing_steps
 from tagtable.session import session_settings
 from tagtable.sources import files
 from tagtable.store import KeyedTable
@@ -39,21 +40,20 @@ def arriving_text(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.option("recursiveFileLookup", True).text(inbox)
 
 
-def first_arrivals(records: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
-    """Pass each distinct record on once, in the micro-batch in which it first arrives.
+def first_arrivals(records: DataFrame, record_id: str, time: str, max_lateness: timedelta | None) -> DataFrame:
+    """Pass one record on for each ``record_id``, in the micro-batch in which that id first arrives.
 
     Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a record that is repeated very
     often does not overload one task. A record is new if all its sightings are in a single batch. With ``max_lateness``,
-    older records are forgotten and later ones dropped; without it none is, and the state keeps growing.
+    older records are forgotten and later ones dropped; without it none is, and the state keeps one entry per id.
     """
-    sighted = with_lateness(records, time, max_lateness).withColumn("_batch_time", F.current_timestamp())
-    seen = sighted.groupBy(records.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
-def with_lateness(records: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
-    """Bound a stream's state with a watermark, if the caller accepts losing what comes later."""
-    return records if max_lateness is None else records.withWatermark(time, interval_text(max_lateness))
+    key = [record_id]
+    if max_lateness is not None:
+        records, key = records.withWatermark(time, interval_text(max_lateness)), [record_id, time]
+    values = (F.first(name).alias(name) for name in records.columns if name not in key)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    seen = records.withColumn("_batch_time", F.current_timestamp()).groupBy(key).agg(is_new, *values)
+    return seen.where("_is_new").select(records.columns)
 
 
 def start_batches(
@@ -66,7 +66,8 @@ def start_batches(
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"], batch_id)
+        with passing_steps(spark):
+            handle(batch, json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"], batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
@@ -88,12 +89,29 @@ def start_publishing(
         if batch_id > table.version().progress.get(stream_id, -1):
             publish(batch, {stream_id: batch_id})
         else:
-            # The table has this batch, but the stream's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            _advance_state(batch)
 
     return start_batches(stream, publish_once, checkpoint, every)
 
 
+def append_once(rows: DataFrame, folder: str, stream_id: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to a folder as one subfolder, unless an earlier attempt already did."""
+    if not files.publish_parquet_once(rows, f"{folder}/{stream_id}-{batch_id:010d}"):
+        _advance_state(rows)
+
+
+def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All that a stream has appended to a folder so far, which may be nothing."""
+    if not files.exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def _advance_state(batch: DataFrame) -> None:
+    """A batch that is already stored must still be computed, or the stream's own state would not advance."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _unset_state_settings(spark: SparkSession) -> dict[str, object]:
     defaults = {**STATE_SETTINGS, STATE_PARTITIONS: spark.sparkContext.defaultParallelism}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

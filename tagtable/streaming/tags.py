@@ -1,45 +1,42 @@
 """Keeping device tables current as feed files arrive.
 
-Each micro-batch is published as a patch, so it costs in proportion to its records, not to the table.
+Each micro-batch is published as a patch, so it costs in proportion to its records, not to the table. The table
+remembers which record decided each tag, so it is the stream's only state and no watermark is needed.
 """
 
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtable.jobs.intake import take_in
 from tagtable.jobs.loader import check_target
-from tagtable.operators.event_time import follows_event_time, sightings
-from tagtable.operators.feeds import APPEND, BEFORE_ALL, check_mutations, mutation_log
-from tagtable.operators.tag_changes import net_changes
-from tagtable.operators.validation import with_reason
+from tagtable.operators.event_time import EVENT_TIME, RUN_ORDER, sightings
+from tagtable.operators.feeds import APPEND, check_mutations
 from tagtable.schema import SchemaError
 from tagtable.store import Commit, KeyedTable
+from tagtable.store.patches import SIGHTINGS
 from tagtable.streaming.runner import Progress, start_publishing
 
-_NEWEST_RUN = "newest_run"
-
 
 def start_tag_maintenance(
     feed: DataFrame, table: KeyedTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Apply a stream of mixed feed records by ``run_id``, then ``seq``. Runs must arrive in ascending order.
+    """Apply a stream of mixed feed records to the stored rows by ``run_id``, then ``seq``, and set bad ones aside.
 
-    A run that is delivered again after a newer one would undo that one's changes, so its records are set aside as
-    ``stale_run``. Delivering the newest run again changes nothing.
+    Runs may be split over deliveries, arrive late or arrive again; the table ends up as if each record had come once
+    and in order. The first micro-batch gives the table the hidden columns for that. It still takes other loads.
     """
     check_target(table.spec, APPEND)
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        applied = F.lit(table.version().progress.get(_NEWEST_RUN, BEFORE_ALL))
-        checked = with_reason(check_mutations(batch), stale_run=F.col("run_id") < applied)
-        newest = Observation()
-        intake = take_in(table, checked.observe(newest, F.greatest(F.max("run_id"), applied).alias(_NEWEST_RUN)))
-        patch = table.stage_patch(net_changes(mutation_log(checked, ["run_id", "seq"])))
-        table.publish_patch(patch, replace(intake.commit("replay"), progress={**progress, **newest.get}))
+        if not RUN_ORDER.is_followed_by(table.spec):
+            table.add_columns(RUN_ORDER.bookkeeping)
+        intake = take_in(table, check_mutations(batch))
+        patch = table.stage_patch(sightings(batch, RUN_ORDER), SIGHTINGS)
+        table.publish_patch(patch, replace(intake.commit("replay"), progress=progress))
 
     return start_publishing(feed, table, publish, checkpoint, every)
 
@@ -49,12 +46,13 @@ def start_event_time_tags(
 ) -> StreamingQuery:
     """Apply a stream of mixed feed records by ``seen_at``, then ``seq``, however late or often they arrive.
 
-    The table, made from ``operators.event_time.EVENT_TIME_TAGS``, is the state, so no watermark is needed.
+    Records without ``seen_at`` are skipped. The table must be made from ``operators.event_time.EVENT_TIME_TAGS``.
     """
-    if not follows_event_time(table.spec):
+    if not EVENT_TIME.is_followed_by(table.spec):
         raise SchemaError("event-time maintenance needs a table that was created from EVENT_TIME_TAGS")
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        table.publish_patch(table.stage_patch(sightings(batch)), Commit("event_time_tags", progress=progress))
+        patch = table.stage_patch(sightings(batch.where(F.col("seen_at").isNotNull()), EVENT_TIME), SIGHTINGS)
+        table.publish_patch(patch, Commit("event_time_tags", progress=progress))
 
     return start_publishing(feed, table, publish, checkpoint, every)

@@ -3,13 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tagtable import sizing
+from tagtable.jobs.writes import insert_rows
 from tagtable.schema import DEVICE_TAGS
+from tagtable.scratch import materialize
 from tagtable.session import build_session, session_settings
 from tagtable.store import KeyedTable
 from tests.awkward import write_awkward_dataset
-from tests.helpers import DEVICES, write_rows
+from tests.helpers import DEVICES, physical_plan, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def datasets():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample datasets")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(datasets):
+    return f"{datasets}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(datasets):
+    return f"{datasets}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +68,31 @@ def device_table(spark, tmp_path):
     rows = [("AA-01", ["a", "b"], 1), ("Cc03", ["x"], 0), ("bb02", ["b", "c"], 0), ("dd04", ["k"], 1)]
     source = write_rows(tmp_path / "stored.parquet", DEVICES, rows)
     return KeyedTable.adopt(spark, str(tmp_path / "devices"), DEVICE_TAGS, source)
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, at_scale):
+    """A device table that has more buckets than there are cores or shuffle partitions, through its own size."""
+    rows = materialize(spark.range(4000).selectExpr("'dev' || id AS did", "array(md5(string(id))) AS tag", "1 AS os"))
+    buckets = 4 * spark.sparkContext.defaultParallelism + 5
+    with session_settings(spark, {sizing.BYTES_PER_TASK: sizing.input_bytes(rows) // buckets}):
+        table = KeyedTable.create(spark, str(tmp_path / "large"), DEVICE_TAGS)
+        insert_rows(table, rows, strict=True)
+        yield table
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The physical plans of the frames that are written from now on."""
+    plans = []
+
+    def recording(save):
+        def record_and_save(writer, *args, **options):
+            plans.append(physical_plan(writer._df))
+            return save(writer, *args, **options)
+
+        return record_and_save
+
+    for name in ("parquet", "saveAsTable", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

@@ -61,6 +61,15 @@ def test_housekeeping_can_be_inspected_and_undone(spark, command, tmp_path):
     assert command("obsolete") and not command("obsolete", "--keep-from", 0)
 
 
+def test_runs_are_audited_and_audiences_are_kept(command, tmp_path):
+    command("create")
+    command("run", write_rows(tmp_path / "feed.parquet", FEED, [(1, "dev1", "a, a", 1), (2, "dev2", "b", 1)]))
+    assert json.loads(command("audit"))["n_gained"] == 3
+    assert json.loads(command("merge-spellings")) == {"n_devices": 1, "n_changed": 1}
+    ids = write_text(tmp_path / "ids.txt", "dev1")
+    assert '{"n_gained":1,"n_lost":1}' in command("set-audiences", ids, "--audience", "ids.txt", "b")
+
+
 def test_a_ready_made_query_is_run_by_name(spark, small_dir, tmp_path):
     assert main(["query", "record_count", small_dir, str(tmp_path / "out")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2

@@ -110,8 +110,9 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

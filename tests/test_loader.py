@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tagtable.jobs.exports import compact_feed, export_as_feed
 from tagtable.jobs.intake import InvalidInputError
 from tagtable.jobs.loader import load_feed, replay_mutations
-from tagtable.jobs.runs import run_loader, run_outcomes, run_pending
+from tagtable.jobs.runs import run_effects, run_loader, run_outcomes, run_pending
 from tagtable.operators.feeds import flagged_mode, mode_from_flags
 from tagtable.operators.validation import REASON
 from tagtable.schema import DEVICE_TAGS, LEGACY_TAGS, SchemaError
@@ -139,3 +139,18 @@ def test_recorded_runs_go_on_with_the_first_unfinished_one(spark, device_table,
         (3, 3, "loaded", 2),
         (4, 4, "invalid_flags", 1),
     ]
+
+
+def test_runs_show_a_preview_and_their_time_and_can_be_audited(device_table, tmp_path):
+    feed = write_rows(tmp_path / "feed.parquet", FEED, [(1, "aa-01", "b,z", 1), (2, "new1", "n", 2)])
+    outcome = run_loader(device_table, feed, api_type="rdd", operation="merge", run_id=1)
+    assert list(map(tuple, outcome.preview)) == [("AA-01", ["b", "z"], 1), ("new1", ["n"], 2)] and outcome.seconds > 0
+    assert rows_of(run_effects(device_table).select("run_id", "n_gained")) == [(1, 0)]
+
+    for run_id, operation in enumerate(["overwrite", "add", "remove"], 2):
+        run_loader(device_table, feed, api_type="rdd", operation=operation, run_id=run_id)
+    effects = run_effects(device_table).where("seconds >= 0").select("run_id", "n_created", "n_gained", "n_lost")
+    assert rows_of(effects) == [(1, 0, 0, 0), (2, 1, 2, 1), (3, 0, 0, 0), (4, 0, 0, 3)]
+    device_table.truncate()
+    with pytest.raises(ValueError, match="version 5"):
+        run_effects(device_table)

@@ -1,11 +1,19 @@
+import itertools
+
+import pytest
+
 from tagtable.analytics.lists import lookup_summary
 from tagtable.jobs.lookups import find_by_value, get_device, look_up_lists
-from tagtable.jobs.maintenance import merge_case_variants, purge_listed_devices
+from tagtable.jobs.maintenance import merge_case_variants, merge_tag_spellings, purge_listed_devices, replace_audiences
+from tagtable.jobs.writes import delete_by_key, insert_rows
 from tagtable.operators import lookup
+from tagtable.operators.lookup import Bound, KeyRange
 from tagtable.plans.keyed_tables import filter_non_key
+from tagtable.schema import DEVICE_TAGS, SchemaError, TableSpec
 from tagtable.sources.id_lists import read_id_lists
+from tagtable.store import KeyedTable
 from tests.compare import rows_of
-from tests.helpers import frame, physical_plan, write_text
+from tests.helpers import DEVICES, frame, physical_plan, write_text
 
 LINES = "aa-01\nBB02\nbb02\nCc03\ndd04 \ndd04,1\nabc\n\n"
 
@@ -25,7 +33,19 @@ def test_a_list_is_answered_line_by_line(spark, device_table, tmp_path):
     assert rows_of(lookup_summary(device_table.read(), read_id_lists(spark, path))) == [("ids.csv", 8, 6, 5, 3, 3, 0.5)]
 
 
-def test_repeats_are_all_answered_at_the_edges_of_a_portion(spark, device_table):
+def test_every_list_file_gets_its_own_count_and_a_skipped_one_a_warning(device_table, tmp_path, caplog):
+    for name, text in {"mon/ids.csv": "bb02\ndd04", "tue/ids.csv": "bb02", "empty.csv": "", "_x.csv": "dd04"}.items():
+        write_text(tmp_path / "my lists" / name, text)
+    report = look_up_lists(device_table, str(tmp_path / "my lists"), str(tmp_path / "out"))
+    assert rows_of(report.lines_per_list) == [("empty.csv", 0), ("mon/ids.csv", 2), ("tue/ids.csv", 1)]
+    assert "_x.csv is not read" in caplog.text
+    matched = read_id_lists(device_table.spark, str(tmp_path / "my lists" / "*" / "ids.csv"))
+    assert rows_of(matched.select("list_name").distinct()) == [("mon/ids.csv",), ("tue/ids.csv",)]
+
+
+@pytest.mark.parametrize("size", ["spark", "at_scale"])
+def test_repeats_are_all_answered_at_the_edges_of_a_portion(spark, device_table, request, size):
+    request.getfixturevalue(size)
     counts = {"bb02": lookup.REPEATS_PER_ROW, "dd04": 2 * lookup.REPEATS_PER_ROW + 1, "none": 1}
     requests = frame(spark, "list_name string, did string", [("l", did) for did in counts for _ in range(counts[did])])
     assert dict(rows_of(lookup.bulk_lookup(device_table.read(), requests).groupBy("did").count())) == counts
@@ -57,3 +77,46 @@ def test_a_purge_ignores_case_and_counts_what_it_deletes(spark, device_table, tm
     lines = read_id_lists(spark, write_text(tmp_path / "optout.txt", LINES))
     assert [purge_listed_devices(device_table, lines) for _ in range(2)] == [3, 0]
     assert rows_of(device_table.read()) == [("dd04", ["k"], 1)]
+
+
+def test_ranges_and_prefixes_of_a_stored_table(spark, tmp_path):
+    keys = list(itertools.product(range(3), repeat=3))
+    table = KeyedTable.create(spark, str(tmp_path / "table"), TableSpec(dict.fromkeys("pab", "int"), key="pab"))
+    insert_rows(table, frame(spark, "p int, a int, b int", keys))
+    reads = [
+        (KeyRange(), lambda p, a, b: True),
+        (KeyRange(0, lower=Bound([1, 1])), lambda p, a, b: p == 0 and (a, b) >= (1, 1)),
+        (KeyRange(lower=Bound([0], False), upper=Bound([2, 1], False)), lambda p, a, b: a > 0 and (a, b) < (2, 1)),
+        (KeyRange(prefix=[1], upper=Bound([1])), lambda p, a, b: a == 1 and b <= 1),
+        (KeyRange(1, lower=Bound([2]), upper=Bound([1])), lambda p, a, b: False),
+    ]
+    for wanted, matches in reads:
+        assert rows_of(table.read_range(wanted)) == [key for key in keys if matches(*key)]
+    with pytest.raises(SchemaError):
+        table.read_range(KeyRange(prefix=[1], lower=Bound([1, 1])))
+    delete_by_key(table, frame(spark, "p int, a int", [(0, 1), (0, 1), (7, 7)]))
+    assert rows_of(table.read()) == [key for key in keys if key[:2] != (0, 1)]
+
+
+def test_lists_become_whole_audiences(device_table, tmp_path):
+    for name, text in {"new/b.txt": "DD04\nbb02\nbb02\nunknown", "k.txt": "", "other.txt": "aa-01"}.items():
+        write_text(tmp_path / "lists" / name, text)
+    folder, tags = str(tmp_path / "lists"), {"new/b.txt": "b", "k.txt": "k"}
+    with pytest.raises(FileNotFoundError, match="x.txt"):
+        replace_audiences(device_table, folder, tags | {"x.txt": "x"})
+
+    report = replace_audiences(device_table, folder, tags)
+    expected = [("AA-01", ["a"], 0, 1), ("Cc03", ["x"], 0, 0), ("bb02", ["b", "c"], 0, 0), ("dd04", ["b"], 1, 1)]
+    assert rows_of(report.rows.drop("os")) == expected
+    assert rows_of(report.lines_per_list) == [("k.txt", 0), ("new/b.txt", 4), ("other.txt", 1)]
+    assert rows_of(device_table.read_rejected()) == [("unknown", ["b"], "not_stored")]
+    assert rows_of(replace_audiences(device_table, folder, tags).rows.drop("os")) == [(*r[:2], 0, 0) for r in expected]
+
+
+def test_spellings_are_counted_by_device_and_ties_go_to_the_greatest(spark, tmp_path):
+    sets = [["Geo", " Geo", "Geo\t"], ["GEO", "É"], ["GEO", "é"], ["", " "], None]
+    table = KeyedTable.create(spark, str(tmp_path / "table"), DEVICE_TAGS)
+    insert_rows(table, frame(spark, DEVICES, [(f"d{number}", tags, 0) for number, tags in enumerate(sets)]))
+    expected = [(["GEO"], 3), (["GEO", "é"], 1), (["GEO", "é"], 0), (None, 2), (None, 0)]
+    assert [(tags, changed) for _, tags, _, changed in rows_of(merge_tag_spellings(table))] == expected
+    assert rows_of(merge_tag_spellings(table).select("n_changed").distinct()) == [(0,)]

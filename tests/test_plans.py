@@ -27,6 +27,7 @@ STATED = stated_queries()
 SPLITTING = [
     "audience_walk_scores",
     "audit_playlist_copies",
+    "bulk_lookup",
     "clustering_order",
     "daily_audience_size",
     "delete_playlist_ranges",
@@ -36,7 +37,9 @@ SPLITTING = [
     "lookup_by_value",
     "lookup_miss_reasons",
     "maintain_tag_index",
+    "merge_tag_spellings",
     "playlist_tag_sets",
+    "purge_listed_devices",
     "replay_student_batches",
     "replay_tag_mutations",
     "roll_back_provider",
@@ -44,38 +47,48 @@ SPLITTING = [
     "stream_failure_bursts",
     "tag_membership_history",
     "tag_pair_overlap",
+    "tag_reach_by_os",
 ]
 
 EVERYDAY = [
+    "clustering_range_read",
     "device_tag_lookup",
     "latency_summary",
     "load_feed_upsert",
     "load_json_feed",
     "load_songs",
     "lookup_id_lists",
+    "merge_tag_spellings",
+    "replace_tag_audiences",
     "replay_student_batches",
     "replay_tag_mutations",
 ]
 
 
-def check(spark, name, data_dir):
-    query, sql = STATED[name]
-    result = query(spark, data_dir)
-    assert_matches_sql(result, connect(data_dir), sql)
-    plan = physical_plan(result)
-    assert not [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in plan]
+@pytest.fixture
+def check(spark, write_plans):
+    """Compare a query with its SQL, and look at the plans of its result and of everything that it writes."""
+
+    def run(name, data_dir):
+        query, sql = STATED[name]
+        result = query(spark, data_dir)
+        assert_matches_sql(result, connect(data_dir), sql)
+        plans = "".join([physical_plan(result), *write_plans])
+        assert not [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in plans]
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_matches_sql_on_awkward_rows(check, awkward_dir, name):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_matches_sql_when_hot_keys_are_split(spark, awkward_dir, at_scale, name):
-    check(spark, name, awkward_dir)
+def test_matches_sql_when_hot_keys_are_split(check, awkward_dir, at_scale, name):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", EVERYDAY)
-def test_matches_sql_on_a_sample_dataset(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_matches_sql_on_a_sample_dataset(check, small_dir, name):
+    check(name, small_dir)

@@ -173,16 +173,17 @@ def test_patches_amend_indexes_without_rewriting_them(device_table):
     patched = device_table.version()
     assert (patched.rows, patched.indexes["tag"].folder) == (built.rows, built.indexes["tag"].folder)
     holdings = rows_of(device_table.read().select(F.explode("tag"), "did"))
-    assert rows_of(device_table.read_index("tag", mark_new=True)) == [(*entry, entry[0] == "z") for entry in holdings]
+    marked = [(*entry, entry[0] == "z") for entry in holdings]
+    assert rows_of(device_table.read_index("tag", new_since=built.number)) == marked
     assert rows_of(device_table.read_index("os")) == rows_of(device_table.read().select("os", "did"))
     assert not device_table.compact().indexes["tag"].amendments
-    assert rows_of(device_table.read_index("tag")) == holdings
+    assert rows_of(device_table.read_index("tag", new_since=built.number)) == marked
     obsolete = {row.path for row in device_table.obsolete_folders().collect()}
     assert {f"{device_table.path}/{folder}" for folder in patched.indexes["tag"].amendments} < obsolete
 
 
 def test_one_index_value_is_read_from_one_subfolder(bucketed_table, monkeypatch):
-    monkeypatch.setattr(layout.sizing, "task_count", lambda *_: 4)
+    monkeypatch.setattr(layout.sizing, "task_count", lambda *_, **__: 4)
     bucketed_table.create_index("tag")
     entries = bucketed_table.read_index("tag", "all")
     assert entries.count() == 100

@@ -1,9 +1,14 @@
+import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tagtable.jobs.loader import load_feed
+from tagtable import scratch
+from tagtable.jobs.loader import load_feed, load_records
 from tagtable.operators.event_time import EVENT_TIME_TAGS
 from tagtable.operators.validation import REASON
 from tagtable.schema import SchemaError
@@ -11,9 +16,9 @@ from tagtable.sources import files
 from tagtable.sources.dataset import SCHEMAS
 from tagtable.store import KeyedTable
 from tagtable.streaming import folders, monitors, tags
-from tagtable.streaming.runner import arriving_records
+from tagtable.streaming.runner import arriving_records, read_appended
 from tests.compare import rows_of
-from tests.helpers import write_rows, write_text
+from tests.helpers import FEED, folder_bytes, frame, physical_plan, write_rows, write_text
 
 
 def at(seconds):
@@ -27,8 +32,8 @@ def failure(request_id, seconds, session=1):
 class Deliveries:
     """An inbox, a checkpoint, and a job that is started anew for every delivery."""
 
-    def __init__(self, folder, source, start, table):
-        self.folder, self.schema, self.start, self.table = folder, SCHEMAS[source], start, table
+    def __init__(self, folder, source, start, target):
+        self.folder, self.schema, self.start, self.target = folder, SCHEMAS[source], start, target
 
     def deliver(self, *rows, **options):
         inbox = self.folder / "inbox"
@@ -36,8 +41,8 @@ class Deliveries:
         self.run(**options)
 
     def run(self, **options):
-        stream = arriving_records(self.table.spark, str(self.folder / "inbox"), self.schema)
-        self.start(stream, self.table, str(self.folder / "checkpoint"), **options).awaitTermination()
+        stream = arriving_records(SparkSession.active(), str(self.folder / "inbox"), self.schema)
+        self.start(stream, self.target, str(self.folder / "checkpoint"), **options).awaitTermination()
 
 
 def crash_after(monkeypatch, owner, name):
@@ -53,12 +58,19 @@ def crash_after(monkeypatch, owner, name):
 
 @pytest.fixture
 def failures(spark, tmp_path):
-    table = KeyedTable.create(spark, str(tmp_path / "slots"), monitors.FAILURE_SLOTS)
-    return Deliveries(tmp_path, "lookup_log", monitors.start_failure_slots, table)
+    return Deliveries(tmp_path, "lookup_log", monitors.start_failure_slots, str(tmp_path / "slots"))
 
 
 def bursts(failures):
-    return rows_of(monitors.failure_bursts(failures.table.read()).select("n_failed", "n_sessions"))
+    return rows_of(monitors.failure_bursts(SparkSession.active(), failures.target).select("n_failed", "n_sessions"))
+
+
+def one_by_one(rows, records):
+    devices = {did: (set(tag or ()), os) for did, tag, os in rows}
+    for _, _, op, did, text, os, _ in sorted(set(records), key=lambda record: (record[1], record[0])):
+        held, given = devices.get(did, (set(), None))[0], set(text.split(",") if text else ())
+        devices[did] = {"append": held | given, "remove": held - given, "overwrite": given}[op], os
+    return [(did, sorted(held) or None, os) for did, (held, os) in sorted(devices.items())]
 
 
 def test_each_delivery_is_published_whole_with_its_rejects(device_table, tmp_path):
@@ -69,7 +81,7 @@ def test_each_delivery_is_published_whole_with_its_rejects(device_table, tmp_pat
     feed.run()
     assert rows_of(device_table.read_key("dd04")) == [("dd04", ["k", "y"], 2)]
     assert rows_of(device_table.read_rejected().select(REASON)) == [("unknown_op",)]
-    assert device_table.version().number == 2
+    assert device_table.history().where("action = 'replay'").count() == 2
 
 
 def test_runs_that_are_delivered_again_change_nothing(device_table, tmp_path):
@@ -78,7 +90,47 @@ def test_runs_that_are_delivered_again_change_nothing(device_table, tmp_path):
     for delivery in ([first, second], [second], [first]):
         feed.deliver(*delivery)
         assert rows_of(device_table.read_key("dd04")) == [("dd04", ["y"], 1)]
-    assert rows_of(device_table.read_rejected().select(REASON)) == [("stale_run",)]
+    assert device_table.read_rejected().isEmpty()
+
+
+def test_a_copy_from_the_newest_run_is_no_new_write_and_junk_blocks_no_run(device_table, tmp_path):
+    feed = Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table)
+    appended, removed = (1, 1, "append", "new1", "x", 0, None), (2, 1, "remove", "new1", "x", 1, None)
+    feed.deliver(appended, removed, (9, 999, "junk", None, None, None, None))
+    feed.deliver(appended, (3, 2, "append", "dd04", "y", 2, None))
+    assert rows_of(device_table.read())[-2:] == [("dd04", ["k", "y"], 2), ("new1", None, 1)]
+
+
+def test_any_splits_and_repeats_equal_applying_each_record_once_in_order(device_table, tmp_path):
+    dice, stored = random.Random(1), rows_of(device_table.read())
+    dids = [did for did, _, _ in stored] + [f"new{number}" for number in range(40)]
+    records = [
+        (seq, dice.randrange(4), op, dice.choice(dids), ",".join(dice.sample("abckx", seq % 3)) or None, seq, None)
+        for seq, op in enumerate(dice.choices(["append", "remove", "overwrite"], [5, 4, 1], k=300))
+    ]
+    feed, delivered = Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table), []
+    for number in range(5):
+        delivered += dice.choices(records, k=120)
+        feed.deliver(*delivered[-120:])
+        if number in (1, 2):
+            device_table.compact()
+        assert rows_of(device_table.read()) == one_by_one(stored, delivered)
+
+
+def test_a_followed_table_takes_other_loads_and_repeats_do_not_undo_them(spark, device_table, tmp_path):
+    feed = Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table)
+    for tag, as_patch in (("a", True), ("b", False)):
+        feed.deliver((1, 1, "overwrite", "dd04", "a,b,c", 0, None))
+        load_records(device_table, frame(spark, FEED, [(1, "dd04", tag, 2)]), "remove", as_patch=as_patch)
+    assert rows_of(device_table.read_key("dd04")) == [("dd04", ["c"], 2)]
+
+
+def test_a_micro_batch_removes_its_own_intermediate_results_and_no_others(spark, device_table, tmp_path, at_scale):
+    earlier = scratch.materialize(spark.range(3))
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("tagtable/step-*"))
+    Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table).deliver((1, 1, "add", "d", "a", 0, None))
+    assert set(shared.glob("tagtable/step-*")) == before and earlier.count() == 3
 
 
 def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat(device_table, tmp_path):
@@ -110,7 +162,7 @@ def test_event_time_maintenance_refuses_a_plain_table(device_table, tmp_path):
 
 def test_after_a_crash_nothing_is_counted_twice_and_a_late_failure_joins_bursts(failures, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        crash_after(patch, KeyedTable, "merge")
+        crash_after(patch, files, "publish_parquet_once")
         failures.deliver(failure(1, 0), failure(1, 0), failure(2, 20))
     failures.run()
     assert bursts(failures) == [(1, 1), (1, 1)]
@@ -118,6 +170,45 @@ def test_after_a_crash_nothing_is_counted_twice_and_a_late_failure_joins_bursts(
     assert bursts(failures) == [(3, 2)]
 
 
+def test_a_small_delivery_onto_a_long_history_writes_little(spark, tmp_path):
+    output = tmp_path / "totals"
+    log = Deliveries(tmp_path, "lookup_log", monitors.start_latency_totals, str(output))
+    log.deliver(*((number, 1, at(60 * number), "h1", "dev1", number, True) for number in range(20_000)))
+    history = folder_bytes(output)
+    log.deliver((-1, 1, at(19.999999), "h1", "dev1", 10, True), failure(-2, 20), (0, 1, at(0), "h1", "dev1", 0, True))
+    assert folder_bytes(output) - history < history / 25
+
+    first_windows = monitors.latency_windows(spark, str(output)).where(F.col("window_start") < at(20))
+    assert [row[2:] for row in rows_of(first_windows)] == [(2, 0, 5.0, 10), (3, 1, 5.0, 10), (3, 1, 5.0, 10)]
+    assert "LessThan(window_start" in physical_plan(first_windows)
+
+
+def test_a_record_is_late_only_after_a_full_day(spark, tmp_path):
+    runs = frame(spark, "run_id bigint, provider string, started_at timestamp", [(1, "p", at(86_400 + 1))])
+
+    def start(feed, output, checkpoint):
+        return monitors.start_feed_volume(feed, runs, output, checkpoint)
+
+    feed = Deliveries(tmp_path, "tag_feed", start, str(tmp_path / "volume"))
+    seen = {1: at(1), 2: at(0.999999), 3: at(3599.999999), 4: at(3600), 5: None}
+    records = [(seq, 1, "add", "" if seq == 3 else "d", "a", 0, when) for seq, when in seen.items()]
+    feed.deliver(*records[1:], (6, 2, "add", "d", "a", 0, at(5)))
+    feed.deliver(*records[:2])
+    assert [row[2:] for row in rows_of(monitors.feed_volume(spark, feed.target))] == [(3, 1, 1), (1, 0, 0)]
+
+
+def test_a_late_sample_wins_only_if_it_is_the_latest_of_its_window(spark, tmp_path):
+    samples = Deliveries(tmp_path, "host_samples", monitors.start_host_load, str(tmp_path / "load"))
+    samples.deliver((5, 1, at(4.999999), "h1", 1, 10, 256), (6, 1, at(5), "h1", 2, 20, 256))
+    samples.deliver((9, 1, at(4), "h1", 3, 30, 256), (7, 2, at(5), "h1", 4, 40, 256))
+    assert [row[2:] for row in rows_of(monitors.host_load(spark, samples.target))] == [(1, 10, 256), (4, 40, 1024)]
+
+
+def test_a_burst_ends_just_after_ten_seconds(failures):
+    failures.deliver(failure(1, 0), failure(2, 10), failure(3, 20.000001))
+    assert bursts(failures) == [(1, 1), (2, 1)]
+
+
 def test_a_lateness_limit_drops_only_what_is_later(failures):
     limit = {"max_lateness": timedelta(minutes=1)}
     failures.deliver(failure(1, 1000), **limit)
@@ -139,7 +230,7 @@ def test_json_lines_are_ingested_once_despite_a_crash_between_the_two_outputs(sp
         running.processAllAvailable()
     finally:
         running.stop()
-    records = rows_of(folders.read_appended(spark, output, folders.RECORD_SCHEMA))
+    records = rows_of(read_appended(spark, output, folders.RECORD_SCHEMA))
     assert records == [("A-1", ["y", "x", "y"], None)] * 2 + [("b", [""], 1)]
-    bad_lines = folders.read_appended(spark, rejects, folders.REJECTED_SCHEMA)
+    bad_lines = read_appended(spark, rejects, folders.REJECTED_SCHEMA)
     assert rows_of(bad_lines.select("line", REASON)) == [("not json", "malformed")]
