@@ -5,12 +5,12 @@ in high-dimensional spaces" (VLDB 1998). Every dimension is cut into a few equal
 approximated by the cell that it lies in. Scanning the cells bounds every score from both sides. Exact vectors are then
 read in the order of their best possible score, which is the least possible distance, until no other can be among the k.
 
-The file is stored in blocks with their own slices. One task searches one block for one block of queries, so memory is
-bounded for any number of either, and the blocks' answers are merged for each query.
+The file is stored in blocks with their own slices. A task searches some blocks, one at a time, for one
+batch of queries, so memory is bounded for any number of either. The blocks' answers are merged for each query.
 
 Vectors are arrays of integers. One that is null, holds a null, has no id, or is so long that a score could overflow
-64 bits takes no part. A shorter vector counts as padded with zeros. Rows that share an id are one item, and its best
-vector counts.
+64 bits takes no part. A shorter vector counts as padded with zeros. Of rows that share an id, the one with the greatest
+vector counts. Without queries or without vectors the result is empty.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from tagtable.llm.runtime import prepare_executors, write_step
 
 BITS_PER_DIMENSION = 5
 BLOCK_VECTORS = 4096
+BLOCKS_PER_TASK = 64
 
 _MAX_SQUARED_NORM = 2.0**62
 _QUERIES_PER_SCAN = 128
@@ -86,31 +87,33 @@ class ApproximationFile:
         batches = dealt.groupBy(F.col("block").alias("batch")).agg(
             F.collect_list(F.struct("vec_id", "vector")).alias("queries")
         )
-        tasks, tile = min(sizing.MAX_TASKS, self.n_blocks * n_batches), ["block", "batch"]
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_lanes = min(self.n_blocks, max(math.ceil(cores / n_batches), math.ceil(self.n_blocks / BLOCKS_PER_TASK)))
 
         def for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-            return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).repartition(tasks, *tile)
+            repeated = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+            return repeated.repartition(min(sizing.MAX_TASKS, 2 * n_lanes * n_batches), "lane", "batch")
 
         def search_tiles(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in (row for batch in tiles for row in batch.to_struct_array()):
-                yield from _search_tile(own, k, skip_own_id)
+            for tile in (row for batch in tiles for row in batch.to_struct_array()):
+                yield from _search_tile(tile, k, skip_own_id)
 
-        tiles = for_each(self.blocks, "batch", n_batches).join(
-            for_each(batches, "block", self.n_blocks).hint("merge"), tile
-        )
+        blocks = for_each(self.blocks.withColumn("lane", F.col("block") % n_lanes), "batch", n_batches)
+        tiles = blocks.join(for_each(batches, "lane", n_lanes).hint("merge"), ["lane", "batch"])
         found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score long")
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        # Spark cuts each task's answers down to the best k of a query before this window's shuffle.
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows, each with a ``block`` chosen by its id, and the number of blocks."""
+    """One usable row per id, each with a ``block`` chosen by its id, and the number of blocks."""
     n_blocks = max(1, math.ceil(vectors.count() / block_size))
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM)).distinct()
-    return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")), n_blocks
+    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    unique = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return unique.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")), n_blocks
 
 
 def _as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
@@ -143,15 +146,13 @@ def _search_tile(tile: pa.StructScalar, k: int, skip_own_id: bool) -> Iterator[p
     centres, radii = (high + low).T / 2, (high - low).T / 2
     # Bounds are computed in doubles, and widened by more than their rounding error.
     radii += 1e-12 * exact.shape[1] * (np.abs(centres) + radii)
-    # Further vectors of one id may take up places, so as many more are returned.
-    wanted = k + len(ids) - len(np.unique(ids))
 
     for start in range(0, len(queries), _QUERIES_PER_SCAN):
         own_ids, own = query_ids[start : start + _QUERIES_PER_SCAN], queries[start : start + _QUERIES_PER_SCAN]
         middle, spread = own @ centres, np.abs(own) @ radii
         if skip_own_id:
             middle[own_ids[:, None] == ids] = -np.inf
-        found = [_refine(exact, *each, wanted) for each in zip(own, middle - spread, middle + spread, strict=True)]
+        found = [_refine(exact, *each, k) for each in zip(own, middle - spread, middle + spread, strict=True)]
         rows, scores = map(np.concatenate, zip(*found, strict=True))
         repeats = [len(own_rows) for own_rows, _ in found]
         yield pa.record_batch({"query_id": np.repeat(own_ids, repeats), "vec_id": ids[rows], "score": scores})

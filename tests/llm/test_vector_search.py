@@ -19,8 +19,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(rows, queries, k):
     answers = []
     for query_id, query in sorted(queries):
-        scores = [(sum(a * b for a, b in itertools.zip_longest(query, v, fillvalue=0)), n) for n, v in rows]
-        best = {vec_id: score for score, vec_id in sorted(scores) if vec_id != query_id}
+        others = {vec_id: vector for vec_id, vector in sorted(rows) if vec_id != query_id}
+        best = {n: sum(a * b for a, b in itertools.zip_longest(query, v, fillvalue=0)) for n, v in others.items()}
         ranked = sorted(best.items(), key=lambda item: (-item[1], item[0]))[:k]
         answers += [(query_id, rank, *item) for rank, item in enumerate(ranked, 1)]
     return answers
