@@ -6,6 +6,7 @@ any number of groups follows from the count of each size, and can be written dow
 
 from __future__ import annotations
 
+from bisect import insort
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -52,22 +53,20 @@ def even_shards(histogram: Mapping[int, int], n_shards: int) -> Plan:
 
 def _levelled(plan: Plan) -> Plan:
     """Best fit leaves all spare room in its last shards. Move small groups there while that narrows a gap."""
-    loads = list(map(_load, plan))
-    smallest = [min(shard, default=0) for shard in plan]
-    while True:
-        taker = min(range(len(plan)), key=loads.__getitem__)
-        givers = [shard for shard, load in enumerate(loads) if load - smallest[shard] > loads[taker]]
-        if not givers:
-            return plan
-        giver = max(givers, key=loads.__getitem__)
-        size = smallest[giver]
-        plan[giver][size] -= 1
-        plan[taker][size] += 1
-        loads[giver], loads[taker] = loads[giver] - size, loads[taker] + size
-        smallest[taker] = min(size, smallest[taker] or size)
-        if not plan[giver][size]:
-            del plan[giver][size]
-            smallest[giver] = min(plan[giver])
+    by_load = sorted((_load(counts), shard) for shard, counts in enumerate(plan))
+    while len(by_load) > 1:
+        (least, taker), (most, giver) = by_load[0], by_load.pop()
+        size = min(plan[giver], default=0)
+        # The least load never falls, so a shard that cannot give now never will.
+        if most - size > least:
+            plan[taker][size] += 1
+            plan[giver][size] -= 1
+            if not plan[giver][size]:
+                del plan[giver][size]
+            del by_load[0]
+            insort(by_load, (least + size, taker))
+            insort(by_load, (most - size, giver))
+    return plan
 
 
 def _load(counts: Mapping[int, int]) -> int:
