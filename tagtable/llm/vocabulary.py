@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import json
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -30,11 +31,13 @@ RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ID_TYPE = np.dtype("<u4")
 
 # Each Python worker remembers the ids of this many short words.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 _SHORT_WORD = 40
 
-# Which bytes are ASCII white space, and which can only begin a character that is no white space in Unicode.
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Classes of bytes. Ink can only begin a character that is no white space in Unicode.
+_IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./"))
 _IS_INK = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
@@ -70,7 +73,7 @@ class Vocabulary:
 
 @dataclass
 class _Encoder:
-    """Byte-level tokenizers never merge across the start of a word, so each distinct word is encoded only once."""
+    """Byte-level tokenizers never merge across the border of a word, so each distinct word is encoded only once."""
 
     encode_strings: Callable[[Sequence[str]], Iterable[Sequence[int]]]
     splits_at_words: bool
@@ -80,8 +83,7 @@ class _Encoder:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_at_words:
-            low = np.flatnonzero(data[:-1] <= 0x20)
-            is_cut[low] = _IS_BLANK[data[low]] & _IS_INK[data[low + 1]]
+            is_cut[_word_borders(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -103,6 +105,17 @@ class _Encoder:
 _encoders: dict[str, _Encoder] = {}
 
 
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Places where the split pattern always splits: at the last blank before ink, and at a mark after a letter."""
+    low = np.flatnonzero(data[1:-1] < ord("0")) + 1
+    return low[(_IS_BLANK[data[low]] & _IS_INK[data[low + 1]]) | (_IS_MARK[data[low]] & _IS_LETTER[data[low - 1]])]
+
+
+def _spans_words(added_token: dict) -> bool:
+    content = np.frombuffer(f"a{added_token['content']}a".encode(), np.uint8)
+    return added_token["lstrip"] or added_token["rstrip"] or len(_word_borders(content)) > 0
+
+
 def _json_encoder(content: str) -> _Encoder:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -115,7 +128,7 @@ def _json_encoder(content: str) -> _Encoder:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in settings["added_tokens"])
+        and not any(map(_spans_words, settings["added_tokens"]))
     )
 
     def encode_strings(strings: Sequence[str]) -> Iterable[Sequence[int]]:

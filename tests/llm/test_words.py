@@ -17,7 +17,7 @@ from tagtable.llm.words import BLANK_SEPARATED, Words
 from tests.llm.samples import words_of
 
 PARTS = [" ", "  ", "\n", "\t", "\v", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "a", "B", "'s", "é", "я"]
-PARTS += ["語", "😀", "7", ".", "abcdefgh", "abcdefgh" * 4, "<|endoftext|>"]
+PARTS += ["語", "😀", "7", ".", ",!", "'", "abcdefgh", "abcdefgh" * 4, "<|endoftext|>"]
 BATCHES = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), max_size=5)
 
 
