@@ -12,6 +12,7 @@ without an id. Of rows that share an id, the one with the greatest text counts.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,8 +27,8 @@ from tagtable.operators.skew import join_dimension
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# The holders of one shingle are compared in slices of about this many, each in a task of its own.
-SLICE_HOLDERS = 256
+# The holders of one shingle, and the partners of one set, are spread over tasks in slices of about this many.
+SLICE_SETS = 256
 
 
 def near_duplicate_groups(
@@ -83,24 +84,27 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two different sets."""
-        apart = self._prefix_entries().withColumns({"group": F.col("doc_id"), "hub_group": F.col("hub.doc_id")})
-        return self._verified(_pairs_across_groups(apart))
+        return self._verified(_pairs_across_groups(_contested(self._prefix_entries())))
 
     def components(self) -> DataFrame:
         """Label the connected components without comparing all pairs of a large group of near copies.
 
-        First each holder of a shingle is compared with that shingle's hub only, which connects nearly all of a group.
-        Then every candidate pair that still lies in two groups is compared. A pair left out could change nothing.
+        In a pass, each holder of a shingle is compared with that shingle's hubs only, and the groups that link are
+        merged. That connects nearly all near copies at once. When few comparisons are left, or passes stop helping,
+        every candidate pair that still lies in two groups is compared. A pair left out could change nothing.
         """
-        entries = self._prefix_entries()
-        own, hub = F.struct("doc_id", "size", "reach"), F.col("hub")
-        with_hubs = entries.where((F.col("doc_id") != hub.doc_id) & _can_link(own, hub))
-        roots = component_roots(self._verified(_pairs(with_hubs, own, hub)).select("first", "second"))
-
-        grouped = _with_root(_with_root(entries, roots, "doc_id", "group"), roots, "hub.doc_id", "hub_group")
-        undecided = write_step(_pairs_across_groups(grouped.where(F.col("doc_id") != hub.doc_id)))
-        if not undecided.isEmpty():
-            roots = component_roots(self._verified(undecided).select("first", "second").union(roots))
+        entries = _contested(self._prefix_entries())
+        roots = self.sets.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
+        work, work_before, affordable = _comparisons(entries), math.inf, entries.count()
+        while affordable < work <= work_before / 2:
+            with_hubs = entries.withColumn("hub", F.explode("hubs"))
+            roots = self._merged(roots, _candidates(with_hubs, F.col("set"), F.col("hub")))
+            remaining = entries.where(~F.array_contains("hubs.doc_id", F.col("set.doc_id"))).select("rank", "set")
+            regrouped = _with_root(remaining, roots, "set.doc_id", "group")
+            entries = _contested(regrouped.withColumn("set", F.col("set").withField("group", F.col("group"))))
+            work, work_before = _comparisons(entries), work
+        if work:
+            roots = self._merged(roots, _pairs_across_groups(entries))
         return self.label_documents(_with_root(self.sets, roots, "doc_id", "component_id"), "component_id")
 
     def label_documents(self, labelled_sets: DataFrame, label: str) -> DataFrame:
@@ -111,32 +115,43 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce(label, "doc_id").alias(label))
 
     def _prefix_entries(self) -> DataFrame:
-        """One row for each set and each ``rank`` that could be the first it shares with a similar set.
+        """One row for each ``set`` and each ``rank`` that could be the first it shares with a similar set.
 
-        ``reach`` is the size of the largest such partner, given how few shingles follow that rank. The ``hub`` of a
-        rank is its holder with the commonest shingles, which is the likeliest original of a group of edited copies.
+        ``reach`` is the size of the largest such partner, given how few shingles follow that rank.
         """
         part, whole = self.threshold.as_integer_ratio()
         ranked = self.segmented.withColumn("ranks", F.flatten("segments")).withColumn("shared", F.size("ranks"))
         prefix = F.expr(f"slice(ranks, 1, int(shared - (size * {part} + {whole - 1}) div {whole} + 1))")
         entries = ranked.select("doc_id", "size", "commonness", "shared", F.posexplode(prefix).alias("place", "rank"))
-        entries = entries.withColumn("reach", F.expr(f"bigint(shared - place) * {whole + part} div {part} - size"))
-        per_rank = entries.groupBy("rank").agg(
-            F.count("*").alias("holders"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.min_by(F.struct("doc_id", "size", "reach"), F.struct(-F.col("commonness"), "doc_id")).alias("hub"),
-        )
-        has_partner = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        useful = join_dimension(entries, write_step(per_rank.where(F.col("holders") > 1)), ["rank"]).where(has_partner)
-        return write_step(useful.select("rank", "holders", "hub", "doc_id", "size", "reach"))
+        reach = F.expr(f"bigint(shared - place) * {whole + part} div {part} - size").alias("reach")
+        own = F.struct("doc_id", "size", "commonness", reach, F.col("doc_id").alias("group"))
+        return entries.select("rank", own.alias("set"))
+
+    def _merged(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        return component_roots(self._verified(pairs).select("first", "second").union(roots))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Count each pair's overlap fragment by fragment, sum the counts, and keep the pairs that link."""
-        segments = self.segmented.select("doc_id", "size", F.explode("segments").alias("segment"))
-        segments = segments.withColumn("fragment", shingles.fragment_of(F.col("segment")))
-        first, second = (segments.toDF(n, f"{n}_size", f"{n}_segment", "fragment") for n in ("first", "second"))
-        aligned = pairs.join(second, "second").join(first, ["first", "fragment"])
+        """Count each pair's overlap fragment by fragment, sum the counts, and keep the pairs that link.
+
+        The segments of a set with many partners are repeated, once for each slice of its partners.
+        """
+        pairs = write_step(pairs)
+        partners = pairs.select(F.explode(F.array("first", "second")).alias("doc_id")).groupBy("doc_id").count()
+        busy, slices = write_step(partners.where(F.col("count") > SLICE_SETS)), _slices(F.coalesce("count", F.lit(1)))
+        segments = (
+            join_dimension(self.segmented, busy, ["doc_id"], "left", ["doc_id"])
+            .select("doc_id", "size", "segments", _each_slice(slices))
+            .withColumn("segments", F.explode("segments"))
+            .withColumn("fragment", shingles.fragment_of(F.col("segments")))
+        )
+        sides = {}
+        for side, other in (("first", "second"), ("second", "first")):
+            counted = join_dimension(pairs, busy.withColumnRenamed("doc_id", side), [side], "left", [other])
+            pairs = counted.withColumn(f"{side}_slice", F.pmod(F.xxhash64(other), slices)).drop("count")
+            sides[side] = segments.toDF(side, f"{side}_size", f"{side}_segment", f"{side}_slice", "fragment")
+        aligned = pairs.join(sides["second"], ["second", "second_slice"])
+        aligned = aligned.join(sides["first"], ["first", "first_slice", "fragment"])
+
         partial_overlap = F.size(F.array_intersect("first_segment", "second_segment"))
         sizes = (F.col("first_size") + F.col("second_size")).alias("sizes")
         summed = aligned.groupBy("first", "second", sizes).agg(F.sum(partial_overlap).alias("overlap"))
@@ -145,25 +160,59 @@ class JaccardJoin:
         return linked.select("first", "second", "overlap", (overlap / union).alias("jaccard"))
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets are in different groups. One of the two must be outside its hub's group."""
-    slices, entry = F.ceil(F.col("holders") / SLICE_HOLDERS), F.struct("doc_id", "size", "reach", "group")
-    outsiders = entries.where(F.col("group") != F.col("hub_group")).select(
-        "rank", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), entry.alias("one")
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries that may yet link two groups, with their rank's ``holders``, largest group and two ``hubs``.
+
+    Both hubs are from smallest groups. One has the commonest shingles, which makes it the likeliest original of edited
+    copies. The other is drawn by its hash, which makes it likely to be one of them if they are many.
+    """
+    own = F.col("set")
+    per_group = entries.groupBy("rank", own.group.alias("group")).agg(
+        F.count("*").alias("holders"),
+        F.min(own["size"]).alias("least_size"),
+        F.max(own.reach).alias("most_reach"),
+        F.min_by(own, F.struct(-own.commonness, own.doc_id)).alias("set"),
     )
-    holders = entries.select("rank", F.pmod(F.xxhash64("doc_id"), slices).alias("slice"), entry.alias("other"))
-    one, other = F.col("one"), F.col("other")
-    met = outsiders.join(holders, ["rank", "slice"]).where((one.group != other.group) & _can_link(one, other))
-    return _pairs(met, one, other)
+    merits = -own.commonness, F.xxhash64(own.doc_id)
+    per_rank = per_group.groupBy("rank").agg(
+        F.count("*").alias("groups"),
+        F.sum("holders").alias("holders"),
+        F.min("least_size").alias("least_size"),
+        F.max("most_reach").alias("most_reach"),
+        F.max_by("group", F.struct("holders", "group")).alias("main_group"),
+        F.array(*(F.min_by(own, F.struct("holders", merit, own.doc_id)) for merit in merits)).alias("hubs"),
+    )
+    joined = join_dimension(entries, write_step(per_rank.where(F.col("groups") > 1)), ["rank"])
+    has_partner = (own.reach >= F.col("least_size")) & (own["size"] <= F.col("most_reach"))
+    return write_step(joined.where(has_partner).select("rank", "set", "holders", "main_group", "hubs"))
+
 
+def _comparisons(entries: DataFrame) -> float:
+    """How many pairs ``_pairs_across_groups`` would look at."""
+    outsiders = entries.where(F.col("set.group") != F.col("main_group"))
+    return outsiders.agg(F.sum(F.col("holders").cast("double") - 1)).first()[0] or 0
 
-def _can_link(one: Column, other: Column) -> Column:
-    return (one["size"] <= other.reach) & (other["size"] <= one.reach)
+
+def _pairs_across_groups(entries: DataFrame) -> DataFrame:
+    """All candidate pairs whose sets are in different groups. One of the two must be outside the largest group."""
+    slices, own = _slices(F.col("holders")), F.col("set")
+    outsiders = entries.where(own.group != F.col("main_group")).select("rank", _each_slice(slices), own.alias("one"))
+    holders = entries.select("rank", F.pmod(F.xxhash64(own.doc_id), slices).alias("slice"), own.alias("other"))
+    return _candidates(outsiders.join(holders, ["rank", "slice"]), F.col("one"), F.col("other"))
 
 
-def _pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+def _candidates(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    can_link = (one.group != other.group) & (one["size"] <= other.reach) & (other["size"] <= one.reach)
     ids = one.doc_id, other.doc_id
-    return rows.select(F.least(*ids).alias("first"), F.greatest(*ids).alias("second")).distinct()
+    return rows.where(can_link).select(F.least(*ids).alias("first"), F.greatest(*ids).alias("second")).distinct()
+
+
+def _slices(count: Column) -> Column:
+    return F.ceil(count / SLICE_SETS)
+
+
+def _each_slice(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:

@@ -12,14 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtable import sizing
 from tagtable.llm.arrays import flat_bytes, run_offsets, scramble
 
 SCHEMA = "bucket bigint, records binary, strings binary"
 
-MIN_BUCKETS = 128
 BUCKETS_PER_TASK = 8
 
 
@@ -30,8 +30,10 @@ class Parcel(NamedTuple):
     strings: bytes
 
 
-def bucket_count(total: int, per_bucket: int) -> int:
-    return max(MIN_BUCKETS, math.ceil(total / per_bucket))
+def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
+    """Enough buckets to bound each one's share, and to give every core a task."""
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / per_bucket / BUCKETS_PER_TASK))
+    return tasks * BUCKETS_PER_TASK
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -61,9 +63,10 @@ def map_buckets(
         for _, own in itertools.groupby(rows, key=lambda row: row[0]):
             yield from handle(Parcel(expand(records), strings and expand(strings)) for _, records, strings in own)
 
-    cores = parcels.sparkSession.sparkContext.defaultParallelism
-    tasks = min(sizing.MAX_TASKS, max(cores, buckets // BUCKETS_PER_TASK))
-    return parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
+    # Buckets are dealt out in turn. Hashing so few of them would give some tasks twice their share.
+    tasks = min(sizing.MAX_TASKS, math.ceil(buckets / BUCKETS_PER_TASK))
+    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
 
 
 def _compressed(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtable.llm import parcels
-from tagtable.llm.arrays import list_array, offsets_of, ranges, run_offsets, struct_array
+from tagtable.llm import hot_values, parcels
+from tagtable.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from tagtable.llm.parcels import Parcel
 from tagtable.llm.words import BLANK_SEPARATED_LOWER, Words, window_hashes
 
@@ -29,11 +29,9 @@ FRAGMENT_SHIFT = FINGERPRINT_BITS - 2
 
 POSTINGS_PER_BUCKET = 2**19
 
-# Up to MAX_HOT shingles with at least HOT_DOCUMENTS holders are counted ahead, so that no bucket gets all their holders.
+# Shingles with at least this many holders are counted ahead, so that no bucket gets all their holders.
 HOT_DOCUMENTS = 1_000
-MAX_HOT = 2**19
 
-_CROWD_IN_A_BATCH = 3
 _POSTING = np.dtype([("value", "<i8"), ("doc_id", "<i8")])
 
 
@@ -47,8 +45,7 @@ def describe_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             fingerprints, offsets = _shingle_sets(batch["text"], shingle_words)
             digests = [xxhash.xxh3_128_digest(fingerprints[a:b]) for a, b in itertools.pairwise(offsets.tolist())]
-            distinct, holders = np.unique(fingerprints, return_counts=True)
-            crowded = struct_array(fingerprint=distinct, holders=holders).filter(holders >= _CROWD_IN_A_BATCH)
+            crowded = hot_values.crowded_in_batch(fingerprints).to_struct_array()
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.diff(offsets),
@@ -56,7 +53,7 @@ def describe_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
                 "crowded": list_array(crowded, np.append(np.zeros(len(batch), int), len(crowded))),
             })
 
-    schema = "doc_id long, n_shingles long, digest binary, crowded array<struct<fingerprint: long, holders: long>>"
+    schema = f"doc_id long, n_shingles long, digest binary, crowded array<struct<{hot_values.SCHEMA}>>"
     return texts.mapInArrow(describe, schema)
 
 
@@ -69,8 +66,9 @@ def segment_sets(
     the threshold. ``size`` still counts all shingles. ``commonness`` is their mean frequency class.
     """
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = parcels.bucket_count(total, POSTINGS_PER_BUCKET)
-    hot = texts.sparkSession.sparkContext.broadcast(_hot_ranks(described))
+    buckets = parcels.bucket_count(texts.sparkSession, total, POSTINGS_PER_BUCKET)
+    crowded = described.select(F.inline("crowded"))
+    hot = texts.sparkSession.sparkContext.broadcast(hot_values.hottest(crowded, HOT_DOCUMENTS))
     send = partial(_send_postings, shingle_words=shingle_words, hot=hot, buckets=buckets)
     postings = texts.where(F.col("doc_id").isNotNull()).mapInArrow(send, parcels.SCHEMA)
     ranks = parcels.map_buckets(postings, buckets, partial(_rank_postings, buckets=buckets), parcels.SCHEMA)
@@ -104,13 +102,6 @@ def _rank(fingerprints: np.ndarray, holders: np.ndarray) -> np.ndarray:
     return fingerprints | (np.frexp(holders)[1].astype(np.int64) << FINGERPRINT_BITS)
 
 
-def _hot_ranks(described: DataFrame) -> np.ndarray:
-    """The ranks of the hottest shingles. Their counts are lower bounds, which can change the order but no result."""
-    counts = described.select(F.inline("crowded")).groupBy("fingerprint").agg(F.sum("holders").alias("holders"))
-    hottest = counts.where(F.col("holders") >= HOT_DOCUMENTS).orderBy(F.desc("holders"), "fingerprint").limit(MAX_HOT)
-    return _rank(*(column.to_numpy() for column in hottest.toArrow().columns))
-
-
 def _pack(keys: np.ndarray, values: np.ndarray, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
     postings = np.empty(len(values), _POSTING)
     postings["value"], postings["doc_id"] = values, doc_ids
@@ -125,14 +116,16 @@ def _unpack(received: Iterator[Parcel]) -> tuple[np.ndarray, np.ndarray]:
 def _send_postings(
     batches: Iterator[pa.RecordBatch], shingle_words: int, hot: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each fingerprint to its bucket to be counted. Hot ones have their rank already, and go by document."""
-    hot_ranks = hot.value[np.argsort(hot.value % 2**FINGERPRINT_BITS)]
-    hot_fingerprints = np.append(hot_ranks % 2**FINGERPRINT_BITS, 2**FINGERPRINT_BITS)
+    """Send each fingerprint to its bucket to be counted. Hot ones get their rank here, and go by document.
+
+    Their counts are lower bounds, which can change the global order but no result.
+    """
+    hot_fingerprints, hot_ranks = hot.value[0], _rank(*hot.value)
     for batch in batches:
         values, offsets = _shingle_sets(batch["text"], shingle_words)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-        places = np.searchsorted(hot_fingerprints, values)
-        is_hot = hot_fingerprints[places] == values
+        places = hot_values.places_in(hot_fingerprints, values)
+        is_hot = places >= 0
         values[is_hot] = hot_ranks[places[is_hot]]
         yield _pack(np.where(is_hot, doc_ids, values), values, doc_ids, buckets)
 

@@ -72,7 +72,7 @@ def _repeated_spans(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
     text = F.col("text").cast("string").alias("text")
     texts = docs.select(corpus.doc_id(), text).dropna()
     size = sizing.input_bytes(texts) or texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parcels.bucket_count(size, INPUT_BYTES_PER_BUCKET)
+    buckets = parcels.bucket_count(docs.sparkSession, size, INPUT_BYTES_PER_BUCKET)
     sent = texts.mapInArrow(partial(_send, window=window, minimiser=minimiser, buckets=buckets), parcels.SCHEMA)
     return parcels.map_buckets(sent, buckets, partial(_judge_bucket, window=window), "doc_id long, start int, end int")
 

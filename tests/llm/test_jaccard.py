@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tagtable.llm import jaccard, shingles
+from tagtable.llm import hot_values, jaccard, shingles
 from tagtable.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, edited, prose, texts, with_clashing_columns
@@ -53,8 +53,8 @@ def test_components_match_brute_force(spark):
 
 def test_components_are_the_same_when_shingles_are_hot_and_lists_are_sliced(spark, monkeypatch):
     monkeypatch.setattr(shingles, "HOT_DOCUMENTS", 10)
-    monkeypatch.setattr(shingles, "MAX_HOT", 60)
-    monkeypatch.setattr(jaccard, "SLICE_HOLDERS", 4)
+    monkeypatch.setattr(hot_values, "MAX_HOT", 60)
+    monkeypatch.setattr(jaccard, "SLICE_SETS", 4)
     docs = tangled_corpus(2)
     assert rows_of(near_duplicate_groups(texts(spark, docs.items()), 0.85, 3)) == components(docs, 85, 3)
 
@@ -71,7 +71,8 @@ def test_pairs_lose_no_link_between_different_sets(spark, at_scale):
     assert rows_of(members) == sorted((doc_id, len(own), first_with.get(own, doc_id)) for doc_id, own in sets.items())
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("has_original", [True, False])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, has_original):
     rng, compared, verify = random.Random(4), [], JaccardJoin._verified
     original = prose(rng, 150)
 
@@ -80,9 +81,12 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    docs = texts(spark, enumerate([*(edited(rng, original, 2) for _ in range(1000)), original]))
-    assert rows_of(near_duplicate_groups(docs).select("component_id").distinct()) == [(0,)]
-    assert sum(compared) < 3000
+    copies = [edited(rng, original, 2) for _ in range(1000)]
+    # Excerpts have the commonest shingles but link with no copy, so they make poor hubs.
+    others = [original] if has_original else [" ".join(original.split()[n : n + 8]) for n in range(0, 142, 2)]
+    groups = near_duplicate_groups(texts(spark, enumerate(copies + others)))
+    assert rows_of(groups.where("doc_id < 1000").select("component_id").distinct()) == [(0,)]
+    assert sum(compared) < (3000 if has_original else 20_000)
 
 
 def test_dropping_at_the_exact_threshold_with_odd_ids_and_columns(spark):
