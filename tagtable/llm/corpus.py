@@ -37,7 +37,7 @@ def spare_name(frame: DataFrame, purpose: str) -> str:
 
 
 def with_computed(frame: DataFrame, compute: Callable[..., pa.Array], schema: str, *inputs: Column) -> DataFrame:
-    """Add or replace the columns of ``schema``, which ``compute`` makes as a struct from Arrow batches of the inputs."""
+    """Add or replace the columns of ``schema``, which ``compute`` makes as a struct from batches of the inputs."""
     prepare_executors(frame.sparkSession)
     fields, result = StructType.fromDDL(schema), spare_name(frame, "result")
     # The mark only keeps the optimiser from copying the call into a later filter and running it twice.

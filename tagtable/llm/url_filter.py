@@ -1,7 +1,7 @@
 """Allowing or blocking pages by their URL: explicit rules first, and gradient-boosted trees for all the rest.
 
-The host runs from the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased. The path runs from there
-up to ``?``, ``#`` or the end. Both are empty for a null URL and for one without ``://``.
+The host runs from the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased. The path runs from
+there up to ``?``, ``#`` or the end. Both are empty for a null URL and for one without ``://``.
 """
 
 from __future__ import annotations

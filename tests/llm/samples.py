@@ -20,7 +20,8 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "1234 !!", "one", "a\u00a0b \x00 c\x1fd 😀 e\u0301", "x" * 300, " lead  and trail \r\n"]
 
 # Names that operators use for their own working or result columns, and two that need quoting.
-CLASHING = ["row", "key", "_key", "_result", "_starts", "count", "size", "bucket", "score", "rank", "draw", "a.b", "c d"]
+CLASHING = ["row", "key", "_key", "_result", "_starts", "count", "size", "bucket", "score", "rank", "draw"]
+CLASHING += ["a.b", "c d"]
 
 
 def prose(rng: random.Random, n_words: int, lang: str = "south") -> str:

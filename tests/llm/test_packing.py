@@ -57,7 +57,8 @@ def test_sequences_hold_every_token_of_every_document(spark):
     docs = dict(enumerate(bodies + [prose(rng, rng.randint(1, 40)) for _ in range(200)])) | {None: "no id"}
     pieces = cut_documents(with_clashing_columns(texts(spark, docs.items())), Vocabulary.load(spark, VOCABULARY), 64)
     packed = pack_pieces(pieces, capacity=64, pool_pieces=200)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     restored = defaultdict(list)
     for row in packed.orderBy("piece").collect():

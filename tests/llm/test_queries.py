@@ -70,7 +70,8 @@ def test_piece_checksums(spark, planted_dir, tokenizer):
 
 
 def test_contamination_secret_and_shard_reports(spark, planted_dir):
-    assert rows_of(queries.benchmark_contamination(spark, planted_dir).where("contaminated").select("doc_id")) == [(24,)]
+    contaminated = queries.benchmark_contamination(spark, planted_dir).where("contaminated")
+    assert rows_of(contaminated.select("doc_id")) == [(24,)]
 
     spans = "assign:7:31,hex:7:31"
     secrets = {row[0]: row[1:] for row in queries.secret_spans(spark, planted_dir).collect()}

@@ -55,7 +55,8 @@ def test_random_strings_are_found_without_any_keyword(spark, vocabulary):
     alphabets = [letters + string.digits, letters + string.digits + "+/", string.ascii_uppercase + "234567", letters]
     keys = ["".join(rng.choices(alphabet, k=rng.randint(28, 60))) for alphabet in alphabets for _ in range(100)]
     found = scanned(spark, vocabulary, [f"né 😀 {key} then" for key in keys])
-    assert sum(spans == [("random", 5, 5 + len(key))] for key, spans in zip(keys, found, strict=True)) >= 0.97 * len(keys)
+    n_found = sum(spans == [("random", 5, 5 + len(key))] for key, spans in zip(keys, found, strict=True))
+    assert n_found >= 0.97 * len(keys)
 
 
 def test_words_names_digests_and_identifiers_are_left_alone(spark, vocabulary):
@@ -79,7 +80,8 @@ def test_redaction_masks_overlaps_once_and_leaves_nothing_to_find(spark, vocabul
     masked = redact_secrets(docs, vocabulary)
     clean = f'{filler} token = "<SECRET>" é <SECRET>'
     assert masked.columns == docs.columns
-    assert rows_of(masked.select("doc_id", "text")) == [(None, "passwd:<SECRET>"), *[(1, clean)] * 2, (2, None), (3, "")]
+    expected = [(None, "passwd:<SECRET>"), (1, clean), (1, clean), (2, None), (3, "")]
+    assert rows_of(masked.select("doc_id", "text")) == expected
     assert [row.secrets for row in scan_secrets(masked, vocabulary).collect()] == [[]] * 5
 
 
