@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset fold
 that they were given. Any stage accepts an empty table, repeated rows, and nulls in any column.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tagtable.llm.corpus import read_table, spare_name
 from tagtable.llm.language_id import LanguageModel
 from tagtable.llm.runtime import write_step
 from tagtable.llm.vocabulary import Vocabulary
+from tagtable.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_step(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus for training.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one Parquet row per training sequence")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session("corpus-pipeline"), args.data_dir)).write.parquet(args.output)
