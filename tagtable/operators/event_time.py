@@ -68,8 +68,8 @@ def apply_sightings(devices: DataFrame, arrived: DataFrame) -> DataFrame:
         return F.col(name).isNotNull() & ~is_true(F.col(name) <= F.col(f"_{name}"))
 
     def marked(name: str, is_known: bool) -> Column:
-        known = F.lit(is_known).alias("is_known")
-        return F.transform(or_empty(name), lambda one: F.struct(*_fields(one, "tag", "at"), known, *_fields(one, "held")))
+        mentions, known = or_empty(name), F.lit(is_known).alias("is_known")
+        return F.transform(mentions, lambda one: F.struct(*_fields(one, "tag", "at"), known, *_fields(one, "held")))
 
     def is_last_of_its_tag(mention: Column, place: Column) -> Column:
         return ~F.get("_sorted", place + 1)["tag"].eqNullSafe(mention["tag"])

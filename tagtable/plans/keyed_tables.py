@@ -183,7 +183,8 @@ def partition_slice(
     spark: SparkSession, data_dir: str, playlist: str = PLAYLIST, prefix: tuple[str, ...] = ("Interlude",)
 ) -> DataFrame:
     """One playlist read twice: whole, and narrowed by leading values of title, album and artist."""
-    return clustering_range_read(spark, data_dir, {"partition": KeyRange(playlist), "prefix": KeyRange(playlist, prefix)})
+    reads = {"partition": KeyRange(playlist), "prefix": KeyRange(playlist, prefix)}
+    return clustering_range_read(spark, data_dir, reads)
 
 
 def clustering_range_read(spark: SparkSession, data_dir: str, reads: Mapping[str, KeyRange] = RANGE_READS) -> DataFrame:

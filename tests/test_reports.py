@@ -74,7 +74,8 @@ def test_a_load_window_includes_its_start_and_ties_go_to_the_later_sample(spark)
 
 def test_a_change_that_is_undone_within_a_day_does_not_show(spark):
     started = runs(spark, (0, "p"), (DAY - 0.000001, "p"), (DAY, "p"))
-    records = feed(spark, (1, "overwrite", "d", "brief,new"), (2, "overwrite", "d", "old,new"), (3, "remove", "d", "old"))
+    first_day = [(1, "overwrite", "d", "brief,new"), (2, "overwrite", "d", "old,new")]
+    records = feed(spark, *first_day, (3, "remove", "d", "old"))
     devices = frame(spark, DEVICES, [("d", ["old"], 1), ("e", ["old"], 1)])
     expected = [(date(2024, 3, 1), "new", 1, 0, 1), (date(2024, 3, 2), "old", 0, 1, 1)]
     assert rows_of(changes.daily_audience_size(devices, records, started)) == expected
@@ -106,7 +107,8 @@ def test_what_each_provider_adds(spark):
 
 def test_each_miss_gets_its_first_reason(spark):
     devices = frame(spark, DEVICES, [("Cc03", None, 1), ("dd04", None, 1)])
-    lines = frame(spark, SCHEMAS["id_lines"], [("l", line) for line in ("CC03", ' "dd04",1', "ee05", "ff06", "dd04", "x")])
+    listed = ("CC03", ' "dd04",1', "ee05", "ff06", "dd04", "x")
+    lines = frame(spark, SCHEMAS["id_lines"], [("l", line) for line in listed])
     reasons = lists.lookup_miss_reasons(devices, lines, feed(spark, (1, "add", "ee05", "a"), (1, "add", "cc03", "a")))
     assert [reason for *_, reason in rows_of(reasons)] == ["dirty_line", "stored_case", "not_loaded", "unknown"]
 
