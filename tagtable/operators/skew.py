@@ -76,13 +76,26 @@ def join_dimension(
     """Join rows whose keys may be hot to a frame with one row per key (inner, left, left_semi or left_anti).
 
     A dimension whose files are small is broadcast, so it must not be larger than the files it is made from.
-    Otherwise each hot key's facts are salted, and only the hot keys' dimension rows are repeated for every salt.
+    Otherwise this is ``join_salted``.
+    """
+    if sizing.is_small(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return join_salted(facts, dimension, keys, how, identity)
+
+
+def join_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    identity: Sequence[str] | None = None,
+) -> DataFrame:
+    """A shuffle join in which each hot key's facts are salted, and only its dimension row is repeated for every salt.
+
     The salt comes from the ``identity`` columns (by default all of them) and from the row's input partition, which
     parts exact copies too and is the same when a lost task is run again.
     """
     keys = list(keys)
-    if sizing.is_small(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
     hot = find_hot_groups(facts, keys, F.monotonically_increasing_id())
     if hot is None:
         return facts.join(dimension, keys, how)
