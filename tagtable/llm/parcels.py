@@ -2,6 +2,9 @@
 
 A Spark row for each word of a corpus would cost several times the corpus in shuffle bytes. So a task packs the records
 of one batch that go to the same bucket into one row. Buckets are many and small, and a task reads them one at a time.
+
+Parcels get smaller, and compress less, as a corpus needs more buckets. Executors with memory to spare can offset that
+with larger Arrow batches and a larger ``spark.tagtable.bytesPerTask``, which bounds the memory for one bucket.
 """
 
 import itertools
@@ -30,10 +33,10 @@ class Parcel(NamedTuple):
     strings: bytes
 
 
-def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
-    """Enough buckets to bound each one's share, and to give every core a task."""
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / per_bucket / BUCKETS_PER_TASK))
-    return tasks * BUCKETS_PER_TASK
+def bucket_count(spark: SparkSession, working_bytes: int) -> int:
+    """Enough buckets to give every core a task, and to bound the memory that handling one of them takes."""
+    needed = working_bytes / sizing.setting(spark, sizing.BYTES_PER_TASK)
+    return BUCKETS_PER_TASK * max(spark.sparkContext.defaultParallelism, math.ceil(needed / BUCKETS_PER_TASK))
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -27,7 +27,7 @@ FINGERPRINT_BITS = 56
 # Each frequency class is cut into four fragments.
 FRAGMENT_SHIFT = FINGERPRINT_BITS - 2
 
-POSTINGS_PER_BUCKET = 2**19
+WORKING_BYTES_PER_SHINGLE = 128
 
 # Shingles with at least this many holders are counted ahead, so that no bucket gets all their holders.
 HOT_DOCUMENTS = 1_000
@@ -66,7 +66,7 @@ def segment_sets(
     the threshold. ``size`` still counts all shingles. ``commonness`` is their mean frequency class.
     """
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = parcels.bucket_count(texts.sparkSession, total, POSTINGS_PER_BUCKET)
+    buckets = parcels.bucket_count(texts.sparkSession, total * WORKING_BYTES_PER_SHINGLE)
     crowded = described.select(F.inline("crowded"))
     hot = texts.sparkSession.sparkContext.broadcast(hot_values.hottest(crowded, HOT_DOCUMENTS))
     send = partial(_send_postings, shingle_words=shingle_words, hot=hot, buckets=buckets)

@@ -5,6 +5,9 @@ window's *minimiser* is the least hash among its short word grams, so equal wind
 neighbouring windows mostly share one. A run of windows with one minimiser, a *super-k-mer*, travels as a single string
 to that minimiser's bucket. There all occurrences of a window meet, and sorting finds the earliest. Hashes only route
 and pre-sort: every removal rests on a comparison of the words' bytes.
+
+A common phrase would send all the different windows around it to one bucket. So minimisers are counted first, and the
+windows of the hottest ones travel singly, each to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
-from tagtable.llm import corpus, parcels
+from tagtable.llm import corpus, hot_values, parcels
 from tagtable.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets, struct_array
 from tagtable.llm.parcels import Parcel
 from tagtable.llm.runtime import prepare_executors, write_step
@@ -29,7 +33,10 @@ from tagtable.llm.words import BLANK_SEPARATED, Words, window_hashes
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 4
 
-INPUT_BYTES_PER_BUCKET = 2**20
+WORKING_BYTES_PER_STORED_BYTE = 64
+
+# A minimiser is hot from this many super-k-mers on, which is about a tenth of a bucket.
+HOT_SUPER_KMERS = 5_000
 
 # A bucket that grows beyond this drops the copies among what it holds before it reads on.
 HELD_BYTES = 16 * 2**20
@@ -72,8 +79,11 @@ def _repeated_spans(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
     text = F.col("text").cast("string").alias("text")
     texts = docs.select(corpus.doc_id(), text).dropna()
     size = sizing.input_bytes(texts) or texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parcels.bucket_count(docs.sparkSession, size, INPUT_BYTES_PER_BUCKET)
-    sent = texts.mapInArrow(partial(_send, window=window, minimiser=minimiser, buckets=buckets), parcels.SCHEMA)
+    buckets = parcels.bucket_count(docs.sparkSession, size * WORKING_BYTES_PER_STORED_BYTE)
+    crowded = texts.mapInArrow(partial(_count_minimisers, window=window, minimiser=minimiser), hot_values.SCHEMA)
+    hot = docs.sparkSession.sparkContext.broadcast(hot_values.hottest(crowded, HOT_SUPER_KMERS)[0])
+    send = partial(_send, window=window, minimiser=minimiser, hot=hot, buckets=buckets)
+    sent = texts.mapInArrow(send, parcels.SCHEMA)
     return parcels.map_buckets(sent, buckets, partial(_judge_bucket, window=window), "doc_id long, start int, end int")
 
 
@@ -116,16 +126,34 @@ class _SuperKmers:
         return _merged(spans[_has_earlier_document(codes, spans["doc_id"])])
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int, minimiser: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _minimisers(word_hashes: np.ndarray, window: int, minimiser: int) -> np.ndarray:
+    """The minimiser of the window that starts at each word."""
+    grams = window_hashes(word_hashes, range(minimiser))
+    least = grams.copy()
+    for distance in range(1, window - minimiser + 1):
+        np.minimum(least[:-distance], grams[distance:], out=least[:-distance])
+    return least
+
+
+def _count_minimisers(batches: Iterator[pa.RecordBatch], window: int, minimiser: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = Words.split(batch["text"], BLANK_SEPARATED)
+        owners, first_words = words.windows(window)
+        keys = _minimisers(words.hashes(), window, minimiser)[first_words]
+        yield hot_values.crowded_in_batch(keys[run_offsets(keys, owners)[:-1]])
+
+
+def _send(
+    batches: Iterator[pa.RecordBatch], window: int, minimiser: int, hot: Broadcast, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """Cut texts into super-k-mers. A hot passage leaves each batch once, as its later copies are settled here."""
     for batch in batches:
         words = Words.split(batch["text"], BLANK_SEPARATED).single_spaced()
-        owners, first_words = words.windows(window)
-        grams = window_hashes(words.hashes(), range(minimiser))
-        least = grams.copy()
-        for distance in range(1, window - minimiser + 1):
-            np.minimum(least[:-distance], grams[distance:], out=least[:-distance])
-        runs = run_offsets(least[first_words], owners)
+        (owners, first_words), hashes = words.windows(window), words.hashes()
+        keys = _minimisers(hashes, window, minimiser)[first_words]
+        if (is_hot := hot_values.places_in(hot.value, keys) >= 0).any():
+            keys[is_hot] = window_hashes(hashes, range(window))[first_words[is_hot]]
+        runs = run_offsets(keys, owners)
         owners, first_words, lengths = owners[runs[:-1]], first_words[runs[:-1]], np.diff(runs) + window - 1
 
         strings, spans = words.passages(first_words, lengths), np.empty(len(owners), _SPAN)
@@ -135,7 +163,7 @@ def _send(batches: Iterator[pa.RecordBatch], window: int, minimiser: int, bucket
         spans["n_bytes"] = pc.binary_length(strings)
 
         is_repeat = _SuperKmers(spans, strings).is_repeat()
-        bucket, settled = parcels.bucket_of(least[first_words], buckets), _merged(spans[is_repeat])
+        bucket, settled = parcels.bucket_of(keys[runs[:-1]], buckets), _merged(spans[is_repeat])
         yield parcels.pack(bucket[~is_repeat], spans[~is_repeat], strings.filter(~is_repeat))
         yield parcels.pack(parcels.bucket_of(settled["doc_id"], buckets), settled)
 

@@ -1,7 +1,9 @@
 """Removing repeated passages, against a dictionary of all windows."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
@@ -12,6 +14,8 @@ from tagtable.llm.substrings import remove_repeated_passages
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, edited, prose, texts, with_clashing_columns, words_of
 
+NOTHING_HOT = SimpleNamespace(value=np.empty(0, np.int64))
+
 
 def kept_words(docs: dict, window: int) -> dict:
     earliest, kept = {}, {}
@@ -24,8 +28,9 @@ def kept_words(docs: dict, window: int) -> dict:
     return kept
 
 
-@pytest.mark.parametrize(("window", "minimiser"), [(13, 4), (3, 1), (1, 4)])
-def test_matches_brute_force(spark, window, minimiser):
+@pytest.mark.parametrize(("window", "minimiser", "hot_from"), [(13, 4, 5000), (13, 4, 10), (3, 1, 50), (1, 4, 5000)])
+def test_matches_brute_force(spark, monkeypatch, window, minimiser, hot_from):
+    monkeypatch.setattr(substrings, "HOT_SUPER_KMERS", hot_from)
     rng = random.Random(window)
     passage, long_text = prose(rng, 60), prose(rng, 30_000)
     rows = [*ODD_TEXTS, *[passage] * 40, long_text, edited(rng, long_text, 900), "la " * 500, "la " * 20]
@@ -43,7 +48,8 @@ def test_matches_brute_force(spark, window, minimiser):
 
 
 def test_keeps_layout_and_other_columns_and_settles_odd_ids(spark):
-    rows = [(1, "a b c"), (2, " x\n\na  b c\ty a b c"), (3, "a b c"), (3, "a b c"), (3, "A"), (None, "a b c"), (4, None)]
+    rows = [(1, "a b c"), (2, " x\n\na  b c\ty a b c"), (3, "a b c"), (3, "a b c"), (3, "A")]
+    rows += [(None, "a b c"), (4, None)]
     docs = with_clashing_columns(texts(spark, rows), "n_words")
     result = remove_repeated_passages(docs, window=3)
     assert result.columns == [*docs.columns, "n_removed"]
@@ -65,7 +71,7 @@ def test_a_hot_passage_leaves_each_batch_once_and_its_bucket_sheds_the_copies(mo
     monkeypatch.setattr(substrings, "HELD_BYTES", 200)
     passage, expand = prose(random.Random(1), 13), zstandard.ZstdDecompressor().decompress
     batches = [pa.record_batch({"doc_id": range(n, n + 50), "text": [passage] * 50}) for n in range(450, -1, -50)]
-    sent = [row for batch in substrings._send(batches, 13, 4, buckets=1) for row in batch.to_pylist()]
+    sent = [row for batch in substrings._send(batches, 13, 4, NOTHING_HOT, buckets=1) for row in batch.to_pylist()]
     received = [Parcel(expand(row["records"]), row["strings"] and expand(row["strings"])) for row in sent]
     assert b"".join(parcel.strings for parcel in received) == passage.encode() * len(batches)
 
@@ -74,9 +80,22 @@ def test_a_hot_passage_leaves_each_batch_once_and_its_bucket_sheds_the_copies(mo
     assert sorted(doc_id for batch in answers for doc_id in batch["doc_id"].to_pylist()) == list(range(1, 500))
 
 
+def test_the_different_windows_around_a_common_phrase_are_spread_over_buckets():
+    rng = random.Random(2)
+    phrase = prose(rng, 11)
+    batches = [pa.record_batch({"doc_id": range(4000), "text": [f"a{n} b{n} {phrase} c{n}" for n in range(4000)]})]
+
+    def largest_share(hot):
+        sizes = list(map(len, next(substrings._send(batches, 13, 4, hot, buckets=100))["records"].to_pylist()))
+        return max(sizes) / sum(sizes)
+
+    (crowded,) = substrings._count_minimisers(batches, 13, 4)
+    assert largest_share(NOTHING_HOT) > 0.1 > 0.02 > largest_share(SimpleNamespace(value=crowded["value"].to_numpy()))
+
+
 def test_windows_with_equal_hashes_are_told_apart_by_their_bytes(monkeypatch):
     monkeypatch.setattr(substrings, "window_hashes", lambda hashes, positions: hashes * 0)
     batch, expand = pa.record_batch({"doc_id": [1, 2], "text": ["a b c d", "x b c y"]}), zstandard.decompress
-    sent = [row for parcels in substrings._send([batch], 2, 1, buckets=4) for row in parcels.to_pylist()]
+    sent = [row for parcels in substrings._send([batch], 2, 1, NOTHING_HOT, buckets=4) for row in parcels.to_pylist()]
     (answer,) = substrings._judge_bucket((Parcel(expand(row["records"]), expand(row["strings"])) for row in sent), 2)
     assert answer.to_pylist() == [{"doc_id": 2, "start": 1, "end": 3}]
