@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import itertools
 import json
@@ -15,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -33,6 +35,7 @@ ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of this many short words.
 REMEMBERED_WORDS = 700_000
 _SHORT_WORD = 40
+_HUGE_WORD = 100_000
 
 # Classes of bytes. Ink can only begin a character that is no white space in Unicode.
 _IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -140,5 +143,16 @@ def _json_encoder(content: str) -> _Encoder:
 
 def _rank_file_encoder(content: str) -> _Encoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _Encoder(lambda strings: map(encoding.encode_ordinary, strings), splits_at_words=True)
+
+    @functools.cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _HUGE_WORD:
+            return encoding(RANK_FILE_PATTERN).encode_ordinary(text)
+        # The library's own splitter overflows its stack on a very long run of white space.
+        merge = encoding("(?s).+").encode_ordinary
+        return [token for part in regex.findall(RANK_FILE_PATTERN, text) for token in merge(part)]
+
+    return _Encoder(functools.partial(map, encode), splits_at_words=True)

@@ -54,3 +54,9 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
         assert [part.tolist() for part in np.split(ids, offsets[1:])[:-1]] == list(map(encode_whole, batch))
 
     check()
+
+
+def test_a_million_blanks_get_the_same_ids_from_both_forms_of_a_vocabulary(spark):
+    text = "a" + " \n" * 600_000 + "あ's"
+    ids, _ = Vocabulary.load(spark, "byte_bpe_50k.tiktoken").encode(pa.array([text]))
+    assert ids.tolist() == whole_text_encoder("byte_bpe_50k.json")(text)
