@@ -21,16 +21,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.functions.columns import or_zero
 from tagtable.llm import corpus
 from tagtable.llm.arrays import list_array
 from tagtable.llm.runtime import prepare_executors, write_step
 from tagtable.llm.words import ALPHANUMERIC_LOWER, Words, window_hashes
+from tagtable.operators.skew import join_dimension
 
 # The benchmark's seeds are summed up in a bit filter of at most 16 MiB, so that few other seeds reach the join.
 MAX_FILTER_CELLS = 2**21
 _BITS_PER_SEED = 4
 
+_SEEDS_PER_BATCH = 2**15
+
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 
@@ -88,14 +92,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     items = write_step(_seeds(benchmark.select(item_id, corpus.whole_text()).distinct(), rule))
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
     suspects = _seeds(docs.select(corpus.doc_id(), corpus.whole_text()), rule, seed_filter)
+    if not sizing.is_small(items):
+        # The join then reads the suspects twice, first to find the seeds that are hot.
+        suspects = write_step(suspects)
 
     def side(seeds: DataFrame, name: str) -> DataFrame:
         return seeds.select("mask", "seed", F.struct("owner", "n_words", "start", "end", "context").alias(name))
 
     doc, item = F.col("doc"), F.col("item")
-    hits = side(suspects, "doc").join(side(items, "item"), ["mask", "seed"]).where(_is_overlap(doc, item, rule))
-    shift = (item.start - doc.start).alias("shift")
-    aligned = hits.groupBy(doc.owner.alias("doc_id"), item.owner.alias("item_id"), shift)
+    hits = join_dimension(side(suspects, "doc"), side(items, "item"), ["mask", "seed"])
+    verified, shift = hits.where(_is_overlap(doc, item, rule)), (item.start - doc.start).alias("shift")
+    aligned = verified.groupBy(doc.owner.alias("doc_id"), item.owner.alias("item_id"), shift)
     spans = aligned.agg(F.min(doc.start).alias("start"), F.max(doc.end).alias("end"))
     return spans.select("doc_id", "item_id", "start", "end", (F.col("start") + F.col("shift")).alias("item_start"))
 
@@ -132,26 +139,30 @@ def _seeds(texts: DataFrame, rule: OverlapRule, seed_filter: Broadcast | None =
             for mask, ones in enumerate(rule.ones):
                 owners, starts = words.windows(ones[-1] + 1)
                 seeds = window_hashes(hashes, ones).view(np.int64)[starts]
-                if seed_filter is not None:
-                    passed = _passing(seeds, seed_filter.value)
-                    owners, starts, seeds = owners[passed], starts[passed], seeds[passed]
-                around = starts[:, None] + np.arange(-rule.words_before, rule.window)
-                is_outside = (around < words.first[owners, None]) | (around >= words.first[owners + 1, None])
-                context = pa.array(hashes.view(np.int64).take(around.ravel(), mode="clip"), mask=is_outside.ravel())
-                yield pa.record_batch({
-                    "owner": ids.take(owners),
-                    "n_words": words.counts[owners],
-                    "mask": np.full(len(seeds), mask),
-                    "seed": seeds,
-                    "start": starts - words.first[owners],
-                    "end": starts - words.first[owners] + ones[-1] + 1,
-                    "context": list_array(context, np.arange(len(seeds) + 1) * rule.context_words),
-                })
+                passed = np.arange(len(seeds)) if seed_filter is None else _passing(seeds, seed_filter.value)
+                for part in np.array_split(passed, len(passed) // _SEEDS_PER_BATCH + 1):
+                    own, start = owners[part], starts[part] - words.first[owners[part]]
+                    yield pa.record_batch({
+                        "owner": ids.take(own),
+                        "n_words": words.counts[own],
+                        "mask": np.full(len(part), mask),
+                        "seed": seeds[part],
+                        "start": start,
+                        "end": start + ones[-1] + 1,
+                        "context": _contexts(words, hashes, own, start, rule),
+                    })
 
     schema = "owner long, n_words long, mask long, seed long, start long, end long, context array<long>"
     return texts.mapInArrow(extract, schema)
 
 
+def _contexts(words: Words, hashes: np.ndarray, owners: np.ndarray, starts: np.ndarray, rule: OverlapRule) -> pa.Array:
+    around = starts[:, None] + np.arange(-rule.words_before, rule.window)
+    is_outside = (around < 0) | (around >= words.counts[owners, None])
+    values = hashes.view(np.int64).take(around + words.first[owners, None], mode="clip")
+    return list_array(pa.array(values.ravel(), mask=is_outside.ravel()), np.arange(len(starts) + 1) * around.shape[1])
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A blocked Bloom filter: a seed's low bits choose a 64-bit cell, and its high bits a few bits of that cell.
 

@@ -42,7 +42,7 @@ def test_matches_brute_force_however_full_the_filter_is(spark, monkeypatch, filt
     assert 20 < len({doc_id for doc_id, _ in expected}) < len(docs) - 20
 
 
-def test_any_two_words_may_be_changed_but_not_three(spark):
+def test_any_two_words_may_be_changed_but_not_three_also_when_seeds_are_hot(spark, at_scale):
     changes = [*itertools.combinations(range(13), 2), *itertools.combinations(range(13), 3)]
     docs = [" ".join("x" if n in changed else word for n, word in enumerate(QUESTION)) for changed in changes]
     report = contamination_report(texts(spark, enumerate(docs)), frame(spark, ITEMS, [(1, " ".join(QUESTION))]))
