@@ -67,7 +67,7 @@ def pack_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
         pool.add(filling, -1)
         if not pool.present:
             incumbent = list(path)
-        branches.append(pool.fillings())
+        branches.append(pool.fillings_after(filling))
     left_over = Counter(sizes) - Counter(size for items in deepest for size in items)
     return min(incumbent, deepest + best_fit_decreasing(left_over.elements(), capacity), key=len)
 
@@ -86,6 +86,13 @@ class _Pool:
             if self.counts[size] == max(sign, 0):
                 self.present ^= 1 << size
 
+    def fillings_after(self, previous: Bin) -> Iterator[Bin]:
+        """Try the previous bin again first, if its items are left. Any fuller one has been explored in its place."""
+        if all(self.counts[size] >= count for size, count in Counter(previous).items()):
+            self.steps -= 1
+            yield previous
+        yield from (items for items in self.fillings() if items != previous)
+
     def fillings(self) -> Iterator[Bin]:
         """The undominated bins around the largest item, fullest first.
 

@@ -32,10 +32,11 @@ def assert_is_packing(bins, sizes, capacity):
 
 def test_a_finished_search_is_optimal():
     rng, improved = random.Random(1), 0
-    for _ in range(600):
+    for _ in range(1200):
         capacity = rng.choice([10, 21, 100])
         low, high = rng.choice([(1, capacity), (capacity // 6, capacity // 2)])
         sizes = [rng.randint(low, high) for _ in range(rng.randint(0, 10))]
+        sizes = rng.choice([sizes, rng.choices(sizes[:4], k=len(sizes))])
         bins = pack_bins(sizes, capacity, steps=10**7)
         assert_is_packing(bins, sizes, capacity)
         assert least_bins(sizes, capacity) <= len(bins) == fewest_bins(sizes, capacity)
