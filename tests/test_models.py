@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from tagtable.analytics.classifiers import lookalike_audience, predict_os
 from tagtable.analytics.segments import device_segments
@@ -90,11 +91,17 @@ def test_segments_are_tighter_than_the_whole(spark, request, dataset):
 
 
 def test_segments_tell_any_number_of_tags_apart(spark):
-    """Two families share no tag, but each set has so many that hashing them into a fixed space would fill it."""
-    family = "transform(sequence(1, 60000), n -> concat(id % 2, ':', n))"
-    devices = spark.range(8).selectExpr("string(id) AS did", f"array_append({family}, string(id)) AS tag")
-    segments = [row.segment for row in sorted(device_segments(devices, n_segments=2, iterations=2).collect())]
-    assert segments in ([0, 1] * 4, [1, 0] * 4)
+    """Two families share none of their 30,000 tags, but would be equal if tags were hashed into 16,384 dimensions."""
+    tags = spark.range(80_000).selectExpr("array(string(id)) AS tag")
+    slots = HashingTF(inputCol="tag", outputCol="slot", numFeatures=2**14).transform(tags).collect()
+    twins = defaultdict(list)
+    for row in slots:
+        twins[row.slot.indices[0]] += row.tag
+    families = [sorted(own[family] for own in twins.values() if len(own) > 1) for family in (0, 1)]
+    assert len(families[0]) > 15_000
+    devices = frame(spark, DEVICES, [(str(number), families[number % 2], 0) for number in range(4)])
+    first, second, *copies = (row.segment for row in sorted(device_segments(devices, iterations=1).collect()))
+    assert first != second and copies == [first, second]
 
 
 def check_suggestions(rows, sets):
