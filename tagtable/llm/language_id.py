@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
@@ -51,17 +51,16 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-        Each language's sample has at most ``sample_bytes``, drawn evenly from the ``sample_documents`` distinct texts
-        with the least hashes. Its automaton is built in a task of its own.
+        A language's texts are hashed into ``sample_documents`` lots, and one is drawn from each, so copies count once.
+        They share its sample of at most ``sample_bytes`` evenly. The automata are built on the executors.
         """
         prepare_executors(labelled.sparkSession)
         texts = labelled.select(F.col("lang").cast("string").alias("lang"), corpus.whole_text())
         texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         texts = texts.withColumn("draw", F.xxhash64("text"))
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        draws = texts.select("lang", "draw").distinct().withColumn("place", place)
-        chosen = write_step(draws.where(F.col("place") <= sample_documents))
-        n_languages = chosen.where(F.col("place") == 1).count()
+        lot = F.pmod("draw", F.lit(sample_documents)).alias("lot")
+        chosen = write_step(texts.groupBy("lang", lot).agg(F.min("draw").alias("draw")))
+        n_languages = chosen.select("lang").distinct().count()
         if n_languages * sample_bytes > MAX_TOTAL_SAMPLE_BYTES:
             raise ValueError(f"{n_languages} languages need a smaller sample_bytes than {sample_bytes}")
 
