@@ -21,7 +21,7 @@ from tagtable import sizing
 from tagtable.llm import shard_plan
 from tagtable.llm.runtime import write_step
 from tagtable.llm.shard_plan import Plan
-from tagtable.operators.skew import join_dimension
+from tagtable.operators.skew import join_salted
 
 ROW_OVERHEAD = 8
 
@@ -80,7 +80,7 @@ def _shard(rows: DataFrame, make_plan: Callable[[Mapping[int, int]], Plan]) -> D
     numbered = _numbered(groups, "size", F.col("key"), n_salts, "number")
     runs = rows.sparkSession.createDataFrame(_runs(plan))
     placed = numbered.join(F.broadcast(runs), "size").where(F.col("number").between(F.col("first"), F.col("last")))
-    sharded = join_dimension(stored, write_step(placed.select("key", "shard")), ["key"], identity=["place"])
+    sharded = join_salted(stored, write_step(placed.select("key", "shard")), ["key"], identity=["place"])
     return _numbered(sharded, "shard", F.col("place"), n_salts, "slot").select("row.*", "shard", "slot")
 
 
