@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagtable.llm import corpus, shingles
 from tagtable.llm.runtime import prepare_executors, write_step
 from tagtable.operators.components import component_roots
-from tagtable.operators.skew import join_dimension
+from tagtable.operators.skew import join_dimension, join_salted
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -111,7 +111,7 @@ class JaccardJoin:
         """Give each document the label of its set, or its own id if it links with nothing."""
         digest = F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")
         documents = self.documents.select("doc_id", "n_shingles", digest)
-        labelled = join_dimension(documents, labelled_sets.select("digest", label), ["digest"], "left")
+        labelled = join_salted(documents, labelled_sets.select("digest", label), ["digest"], "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce(label, "doc_id").alias(label))
 
     def _prefix_entries(self) -> DataFrame:
@@ -182,7 +182,7 @@ def _contested(entries: DataFrame) -> DataFrame:
         F.max_by("group", F.struct("holders", "group")).alias("main_group"),
         F.array(*(F.min_by(own, F.struct("holders", merit, own.doc_id)) for merit in merits)).alias("hubs"),
     )
-    joined = join_dimension(entries, write_step(per_rank.where(F.col("groups") > 1)), ["rank"])
+    joined = join_salted(entries, write_step(per_rank.where(F.col("groups") > 1)), ["rank"])
     has_partner = (own.reach >= F.col("least_size")) & (own["size"] <= F.col("most_reach"))
     return write_step(joined.where(has_partner).select("rank", "set", "holders", "main_group", "hubs"))
 
@@ -216,5 +216,5 @@ def _each_slice(slices: Column) -> Column:
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    joined = join_dimension(rows.withColumn("node", F.col(node)), roots, ["node"], "left")
+    joined = join_salted(rows.withColumn("node", F.col(node)), roots, ["node"], "left")
     return joined.select(*rows.columns, F.coalesce("root", "node").alias(name))
