@@ -80,13 +80,17 @@ class _Encoder:
 
     encode_strings: Callable[[Sequence[str]], Iterable[Sequence[int]]]
     splits_at_words: bool
+    special_initials: Sequence[int] = ()
     remembered: dict[bytes, bytes] = field(default_factory=dict)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_at_words:
-            is_cut[_word_borders(data)] = True
+            # A run of blanks stays whole where a text ends or a special token may follow.
+            borders = _word_borders(data)
+            is_cut[borders] = ~np.isin(data[borders + 1], self.special_initials)
+            is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -138,7 +142,8 @@ def _json_encoder(content: str) -> _Encoder:
         for part in itertools.batched(strings, 256):
             yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False))
 
-    return _Encoder(encode_strings, splits_at_words)
+    special_initials = [token["content"].encode()[0] for token in settings["added_tokens"]]
+    return _Encoder(encode_strings, splits_at_words, special_initials)
 
 
 def _rank_file_encoder(content: str) -> _Encoder:

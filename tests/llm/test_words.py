@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -48,6 +48,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
     vocabulary, encode_whole = Vocabulary.load(spark, name), whole_text_encoder(name)
 
     @given(BATCHES)
+    @example(["", "\n\n", "a\n\n<|endoftext|>"])
     @settings(max_examples=300, deadline=None)
     def check(batch):
         ids, offsets = vocabulary.encode(pa.array(batch, pa.string()))
