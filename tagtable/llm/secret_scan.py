@@ -6,6 +6,7 @@ is a known kind of digest or identifier, which are random but public.
 """
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -56,6 +57,10 @@ _CAMEL_HUMP = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PRONOUNCEABLE = re.compile(r"(?i)(?=...)(?:[^aeiouy]{0,3}[aeiouy])+[^aeiouy]{0,3}")
 _ABBREVIATED_LETTERS = 5
 
+# A run in one case may be a key rather than a word if it is long enough for 128 bits and uses half the alphabet.
+_KEY_LETTERS = 28
+_KEY_ALPHABET = 13
+
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -129,11 +134,16 @@ def _is_public(match: re.Match) -> bool:
     """Whether a key-like run is labelled as a checksum, or is made of known values, numbers and word-like parts."""
     if _KNOWN_LABEL.search(match.string, max(0, match.start() - _LABEL_CHARS), match.start()):
         return True
-    humps = _CAMEL_HUMP.findall(_PLAIN_WORD.sub(" ", _KNOWN_VALUE.sub(" ", match[0])))
+    humps = _CAMEL_HUMP.findall(_PLAIN_WORD.sub(_blank_unless_key_sized, _KNOWN_VALUE.sub(" ", match[0])))
     unexplained = sum(len(hump) for hump in humps if not _PRONOUNCEABLE.fullmatch(hump))
     return unexplained <= _ABBREVIATED_LETTERS
 
 
+def _blank_unless_key_sized(word: re.Match) -> str:
+    letters = word[0].rstrip(string.digits)
+    return word[0] if len(letters) >= _KEY_LETTERS and len(set(letters)) >= _KEY_ALPHABET else " "
+
+
 def _masked(text: str, spans: Sequence[Span], placeholder: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:

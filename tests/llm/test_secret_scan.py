@@ -59,6 +59,15 @@ def test_random_strings_are_found_without_any_keyword(spark, vocabulary):
     assert n_found >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase], ids=["lower", "upper"])
+def test_random_letters_in_one_case_are_not_taken_for_words(spark, vocabulary, alphabet):
+    rng = random.Random(5)
+    keys = ["".join(rng.choices(alphabet, k=rng.randint(28, 60))) for _ in range(200)]
+    found = scanned(spark, vocabulary, [f"use {key} now" for key in keys])
+    n_found = sum(spans == [("random", 4, 4 + len(key))] for key, spans in zip(keys, found, strict=True))
+    assert n_found >= 0.9 * len(keys)
+
+
 def test_words_names_digests_and_identifiers_are_left_alone(spark, vocabulary):
     rng = random.Random(3)
     public = [
@@ -69,6 +78,7 @@ def test_words_names_digests_and_identifiers_are_left_alone(spark, vocabulary):
         f"{rng.randbytes(32).hex().upper()} ------------------------------",
         "sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU= checksum: Zm9vQmFyQmF6UXV4MTIzNDU2Nzg5MA==",
         prose(rng, 5000, "north"),
+        f"{''.join(rng.choices('ACGT', k=80))} {'q' * 41} {string.ascii_lowercase} {string.ascii_uppercase}",
     ]
     assert scanned(spark, vocabulary, public) == [[]] * len(public)
 
