@@ -1,6 +1,6 @@
 """What feeds hold and what loading them would do, before anything is written."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtable import sizing
@@ -9,7 +9,6 @@ from tagtable.functions.ids import canonical_id, has_id
 from tagtable.functions.tags import or_empty, split_tags, to_tag_set
 from tagtable.functions.values import exceeds_int32
 from tagtable.operators.feeds import APPEND, REMOVE, UPSERT, flagged_mode, set_operation, tag_assignments, with_run
-from tagtable.operators.tag_changes import union_tags_per_key
 from tagtable.operators.validation import REASON
 from tagtable.sources.json_lines import parse_feed_lines
 
@@ -99,26 +98,25 @@ def feed_key_conflicts(feed: DataFrame) -> DataFrame:
 def provider_contribution(devices: DataFrame, feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per provider: its devices, its (device, tag) pairs, and how many pairs are unstored or come from it alone.
 
-    Each device is reduced to one tag set per provider, so the stored sets are compared whole and never taken apart.
+    Given and stored pairs meet in one shuffle on (device, tag), so a device with very many tags is spread over tasks.
     """
-    given = tag_assignments(with_run(feed, runs, "provider"), "provider").drop("os")
-    offers = F.collect_list(F.struct("provider", or_empty("tag").alias("tag"))).alias("offers")
-    per_provider = union_tags_per_key(sizing.spread_if_small(given, "did"), ["did", "provider"])
-    per_device = per_provider.groupBy("did").agg(offers)
-
-    def counted(offer: Column) -> Column:
-        from_others = F.flatten(F.filter("offers", lambda other: other["provider"] != offer["provider"])["tag"])
-        return F.struct(
-            offer["provider"].alias("provider"),
-            F.size(offer["tag"]).alias("n_pairs"),
-            F.size(F.array_except(offer["tag"], or_empty("tag"))).alias("n_new"),
-            F.size(F.array_except(offer["tag"], from_others)).alias("n_exclusive"),
-        )
-
-    totals = (F.sum(name).alias(name) for name in ("n_pairs", "n_new", "n_exclusive"))
+    given = sizing.spread_if_small(tag_assignments(with_run(feed, runs, "provider"), "provider"))
+    # One more row, with a null tag, stands for the device itself.
+    own_tags = F.explode(F.array_append(or_empty("tag"), F.lit(None).cast("string"))).alias("tag")
+    mentions = given.select("did", own_tags, F.struct("provider").alias("giver")).unionByName(
+        devices.select("did", F.explode("tag").alias("tag")), allowMissingColumns=True
+    )
+    pairs = mentions.groupBy("did", "tag").agg(
+        F.collect_set("giver").alias("givers"), F.bool_or(F.col("giver").isNull()).alias("is_stored")
+    )
+    is_pair = F.col("tag").isNotNull()
     return (
-        per_device.join(devices.select("did", "tag"), "did", "left")
-        .select(F.inline(F.transform("offers", counted)))
+        pairs.select("tag", "is_stored", F.size("givers").alias("n_givers"), F.inline("givers"))
         .groupBy("provider")
-        .agg(F.count("*").alias("n_devices"), *totals)
+        .agg(
+            F.count_if(~is_pair).alias("n_devices"),
+            F.count_if(is_pair).alias("n_pairs"),
+            F.count_if(is_pair & ~F.col("is_stored")).alias("n_new"),
+            F.count_if(is_pair & (F.col("n_givers") == 1)).alias("n_exclusive"),
+        )
     )

@@ -11,7 +11,7 @@ from tagtable.jobs.maintenance import purge_listed_devices
 from tagtable.jobs.writes import insert_rows
 from tagtable.operators.history import gains_and_losses
 from tagtable.operators.lookup import bulk_lookup
-from tagtable.plans import changes, keyed_tables
+from tagtable.plans import changes, feeds, keyed_tables
 from tagtable.session import session_settings
 from tagtable.sources.dataset import Dataset
 from tagtable.store import KeyedTable
@@ -85,6 +85,12 @@ def test_histories_are_ordered_by_device_and_tag(spark, awkward_dir, query):
     assert re.search(r"hashpartitioning\(did#\d+, tag#\d+, \d+\)", physical_plan(query(spark, awkward_dir)))
 
 
+def test_provider_contribution_never_gathers_a_whole_device(spark, awkward_dir, at_scale):
+    shuffles = exchanges(physical_plan(feeds.provider_contribution(spark, awkward_dir)))
+    (by_device,) = (shuffle for shuffle in shuffles if "did#" in shuffle)
+    assert re.match(r"hashpartitioning\(did#\d+, tag#\d+, \d+\)", by_device)
+
+
 def test_one_hot_devices_history_is_spread_over_tasks(spark):
     steps = spark.range(20).selectExpr(
         "'hot' || id * 0 AS did",
