@@ -8,13 +8,16 @@ and pre-sort: every removal rests on a comparison of the words' bytes.
 
 A common phrase would send all the different windows around it to one bucket. So minimisers are counted first, and the
 windows of the hottest ones travel singly, each to the bucket of its own hash.
+
+Super-k-mers overlap, so together they are several times the corpus. The minimisers are therefore dealt into passes,
+and each pass frees its shuffle files before the next one begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from tagtable.llm.words import BLANK_SEPARATED, Words, window_hashes
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 4
+PASSES = 2
 
 WORKING_BYTES_PER_STORED_BYTE = 64
 
@@ -46,20 +50,23 @@ _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4"), ("n_bytes
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS
+    docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS, passes: int = PASSES
 ) -> DataFrame:
     """Cut out of ``text`` each word covered by a window that also occurs in a document with a smaller id.
 
     Words are separated by ASCII white space and compared unchanged. Windows are judged on the input, and repeats within
     one document do not count. A removed word takes the white space after it along; all else stays as it is. Adds
-    ``n_words`` and ``n_removed``. ``minimiser`` changes only how the work is shared out, never the result.
+    ``n_words`` and ``n_removed``. ``minimiser`` and ``passes`` change only how the work is shared out, never the
+    result: each further pass reads the corpus once more, and divides the shuffle space that is needed at one time.
 
     A null text stays null and has no words. A row without an id neither loses words nor causes removals. Of rows that
     share an id, the one with the greatest text is judged and returned. An empty corpus gives an empty result.
     """
+    if min(window, minimiser, passes) < 1:
+        raise ValueError("windows and minimisers need at least one word, and there must be a pass")
     docs = corpus.one_row_per_id(docs)
     key, starts, ends = (corpus.spare_name(docs, purpose) for purpose in ("key", "starts", "ends"))
-    spans = _repeated_spans(docs, window, min(minimiser, window))
+    spans = _repeated_spans(docs, window, min(minimiser, window), passes)
     # A document has no more spans than words, so these lists are bounded by its own text.
     per_document = spans.groupBy(F.col("doc_id").alias(key)).agg(
         F.collect_list("start").alias(starts), F.collect_list("end").alias(ends)
@@ -71,20 +78,23 @@ def remove_repeated_passages(
     return cut.drop(key, starts, ends)
 
 
-def _repeated_spans(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, window: int, minimiser: int, passes: int) -> DataFrame:
     """Ranges of words, possibly overlapping, that together cover all repeated windows."""
-    if minimiser < 1:
-        raise ValueError("windows and minimisers need at least one word")
     prepare_executors(docs.sparkSession)
     text = F.col("text").cast("string").alias("text")
     texts = docs.select(corpus.doc_id(), text).dropna()
     size = sizing.input_bytes(texts) or texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parcels.bucket_count(docs.sparkSession, size * WORKING_BYTES_PER_STORED_BYTE)
+    buckets = parcels.bucket_count(docs.sparkSession, size * WORKING_BYTES_PER_STORED_BYTE // passes)
     crowded = texts.mapInArrow(partial(_count_minimisers, window=window, minimiser=minimiser), hot_values.SCHEMA)
     hot = docs.sparkSession.sparkContext.broadcast(hot_values.hottest(crowded, HOT_SUPER_KMERS)[0])
-    send = partial(_send, window=window, minimiser=minimiser, hot=hot, buckets=buckets)
-    sent = texts.mapInArrow(send, parcels.SCHEMA)
-    return parcels.map_buckets(sent, buckets, partial(_judge_bucket, window=window), "doc_id long, start int, end int")
+    send = partial(_send, window=window, minimiser=minimiser, hot=hot, buckets=buckets, passes=passes)
+    judge = partial(_judge_bucket, window=window)
+
+    def spans_of_pass(turn: int) -> DataFrame:
+        sent = texts.mapInArrow(partial(send, turn=turn), parcels.SCHEMA)
+        return write_step(parcels.map_buckets(sent, buckets, judge, "doc_id long, start int, end int"))
+
+    return reduce(DataFrame.union, map(spans_of_pass, range(passes)))
 
 
 @dataclass(frozen=True)
@@ -144,9 +154,15 @@ def _count_minimisers(batches: Iterator[pa.RecordBatch], window: int, minimiser:
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], window: int, minimiser: int, hot: Broadcast, buckets: int
+    batches: Iterator[pa.RecordBatch],
+    window: int,
+    minimiser: int,
+    hot: Broadcast,
+    buckets: int,
+    passes: int = 1,
+    turn: int = 0,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut texts into super-k-mers. A hot passage leaves each batch once, as its later copies are settled here."""
+    """Send the super-k-mers of one pass. A hot passage leaves each batch once, as its later copies are settled here."""
     for batch in batches:
         words = Words.split(batch["text"], BLANK_SEPARATED).single_spaced()
         (owners, first_words), hashes = words.windows(window), words.hashes()
@@ -154,7 +170,9 @@ def _send(
         if (is_hot := hot_values.places_in(hot.value, keys) >= 0).any():
             keys[is_hot] = window_hashes(hashes, range(window))[first_words[is_hot]]
         runs = run_offsets(keys, owners)
-        owners, first_words, lengths = owners[runs[:-1]], first_words[runs[:-1]], np.diff(runs) + window - 1
+        is_due = keys[runs[:-1]] % np.uint64(passes) == turn
+        heads, lengths = runs[:-1][is_due], np.diff(runs)[is_due] + window - 1
+        owners, first_words = owners[heads], first_words[heads]
 
         strings, spans = words.passages(first_words, lengths), np.empty(len(owners), _SPAN)
         spans["doc_id"] = batch["doc_id"].to_numpy()[owners]
@@ -163,7 +181,7 @@ def _send(
         spans["n_bytes"] = pc.binary_length(strings)
 
         is_repeat = _SuperKmers(spans, strings).is_repeat()
-        bucket, settled = parcels.bucket_of(keys[runs[:-1]], buckets), _merged(spans[is_repeat])
+        bucket, settled = parcels.bucket_of(keys[heads], buckets), _merged(spans[is_repeat])
         yield parcels.pack(bucket[~is_repeat], spans[~is_repeat], strings.filter(~is_repeat))
         yield parcels.pack(parcels.bucket_of(settled["doc_id"], buckets), settled)
 

@@ -47,6 +47,34 @@ def test_matches_brute_force(spark, monkeypatch, window, minimiser, hot_from):
         assert row.n_removed or row.text == docs[row.doc_id]
 
 
+@pytest.mark.parametrize("passes", [1, 5])
+def test_the_number_of_passes_changes_no_result(spark, passes):
+    rng = random.Random(3)
+    original = prose(rng, 400)
+    docs = dict(enumerate([original, *(edited(rng, original, n_edits) for n_edits in range(30)), *ODD_TEXTS]))
+    result = remove_repeated_passages(texts(spark, docs.items()), passes=passes).collect()
+    assert {row.doc_id: words_of(row.text) for row in result} == kept_words(docs, 13)
+
+
+def test_passes_share_the_super_kmers_evenly():
+    rng = random.Random(4)
+    batches = [pa.record_batch({"doc_id": range(100), "text": [prose(rng, 300) for _ in range(100)]})]
+
+    def sent_bytes(passes, turn):
+        sent = next(substrings._send(batches, 13, 4, NOTHING_HOT, buckets=8, passes=passes, turn=turn))
+        assert len(sent) == 8
+        return sum(len(zstandard.decompress(strings)) for strings in sent["strings"].to_pylist())
+
+    shares = [sent_bytes(4, turn) for turn in range(4)]
+    assert sum(shares) == sent_bytes(1, 0) and max(shares) < 1.2 * min(shares)
+
+
+@pytest.mark.parametrize("name", ["window", "minimiser", "passes"])
+def test_parameters_must_be_positive(spark, name):
+    with pytest.raises(ValueError, match="at least one word"):
+        remove_repeated_passages(texts(spark, []), **{name: 0})
+
+
 def test_keeps_layout_and_other_columns_and_settles_odd_ids(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty a b c"), (3, "a b c"), (3, "a b c"), (3, "A")]
     rows += [(None, "a b c"), (4, None)]
