@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +53,13 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if sizing.is_small(frame) else materialize(frame)
 
 
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that a job returns, and then remove the steps that the job wrote on its way there."""
+    outside = copy_context()
+    with passing_steps(spark):
+        return outside.run(materialize, job())
+
+
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``materialize`` makes inside this block when it ends. No frame may outlive the block."""
