@@ -5,6 +5,7 @@ that they were given. Any stage accepts an empty table, repeated rows, and nulls
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tagtable.llm import decontamination, jaccard, packing, secret_scan
 from tagtable.llm.corpus import read_table, spare_name
 from tagtable.llm.language_id import LanguageModel
-from tagtable.llm.runtime import write_step
+from tagtable.llm.runtime import write_result
 from tagtable.llm.vocabulary import Vocabulary
+from tagtable.scratch import passing_steps
 from tagtable.session import build_session
+from tagtable.sources import files
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,13 +65,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = write_step(stage(spark, docs, sf_dir))
+        docs = write_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
-if __name__ == "__main__":
+def run_resumably(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``stages_dir``, and skip the stages whose result is already there.
+
+    A result appears whole or not at all, so a job that died is simply started again. Use one folder for one input.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        path = f"{stages_dir}/{number}-{name}"
+        if not files.exists(spark, path):
+            with passing_steps(spark):
+                files.publish_parquet_once(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus for training.")
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder, which gets one Parquet row per training sequence")
-    args = parser.parse_args()
-    packing.assemble_sequences(run(build_session("corpus-pipeline"), args.data_dir)).write.parquet(args.output)
+    parser.add_argument("--stages-dir", help="keep each stage's result here, and resume after the last finished one")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    pieces = run_resumably(spark, args.data_dir, args.stages_dir) if args.stages_dir else run(spark, args.data_dir)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

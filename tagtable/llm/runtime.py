@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,12 @@ def write_step(frame: DataFrame) -> DataFrame:
         return scratch.materialize(frame)
 
 
+def write_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``write_step`` for the frame that a job returns. The job's own steps are removed once that is written."""
+    with session_settings(spark, _STEP_SETTINGS):
+        return scratch.materialize_result(spark, job)
+
+
 def _zipped_library() -> bytes:
     package, content = Path(tagtable.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

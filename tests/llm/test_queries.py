@@ -14,6 +14,7 @@ import corpus_pipeline
 from tagtable.llm import packing, queries, queries_sql
 from tagtable.llm.corpus import read_table
 from tagtable.llm.runtime import write_step
+from tagtable.sources import files
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.helpers import frame, write_rows
 from tests.llm.samples import DOCUMENTS, edited, prose, with_clashing_columns
@@ -91,6 +92,24 @@ def test_the_pipeline_packs_the_clean_documents_and_nothing_else(spark, planted_
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
+def test_a_restarted_pipeline_goes_on_after_its_last_finished_stage(spark, planted_dir, tmp_path, monkeypatch):
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", first), ("packing", second)])
+        return corpus_pipeline.run_resumably(spark, planted_dir, str(tmp_path))
+
+    def dying(spark, docs, sf_dir):
+        return docs.withColumn("text", F.when(F.col("doc_id") == 26, F.raise_error("died")).otherwise(F.col("text")))
+
+    with pytest.raises(Exception, match="died"):
+        run_with(corpus_pipeline.mask_secrets, dying)
+    assert files.visible_names(spark, str(tmp_path)) == ["1-secret_scan"]
+
+    masked = corpus_pipeline.mask_secrets(spark, read_table(spark, planted_dir, "documents"), planted_dir)
+    expected = corpus_pipeline.pack_sequences(spark, masked, planted_dir)
+    resumed, columns = run_with(dying, corpus_pipeline.pack_sequences), ["doc_id", "piece", F.crc32("ids")]
+    assert rows_of(resumed.select(columns)) == rows_of(expected.select(columns))
+
+
 def test_stages_keep_their_columns_with_repeated_rows_and_missing_ids(spark, planted_dir):
     rows = [(1, CLEAN[0], "south", None, None)] * 2 + [(None, PLANTED[26], None, None, 0), (None,) * 5]
     docs = given = with_clashing_columns(frame(spark, DOCUMENTS, rows), "_length", "length", "secrets")
