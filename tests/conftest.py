@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tagtable import sizing
 from tagtable.jobs.writes import insert_rows
 from tagtable.schema import DEVICE_TAGS
-from tagtable.scratch import materialize
+from tagtable.scratch import CHECKPOINT_DIR, materialize
 from tagtable.session import build_session, session_settings
 from tagtable.store import KeyedTable
 from tests.awkward import write_awkward_dataset
@@ -62,6 +62,14 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def steps(spark, tmp_path):
+    """Lists the steps that are on disk, in a shared folder of the test's own."""
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with session_settings(spark, {CHECKPOINT_DIR: tmp_path}):
+            yield lambda: set(tmp_path.glob("tagtable/step-*"))
+
+
 @pytest.fixture
 def device_table(spark, tmp_path):
     """A small stored device table."""

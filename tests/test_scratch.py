@@ -2,16 +2,7 @@
 
 import pytest
 
-from tagtable.scratch import CHECKPOINT_DIR, materialize, materialize_result, passing_steps
-from tagtable.session import session_settings
-
-
-@pytest.fixture
-def steps(spark, tmp_path):
-    """Lists the steps that are on disk, in a shared folder of the test's own."""
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with session_settings(spark, {CHECKPOINT_DIR: tmp_path}):
-            yield lambda: set(tmp_path.glob("tagtable/step-*"))
+from tagtable.scratch import materialize, materialize_result, passing_steps
 
 
 def test_a_result_outlives_its_own_steps_and_leaves_earlier_ones(spark, steps):

@@ -1,6 +1,5 @@
 import random
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,12 +124,11 @@ def test_a_followed_table_takes_other_loads_and_repeats_do_not_undo_them(spark,
     assert rows_of(device_table.read_key("dd04")) == [("dd04", ["c"], 2)]
 
 
-def test_a_micro_batch_removes_its_own_intermediate_results_and_no_others(spark, device_table, tmp_path, at_scale):
+def test_a_micro_batch_removes_its_own_intermediate_results_and_no_others(spark, device_table, tmp_path, at_scale, steps):
     earlier = scratch.materialize(spark.range(3))
-    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("tagtable/step-*"))
+    (own,) = steps()
     Deliveries(tmp_path, "tag_feed", tags.start_tag_maintenance, device_table).deliver((1, 1, "add", "d", "a", 0, None))
-    assert set(shared.glob("tagtable/step-*")) == before and earlier.count() == 3
+    assert steps() == {own} and earlier.count() == 3
 
 
 def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat(device_table, tmp_path):
