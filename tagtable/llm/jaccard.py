@@ -8,6 +8,9 @@ position filters of Xiao et al. (WWW 2008), which lose no link.
 Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle has its whole
 word sequence as its only shingle. A null or blank text has an empty set and links with nothing, and neither does a row
 without an id. Of rows that share an id, the one with the greatest text counts. An empty corpus gives empty results.
+
+``passes`` never changes a result. Each further pass reads the corpus once more, and divides the shuffle space that
+counting the shingles needs at one time.
 """
 
 from __future__ import annotations
@@ -15,47 +18,49 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtable.llm import corpus, shingles
-from tagtable.llm.runtime import prepare_executors, write_step
+from tagtable.llm.runtime import prepare_executors, write_result, write_step
 from tagtable.operators.components import component_roots
 from tagtable.operators.skew import join_dimension, join_salted
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
+PASSES = 2
 
 # The holders of one shingle, and the partners of one set, are spread over tasks in slices of about this many.
 SLICE_SETS = 256
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, passes: int = PASSES
 ) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``: the least id that a chain of links reaches from it."""
-    return JaccardJoin.of(corpus.one_row_per_id(docs), threshold, shingle_words).components()
+    return JaccardJoin.of(corpus.one_row_per_id(docs), threshold, shingle_words, passes).components()
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, passes: int = PASSES
 ) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, with all its columns."""
     docs = corpus.one_row_per_id(docs)
-    groups = JaccardJoin.of(docs, threshold, shingle_words).components()
+    groups = JaccardJoin.of(docs, threshold, shingle_words, passes).components()
     return corpus.without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def similar_pairs(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, passes: int = PASSES
 ) -> tuple[DataFrame, DataFrame]:
     """All links between different sets, and which set each document has.
 
     A set is named by its least document. The first frame has ``first`` < ``second``, ``overlap`` and ``jaccard``; it
     grows with the square of a group of near copies. The second has ``doc_id``, ``n_shingles`` and ``set_id``.
     """
-    join = JaccardJoin.of(corpus.one_row_per_id(docs), threshold, shingle_words)
+    join = JaccardJoin.of(corpus.one_row_per_id(docs), threshold, shingle_words, passes)
     return join.links(), join.label_documents(join.sets.withColumn("set_id", F.col("doc_id")), "set_id")
 
 
@@ -69,18 +74,20 @@ class JaccardJoin:
     threshold: Fraction
 
     @classmethod
-    def of(cls, docs: DataFrame, threshold: float, shingle_words: int) -> JaccardJoin:
+    def of(cls, docs: DataFrame, threshold: float, shingle_words: int, passes: int = PASSES) -> JaccardJoin:
         """Prepare the join of a corpus whose ids are unique."""
-        if not 0 < threshold <= 1 or shingle_words < 1:
-            raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        if min(shingle_words, passes) < 1:
+            raise ValueError("a shingle needs a word, and there must be a pass")
         prepare_executors(docs.sparkSession)
         fraction = Fraction(threshold).limit_denominator(10**6)
         texts = docs.select(corpus.doc_id(), corpus.whole_text())
         documents = write_step(shingles.describe_sets(texts, shingle_words))
         linkable = documents.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         sets = write_step(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
-        segmented = write_step(shingles.segment_sets(texts, documents, sets, shingle_words, fraction))
-        return cls(documents, sets, segmented, fraction)
+        segment = partial(shingles.segment_sets, texts, documents, sets, shingle_words, fraction, passes)
+        return cls(documents, sets, write_result(docs.sparkSession, segment), fraction)
 
     def links(self) -> DataFrame:
         """Every link between two different sets."""

@@ -4,12 +4,16 @@ A Spark row for each word of a corpus would cost several times the corpus in shu
 of one batch that go to the same bucket into one row. Buckets are many and small, and a task reads them one at a time.
 
 Parcels get smaller, and compress less, as a corpus needs more buckets. Executors with memory to spare can offset that
-with larger Arrow batches and a larger ``spark.tagtable.bytesPerTask``, which bounds the memory for one bucket.
+with larger Arrow batches and a larger ``spark.tagtable.bytesPerTask``, which bounds the memory for one bucket. Records
+that tell their own bucket can take a ``Route``, which keeps parcels large for any number of buckets.
 """
 
+from __future__ import annotations
+
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +29,12 @@ SCHEMA = "bucket bigint, records binary, strings binary"
 
 BUCKETS_PER_TASK = 8
 
+# A task holds back this many bytes of a route's records before it packs them.
+GATHERED_BYTES = 32 * 2**20
+
+# With more buckets than this, a route's parcels are addressed to the receiving tasks, which are fewer.
+MAX_DIRECT_BUCKETS = 2**13
+
 
 class Parcel(NamedTuple):
     """Fixed-width records, and the strings that belong to them, each end to end."""
@@ -61,15 +71,84 @@ def map_buckets(
     """Shuffle parcels to their buckets, and stream each bucket's parcels through ``handle``."""
 
     def open_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for _, own in itertools.groupby(rows, key=lambda row: row[0]):
-            yield from handle(Parcel(expand(records), strings and expand(strings)) for _, records, strings in own)
-
-    # Buckets are dealt out in turn. Hashing so few of them would give some tasks twice their share.
-    tasks = min(sizing.MAX_TASKS, math.ceil(buckets / BUCKETS_PER_TASK))
-    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    return dealt.sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
+        for received in _opened(batches):
+            yield from handle(received)
+
+    return _dealt(parcels, buckets).sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """A shuffle of fixed-width records to the buckets of their keys, in parcels for at most ``addresses`` receivers."""
+
+    record: np.dtype
+    keys_of: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    addresses: int
+
+    @classmethod
+    def plan(
+        cls, spark: SparkSession, record: np.dtype, keys_of: Callable[[np.ndarray], np.ndarray], working_bytes: int
+    ) -> Route:
+        buckets = bucket_count(spark, working_bytes)
+        return cls(record, keys_of, buckets, buckets if buckets <= MAX_DIRECT_BUCKETS else _task_count(buckets))
+
+    def send(self, lots: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Inside a task, turn arrays of records into rows of ``SCHEMA``."""
+        return self._packed((records.tobytes() for records in lots), self.addresses)
+
+    def receive(
+        self, parcels: DataFrame, handle: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Shuffle what was sent, and let ``handle`` go through a task's buckets, each as one array of records.
+
+        A task that was addressed as a whole first packs its records again by bucket, and Spark's sort groups those.
+        """
+
+        def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._packed((parcel.records for received in _opened(batches) for parcel in received), self.buckets)
+
+        def open_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            contents = (b"".join(parcel.records for parcel in received) for received in _opened(batches))
+            return handle(np.frombuffer(content, self.record) for content in contents)
+
+        dealt = _dealt(parcels, self.buckets)
+        by_bucket = dealt if self.addresses == self.buckets else dealt.mapInArrow(sort_out, SCHEMA)
+        return by_bucket.sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
+
+    def _packed(self, lots: Iterable[bytes], addresses: int) -> Iterator[pa.RecordBatch]:
+        for content in _gathered(lots):
+            records = np.frombuffer(content, self.record)
+            yield pack(bucket_of(self.keys_of(records), self.buckets) % addresses, records)
+
+
+def _task_count(buckets: int) -> int:
+    return min(sizing.MAX_TASKS, math.ceil(buckets / BUCKETS_PER_TASK))
+
+
+def _dealt(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Deal the buckets out in turn. Hashing so few of them would give some tasks twice their share."""
+    tasks = _task_count(buckets)
+    return parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Parcel]]:
+    """The parcels of each run of rows with one bucket."""
+    expand = zstandard.ZstdDecompressor().decompress
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for _, own in itertools.groupby(rows, key=lambda row: row[0]):
+        yield (Parcel(expand(records), strings and expand(strings)) for _, records, strings in own)
+
+
+def _gathered(lots: Iterable[bytes]) -> Iterator[bytearray]:
+    held = bytearray()
+    for lot in lots:
+        held += lot
+        if len(held) >= GATHERED_BYTES:
+            yield held
+            held = bytearray()
+    if held:
+        yield held
 
 
 def _compressed(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:

@@ -8,7 +8,8 @@ that falls into one fragment is a *segment*.
 import itertools
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tagtable.llm import hot_values, parcels
 from tagtable.llm.arrays import list_array, offsets_of, ranges, run_offsets
-from tagtable.llm.parcels import Parcel
+from tagtable.llm.parcels import Route
+from tagtable.llm.runtime import write_step
 from tagtable.llm.words import BLANK_SEPARATED_LOWER, Words, window_hashes
 
 FINGERPRINT_BITS = 56
@@ -58,23 +60,32 @@ def describe_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def segment_sets(
-    texts: DataFrame, described: DataFrame, wanted: DataFrame, shingle_words: int, threshold: Fraction
+    texts: DataFrame, described: DataFrame, wanted: DataFrame, shingle_words: int, threshold: Fraction, passes: int
 ) -> DataFrame:
     """Cut the sets of the ``wanted`` documents into ``segments`` of ascending ranks.
 
     A shingle that only one document has adds to no overlap and is left out, as is a set with too few others to reach
     the threshold. ``size`` still counts all shingles. ``commonness`` is their mean frequency class.
+
+    The shingles are counted in ``passes``, each of which frees its shuffle files before the next one begins.
     """
-    total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = parcels.bucket_count(texts.sparkSession, total * WORKING_BYTES_PER_SHINGLE)
-    crowded = described.select(F.inline("crowded"))
-    hot = texts.sparkSession.sparkContext.broadcast(hot_values.hottest(crowded, HOT_DOCUMENTS))
-    send = partial(_send_postings, shingle_words=shingle_words, hot=hot, buckets=buckets)
-    postings = texts.where(F.col("doc_id").isNotNull()).mapInArrow(send, parcels.SCHEMA)
-    ranks = parcels.map_buckets(postings, buckets, partial(_rank_postings, buckets=buckets), parcels.SCHEMA)
-    sizes = wanted.select("doc_id", "n_shingles").mapInArrow(partial(_send_sizes, buckets=buckets), parcels.SCHEMA)
+    spark, identified = texts.sparkSession, texts.where(F.col("doc_id").isNotNull())
+    working_bytes = (described.agg(F.sum("n_shingles")).first()[0] or 0) * WORKING_BYTES_PER_SHINGLE
+    to_counters = Route.plan(spark, _POSTING, _counting_keys, working_bytes // passes)
+    to_documents = Route.plan(spark, _POSTING, itemgetter("doc_id"), working_bytes)
+    hot = spark.sparkContext.broadcast(hot_values.hottest(described.select(F.inline("crowded")), HOT_DOCUMENTS))
+
+    def ranks_of_pass(turn: int) -> DataFrame:
+        postings_of = partial(_postings, shingle_words=shingle_words, hot=hot, passes=passes, turn=turn)
+        sent = identified.mapInArrow(lambda batches: to_counters.send(map(postings_of, batches)), parcels.SCHEMA)
+        ranks = to_counters.receive(sent, lambda buckets: to_documents.send(map(_ranked, buckets)), parcels.SCHEMA)
+        return write_step(ranks)
+
+    counted = wanted.select("doc_id", "n_shingles")
+    sizes = counted.mapInArrow(lambda batches: to_documents.send(map(_requests, batches)), parcels.SCHEMA)
+    per_document = reduce(DataFrame.union, map(ranks_of_pass, range(passes)), sizes)
     schema = "doc_id long, size long, commonness double, segments array<array<long>>"
-    return parcels.map_buckets(ranks.union(sizes), buckets, partial(_assemble_sets, threshold=threshold), schema)
+    return to_documents.receive(per_document, lambda buckets: (_assembled(own, threshold) for own in buckets), schema)
 
 
 def fragment_of(segment: Column) -> Column:
@@ -102,55 +113,54 @@ def _rank(fingerprints: np.ndarray, holders: np.ndarray) -> np.ndarray:
     return fingerprints | (np.frexp(holders)[1].astype(np.int64) << FINGERPRINT_BITS)
 
 
-def _pack(keys: np.ndarray, values: np.ndarray, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
-    postings = np.empty(len(values), _POSTING)
-    postings["value"], postings["doc_id"] = values, doc_ids
-    return parcels.pack(parcels.bucket_of(keys, buckets), postings)
+def _is_rank(values: np.ndarray) -> np.ndarray:
+    return values >= 2**FINGERPRINT_BITS
 
 
-def _unpack(received: Iterator[Parcel]) -> tuple[np.ndarray, np.ndarray]:
-    postings = np.frombuffer(b"".join(parcel.records for parcel in received), _POSTING)
-    return postings["value"].copy(), postings["doc_id"].copy()
+def _as_postings(values: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    postings = np.empty(len(values), _POSTING)
+    postings["value"], postings["doc_id"] = values, doc_ids
+    return postings
 
 
-def _send_postings(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, hot: Broadcast, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Send each fingerprint to its bucket to be counted. Hot ones get their rank here, and go by document.
+def _postings(batch: pa.RecordBatch, shingle_words: int, hot: Broadcast, passes: int, turn: int) -> np.ndarray:
+    """The fingerprints that one pass counts. Hot ones get their rank here.
 
     Their counts are lower bounds, which can change the global order but no result.
     """
-    hot_fingerprints, hot_ranks = hot.value[0], _rank(*hot.value)
-    for batch in batches:
-        values, offsets = _shingle_sets(batch["text"], shingle_words)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-        places = hot_values.places_in(hot_fingerprints, values)
-        is_hot = places >= 0
-        values[is_hot] = hot_ranks[places[is_hot]]
-        yield _pack(np.where(is_hot, doc_ids, values), values, doc_ids, buckets)
-
-
-def _rank_postings(received: Iterator[Parcel], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count a bucket's fingerprints, and send the ranks of the shared ones on to their documents' buckets."""
-    values, doc_ids = _unpack(received)
+    values, offsets = _shingle_sets(batch["text"], shingle_words)
+    due = np.flatnonzero(values % passes == turn)
+    values, doc_ids = values[due], np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))[due]
+    hot_fingerprints, hot_holders = hot.value
+    places = hot_values.places_in(hot_fingerprints, values)
+    is_hot = places >= 0
+    values[is_hot] = _rank(values[is_hot], hot_holders[places[is_hot]])
+    return _as_postings(values, doc_ids)
+
+
+def _counting_keys(postings: np.ndarray) -> np.ndarray:
+    """A fingerprint goes to its own bucket to be counted. A hot one needs no count, and is spread by document."""
+    return np.where(_is_rank(postings["value"]), postings["doc_id"], postings["value"])
+
+
+def _ranked(postings: np.ndarray) -> np.ndarray:
+    """Count a bucket's fingerprints, and keep the shared ones as ranks."""
+    values = postings["value"].copy()
     _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    holders, is_ranked = counts[codes], values >= 2**FINGERPRINT_BITS
-    shared = np.flatnonzero(is_ranked | (holders > 1))
-    ranks = np.where(is_ranked[shared], values[shared], _rank(values[shared], holders[shared]))
-    yield _pack(doc_ids[shared], ranks, doc_ids[shared], buckets)
+    holders, is_rank = counts[codes], _is_rank(values)
+    shared = np.flatnonzero(is_rank | (holders > 1))
+    ranks = np.where(is_rank[shared], values[shared], _rank(values[shared], holders[shared]))
+    return _as_postings(ranks, postings["doc_id"][shared])
 
 
-def _send_sizes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _requests(batch: pa.RecordBatch) -> np.ndarray:
     """Ask for a document's set by sending its size, negated so that it sorts ahead of the ranks."""
-    for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
-        yield _pack(doc_ids, -batch["n_shingles"].to_numpy(), doc_ids, buckets)
+    return _as_postings(-batch["n_shingles"].to_numpy(), batch["doc_id"].to_numpy())
 
 
-def _assemble_sets(received: Iterator[Parcel], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    values, doc_ids = _unpack(received)
-    order = np.lexsort((values, doc_ids))
-    values, doc_ids = values[order], doc_ids[order]
+def _assembled(postings: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    order = np.lexsort((postings["value"], postings["doc_id"]))
+    values, doc_ids = postings["value"][order], postings["doc_id"][order]
     documents = run_offsets(doc_ids)
     heads, n_shared = documents[:-1], np.diff(documents) - 1
     sizes = -values[heads]
@@ -159,7 +169,7 @@ def _assemble_sets(received: Iterator[Parcel], threshold: Fraction) -> Iterator[
 
     ranks, owners = values[ranges(heads + 1, n_shared)], np.repeat(np.arange(len(heads)), n_shared)
     segments = run_offsets(ranks >> FRAGMENT_SHIFT, owners)
-    yield pa.record_batch({
+    return pa.record_batch({
         "doc_id": doc_ids[heads],
         "size": sizes,
         "commonness": np.bincount(owners, ranks >> FINGERPRINT_BITS, len(heads)) / sizes,

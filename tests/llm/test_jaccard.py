@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tagtable.llm import hot_values, jaccard, shingles
+from tagtable.llm import hot_values, jaccard, parcels, shingles
 from tagtable.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, edited, prose, texts, with_clashing_columns
@@ -59,6 +59,18 @@ def test_components_are_the_same_when_shingles_are_hot_and_lists_are_sliced(spar
     assert rows_of(near_duplicate_groups(texts(spark, docs.items()), 0.85, 3)) == components(docs, 85, 3)
 
 
+@pytest.mark.parametrize("passes", [1, 3])
+def test_passes_and_parcels_addressed_to_tasks_change_no_segment(spark, monkeypatch, steps, passes):
+    docs = texts(spark, tangled_corpus(5).items())
+    expected = JaccardJoin.of(docs, 0.75, 5).segmented.sort("doc_id").collect()
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
+    before = steps()
+
+    assert JaccardJoin.of(docs, 0.75, 5, passes).segmented.sort("doc_id").collect() == expected != []
+    # Only the documents, their sets and the segments stay on disk.
+    assert len(steps() - before) == 3
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, at_scale):
     docs = tangled_corpus(3)
     sets = {doc_id: shingle_set(text, 5) for doc_id, text in docs.items()}
@@ -97,7 +109,9 @@ def test_dropping_at_the_exact_threshold_with_odd_ids_and_columns(spark):
     assert rows_of(kept.select("doc_id")) == [(None,), (1,), (3,), (4,), (5,), (6,)]
 
 
-def test_empty_corpus_and_bad_threshold(spark):
+def test_empty_corpus_and_bad_parameters(spark):
     assert near_duplicate_groups(texts(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(texts(spark, []), threshold=0)
+    with pytest.raises(ValueError, match="pass"):
+        near_duplicate_groups(texts(spark, []), passes=0)
