@@ -24,16 +24,24 @@ from pyspark.sql import functions as F
 
 from tagtable import sizing
 from tagtable.llm.arrays import flat_bytes, run_offsets, scramble
+from tagtable.llm.runtime import write_step
+from tagtable.session import session_settings
 
 SCHEMA = "bucket bigint, records binary, strings binary"
 
 BUCKETS_PER_TASK = 8
 
-# A task holds back this many bytes of a route's records before it packs them.
-GATHERED_BYTES = 32 * 2**20
+# A task holds back a route's records until they fill parcels of this size, or until it holds the most that it may.
+PARCEL_BYTES = 2**11
+MAX_GATHERED_BYTES = 16 * 2**20
 
 # With more buckets than this, a route's parcels are addressed to the receiving tasks, which are fewer.
-MAX_DIRECT_BUCKETS = 2**13
+MAX_DIRECT_BUCKETS = MAX_GATHERED_BYTES // PARCEL_BYTES
+
+_PARCELS_PER_BATCH = 1024
+
+# Writers and readers hold a whole row group in memory, and no two parcels are alike.
+_STORAGE_SETTINGS = {"parquet.block.size": 2**20, "parquet.page.size": 2**17, "parquet.enable.dictionary": "false"}
 
 
 class Parcel(NamedTuple):
@@ -65,6 +73,12 @@ def pack(bucket: np.ndarray, records: np.ndarray, strings: pa.Array | None = Non
     })
 
 
+def store(parcels: DataFrame) -> DataFrame:
+    """Write parcels to the shared folder, in small row groups, for a later shuffle."""
+    with session_settings(parcels.sparkSession, _STORAGE_SETTINGS):
+        return write_step(parcels)
+
+
 def map_buckets(
     parcels: DataFrame, buckets: int, handle: Callable[[Iterator[Parcel]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -117,9 +131,10 @@ class Route:
         return by_bucket.sortWithinPartitions("bucket").mapInArrow(open_buckets, schema)
 
     def _packed(self, lots: Iterable[bytes], addresses: int) -> Iterator[pa.RecordBatch]:
-        for content in _gathered(lots):
+        for content in _gathered(lots, min(addresses * PARCEL_BYTES, MAX_GATHERED_BYTES)):
             records = np.frombuffer(content, self.record)
-            yield pack(bucket_of(self.keys_of(records), self.buckets) % addresses, records)
+            packed = pack(bucket_of(self.keys_of(records), self.buckets) % addresses, records)
+            yield from pa.table(packed).to_batches(_PARCELS_PER_BATCH)
 
 
 def _task_count(buckets: int) -> int:
@@ -140,11 +155,11 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Parcel]]:
         yield (Parcel(expand(records), strings and expand(strings)) for _, records, strings in own)
 
 
-def _gathered(lots: Iterable[bytes]) -> Iterator[bytearray]:
+def _gathered(lots: Iterable[bytes], enough: int) -> Iterator[bytearray]:
     held = bytearray()
     for lot in lots:
         held += lot
-        if len(held) >= GATHERED_BYTES:
+        if len(held) >= enough:
             yield held
             held = bytearray()
     if held:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tagtable.llm import hot_values, parcels
 from tagtable.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from tagtable.llm.parcels import Route
-from tagtable.llm.runtime import write_step
 from tagtable.llm.words import BLANK_SEPARATED_LOWER, Words, window_hashes
 
 FINGERPRINT_BITS = 56
@@ -79,7 +78,7 @@ def segment_sets(
         postings_of = partial(_postings, shingle_words=shingle_words, hot=hot, passes=passes, turn=turn)
         sent = identified.mapInArrow(lambda batches: to_counters.send(map(postings_of, batches)), parcels.SCHEMA)
         ranks = to_counters.receive(sent, lambda buckets: to_documents.send(map(_ranked, buckets)), parcels.SCHEMA)
-        return write_step(ranks)
+        return parcels.store(ranks)
 
     counted = wanted.select("doc_id", "n_shingles")
     sizes = counted.mapInArrow(lambda batches: to_documents.send(map(_requests, batches)), parcels.SCHEMA)

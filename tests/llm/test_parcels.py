@@ -35,15 +35,29 @@ def test_every_bucket_arrives_once_with_all_its_records(spark, monkeypatch, dire
 
 
 @pytest.mark.parametrize("buckets", [200, 6_000, 12_000, 40_000_000])
-def test_parcels_stay_large_for_any_number_of_buckets(spark, buckets):
+def test_parcels_stay_large_and_batches_small_for_any_number_of_buckets(spark, buckets):
     route = Route.plan(spark, RECORD, itemgetter("key"), buckets * sizing.setting(spark, sizing.BYTES_PER_TASK))
-    records = np.zeros(2 * parcels.GATHERED_BYTES // RECORD.itemsize, RECORD)
+    records = np.zeros(2 * parcels.MAX_GATHERED_BYTES // RECORD.itemsize, RECORD)
     records["key"] = np.arange(len(records))
 
     sent = list(route.send(np.split(records, 64)))
 
-    assert len(sent) == 2
-    assert len(records) / sum(map(len, sent)) >= 32
+    assert len(records) / sum(map(len, sent)) >= (100 if route.addresses < sizing.MAX_TASKS else 16)
+    assert max(batch.nbytes for batch in sent) < 4 * 2**20
+
+
+def test_parcels_of_many_batches_survive_being_stored(spark):
+    route = Route(RECORD, itemgetter("key"), buckets=3000, addresses=3000)
+
+    def records_of(batch):
+        return np.rec.fromarrays([batch["id"].to_numpy()] * 2, dtype=RECORD)
+
+    def numbers_in(batches):
+        content = b"".join(parcel.records for received in parcels._opened(batches) for parcel in received)
+        yield pa.record_batch({"number": np.frombuffer(content, RECORD)["number"].copy()})
+
+    sent = spark.range(0, 9000, 1, 1).mapInArrow(lambda batches: route.send(map(records_of, batches)), parcels.SCHEMA)
+    assert rows_of(parcels.store(sent).mapInArrow(numbers_in, "number long")) == [(n,) for n in range(9000)]
 
 
 def test_no_records_make_no_parcel(spark):
