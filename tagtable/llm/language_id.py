@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtable import sizing
@@ -38,6 +38,8 @@ BLOCK_BYTES = 512
 
 _LETTER = r"\p{L}"
 
+_AUTOMATON_SCHEMA = "lang string, text_bytes long, edges binary"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -71,12 +73,25 @@ class LanguageModel:
 
         sampled = texts.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
         by_language = sampled.repartition(max(1, n_languages), "lang").groupBy("lang")
-        built = by_language.applyInArrow(build, "lang string, text_bytes long, edges binary").collect()
+        return cls._from_rows(by_language.applyInArrow(build, _AUTOMATON_SCHEMA))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that ``save`` wrote, to judge a corpus that has no labels of its own."""
+        return cls._from_rows(spark.read.parquet(path).select("lang", "text_bytes", "edges"))
+
+    @classmethod
+    def _from_rows(cls, automata: DataFrame) -> LanguageModel:
         return cls({
             lang: SuffixAutomaton(text_bytes, np.frombuffer(edges, np.int32).reshape(-1, 3))
-            for lang, text_bytes, edges in sorted(built)
+            for lang, text_bytes, edges in sorted(automata.collect())
         })
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet folder with one row for each language. An existing path is an error."""
+        rows = [(lang, automaton.text_bytes, automaton.edges.tobytes()) for lang, automaton in self.automata.items()]
+        spark.createDataFrame(rows, _AUTOMATON_SCHEMA).write.parquet(path)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score`` from the whole ``text`` alone.
 

@@ -6,6 +6,7 @@ there up to ``?``, ``#`` or the end. Both are empty for a null URL and for one w
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,13 +14,14 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtable.functions.columns import or_zero
 from tagtable.llm import corpus
 from tagtable.llm.runtime import write_step
 from tagtable.operators.skew import join_dimension
+from tagtable.sources import files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -92,6 +94,21 @@ class UrlClassifier:
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=1)
         return cls(learner.fit(write_step(examples)), untrained.suffixes, block_rate)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlClassifier:
+        """Read a classifier that ``save`` wrote."""
+        summary = json.loads(files.read_text(spark, f"{folder}/summary.json"))
+        trees = GBTClassificationModel.load(f"{folder}/trees") if summary["has_trees"] else None
+        return cls(trees, spark.read.parquet(f"{folder}/suffixes"), summary["block_rate"])
+
+    def save(self, folder: str) -> None:
+        """Keep the classifier in a new folder, for later jobs. The summary comes last, so half a save never loads."""
+        self.suffixes.write.parquet(f"{folder}/suffixes")
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+        summary = {"block_rate": self.block_rate, "has_trees": self.trees is not None}
+        files.publish_text(self.suffixes.sparkSession, json.dumps(summary), f"{folder}/summary.json")
+
     def score(self, pages: DataFrame) -> DataFrame:
         """Add ``block_score``, the probability from 0 to 1 that ``url`` should be blocked. Null is scored as empty."""
         if self.trees is None:

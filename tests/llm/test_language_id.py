@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tagtable.llm.language_id import LanguageModel
 from tagtable.llm.suffix_automaton import PADDING, SuffixAutomaton
@@ -43,6 +44,15 @@ def model(spark):
     return LanguageModel.fit(with_clashing_columns(frame(spark, LABELLED, rows)), sample_bytes=8000)
 
 
+def test_a_saved_model_predicts_the_same_and_is_never_overwritten(spark, model, tmp_path):
+    docs = texts(spark, enumerate([None, "", *(prose(random.Random(9), 30, lang) for lang in SYLLABLES)]))
+    for name, original in (("learned", model), ("empty", LanguageModel({}))):
+        original.save(spark, str(tmp_path / name))
+        assert rows_of(LanguageModel.load(spark, str(tmp_path / name)).predict(docs)) == rows_of(original.predict(docs))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, str(tmp_path / "empty"))
+
+
 def test_samples_are_bounded_and_only_usable_labels_are_learned(model):
     assert list(model.automata) == ["east", "north", "south", "tiny"]
     assert max(automaton.text_bytes for automaton in model.automata.values()) == 8000

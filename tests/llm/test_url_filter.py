@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tagtable.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, apply_rules, judge_urls, lexical_features
@@ -63,6 +64,16 @@ def test_unseen_urls_are_judged_right(spark, classifier):
     assert sum((row.verdict == BLOCK) == row.blocked for row in judged) >= 950
 
 
+def test_a_saved_classifier_scores_the_same_and_is_never_overwritten(spark, classifier, tmp_path):
+    pages = frame(spark, LABELLED, [*labelled_urls(random.Random(3), 50), (None, None)])
+    without_trees = UrlClassifier.fit(pages.limit(0))
+    for name, original in (("trained", classifier), ("untrained", without_trees)):
+        original.save(str(tmp_path / name))
+        assert rows_of(UrlClassifier.load(spark, str(tmp_path / name)).score(pages)) == rows_of(original.score(pages))
+    with pytest.raises(AnalysisException, match="already exists"):
+        classifier.save(str(tmp_path / "untrained"))
+
+
 def test_rules_come_first_and_odd_rows_get_a_verdict(spark, classifier, at_scale):
     suspicious = "https://x9q7z1k3v8w2.{}/a?a=1&b=2&c=3&d=4&e=5&f=6"
     urls = [suspicious.format("com"), *[suspicious.format("zzzz")] * 40, None, "", "http://a.test/" + "é/" * 50_000]
