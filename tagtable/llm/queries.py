@@ -46,8 +46,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and the places of all."""
-    scanned = secret_scan.scan_secrets(_texts(spark, data_dir), Vocabulary.load(spark, secret_scan.VOCABULARY))
+    """Each document's secrets: counts and a digest of those that patterns find, and the places of all.
+
+    A pattern's place is its whole match, so an assignment begins at its keyword.
+    """
+    vocabulary = Vocabulary.load(spark, secret_scan.VOCABULARY)
+    scanned = secret_scan.scan_secrets(_texts(spark, data_dir), vocabulary, whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

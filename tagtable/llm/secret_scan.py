@@ -72,16 +72,20 @@ class Span(NamedTuple):
     end: int
 
 
-def scan_secrets(docs: DataFrame, vocabulary: Vocabulary, max_ratio: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, vocabulary: Vocabulary, max_ratio: float = MAX_CHARS_PER_TOKEN, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) of every secret in the whole ``text``, by start and then by kind.
 
     Matches of one pattern are leftmost and do not overlap; those of different patterns may. A ``random`` string is
     added where fewer than ``max_ratio`` characters go to a token and no pattern covers it already. A null or empty text
     has an empty list. Every row is scanned on its own, also if its id is null or repeated.
+
+    An assignment's span is its value. With ``whole_matches`` it is all that the pattern matched, from the keyword on.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return struct_array(secrets=pa.array(_find_spans(texts, vocabulary, max_ratio), _SPAN_TYPE))
+        return struct_array(secrets=pa.array(_find_spans(texts, vocabulary, max_ratio, whole_matches), _SPAN_TYPE))
 
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return corpus.with_computed(docs, scan, schema, corpus.whole_text())
@@ -93,14 +97,14 @@ def redact_secrets(
     """Replace each secret in ``text``, or each run of overlapping ones, by the placeholder. A null text stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = _find_spans(texts.fill_null(""), vocabulary, max_ratio)
+        found = _find_spans(texts.fill_null(""), vocabulary, max_ratio, whole_matches=False)
         masked = [_masked(texts[row].as_py(), spans, placeholder) if spans else None for row, spans in enumerate(found)]
         return struct_array(text=pc.coalesce(pa.array(masked, texts.type), texts))
 
     return corpus.with_computed(docs, redact, "text string", F.when(F.col("text").isNotNull(), corpus.whole_text()))
 
 
-def _find_spans(texts: pa.Array, vocabulary: Vocabulary, max_ratio: float) -> list[list[Span]]:
+def _find_spans(texts: pa.Array, vocabulary: Vocabulary, max_ratio: float, whole_matches: bool) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     covered: dict[int, np.ndarray] = {}
     for kind, pattern in PATTERNS.items():
@@ -108,7 +112,7 @@ def _find_spans(texts: pa.Array, vocabulary: Vocabulary, max_ratio: float) -> li
             if len(match[1]) >= LEAST_SECRET_CHARS:
                 if not found[row]:
                     covered[row] = np.zeros(len(match.string), bool)
-                found[row].append(Span(kind, *match.span(1)))
+                found[row].append(Span(kind, *match.span(0 if whole_matches else 1)))
                 covered[row][slice(*match.span(1))] = True
 
     candidates = [

@@ -17,7 +17,7 @@ from tagtable.llm.runtime import write_step
 from tagtable.sources import files
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.helpers import frame, write_rows
-from tests.llm.samples import DOCUMENTS, edited, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, TEXTS, edited, prose, with_clashing_columns
 
 RNG = random.Random(1)
 QUESTION = prose(RNG, 30)
@@ -74,7 +74,7 @@ def test_contamination_secret_and_shard_reports(spark, planted_dir):
     contaminated = queries.benchmark_contamination(spark, planted_dir).where("contaminated")
     assert rows_of(contaminated.select("doc_id")) == [(24,)]
 
-    spans = "assign:7:31,hex:7:31"
+    spans = "assign:0:31,hex:7:31"
     secrets = {row[0]: row[1:] for row in queries.secret_spans(spark, planted_dir).collect()}
     assert secrets.pop(26) == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
     assert set(secrets.values()) == {(0, 0, 0, hashlib.sha256().hexdigest(), "")}
@@ -84,6 +84,21 @@ def test_contamination_secret_and_shard_reports(spark, planted_dir):
     assert (shards[28].size, shards[28].text_crc32, shards[1].text_crc32) == (8, 0, zlib.crc32(CLEAN[1].encode()))
 
 
+def test_the_secret_report_places_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('é😀 "API_Key" : "abc.de"', (1, 0, 0), "assign:4:22"),
+        (f"{'0' * 24}apikey=AKIA{'A' * 16}", (1, 1, 1), "hex:0:25,assign:24:51,access:31:51"),
+        ("my_passwd=abcdef secret:'ghijkl'", (2, 0, 0), "assign:3:16,assign:17:31"),
+        ("password = short", (0, 0, 0), ""),
+        ("token: token: abcdef", (0, 0, 0), ""),
+    ]
+    write_rows(tmp_path / "documents.parquet", TEXTS, [(n, case[0]) for n, case in enumerate(cases)])
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for n, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_pipeline_packs_the_clean_documents_and_nothing_else(spark, planted_dir, tokenizer):
     ids = {}
     for row in corpus_pipeline.run(spark, planted_dir).orderBy("piece").collect():
