@@ -5,12 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtable import sizing
 from tagtable.functions.tags import no_tags, or_empty, tag_count, to_tag_set
 from tagtable.operators.feeds import BEFORE_ALL, OVERWRITE, POSITION, REMOVE
 from tagtable.operators.ordering import OrderedGroups
 
 Grouping = Callable[[DataFrame, Sequence[str], Sequence[str]], OrderedGroups]
 
+# Bytes of memory for each stored byte, when a history is sorted as one row per step and as one row per mentioned tag.
+STEP_GROWTH = 8
+MENTION_GROWTH = 16
+
 
 def holding_periods(log: DataFrame) -> DataFrame:
     """Each unbroken period in which a ``did`` held a ``tag`` when a mutation log is applied to an empty table.
@@ -54,9 +59,10 @@ def gains_and_losses(devices: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("tag").alias("add_tags"),
         no_tags().alias("remove_tags"),
     )
-    steps = stored.unionByName(changes.select(stored.columns))
+    steps = sizing.partition_to_fit(stored.unionByName(changes.select(stored.columns)), "did", growth=STEP_GROWTH)
+    by_device = _mentions(steps, OrderedGroups.of_bounded_size)
     # Spark would keep the partitioning by device, and sort all of a hot device's steps and tags in one task.
-    mentions = _mentions(steps, OrderedGroups.of_bounded_size).repartition("did", "tag")
+    mentions = sizing.partition_to_fit(by_device, "did", "tag", growth=MENTION_GROWTH)
     next_mention = F.lead("step").over(Window.partitionBy("did", "tag").orderBy("step"))
     spans = mentions.withColumn("until", F.least(next_mention, "next_reset"))
     ends = F.stack(F.lit(2), "step", F.lit(1), "until", F.lit(-1)).alias("step", "change")

@@ -1,6 +1,7 @@
 """What jobs shuffle and write once the table is large."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from tagtable import sizing
 from tagtable.jobs.loader import load_feed, replay_mutations
 from tagtable.jobs.maintenance import purge_listed_devices
 from tagtable.jobs.writes import insert_rows
+from tagtable.operators.feeds import mutation_log
 from tagtable.operators.history import gains_and_losses
 from tagtable.operators.lookup import bulk_lookup
+from tagtable.operators.tag_changes import net_changes
 from tagtable.plans import changes, feeds, keyed_tables
+from tagtable.scratch import materialize
 from tagtable.session import session_settings
 from tagtable.sources.dataset import Dataset
 from tagtable.store import KeyedTable
@@ -103,6 +107,29 @@ def test_one_hot_devices_history_is_spread_over_tasks(spark):
         assert largest_share(gains_and_losses(frame(spark, DEVICES, []), steps)) < 0.2
 
 
+def assert_tasks_do_not_grow(spark, job, columns, memory):
+    """Four times the input gives a task hardly more rows, and the result does not depend on the number of tasks."""
+    small, large = (materialize(spark.range(n, numPartitions=1).selectExpr(*columns)) for n in (600, 2400))
+    with session_settings(spark, {"spark.tagtable.memoryPerTask": memory, "spark.sql.shuffle.partitions": 2}):
+        few, many = (job(rows).select(F.spark_partition_id(), "*").collect() for rows in (small, large))
+    assert max(Counter(row[0] for row in many).values()) < 2 * max(Counter(row[0] for row in few).values())
+    assert sorted(row[1:] for row in many) == sorted(job(large).collect())
+
+
+@pytest.mark.parametrize("did", ["md5(string(id))", "if(id % 3 = 0, 'hot', md5(string(id)))"], ids=["even", "hot"])
+def test_a_larger_feed_is_folded_in_more_tasks(spark, did):
+    columns = ["id AS seq", "'append' AS op", f"{did} AS did", "'a,b' AS tags", "1L AS os"]
+    with session_settings(spark, {sizing.SMALL_INPUT_BYTES: -1, sizing.ROWS_PER_BLOCK: 10}):
+        assert_tasks_do_not_grow(spark, lambda feed: net_changes(mutation_log(feed)), columns, memory=450_000)
+
+
+def test_longer_histories_are_sorted_in_more_tasks(spark):
+    columns = ["md5(string(id)) AS did", "1L AS step", "false AS replaces", "array('a', 'b') AS add_tags"]
+    columns.append("array('c') AS remove_tags")
+    devices = frame(spark, DEVICES, [("stored", ["a"], 1)])
+    assert_tasks_do_not_grow(spark, lambda steps: gains_and_losses(devices, steps), columns, memory=130_000)
+
+
 @pytest.mark.parametrize(
     ("query", "source"),
     [(keyed_tables.apply_as_one_batch, "student_changes"), (keyed_tables.copy_legacy_by_position, "legacy_tags")],
